@@ -1,9 +1,9 @@
 """Fitting, saving and applying the models and summaries. ``flights`` is the address of a flight table."""
 
 import datetime
+from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,10 +21,10 @@ def _past_and_coming(spark: SparkSession, flights: str, start: datetime.date) ->
     return table.where(F.col("flight_date") < start), table.where(F.col("flight_date") >= start)
 
 
-def _save_model(spark: SparkSession, model: PipelineModel, output: str) -> str:
-    """Save under a new name, so that a job which is scoring with an earlier model keeps it."""
-    path = storage.OwnedPaths(spark).new_folder(output, "model")
-    model.save(path)
+def _new_model(train: Callable[[DataFrame, str], None], past: DataFrame, output: str) -> str:
+    """Train and save under a new name, so that a job which is scoring with an earlier model keeps it."""
+    path = storage.unique_path(output, "model")
+    train(past, path)
     return path
 
 
@@ -37,10 +37,9 @@ def late_arrival_classifier(
     ``<output>/summary.json`` has that path and the area under the ROC curve on the flights whose delay is known.
     """
     past, coming = _past_and_coming(spark, flights, start)
-    fitted = PipelineModel.load(model) if model else timetable.fit_late_arrival_model(past)
-    scored = timetable.score_late_arrivals(fitted, coming).select("flight_id", "late_probability", "arr_delay")
+    model = model or _new_model(timetable.train_late_arrival_model, past, output)
+    scored = timetable.score_late_arrivals(coming, model).select("flight_id", "late_probability", "arr_delay")
     stored = write_result_table(scored, storage.join(output, "table"))
-    model = model or _save_model(spark, fitted, output)
     write_summary(spark, output, model=model, area_under_roc=timetable.area_under_roc(stored))
     return stored.drop("arr_delay")
 
@@ -54,9 +53,9 @@ def predicted_best_legs(
     ``<output>/summary.json`` has that path.
     """
     past, coming = _past_and_coming(spark, flights, start)
-    fitted = PipelineModel.load(model) if model else timetable.fit_delay_model(past)
-    write_summary(spark, output, model=model or _save_model(spark, fitted, output))
-    return write_result_table(timetable.predicted_best_legs(fitted, coming), storage.join(output, "table"))
+    model = model or _new_model(timetable.train_delay_model, past, output)
+    write_summary(spark, output, model=model)
+    return write_result_table(timetable.predicted_best_legs(coming, model), storage.join(output, "table"))
 
 
 def airport_delay_clusters(spark: SparkSession, flights: str, output: str, *, k: int = 4) -> DataFrame:

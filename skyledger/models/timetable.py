@@ -6,12 +6,12 @@ optimiser iterates over a table that is bounded by the timetable. Codes are hash
 gather and an unseen or missing code is neutral.
 """
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml import PredictionModel, Predictor
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,28 +44,35 @@ def _with_features(flights: DataFrame) -> DataFrame:
     )
 
 
-def _fit(cells: DataFrame, estimator: Estimator, penalty: float) -> PipelineModel:
-    """Fit to rows of features, ``label`` and ``weight``."""
+def _hashed(rows: DataFrame, size: int) -> DataFrame:
+    return FeatureHasher(inputCols=_FEATURES, outputCol="features", numFeatures=size).transform(rows)
+
+
+def _fit(cells: DataFrame, estimator: Predictor, penalty: float, path: str) -> None:
+    """Fit to rows of features, ``label`` and ``weight``, and save the model."""
     spark = cells.sparkSession
     cells, totals = materialize_with_metrics(cells, scratch_folder(spark, "cells"), flights=F.sum("weight"))
     # A prior of one featureless 0 and one 1 keeps the fit defined on an empty or a uniform history.
     prior = spark.range(2, numPartitions=1).select(F.col("id").cast("double").alias("label"), F.lit(1).alias("weight"))
     estimator.setParams(weightCol="weight", standardization=False, regParam=penalty / ((totals["flights"] or 0) + 2))
-    hasher = FeatureHasher(inputCols=_FEATURES, outputCol="features", numFeatures=HASHED_FEATURES)
-    return Pipeline(stages=[hasher, estimator]).fit(cells.unionByName(prior, allowMissingColumns=True))
+    estimator.fit(_hashed(cells.unionByName(prior, allowMissingColumns=True), HASHED_FEATURES)).save(path)
+
+
+def _predict(model: PredictionModel, flights: DataFrame) -> DataFrame:
+    return model.transform(_hashed(_with_features(flights), model.numFeatures))
 
 
-def fit_late_arrival_model(history: DataFrame) -> PipelineModel:
-    """Learn how likely a flight is to arrive at least 15 minutes late."""
+def train_late_arrival_model(history: DataFrame, path: str) -> None:
+    """Learn how likely a flight is to arrive at least 15 minutes late, and save the model in the new folder ``path``."""
     late = (F.col("arr_delay") >= LATE_MINUTES).cast("double").alias("label")
     known = _with_features(complete_rows(history, ["arr_delay"]))
     cells = known.groupBy(*_FEATURES, late).agg(F.count("*").alias("weight"))
-    return _fit(cells, LogisticRegression(), _CLASSIFIER_PENALTY)
+    _fit(cells, LogisticRegression(), _CLASSIFIER_PENALTY, path)
 
 
-def score_late_arrivals(model: PipelineModel, flights: DataFrame) -> DataFrame:
+def score_late_arrivals(flights: DataFrame, model_path: str) -> DataFrame:
     """Add ``late_probability``, which is never null."""
-    scored = model.transform(_with_features(flights))
+    scored = _predict(LogisticRegressionModel.load(model_path), flights)
     return scored.select(*flights.columns, vector_to_array("probability")[1].alias("late_probability"))
 
 
@@ -83,20 +90,20 @@ def area_under_roc(scored: DataFrame) -> float | None:
     return evaluator.evaluate(outcomes) if labels["both"] else None
 
 
-def fit_delay_model(history: DataFrame) -> PipelineModel:
-    """Learn a flight's expected arrival delay."""
+def train_delay_model(history: DataFrame, path: str) -> None:
+    """Learn a flight's expected arrival delay, and save the model in the new folder ``path``."""
     delay = F.avg(F.least("arr_delay", F.lit(_LONGEST_DELAY))).alias("label")
     known = _with_features(complete_rows(history, ["arr_delay"]))
     cells = known.groupBy(*_FEATURES).agg(delay, F.count("*").alias("weight"))
-    return _fit(cells, LinearRegression(solver="l-bfgs"), _REGRESSION_PENALTY)
+    _fit(cells, LinearRegression(solver="l-bfgs"), _REGRESSION_PENALTY, path)
 
 
-def predicted_best_legs(model: PipelineModel, flights: DataFrame) -> DataFrame:
+def predicted_best_legs(flights: DataFrame, model_path: str) -> DataFrame:
     """Per slot, date and route, the flight with the lowest ``predicted_delay``; ties go to the lowest id."""
     candidates = complete_rows(flights, ["flight_date", "crs_dep_time", "carrier", "flight_num", "origin", "dest"])
     preference = F.struct(F.col("prediction").alias("predicted_delay"), "flight_id")
     return (
-        tag_departure_slot(model.transform(_with_features(candidates)))
+        tag_departure_slot(_predict(LinearRegressionModel.load(model_path), candidates))
         .groupBy(*LEG_KEY)
         .agg(F.count("*").alias("candidates"), F.min(preference).alias("best"))
         .select(*KEY_COLUMNS, "candidates", "best.flight_id", "best.predicted_delay")

@@ -32,7 +32,7 @@ def scratch_root(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """The path of a new folder in shared storage."""
-    return storage.OwnedPaths(spark).new_folder(scratch_root(spark), label)
+    return storage.unique_path(scratch_root(spark), label)
 
 
 def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:

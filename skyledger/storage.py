@@ -15,6 +15,11 @@ def _resolve(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
+def unique_path(parent: str, label: str) -> str:
+    """A path under ``parent`` that nobody has used before."""
+    return join(parent, f"{label}-{uuid.uuid4().hex[:16]}")
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     filesystem, location = _resolve(spark, path)
     return filesystem.exists(location)
@@ -58,7 +63,7 @@ def write_json(spark: SparkSession, path: str, content: Any) -> None:
 
 def commit_json(spark: SparkSession, path: str, content: Any) -> None:
     """Create a new file that readers see either whole or not at all."""
-    draft = join(posixpath.dirname(path), f"draft-{uuid.uuid4().hex}")
+    draft = unique_path(posixpath.dirname(path), "draft")
     write_json(spark, draft, content)
     filesystem, location = _resolve(spark, path)
     if filesystem.exists(location) or not filesystem.rename(_resolve(spark, draft)[1], location):
@@ -73,8 +78,7 @@ class OwnedPaths:
         self._paths: set[str] = set()
 
     def new_folder(self, parent: str, label: str) -> str:
-        """Name a folder under ``parent`` that nobody has used before."""
-        folder = join(parent, f"{label}-{uuid.uuid4().hex[:16]}")
+        folder = unique_path(parent, label)
         self._paths.add(folder)
         return folder
 
