@@ -17,6 +17,7 @@ from skyledger import storage
 from skyledger.jobs import archives, chains, delays, deliveries, feeds, models, traffic, trips
 from skyledger.operators.delays import REPORTS
 from skyledger.plans.catalog import named_queries
+from skyledger.scratch import clear_scratch
 from skyledger.session import open_session
 from skyledger.sinks.tables import write_result_table
 from skyledger.sinks.versioned import VersionedTable
@@ -59,6 +60,7 @@ _JOBS = (
     trips.best_legs,
     trips.lookup_legs,
     trips.find_itineraries,
+    trips.live_itineraries,
     trips.find_trip,
     deliveries.incremental_route_delay,
     deliveries.incremental_best_legs,
@@ -112,7 +114,6 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", metavar="job", required=True)
     for job in _JOBS:
         _add_job(commands, job.__name__, job)
-    _add_job(commands, "live_itineraries", trips.find_itineraries, "Answer trip requests from the leg stream's table.")
     for report in REPORTS:
         subject = f"mean {report.measure} by {', '.join(report.keys)}"
         _add_job(commands, report.name, delays.mean_delay_report, f"Report the {subject}.", report=report)
@@ -126,9 +127,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = vars(build_parser().parse_args(argv))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("skyledger").setLevel(logging.INFO)
-    run, spark = arguments.pop("run"), open_session(arguments.pop("job"))
+    run, spark = arguments.pop("run"), open_session(f"skyledger {arguments.pop('job')}")
     result = run(spark, **arguments)
     if isinstance(result, StreamingQuery):
         result.awaitTermination()
     elif isinstance(result, str):
         print(result)
+    clear_scratch(spark)

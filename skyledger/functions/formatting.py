@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from skyledger.schema import FIELD_TYPES
 
+# A number format with room for as many decimals as any double has.
+_EVERY_DECIMAL = "0.0" + "#" * 339
+
 
 def clock_text(hhmm: Column) -> Column:
     """An HHmm time padded with zeros to four digits."""
@@ -14,21 +17,19 @@ def clock_text(hhmm: Column) -> Column:
 
 
 def two_decimals(value: Column) -> Column:
-    """Exactly two decimals, with halves going away from zero: -14.00."""
-    beyond_decimal_range = F.when(value.isNotNull(), F.format_string("%.2f", value))
-    return F.coalesce(value.try_cast("decimal(38,2)").cast("string"), beyond_decimal_range)
+    """Exactly two decimals, with halves going away from zero: -14.00. Whole numbers, the usual case, take a short cut."""
+    whole = value.try_cast("int")
+    return F.coalesce(
+        F.when(whole == value, F.concat(whole.cast("string"), F.lit(".00"))),
+        value.try_cast("decimal(38,2)").cast("string"),
+        F.when(value.isNotNull(), F.format_string("%.2f", value)),
+    )
 
 
 def shortest_decimal(value: Column) -> Column:
     """The fewest decimals that identify a double, at least one, and never an exponent: -14.0, 3.25, 0.0005."""
     text = value.cast("string")
-    exponent = F.substring_index(text, "E", -1).try_cast("int")
-    digits = F.regexp_replace(text, r"[-.]|0?E.*", "")
-    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -exponent - 1), digits)
-    padded = F.concat(digits, F.repeat(F.lit("0"), exponent + 2 - F.length(digits)))
-    large = F.overlay(padded, F.lit("."), exponent + 2, 0)
-    sign = F.when(value < 0, "-").otherwise("")
-    return F.when(text.contains("E"), F.concat(sign, F.when(exponent < 0, small).otherwise(large))).otherwise(text)
+    return F.when(text.contains("E"), F.call_function("format_number", value, F.lit(_EVERY_DECIMAL))).otherwise(text)
 
 
 def field_text(field: str, *, lossless: bool = False) -> Column:

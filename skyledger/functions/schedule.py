@@ -29,6 +29,14 @@ def month_start(day: Column | str) -> Column:
     return F.trunc(day, "month")
 
 
+def between_days(date: str, first: int | None, last: int | None) -> Column:
+    """Whether the column ``date`` lies between two ``unix_date`` day numbers, as a test that reaches a Parquet scan.
+
+    Bounds that come from the data travel as numbers because Python's dates end at the years 1 and 9999.
+    """
+    return F.col(date).between(*(F.date_from_unix_date(F.lit(day).cast("int")) for day in (first, last)))
+
+
 def epoch_hour(instant: Column | str) -> Column:
     """Whole UTC hours since 1970, whatever the session's time zone."""
     return F.floor(F.unix_seconds(instant) / 3600)

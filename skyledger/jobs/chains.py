@@ -15,10 +15,11 @@ from skyledger.operators.cleaning import extract_legs
 from skyledger.schema import LEG_LAYOUT
 from skyledger.sinks.tables import write_result_table
 from skyledger.sinks.text import write_extract
+from skyledger.sinks.versioned import job_table
 from skyledger.sources.archives import Unpacked, read_archives, unpack_archives
 from skyledger.streaming.legs import stream_best_legs
-from skyledger.streaming.replay import state_sized_for
-from skyledger.streaming.runner import CATCH_UP, job_table
+from skyledger.streaming.replay import BATCHES, backfill
+from skyledger.streaming.runner import CATCH_UP
 
 log = logging.getLogger(__name__)
 
@@ -68,23 +69,19 @@ def archive_to_live_best_legs(
     output: str,
     *,
     topic: str | None = None,
-    batches: int = 3,
+    batches: int = BATCHES,
     strict: bool = False,
 ) -> DataFrame:
     """Publish one year's archives as leg messages, and stream them into the best-leg table ``<output>/table``.
 
-    Without a ``topic``, the messages go through the folder ``<output>/topic`` and are read in about ``batches``
+    Without a ``topic``, the messages go through the folder ``<output>/topic`` and are read in at least ``batches``
     micro-batches, so a stop loses only the batch in progress.
     """
     folder = storage.join(output, "topic")
     stages = _Stages(spark, output, root=root, year=str(year), topic=topic, strict=strict)
     stages.run("publish", lambda: archive_leg_publish(spark, root, year, topic or folder, output, strict=strict))
     if topic:
-        query = stream_best_legs(spark, topic, output, trigger=CATCH_UP, snapshot=False)
+        stream_best_legs(spark, topic, output, trigger=CATCH_UP, snapshot=False)
     else:
-        files = sum(name.startswith("part-") for name in storage.list_names(spark, folder))
-        paced = f"{folder}?maxFilesPerTrigger={max(1, round(files / batches))}"
-        with state_sized_for(spark, storage.total_bytes(spark, folder)):
-            query = stream_best_legs(spark, paced, output, trigger=CATCH_UP, snapshot=False)
-    query.awaitTermination()
+        backfill(spark, stream_best_legs, folder, output, batches=batches, snapshot=False)
     return job_table(spark, output).read()

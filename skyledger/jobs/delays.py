@@ -5,9 +5,7 @@ Each report's folder gets a Parquet ``table``, a ``keys<TAB>avg_delay`` text ``r
 """
 
 import functools
-from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +14,8 @@ from skyledger.functions.formatting import shortest_decimal
 from skyledger.operators import delays
 from skyledger.operators.delays import REPORTS, MeanDelay
 from skyledger.schema import WIDE_LAYOUT
-from skyledger.scratch import materialize_with_metrics, scratch_folder
+from skyledger.scratch import materialize_with_metrics
+from skyledger.session import side_by_side
 from skyledger.sinks.files import write_summary
 from skyledger.sinks.tables import mirror_rows, write_result_table
 from skyledger.sinks.text import write_keyed_text
@@ -27,7 +26,7 @@ def _scan(spark: SparkSession, lines: str, *reports: MeanDelay) -> tuple[DataFra
     """The totals behind ``reports`` and the number of lines that each drops, from one pass over the extract."""
     totals = delays.delay_totals(read_flights(spark, lines, WIDE_LAYOUT, delays.fields_of(*reports)), *reports)
     dropped = {report.name: delays.rejected_in_totals(report) for report in reports}
-    return materialize_with_metrics(totals, scratch_folder(spark, "totals"), **dropped)
+    return materialize_with_metrics(totals, "totals", **dropped)
 
 
 def _labels(report: MeanDelay) -> list[str]:
@@ -35,13 +34,16 @@ def _labels(report: MeanDelay) -> list[str]:
 
 
 def _write_report(totals: DataFrame, report: MeanDelay, dropped: int, output: str) -> DataFrame:
-    means = delays.mean_from_totals(totals, report)
+    spark, means = totals.sparkSession, delays.mean_from_totals(totals, report)
     if "day_of_week" in report.keys:
         means = delays.with_weekday_names(means)
-    stored = write_result_table(means, storage.join(output, "table"))
     value = shortest_decimal(F.col("avg_delay"))
-    write_keyed_text(stored, storage.join(output, "report"), _labels(report), value, order=report.keys)
-    write_summary(totals.sparkSession, output, dropped_lines=dropped)
+    stored, _ = side_by_side(
+        spark,
+        lambda: write_result_table(means, storage.join(output, "table")),
+        lambda: write_keyed_text(means, storage.join(output, "report"), _labels(report), value, order=report.keys),
+    )
+    write_summary(spark, output, dropped_lines=dropped)
     return stored
 
 
@@ -65,7 +67,5 @@ def delay_tables_refresh(spark: SparkSession, lines: str, output: str) -> DataFr
         group_key = F.concat_ws(",", *_labels(report))
         return stored.select(F.lit(report.name).alias("report"), group_key.alias("group_key"), "flights", "avg_delay")
 
-    # Each report is far too small to occupy the cluster, so they are written side by side.
-    with ThreadPoolExecutor(len(REPORTS)) as pool:
-        pending = [pool.submit(inheritable_thread_target(spark)(refresh), report) for report in REPORTS]
-        return functools.reduce(DataFrame.unionByName, (future.result() for future in pending))
+    reports = side_by_side(spark, *(functools.partial(refresh, report) for report in REPORTS))
+    return functools.reduce(DataFrame.unionByName, reports)

@@ -5,76 +5,90 @@ rows of an earlier one. Deliveries that the table already holds are skipped, so
 A delivery is known by its name alone and must therefore be complete when it is first given.
 """
 
-from collections.abc import Iterator
-
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger import storage
+from skyledger.functions.schedule import between_days
 from skyledger.operators import merges
 from skyledger.operators.cleaning import is_complete
-from skyledger.operators.legs import legs_between
+from skyledger.operators.legs import BEST_LEG_COLUMNS
 from skyledger.operators.merges import FLIGHT_IDENTITY, MergeRule
 from skyledger.schema import LEG_LAYOUT
-from skyledger.scratch import materialized
-from skyledger.sinks.versioned import VersionedTable
+from skyledger.scratch import cached, materialized
+from skyledger.sinks.tables import replace_partitions
+from skyledger.sinks.versioned import VersionedTable, job_table
 from skyledger.sources.lines import decode_lines, read_lines
 from skyledger.sources.tables import read_stored
 
 
 def _monthly_deliveries(spark: SparkSession, flights: str) -> DataFrame:
-    return read_stored(spark, flights).withColumn("delivery", F.date_format("loaded_on", "yyyy-MM"))
+    return read_stored(spark, flights).withColumn("delivery", F.substring(F.col("loaded_on").cast("string"), 1, 7))
+
 
+def _is_new_to(table: VersionedTable) -> Column:
+    return ~F.col("delivery").isin(table.deliveries())
 
-def _new_deliveries(rows: DataFrame, table: VersionedTable) -> Iterator[tuple[Row, DataFrame]]:
-    """Each delivery that ``table`` lacks, oldest first: its name and range of flight dates, and its rows.
 
-    The input is scanned once and staged in order of delivery, so reading one back skips the others.
+def merge_deliveries(rows: DataFrame, rule: MergeRule, table: VersionedTable) -> DataFrame:
+    """Merge ``rows``, grouped by their ``delivery`` column, into ``table``, and return its current rows.
+
+    The input is scanned once, reduced, and staged in order of delivery, so reading one delivery back skips the others.
+    Each delivery writes only its own keys.
     """
-    date = F.col("flight_date") if "flight_date" in rows.columns else F.lit(None).cast("date")
-    new = rows.where(~F.col("delivery").isin(table.deliveries())).sortWithinPartitions("delivery")
-    with materialized(new, "deliveries") as staged:
-        spans = staged.groupBy("delivery").agg(F.min(date).alias("first"), F.max(date).alias("last"))
-        for span in sorted(spans.collect()):
-            yield span, staged.where(F.col("delivery") == span.delivery)
+    new = rule.prepare(rows.where(_is_new_to(table))).withColumn("name", F.col("delivery"))
+    with materialized(rule.fold(new, "name").sortWithinPartitions("name"), "deliveries") as staged:
+        apply_all = _apply_by_date if "flight_date" in rule.keys else _apply_whole
+        apply_all(staged, rule, table)
+    return table.read() if table.exists() else rule.fold(new)
 
 
-def merge_deliveries(rows: DataFrame, rule: MergeRule, folder: str) -> DataFrame:
-    """Merge ``rows``, grouped by their ``delivery`` column, into the table in ``folder``, and return that table.
+def _delivery(staged: DataFrame, name: str) -> DataFrame:
+    return staged.where(F.col("name") == name).drop("name")
 
-    A delivery writes only its own keys. If these include the flight date, it also reads only its own range of dates.
-    """
-    table = VersionedTable(rows.sparkSession, folder)
-    summaries = rule.summarize(rows)
-    for span, summary in _new_deliveries(summaries, table):
-        if table.exists():
-            stored = legs_between(table.read(), span.first, span.last) if span.first else table.read()
-            summary = rule.merge(summary, stored)
-        table.upsert(summary, rule.keys, span.delivery)
-    return table.read() if table.exists() else summaries.limit(0)
+
+def _apply_whole(staged: DataFrame, rule: MergeRule, table: VersionedTable) -> None:
+    for (name,) in sorted(staged.select("name").distinct().collect()):
+        rows = _delivery(staged, name)
+        table.upsert(rule.merge(rows, table.read()) if table.exists() else rows, rule.keys, name)
+
+
+def _apply_by_date(staged: DataFrame, rule: MergeRule, table: VersionedTable) -> None:
+    """Most of a delivery is newer than anything stored and goes straight in. Only the late rest is looked up."""
+    day = F.unix_date("flight_date")
+    newest = table.read_with_superseded().agg(F.max(day)).first()[0] if table.exists() else None
+    for name, first, last in sorted(staged.groupBy("name").agg(F.min(day), F.max(day)).collect()):
+        rows = _delivery(staged, name)
+        if newest is None or newest < first:
+            table.upsert(rows, rule.keys, name)
+        else:
+            is_late = between_days("flight_date", first, min(last, newest))
+            with cached(rows.where(is_late), eager=True) as late:
+                merged = rule.merge(late, table.read().where(is_late))
+                table.upsert(rows.where(~is_late).unionByName(merged), rule.keys, name)
+        newest = last if newest is None else max(newest, last)
 
 
 def incremental_route_delay(spark: SparkSession, flights: str, output: str) -> DataFrame:
     """Merge flights, one month of ``loaded_on`` at a time, into the mean arrival delay per route and carrier."""
-    table = merge_deliveries(_monthly_deliveries(spark, flights), merges.ROUTE_DELAY, storage.join(output, "table"))
-    return table.select(*merges.ROUTE_DELAY.keys, "flights", "avg_delay", "last_delivery")
+    means = merge_deliveries(_monthly_deliveries(spark, flights), merges.ROUTE_DELAY, job_table(spark, output))
+    return means.select(*merges.ROUTE_DELAY.keys, "flights", "avg_delay", "last_delivery")
 
 
 def incremental_best_legs(spark: SparkSession, lines: str, output: str) -> DataFrame:
     """Merge seven-field extracts, one folder at a time, into the best-leg table, noting each leg's ``delivery``."""
     legs = decode_lines(read_lines(spark, lines), LEG_LAYOUT)
     legs = legs.withColumn("delivery", F.substring_index("source_file", "/", 1))
-    return merge_deliveries(legs, merges.BEST_LEGS, storage.join(output, "table"))
+    return merge_deliveries(legs, merges.BEST_LEGS, job_table(spark, output)).select(*BEST_LEG_COLUMNS, "delivery")
 
 
 def flight_corrections_upsert(spark: SparkSession, flights: str, output: str) -> DataFrame:
     """Keep the latest version of every flight, one month of ``loaded_on`` at a time, and count its versions.
 
-    Rows that do not say in full which flight they are go to ``<output>/quarantine``.
+    Rows that do not say in full which flight they are go to ``<output>/quarantine``, partitioned by delivery.
     """
-    rows = _monthly_deliveries(spark, flights)
-    quarantine = VersionedTable(spark, storage.join(output, "quarantine"))
-    for span, unidentified in _new_deliveries(rows.where(~is_complete(FLIGHT_IDENTITY)), quarantine):
-        quarantine.append(unidentified, span.delivery)
-    table = merge_deliveries(rows, merges.FLIGHT_CORRECTIONS, storage.join(output, "table"))
-    return table.select(*FLIGHT_IDENTITY, "flight_id", "dep_delay", "arr_delay", "versions")
+    rows, table = _monthly_deliveries(spark, flights), job_table(spark, output)
+    unidentified = rows.where(_is_new_to(table) & ~is_complete(FLIGHT_IDENTITY))
+    replace_partitions(unidentified, storage.join(output, "quarantine"), ["delivery"])
+    current = merge_deliveries(rows, merges.FLIGHT_CORRECTIONS, table)
+    return current.select(*FLIGHT_IDENTITY, "flight_id", "dep_delay", "arr_delay", "versions")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from skyledger import storage
 from skyledger.operators.feeds import feed_texts, unwritable_flights
 from skyledger.schema import WIDE_LAYOUT
+from skyledger.session import side_by_side
 from skyledger.sinks.tables import write_result_table
 from skyledger.sinks.text import write_lines
 from skyledger.sinks.topics import publish_payloads
@@ -38,8 +39,11 @@ def export_flight_feeds(
     """
     table = read_stored(spark, flights)
     feeds = feed_texts(table)
-    write_result_table(unwritable_flights(table), storage.join(output, "quarantine"))
-    write_lines(feeds, storage.join(output, "extract"), "wide_line")
-    publish_payloads(feeds, delay_topic or storage.join(output, "delay_topic"), F.col("delay_payload"))
-    publish_payloads(feeds, route_topic or storage.join(output, "route_topic"), F.col("route_payload"))
+    side_by_side(
+        spark,
+        lambda: write_result_table(unwritable_flights(table), storage.join(output, "quarantine")),
+        lambda: write_lines(feeds, storage.join(output, "extract"), "wide_line"),
+        lambda: publish_payloads(feeds, delay_topic or storage.join(output, "delay_topic"), F.col("delay_payload")),
+        lambda: publish_payloads(feeds, route_topic or storage.join(output, "route_topic"), F.col("route_payload")),
+    )
     return feeds

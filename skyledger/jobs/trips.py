@@ -16,8 +16,9 @@ from skyledger.operators.legs import BEST_LEG_COLUMNS, KEY_COLUMNS, LEG_KEY, MON
 from skyledger.schema import LEG_LAYOUT
 from skyledger.sinks.tables import mirror_rows, write_result_table
 from skyledger.sinks.text import write_keyed_text
+from skyledger.sinks.versioned import VersionedTable
 from skyledger.sources.lines import read_flights
-from skyledger.sources.tables import read_stored
+from skyledger.sources.tables import read_best_legs, read_stored
 
 
 def store_best_legs(flights: DataFrame, table: str) -> DataFrame:
@@ -39,19 +40,28 @@ def best_legs(spark: SparkSession, lines: str, output: str, *, mirror: str | Non
 
 def find_itineraries(spark: SparkSession, table: str, requests: str, output: str) -> DataFrame:
     """Answer a table of trip requests from a best-leg table, and write ``<output>/answers``."""
-    answers = itineraries.find_itineraries(read_stored(spark, table), read_stored(spark, requests))
+    answers = itineraries.find_itineraries(read_best_legs(spark, table), read_stored(spark, requests))
+    return write_result_table(answers, storage.join(output, "answers"))
+
+
+def live_itineraries(spark: SparkSession, table: str, requests: str, output: str) -> DataFrame:
+    """Answer trip requests from the leg stream's table as of its last finished write, and write ``<output>/answers``.
+
+    The stream can go on running: both legs of every trip come from the same version of the table.
+    """
+    answers = itineraries.find_itineraries(VersionedTable(spark, table).read(), read_stored(spark, requests))
     return write_result_table(answers, storage.join(output, "answers"))
 
 
 def lookup_legs(spark: SparkSession, table: str, lookups: str, output: str) -> DataFrame:
     """Fetch the best leg for each row of a table of lookups, and write ``<output>/answers``."""
-    answers = legs.lookup_legs(read_stored(spark, table), read_stored(spark, lookups))
+    answers = legs.lookup_legs(read_best_legs(spark, table), read_stored(spark, lookups))
     return write_result_table(answers, storage.join(output, "answers"))
 
 
 def find_trip(spark: SparkSession, table: str, origin: str, stopover: str, dest: str, date: datetime.date) -> str:
     """The report for one trip, from two single-key lookups in a best-leg table."""
-    stored = read_stored(spark, table)
+    stored = read_best_legs(spark, table)
     second_date = date + datetime.timedelta(days=itineraries.GAP_DAYS)
     both_legs = legs.lookup_leg(stored, origin, stopover, date, MORNING).unionByName(
         legs.lookup_leg(stored, stopover, dest, second_date, AFTERNOON)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators.cleaning import complete_rows
-from skyledger.scratch import materialize_with_metrics, scratch_folder
+from skyledger.scratch import materialize_with_metrics
 
 FACTORS = ("carrier", "origin", "dest")
 
@@ -29,7 +29,7 @@ def delay_effects(flights: DataFrame, penalty: float = 10.0, solver: str = "auto
         .groupBy(*FACTORS)
         .agg(F.count("*").alias("flights"), F.avg("arr_delay").alias("mean"))
         .select(terms.alias("terms"), "flights", "mean"),
-        scratch_folder(spark, "cells"),
+        "cells",
         mean=F.sum(F.col("mean") * F.col("flights")) / F.sum("flights"),
     )
     codes = cells.select(F.explode("terms").alias("term"), "flights").groupBy("term").sum("flights")

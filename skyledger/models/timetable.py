@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.schedule import departure_hour
 from skyledger.operators.cleaning import complete_rows
 from skyledger.operators.legs import KEY_COLUMNS, LEG_KEY, tag_departure_slot
-from skyledger.scratch import materialize_with_metrics, scratch_folder
+from skyledger.scratch import materialize_with_metrics
 
 LATE_MINUTES = 15
 HASHED_FEATURES = 1 << 15
@@ -29,14 +29,20 @@ _LONGEST_DELAY = 180.0
 _CLASSIFIER_PENALTY = 15.0
 _REGRESSION_PENALTY = 100.0
 
-_FEATURES = ["carrier", "origin", "dest", "weekday", "hour", "time_of_day"]
+# The optimiser stops once a step gains less than this share of the loss. Later steps no longer reorder flights.
+_TOLERANCE = 1e-4
+
+_FEATURES = ["carrier", "origin", "dest", "weekday", "origin_weekday", "hour", "time_of_day"]
 
 
 def _with_features(flights: DataFrame) -> DataFrame:
     hour = departure_hour(F.col("crs_dep_time"))
+    weekday = F.coalesce("day_of_week", F.weekday("flight_date") + 1).cast("string")
     return flights.withColumns(
         {
-            "weekday": F.coalesce("day_of_week", F.weekday("flight_date") + 1).cast("string"),
+            "weekday": weekday,
+            # Each airport has its own congested days of the week.
+            "origin_weekday": F.concat("origin", weekday),
             "hour": hour.cast("string"),
             # Delays build up through the day. The scale is centred so that a missing time is an average one.
             "time_of_day": F.when(hour <= 24, hour - 13.0),
@@ -51,10 +57,11 @@ def _hashed(rows: DataFrame, size: int) -> DataFrame:
 def _fit(cells: DataFrame, estimator: Predictor, penalty: float, path: str) -> None:
     """Fit to rows of features, ``label`` and ``weight``, and save the model."""
     spark = cells.sparkSession
-    cells, totals = materialize_with_metrics(cells, scratch_folder(spark, "cells"), flights=F.sum("weight"))
+    cells, totals = materialize_with_metrics(cells, "cells", flights=F.sum("weight"))
     # A prior of one featureless 0 and one 1 keeps the fit defined on an empty or a uniform history.
     prior = spark.range(2, numPartitions=1).select(F.col("id").cast("double").alias("label"), F.lit(1).alias("weight"))
-    estimator.setParams(weightCol="weight", standardization=False, regParam=penalty / ((totals["flights"] or 0) + 2))
+    per_flight = penalty / ((totals["flights"] or 0) + 2)
+    estimator.setParams(weightCol="weight", standardization=False, regParam=per_flight, tol=_TOLERANCE)
     estimator.fit(_hashed(cells.unionByName(prior, allowMissingColumns=True), HASHED_FEATURES)).save(path)
 
 
@@ -83,9 +90,7 @@ def area_under_roc(scored: DataFrame) -> float | None:
         .groupBy("late_probability", (F.col("arr_delay") >= LATE_MINUTES).cast("double").alias("label"))
         .count()
     )
-    outcomes, labels = materialize_with_metrics(
-        outcomes, scratch_folder(scored.sparkSession, "outcomes"), both=F.min("label") < F.max("label")
-    )
+    outcomes, labels = materialize_with_metrics(outcomes, "outcomes", both=F.min("label") < F.max("label"))
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="late_probability", weightCol="count", numBins=0)
     return evaluator.evaluate(outcomes) if labels["both"] else None
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.parsing import parse_field, split_fields
-from skyledger.operators.skew import salted_join
+from skyledger.operators.skew import balanced_join
 from skyledger.schema import LEG_LAYOUT, ROUTE_LAYOUT, Layout
 
 
@@ -60,5 +60,5 @@ def field_validity(lines: DataFrame, layout: Layout, text: str = "line") -> Data
 def mark_copies(verdicts: DataFrame) -> DataFrame:
     """Add ``copy_of``: the lowest ``archive_path`` with the same ``digest``, or null for that archive itself."""
     originals = verdicts.groupBy("digest").agg(F.min("archive_path").alias("copy_of"))
-    matched = salted_join(verdicts, originals, ["digest"], spread_by=["archive_path"])
+    matched = balanced_join(verdicts, originals, ["digest"], spread_by=["archive_path"])
     return matched.withColumn("copy_of", F.nullif("copy_of", "archive_path"))

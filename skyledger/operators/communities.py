@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators.network import flown_routes
-from skyledger.operators.skew import salted_join
-from skyledger.scratch import materialize, materialize_with_metrics, scratch_folder
+from skyledger.operators.skew import balanced_join
+from skyledger.scratch import materialize, materialize_with_metrics
 
 
 def airport_communities(flights: DataFrame, resolution: float = 1.0) -> DataFrame:
@@ -21,7 +21,6 @@ def airport_communities(flights: DataFrame, resolution: float = 1.0) -> DataFram
     Returns each ``airport`` with its ``community``, named after the airport it formed around, its ``flights`` to and
     from other airports, and the ``internal_share`` of these that stay in the community.
     """
-    spark = flights.sparkSession
     both_ways = F.array(
         F.struct(F.col("origin").alias("node"), F.col("dest").alias("neighbour")),
         F.struct(F.col("dest").alias("node"), F.col("origin").alias("neighbour")),
@@ -31,7 +30,7 @@ def airport_communities(flights: DataFrame, resolution: float = 1.0) -> DataFram
     while True:
         nodes, sums = materialize_with_metrics(
             _node_totals(links, "node"),
-            scratch_folder(spark, "nodes"),
+            "nodes",
             ends=F.zeroifnull(F.sum("ends")),
             internal=F.zeroifnull(F.sum("internal")),
             squares=F.zeroifnull(F.sum(F.pow("ends", 2))),
@@ -43,7 +42,7 @@ def airport_communities(flights: DataFrame, resolution: float = 1.0) -> DataFram
             break
         best_modularity = modularity
         joins, counted = materialize_with_metrics(
-            _joins(links, nodes, resolution / all_ends), scratch_folder(spark, "joins"), joins=F.count("*")
+            _joins(links, nodes, resolution / all_ends), "joins", joins=F.count("*")
         )
         if not counted["joins"]:
             break

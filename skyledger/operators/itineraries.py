@@ -11,7 +11,7 @@ from skyledger.functions.formatting import clock_text, shortest_decimal
 from skyledger.functions.means import mean_of
 from skyledger.functions.schedule import AFTERNOON, MORNING
 from skyledger.operators.legs import FLIGHT_DETAILS
-from skyledger.operators.skew import hot_keys, salted_join
+from skyledger.operators.skew import balanced_join
 
 GAP_DAYS = 2
 
@@ -70,9 +70,8 @@ def two_leg_itineraries(legs: DataFrame, gap_days: int = GAP_DAYS) -> DataFrame:
     The result is by nature inbound times outbound legs per stopover and day, so busy hub-days are split among tasks.
     ``find_itineraries`` and ``stopover_trip_summary`` answer questions about trips without listing them.
     """
-    inbound, hub_day = first_legs(legs), ["flight_date", "stopover"]
-    hot = hot_keys(inbound, hub_day, _FIRST_LEGS_PER_SPLIT)
-    trips = salted_join(inbound, second_legs(legs, gap_days), hub_day, spread_by=["origin"], hot=hot)
+    inbound, outbound, hub_day = first_legs(legs), second_legs(legs, gap_days), ["flight_date", "stopover"]
+    trips = balanced_join(inbound, outbound, hub_day, spread_by=["origin"], rows_per_split=_FIRST_LEGS_PER_SPLIT)
     return trips.select(*TRIP, F.date_add("flight_date", gap_days).alias("second_date"), total_delay(), *LEG_DETAILS)
 
 
@@ -80,7 +79,7 @@ def find_itineraries(legs: DataFrame, requests: DataFrame, gap_days: int = GAP_D
     """One answer per request. Unless both legs exist, ``found`` is false and the total and all leg columns are null."""
     answers = requests.select("request_id", *TRIP)
     for leg, key in (first_legs(legs), FIRST_LEG_KEY), (second_legs(legs, gap_days), SECOND_LEG_KEY):
-        answers = salted_join(answers, leg, key, "left", spread_by=["request_id"], hot=hot_keys(requests, key))
+        answers = balanced_join(answers, leg, key, "left", spread_by=["request_id"], count_in=requests)
     found = F.col("leg1_arr_delay").isNotNull() & F.col("leg2_arr_delay").isNotNull()
     return answers.select(
         "request_id",

@@ -50,18 +50,16 @@ def backup_legs(flights: DataFrame, k: int = 3) -> DataFrame:
     return ranked.withColumn("extra_delay", F.col("arr_delay") - lowest)
 
 
-def legs_between(legs: DataFrame, first: datetime.date | None, last: datetime.date | None) -> DataFrame:
-    """Narrow a stored table to a range of flight dates, skipping whole months if it is partitioned by them."""
-    legs = legs.where(F.col("flight_date").between(F.lit(first), F.lit(last)))
-    if first and MONTH_PARTITION in legs.columns:
-        return legs.where(F.col(MONTH_PARTITION).between(first.replace(day=1), last))
-    return legs
-
-
 def lookup_leg(legs: DataFrame, origin: str, dest: str, date: datetime.date, slot: str) -> DataFrame:
-    """The best leg of one key, if there is one. All four tests are pushed into the scan of a stored table."""
-    wanted = (F.col("origin") == origin) & (F.col("dest") == dest) & (F.col("slot") == slot)
-    return legs_between(legs, date, date).where(wanted).select(*BEST_LEG_COLUMNS)
+    """The best leg of one key, if there is one.
+
+    All four tests are pushed into the scan of a stored table, and one partitioned by month has only that month read.
+    """
+    if MONTH_PARTITION in legs.columns:
+        legs = legs.where(F.col(MONTH_PARTITION) == date.replace(day=1))
+    for name, value in zip(LEG_KEY, (date, origin, dest, slot)):
+        legs = legs.where(F.col(name) == value)
+    return legs.select(*BEST_LEG_COLUMNS)
 
 
 def lookup_legs(legs: DataFrame, lookups: DataFrame) -> DataFrame:
@@ -98,25 +96,27 @@ def reconcile_best_legs(batch: DataFrame, stream: DataFrame) -> DataFrame:
     )
 
 
-def best_leg_changes(messages: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
-    """The messages that, in ``message_id`` order, strictly lower their key's delay, with the ``previous_delay``.
+def first_offers(messages: DataFrame) -> DataFrame:
+    """The first message with each key and delay; a later one with the same delay can never be a change.
 
-    ``earlier`` holds the changes found before these messages. Only the first message with each delay can be a change,
-    so the others are dropped before the shuffle, and a busy key brings just its different delays to the window.
+    The others are dropped before the shuffle, so a busy key is left with just its different delays.
+    """
+    first = F.min(F.struct("message_id", "carrier", "flight_num")).alias("first")
+    return usable_legs(messages).groupBy(*LEG_KEY, "arr_delay").agg(first).select(*LEG_KEY, "arr_delay", "first.*")
+
+
+def best_leg_changes(offers: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """The ``first_offers`` that, in ``message_id`` order, strictly lower their key's delay, with the ``previous_delay``.
+
+    ``earlier`` holds the changes found before these messages.
     """
-    firsts = (
-        usable_legs(messages)
-        .groupBy(*LEG_KEY, "arr_delay")
-        .agg(F.min(F.struct("message_id", "carrier", "flight_num")).alias("first"))
-        .select(*LEG_KEY, "arr_delay", "first.*")
-    )
     before = Window.partitionBy(*LEG_KEY).orderBy("message_id").rowsBetween(Window.unboundedPreceding, -1)
-    previous = F.min("arr_delay").over(before)
+    previous, key = F.min("arr_delay").over(before), list(LEG_KEY)
     if earlier is not None:
-        standing = earlier.groupBy(*LEG_KEY).agg(F.min("arr_delay").alias("standing"))
-        firsts, previous = firsts.join(standing, list(LEG_KEY), "left"), F.least(previous, "standing")
+        standing = earlier.join(offers, key, "left_semi").groupBy(key).agg(F.min("arr_delay").alias("standing"))
+        offers, previous = offers.join(standing, key, "left"), F.least(previous, "standing")
     return (
-        firsts.withColumn("previous_delay", previous)
+        offers.withColumn("previous_delay", previous)
         .where(F.col("previous_delay").isNull() | (F.col("arr_delay") < F.col("previous_delay")))
         .select("message_id", *KEY_COLUMNS, "carrier", "flight_num", "arr_delay", "previous_delay")
     )

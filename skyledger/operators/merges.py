@@ -1,7 +1,8 @@
 """Rules for merging deliveries into stored tables.
 
-Each rule reduces a delivery to one row per key and combines such a row with the stored one. Sums and counts are
-stored beside anything rounded, so merging deliveries one at a time gives what a single run over all of them would.
+A rule is one aggregate that can be applied to its own results. It first reduces a delivery to one row per key, and
+then folds that row together with the stored one. Sums and counts are stored beside anything rounded, so merging
+deliveries one at a time gives what a single run over all of them would.
 """
 
 from collections.abc import Callable
@@ -14,87 +15,61 @@ from skyledger.functions.means import mean_of
 from skyledger.functions.schedule import month_start
 from skyledger.operators.cleaning import complete_rows
 from skyledger.operators.delays import ROUTE_CARRIER_ARRIVAL
-from skyledger.operators.legs import LEG_KEY, PREFERENCE, best_legs
+from skyledger.operators.legs import LEG_KEY, PREFERENCE, usable_legs
 
 FLIGHT_IDENTITY = ("flight_date", "crs_dep_time", "carrier", "flight_num", "origin", "dest")
 
-# Highest wins: the latest load, then the highest id. The delays only come along.
-_FLIGHT_VERSION = ("loaded_on", "flight_id", "dep_delay", "arr_delay")
-
 
 @dataclass(frozen=True)
 class MergeRule:
-    """``summarize`` turns rows with a ``delivery`` column into one row per delivery and key.
-
-    ``combine`` gives the new values of such a row's columns, given the stored row as a struct, which is null for a
-    key that is new.
-    """
+    """``prepare`` gives input rows the columns of stored rows, and ``merged`` aggregates such rows into a struct."""
 
     keys: tuple[str, ...]
-    summarize: Callable[[DataFrame], DataFrame]
-    combine: Callable[[Column], dict[str, Column]]
-
-    def merge(self, summary: DataFrame, stored: DataFrame) -> DataFrame:
-        """The new current rows for the keys of one delivery's ``summary``."""
-        values = [name for name in stored.columns if name not in self.keys]
-        packed = stored.select(*self.keys, F.struct(*values).alias("stored"))
-        matched = summary.join(packed, list(self.keys), "left")
-        return matched.withColumns(self.combine(F.col("stored"))).select(*summary.columns)
-
-
-def _pick(choose: Callable[..., Column], names: tuple[str, ...], stored: Column) -> dict[str, Column]:
-    """Take all ``names`` from the one row, delivered or stored, that ``choose`` prefers."""
-    held = F.when(stored.isNotNull(), F.struct(*(stored[name].alias(name) for name in names)))
-    winner = choose(F.struct(*names), held)
-    return {name: winner[name] for name in names}
-
-
-def _add(name: str, stored: Column) -> Column:
-    return F.col(name) + F.zeroifnull(stored[name])
-
-
-def _summarize_route_delay(flights: DataFrame) -> DataFrame:
-    return (
-        complete_rows(flights, ROUTE_CARRIER_ARRIVAL.fields)
-        .groupBy("delivery", *ROUTE_CARRIER_ARRIVAL.keys)
-        .agg(
-            F.count("*").alias("flights"),
-            F.sum("arr_delay").alias("total_delay"),
-            month_start(F.max("loaded_on")).alias("last_delivery"),
-        )
-        .withColumn("avg_delay", mean_of("total_delay", "flights"))
-    )
+    prepare: Callable[[DataFrame], DataFrame]
+    merged: Callable[[], Column]
+
+    def fold(self, rows: DataFrame, *per: str) -> DataFrame:
+        """One row per key, and ``per`` any further columns, from prepared or stored rows."""
+        return rows.groupBy(*self.keys, *per).agg(self.merged().alias("merged")).select(*self.keys, *per, "merged.*")
+
+    def merge(self, delivered: DataFrame, stored: DataFrame) -> DataFrame:
+        """The new current rows for the keys of one delivery.
 
+        The stored rows are narrowed to those keys first, so a small delivery does not shuffle a large table.
+        """
+        return self.fold(delivered.unionByName(stored.join(delivered, list(self.keys), "left_semi")))
 
-def _combine_route_delay(stored: Column) -> dict[str, Column]:
-    flights, total = _add("flights", stored), _add("total_delay", stored)
-    return {
-        "flights": flights,
-        "total_delay": total,
-        "avg_delay": mean_of(total, flights),
-        "last_delivery": F.greatest("last_delivery", stored["last_delivery"]),
-    }
 
+def _single_flight_totals(flights: DataFrame) -> DataFrame:
+    totals = {"flights": F.lit(1), "total_delay": F.col("arr_delay"), "last_delivery": month_start("loaded_on")}
+    return complete_rows(flights, ROUTE_CARRIER_ARRIVAL.fields).withColumns(totals)
 
-def _summarize_corrections(flights: DataFrame) -> DataFrame:
-    return (
-        complete_rows(flights, FLIGHT_IDENTITY)
-        .groupBy(*FLIGHT_IDENTITY, "delivery")
-        .agg(F.max(F.struct(*_FLIGHT_VERSION)).alias("latest"), F.count("*").alias("versions"))
-        .select("delivery", *FLIGHT_IDENTITY, "latest.*", "versions")
+
+def _summed_totals() -> Column:
+    flights, total = F.sum("flights"), F.sum("total_delay")
+    return F.struct(
+        flights.alias("flights"),
+        total.alias("total_delay"),
+        mean_of(total, flights).alias("avg_delay"),
+        F.max("last_delivery").alias("last_delivery"),
     )
 
 
-ROUTE_DELAY = MergeRule(ROUTE_CARRIER_ARRIVAL.keys, _summarize_route_delay, _combine_route_delay)
+def _best_leg() -> Column:
+    return F.min(F.struct(*PREFERENCE, "delivery"))
+
+
+def _single_versions(flights: DataFrame) -> DataFrame:
+    return complete_rows(flights, FLIGHT_IDENTITY).withColumn("versions", F.lit(1))
+
+
+def _latest_version() -> Column:
+    """The latest load wins, then the highest id. The delays only come along, even where they are null."""
+    names = ("loaded_on", "flight_id", "dep_delay", "arr_delay")
+    latest = F.max(F.struct(*names))
+    return F.struct(*(latest[name].alias(name) for name in names), F.sum("versions").alias("versions"))
 
-BEST_LEGS = MergeRule(
-    LEG_KEY,
-    lambda legs: best_legs(legs, per=["delivery"]),
-    lambda stored: _pick(F.least, (*PREFERENCE, "delivery"), stored),
-)
 
-FLIGHT_CORRECTIONS = MergeRule(
-    FLIGHT_IDENTITY,
-    _summarize_corrections,
-    lambda stored: {**_pick(F.greatest, _FLIGHT_VERSION, stored), "versions": _add("versions", stored)},
-)
+ROUTE_DELAY = MergeRule(ROUTE_CARRIER_ARRIVAL.keys, _single_flight_totals, _summed_totals)
+BEST_LEGS = MergeRule(LEG_KEY, usable_legs, _best_leg)
+FLIGHT_CORRECTIONS = MergeRule(FLIGHT_IDENTITY, _single_versions, _latest_version)

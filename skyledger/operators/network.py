@@ -5,15 +5,12 @@ There is no limit on the number of steps. The state between steps is written to
 costs one step at most.
 """
 
-import itertools
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger import storage
 from skyledger.operators.cleaning import complete_rows
-from skyledger.operators.skew import hot_keys, salted_join
-from skyledger.scratch import LoopState, materialize, materialize_with_metrics, scratch_folder
+from skyledger.operators.skew import balanced_join
+from skyledger.scratch import LoopState, materialize, materialize_with_metrics
 
 # Every path that has reached a hub is extended by each of the hub's routes, so few routes fill a task.
 _ROUTES_PER_SPLIT = 100
@@ -25,63 +22,86 @@ def flown_routes(flights: DataFrame, *measures: Column) -> DataFrame:
     return between_airports.groupBy("origin", "dest").agg(F.count("*").alias("flights"), *measures)
 
 
-class _Onward:
-    """Extends paths, which end at ``dest``, by every route out of that airport, to ``next``."""
-
-    def __init__(self, routes: DataFrame):
-        self._routes = routes.withColumnRenamed("dest", "next").withColumnRenamed("origin", "dest")
-        self._hubs = materialize(hot_keys(self._routes, ["dest"], _ROUTES_PER_SPLIT), "hubs")
-
-    def extend(self, paths: DataFrame) -> DataFrame:
-        extended = salted_join(self._routes, paths, ["dest"], spread_by=["next"], hot=self._hubs)
-        return extended.where(F.col("next") != F.col("origin"))
+def _extend(paths: DataFrame, hops: DataFrame) -> DataFrame:
+    """Continue each path by every hop out of its ``dest``, to a ``next`` airport other than its own origin."""
+    onward = hops.withColumnRenamed("dest", "next").withColumnRenamed("origin", "dest")
+    extended = balanced_join(
+        paths, onward, ["dest"], spread_by=["origin"], rows_per_split=_ROUTES_PER_SPLIT, count_in=onward
+    )
+    return extended.where(F.col("next") != F.col("origin"))
 
 
 def fewest_legs(flights: DataFrame) -> DataFrame:
     """The number of routes in the shortest chain between every two airports that a chain connects.
 
-    A breadth-first search from all airports at once. Each step extends only the pairs that the step before found,
-    and writes only the new ones.
+    A breadth-first search from all airports at once. Each step extends only the farthest pairs found so far, and
+    writes only new pairs. Once the farthest pairs are no more than the routes, they are extended by whole known chains
+    instead of single routes. That doubles the depth, so a long chain of small airports costs few steps.
     """
-    spark = flights.sparkSession
-    folder = scratch_folder(spark, "fewest-legs")
-    candidates, onward = flown_routes(flights).select("origin", "dest"), None
-    for legs in itertools.count(1):
-        frontier, found = materialize_with_metrics(candidates, storage.join(folder, f"legs={legs}"), pairs=F.count("*"))
-        known = spark.read.schema("origin string, dest string, legs int").parquet(folder)
-        if not found["pairs"]:
-            return known
-        onward = onward or _Onward(frontier)
-        reached = onward.extend(frontier).select("origin", F.col("next").alias("dest")).distinct()
-        candidates = reached.join(known, ["origin", "dest"], "left_anti")
+    direct = flown_routes(flights).select("origin", "dest", F.lit(1).alias("legs"))
+    routes, counted = materialize_with_metrics(direct, "routes", farthest=F.count("*"))
+    known, newest, depth, route_count = routes, routes, 1, counted["farthest"]
+    while counted["farthest"]:
+        hops, stride = (known, depth) if counted["farthest"] <= route_count else (routes, 1)
+        reached = (
+            _extend(newest.where(F.col("legs") == depth).drop("legs"), hops)
+            .groupBy("origin", F.col("next").alias("dest"))
+            .agg((F.min("legs") + depth).alias("legs"))
+            .join(known, ["origin", "dest"], "left_anti")
+        )
+        depth += stride
+        newest, counted = materialize_with_metrics(reached, "pairs", farthest=F.count_if(F.col("legs") == depth))
+        known = known.unionByName(newest)
+    return known
 
 
 def least_delay_paths(flights: DataFrame, requests: DataFrame) -> DataFrame:
     """The chain of routes with the least expected lateness for each requested pair of airports; nulls if none exists.
 
-    A route costs its mean arrival delay, with early flights counted as 0. This is Bellman-Ford from all requested
-    origins at once, extending only the paths that the last step improved. A path replaces another only if it is
-    strictly cheaper, so none visits an airport twice, even where routes cost nothing.
+    A route costs its mean arrival delay, with early flights counted as 0.
     """
     pairs = requests.where(F.col("origin") != F.col("dest")).select("origin", "dest").distinct()
     cost = F.avg(F.greatest("arr_delay", F.lit(0.0))).alias("cost")
-    routes = materialize(flown_routes(complete_rows(flights, ["arr_delay"]), cost).drop("flights"), "routes")
-    onward = _Onward(routes)
-
-    def path(end: str, delay: Column, improved: bool, stops: Column) -> list[Column]:
-        described = F.struct(delay.alias("expected_delay"), F.lit(improved).alias("improved"), stops.alias("stops"))
-        return [F.col("origin"), F.col(end).alias("dest"), described.alias("path")]
-
-    state = LoopState(flights.sparkSession, "paths")
-    direct = routes.join(pairs.select("origin").distinct(), "origin")
-    paths = direct.select(path("dest", F.col("cost"), True, F.array("origin", "dest")))
-    while state.advance(paths.select("origin", "dest", "path.*"), improved=F.count_if("improved"))["improved"]:
-        standing = state.rows.select(path("dest", F.col("expected_delay"), False, F.col("stops")))
-        longer = onward.extend(state.rows.where("improved")).select(
-            path("next", F.col("expected_delay") + F.col("cost"), True, F.array_append("stops", F.col("next")))
+    priced = flown_routes(complete_rows(flights, ["arr_delay"]), cost).drop("flights")
+    routes = materialize(priced.withColumn("route", F.monotonically_increasing_id()), "routes")
+    cheapest = _cheapest_arrivals(routes, pairs.select("origin").distinct())
+    starts = routes.select("route", F.col("origin").alias("via"))
+    return pairs.join(_with_stops(cheapest.join(starts, "route")), ["origin", "dest"], "left")
+
+
+def _cheapest_arrivals(routes: DataFrame, origins: DataFrame) -> DataFrame:
+    """Per origin and reachable dest, the least ``expected_delay`` and the last ``route`` on the way.
+
+    This is Bellman-Ford from all origins at once, extending only the paths that the last step improved. A path
+    replaces another only if it is strictly cheaper, so none visits an airport twice, even where routes cost nothing.
+    Carrying a route's number rather than a list of stops keeps each step a hash aggregate.
+    """
+    delay, is_offer = F.col("expected_delay"), F.col("improved")
+    offer = ["origin", F.col("next").alias("dest"), (delay + F.col("cost")).alias("expected_delay"), "route", is_offer]
+    improves = F.coalesce(F.min(delay) < F.min(F.when(~is_offer, delay)), F.lit(True))
+    last_route = F.when(improves, F.min_by("route", delay)).otherwise(F.min(F.when(~is_offer, F.col("route"))))
+    best = [F.min(delay).alias("expected_delay"), last_route.alias("route"), improves.alias("improved")]
+
+    state = LoopState("paths")
+    paths = routes.join(origins, "origin").withColumnRenamed("cost", "expected_delay").withColumn("improved", F.lit(True))
+    while state.advance(paths, improved=F.count_if("improved"))["improved"]:
+        offers = _extend(state.rows.where("improved").drop("route"), routes).select(offer)
+        paths = state.rows.withColumn("improved", F.lit(False)).unionByName(offers).groupBy("origin", "dest").agg(*best)
+    return state.rows
+
+
+def _with_stops(paths: DataFrame) -> DataFrame:
+    """Turn each path's last stop, ``via``, into all its ``stops``. Each step doubles the length of the known part."""
+    kept, state = ["origin", "dest", "expected_delay"], LoopState("stops")
+    paths = paths.select(*kept, "via", F.array("dest").alias("stops"))
+    while state.advance(paths, unfinished=F.count_if(F.col("via") != F.col("origin")))["unfinished"]:
+        before = state.rows.select("origin", F.col("dest").alias("via"), F.struct("via", "stops").alias("before"))
+        paths = balanced_join(state.rows, before, ["origin", "via"], "left", spread_by=["dest"]).select(
+            *kept,
+            F.coalesce("before.via", "via").alias("via"),
+            F.coalesce(F.concat("before.stops", "stops"), "stops").alias("stops"),
         )
-        paths = standing.unionByName(longer).groupBy("origin", "dest").agg(F.min("path").alias("path"))
-    return pairs.join(state.rows.drop("improved"), ["origin", "dest"], "left")
+    return state.rows.select(*kept, F.array_prepend("stops", F.col("origin")).alias("stops"))
 
 
 def carrier_network_components(flights: DataFrame) -> DataFrame:
@@ -99,19 +119,19 @@ def carrier_network_components(flights: DataFrame) -> DataFrame:
     def lowest_neighbours(links: DataFrame) -> DataFrame:
         return links.groupBy(*node).agg(F.min("lower").alias("lowest"))
 
-    state = LoopState(flights.sparkSession, "components")
+    state = LoopState("components")
     links = flown.where(F.col("airport") != F.col("lower")).withColumn("rewired", F.lit(True))
     while state.advance(links, rewired=F.count_if("rewired"))["rewired"]:
         # Each airport hands its higher neighbours over to its lowest one ...
         shortcuts = lowest_neighbours(state.rows).withColumnRenamed("airport", "lower")
-        shortened = salted_join(state.rows, shortcuts, ["carrier", "lower"], "left", spread_by=["airport"])
+        shortened = balanced_join(state.rows, shortcuts, ["carrier", "lower"], "left", spread_by=["airport"])
         shortened = shortened.groupBy(*node, F.coalesce("lowest", "lower").alias("lower")).agg(
             F.bool_or(F.col("lowest").isNotNull()).alias("rewired")
         )
         # ... and then its other lower neighbours too.
         stays = F.col("lower") == F.col("lowest")
         links = (
-            salted_join(shortened, lowest_neighbours(shortened), node, spread_by=["lower"])
+            balanced_join(shortened, lowest_neighbours(shortened), node, spread_by=["lower"], count_in=state.rows)
             .groupBy(
                 "carrier",
                 F.when(stays, F.col("airport")).otherwise(F.col("lower")).alias("airport"),
@@ -124,5 +144,5 @@ def carrier_network_components(flights: DataFrame) -> DataFrame:
     members = airports.join(state.rows, node, "left").select(*node, F.coalesce("lower", "airport").alias("component"))
     members = materialize(members, "members")
     sizes = members.groupBy("carrier", "component").agg(F.count("*").alias("airports"))
-    sized = salted_join(members, sizes, ["carrier", "component"], spread_by=["airport"])
+    sized = balanced_join(members, sizes, ["carrier", "component"], spread_by=["airport"])
     return sized.select(*node, "component", "airports")

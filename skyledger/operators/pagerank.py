@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators.network import flown_routes
-from skyledger.operators.skew import salted_join
+from skyledger.operators.skew import balanced_join
 from skyledger.scratch import LoopState, materialize
 
 _HOPS = [f"hop{number}" for number in range(9)]
@@ -28,7 +28,7 @@ def airport_pagerank(flights: DataFrame, damping: float = 0.85, tolerance: float
     moves = materialize(_moves(materialize(flown_routes(flights), "routes"), damping), "moves")
     tally = moves.where("stays").select("airport", F.lit(0.0).alias("visits"), F.lit(1.0).alias(_HOPS[0]))
     products = {a + b: F.sum(F.col(a) * F.col(b)) for a, b in itertools.combinations_with_replacement(_HOPS, 2)}
-    state, least_remainder = LoopState(flights.sparkSession, "pagerank"), math.inf
+    state, least_remainder = LoopState("pagerank"), math.inf
     while True:
         for hop in _HOPS[1:]:
             tally = _add_hop(tally, moves, hop)
@@ -46,7 +46,7 @@ def airport_pagerank(flights: DataFrame, damping: float = 0.85, tolerance: float
 def _moves(routes: DataFrame, damping: float) -> DataFrame:
     """The ``chance`` of taking each route, plus one row per airport that ``stays`` and carries its tally along."""
     departures = routes.groupBy("origin").agg(F.sum("flights").alias("departures"))
-    leaving = salted_join(routes, departures, ["origin"], spread_by=["dest"]).select(
+    leaving = balanced_join(routes, departures, ["origin"], spread_by=["dest"]).select(
         F.col("origin").alias("airport"), "dest", (damping * F.col("flights") / F.col("departures")).alias("chance")
     )
     airports = routes.select(F.explode(F.array("origin", "dest")).alias("airport")).distinct()

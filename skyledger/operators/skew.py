@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.session import estimated_bytes, setting_bytes
+
 # Only this many keys are split, which bounds the broadcast list to a few kilobytes. Any other key holds at most
 # 0.1% of the rows and is joined as it is, so the bound never affects a result.
 MAX_HOT_KEYS = 1000
@@ -24,24 +26,28 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_split: int = ROWS_PE
     )
 
 
-def salted_join(
+def balanced_join(
     skewed: DataFrame,
     other: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
     *,
     spread_by: Sequence[str],
-    hot: DataFrame | None = None,
+    rows_per_split: int = ROWS_PER_SPLIT,
+    count_in: DataFrame | None = None,
 ) -> DataFrame:
-    """The rows of ``skewed.join(other, keys, how)``, with each hot key of ``skewed`` shared among many tasks.
+    """The rows of ``skewed.join(other, keys, how)``, without gathering any hot key of ``skewed`` in one task.
 
-    A hot key's rows are dealt out by a hash of ``spread_by``, which must vary within a key. Unlike a random salt, it
-    sends a row to the same task when a lost stage is run again. Only the hot keys' rows of ``other`` are copied.
-    Pass ``hot`` to reuse a ``hot_keys`` count, or to take it from something cheaper to scan than ``skewed``.
+    If ``other`` is within the session's broadcast threshold, Spark broadcasts it and ``skewed`` is not shuffled at
+    all. Beyond that, the join is salted: a hot key's rows are dealt out by a hash of ``spread_by``, which must vary
+    within a key, and only the hot keys' rows of ``other`` are copied. Unlike a random salt, the hash sends a row to
+    the same task when a lost stage is run again. ``count_in`` is a cheaper table with the same keys as ``skewed``.
     """
     if how not in ("inner", "left"):
-        raise ValueError(f"A salted join is 'inner' or 'left', not {how!r}")
-    hot = F.broadcast(hot_keys(skewed, keys) if hot is None else hot)
+        raise ValueError(f"A balanced join is 'inner' or 'left', not {how!r}")
+    if estimated_bytes(other) <= setting_bytes(other.sparkSession, "spark.sql.autoBroadcastJoinThreshold"):
+        return skewed.join(other, list(keys), how)
+    hot = F.broadcast(hot_keys(skewed if count_in is None else count_in, keys, rows_per_split))
 
     def with_splits(rows: DataFrame) -> DataFrame:
         return rows.withColumn("_hash", F.xxhash64(*keys)).join(hot, "_hash", "left")

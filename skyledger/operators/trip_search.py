@@ -22,7 +22,7 @@ from skyledger.operators.itineraries import (
     total_delay,
 )
 from skyledger.operators.legs import LEG_KEY, usable_legs
-from skyledger.operators.skew import hot_keys, salted_join
+from skyledger.operators.skew import balanced_join
 from skyledger.scratch import materialize
 
 _JOURNEY = ("flight_date", "origin", "dest")
@@ -37,12 +37,11 @@ def _questions(requests: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _answer(requests: DataFrame, answers: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    return salted_join(requests.select("request_id", *keys), answers, keys, how, spread_by=["request_id"]).drop(*keys)
+    return balanced_join(requests.select("request_id", *keys), answers, keys, how, spread_by=["request_id"]).drop(*keys)
 
 
 def _fan_out(rows: DataFrame, options: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
-    hot = hot_keys(rows, keys, _FANNED_ROWS_PER_SPLIT)
-    return salted_join(rows, options, keys, spread_by=[spread_by], hot=hot)
+    return balanced_join(rows, options, keys, spread_by=[spread_by], rows_per_split=_FANNED_ROWS_PER_SPLIT)
 
 
 def _meeting_points(journeys: DataFrame, outward: DataFrame, inward: DataFrame) -> DataFrame:

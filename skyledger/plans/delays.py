@@ -11,7 +11,7 @@ from skyledger.scratch import scratch_folder
 from skyledger.sources.lines import read_flights
 from skyledger.sources.tables import read_table, table_path
 from skyledger.streaming import delays as streams
-from skyledger.streaming.replay import replay_messages
+from skyledger.streaming.replay import backfilled_table
 
 
 def _reported(spark: SparkSession, data_dir: str, report: MeanDelay) -> DataFrame:
@@ -24,7 +24,7 @@ def _top_ten(spark: SparkSession, data_dir: str, report: MeanDelay) -> DataFrame
 
 
 def _streamed(spark: SparkSession, data_dir: str, report: MeanDelay) -> DataFrame:
-    return replay_messages(spark, streams.stream_mean_delay, data_dir, "delay_messages", report=report)
+    return backfilled_table(spark, streams.stream_mean_delay, data_dir, "delay_messages", report=report)
 
 
 def carrier_arrival_delay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,7 +131,7 @@ def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_weekday_arrival_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running mean arrival delay of all seven weekdays."""
-    return replay_messages(spark, streams.stream_weekday_arrival_delay, data_dir, "delay_messages")
+    return backfilled_table(spark, streams.stream_weekday_arrival_delay, data_dir, "delay_messages")
 
 
 def stream_origin_carrier_departure_delay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,25 +156,25 @@ def stream_route_carrier_arrival_delay(spark: SparkSession, data_dir: str) -> Da
 
 def stream_carrier_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running ranking of all carriers by mean arrival delay."""
-    return replay_messages(spark, streams.stream_carrier_ranking, data_dir, "delay_messages")
+    return backfilled_table(spark, streams.stream_carrier_ranking, data_dir, "delay_messages")
 
 
 def stream_top_carriers_per_airport(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each airport's running list of its ten most punctual carriers."""
-    return replay_messages(spark, streams.stream_top_carriers_per_airport, data_dir, "delay_messages")
+    return backfilled_table(spark, streams.stream_top_carriers_per_airport, data_dir, "delay_messages")
 
 
 def stream_route_delay_with_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean arrival delay per route and carrier, started from the extract and continued from the topic."""
     history = table_path(data_dir, "flight_lines")
-    return replay_messages(spark, streams.stream_route_delay_with_history, data_dir, "delay_messages", history=history)
+    return backfilled_table(spark, streams.stream_route_delay_with_history, data_dir, "delay_messages", history=history)
 
 
 def stream_daily_airport_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each airport's daily departures and mean delay, with late messages counted on their own day."""
-    return replay_messages(spark, streams.stream_daily_airport_delay, data_dir, "delay_messages")
+    return backfilled_table(spark, streams.stream_daily_airport_delay, data_dir, "delay_messages")
 
 
 def stream_approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running estimates of each carrier's median and tail arrival delays."""
-    return replay_messages(spark, streams.stream_approx_delay_quantiles, data_dir, "delay_messages")
+    return backfilled_table(spark, streams.stream_approx_delay_quantiles, data_dir, "delay_messages")

@@ -11,7 +11,7 @@ from skyledger.operators.cleaning import field_validity
 from skyledger.scratch import scratch_folder
 from skyledger.sources.tables import TEXT_TABLES, read_table, table_path
 from skyledger.streaming import ingest
-from skyledger.streaming.replay import message_feed, replay, replay_messages
+from skyledger.streaming.replay import backfill, backfilled_table
 
 
 def decode_flight_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,15 +41,16 @@ def flight_corrections_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_flight_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed table of all well-formed delay messages."""
-    return replay_messages(spark, ingest.stream_flight_ingest, data_dir, "delay_messages")
+    return backfilled_table(spark, ingest.stream_flight_ingest, data_dir, "delay_messages")
 
 
 def stream_distinct_legs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The leg topic without its repeats."""
-    output = replay(spark, ingest.stream_distinct_legs, [message_feed(spark, data_dir, "leg_messages")])
+    output = scratch_folder(spark, "distinct-legs")
+    backfill(spark, ingest.stream_distinct_legs, table_path(data_dir, "leg_messages"), output)
     return spark.read.parquet(storage.join(output, "table"))
 
 
 def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume, unusable messages and late flights on the leg topic, hour by hour."""
-    return replay_messages(spark, ingest.stream_feed_health, data_dir, "leg_messages")
+    return backfilled_table(spark, ingest.stream_feed_health, data_dir, "leg_messages")

@@ -9,7 +9,7 @@ from skyledger.operators.sketches import frequent_routes
 from skyledger.scratch import scratch_folder
 from skyledger.sources.tables import read_table, table_path
 from skyledger.streaming import traffic as streams
-from skyledger.streaming.replay import replay_messages
+from skyledger.streaming.replay import backfilled_table
 
 
 def airport_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,10 +50,10 @@ def approx_distinct_services(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_top_airports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten busiest airports on the route topic."""
-    return replay_messages(spark, streams.stream_top_airports, data_dir, "route_messages")
+    return backfilled_table(spark, streams.stream_top_airports, data_dir, "route_messages")
 
 
 def stream_approx_busiest_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The routes with about 0.2% or more of the messages on the route topic, with estimated counts."""
-    summary = replay_messages(spark, streams.stream_approx_busiest_routes, data_dir, "route_messages")
+    summary = backfilled_table(spark, streams.stream_approx_busiest_routes, data_dir, "route_messages")
     return frequent_routes(summary, streams.BUSY_ROUTE_SHARE)

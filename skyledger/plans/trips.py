@@ -9,11 +9,11 @@ from skyledger.jobs import trips as jobs
 from skyledger.operators import itineraries, legs, trip_search
 from skyledger.schema import LEG_LAYOUT
 from skyledger.scratch import materialize, scratch_folder
+from skyledger.sinks.versioned import job_table
 from skyledger.sources.lines import decode_lines, read_flights
 from skyledger.sources.tables import read_table, table_path
 from skyledger.streaming import legs as streams
-from skyledger.streaming.replay import Feed, message_feed, replay, replay_messages
-from skyledger.streaming.runner import job_table
+from skyledger.streaming.replay import Feed, backfilled_table, message_feed, replay_in_order
 
 
 def _flights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,22 +117,25 @@ def unmet_trip_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_best_legs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best-leg table that the leg stream maintains."""
-    return replay_messages(spark, streams.stream_best_legs, data_dir, "leg_messages")
+    return backfilled_table(spark, streams.stream_best_legs, data_dir, "leg_messages")
 
 
 def stream_best_leg_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log of messages that lowered a best delay."""
-    return replay_messages(spark, streams.stream_best_leg_changes, data_dir, "leg_messages")
+    messages = message_feed(spark, data_dir, "leg_messages")
+    return job_table(spark, replay_in_order(spark, streams.stream_best_leg_changes, [messages])).read()
 
 
 def live_itineraries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The requests answered from the table that the leg stream maintains."""
-    output = replay(spark, streams.stream_best_legs, [message_feed(spark, data_dir, "leg_messages")], snapshot=False)
-    return jobs.find_itineraries(spark, storage.join(output, "table"), table_path(data_dir, "trip_requests"), output)
+    """The requests answered from the table that the leg stream maintains across its restarts."""
+    messages = message_feed(spark, data_dir, "leg_messages")
+    output = replay_in_order(spark, streams.stream_best_legs, [messages], snapshot=False)
+    return jobs.live_itineraries(spark, storage.join(output, "table"), table_path(data_dir, "trip_requests"), output)
 
 
 def stream_trip_watch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current answers after requests and legs have both arrived as streams."""
+    messages = message_feed(spark, data_dir, "leg_messages")
     requests = Feed.from_table(spark, data_dir, "trip_requests", F.col("request_id"))
-    output = replay(spark, streams.stream_trip_watch, [message_feed(spark, data_dir, "leg_messages"), requests])
+    output = replay_in_order(spark, streams.stream_trip_watch, [messages, requests])
     return job_table(spark, output).read().select(*itineraries.BRIEF_ANSWER)

@@ -19,6 +19,15 @@ def _local_fallback() -> str:
     return tempfile.mkdtemp(prefix="skyledger-")
 
 
+@functools.cache
+def _folders_of(application_id: str) -> storage.OwnedPaths:
+    return storage.OwnedPaths()
+
+
+def _folders(spark: SparkSession) -> storage.OwnedPaths:
+    return _folders_of(spark.sparkContext.applicationId)
+
+
 def scratch_root(spark: SparkSession) -> str:
     """This application's folder inside the one that ``spark.checkpoint.dir`` names."""
     context = spark.sparkContext
@@ -32,35 +41,66 @@ def scratch_root(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """The path of a new folder in shared storage."""
-    return storage.unique_path(scratch_root(spark), label)
+    return _folders(spark).new_folder(scratch_root(spark), label)
+
+
+def clear_scratch(spark: SparkSession) -> None:
+    """Remove the scratch folders that this application has made. DataFrames that read them no longer work."""
+    _folders(spark).release_all(spark)
+
+
+def observe(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, Observation]:
+    """``rows``, and an observation that has the aggregate ``metrics`` over them after their first action."""
+    observation = Observation()
+    return rows.observe(observation, *(metric.alias(name) for name, metric in metrics.items())), observation
 
 
-def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
+def write_and_read(rows: DataFrame, folder: str) -> DataFrame:
+    """Write ``rows`` to the new ``folder`` and return a scan of it."""
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once and return a scan of the result, with no lineage and a size the planner knows."""
-    return _write_and_read(rows, scratch_folder(rows.sparkSession, label))
+    return write_and_read(rows, scratch_folder(rows.sparkSession, label))
+
+
+def materialize_with_metrics(rows: DataFrame, label: str, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """``materialize``, also returning the aggregate ``metrics`` over the rows, taken in the same pass."""
+    observed, observation = observe(rows, **metrics)
+    return materialize(observed, label), observation.get
 
 
 @contextlib.contextmanager
 def materialized(rows: DataFrame, label: str) -> Iterator[DataFrame]:
     """``materialize`` for the length of a block, after which the files are removed."""
-    owned = storage.OwnedPaths(rows.sparkSession)
-    folder = owned.new_folder(scratch_root(rows.sparkSession), label)
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, label)
     try:
-        yield _write_and_read(rows, folder)
+        yield write_and_read(rows, folder)
     finally:
-        owned.release(folder)
+        _folders(spark).release(spark, folder)
 
 
-def materialize_with_metrics(rows: DataFrame, folder: str, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Write ``rows`` to the new ``folder`` and take aggregate ``metrics`` over them in the same pass."""
-    observation = Observation()
-    observed = rows.observe(observation, *(metric.alias(name) for name, metric in metrics.items()))
-    return _write_and_read(observed, folder), observation.get
+@contextlib.contextmanager
+def cached(rows: DataFrame, *, eager: bool = False) -> Iterator[DataFrame]:
+    """Compute ``rows`` once for several uses in a block. The lineage stays, so lost partitions are computed again.
+
+    With ``eager`` they are computed at once, after which the planner knows their size.
+    """
+    try:
+        rows.persist()
+        if eager:
+            run_through(rows)
+        yield rows
+    finally:
+        rows.unpersist()
+
+
+def run_through(rows: DataFrame) -> None:
+    """Compute every row and keep none."""
+    rows.write.format("noop").mode("append").save()
 
 
 class LoopState:
@@ -68,16 +108,16 @@ class LoopState:
 
     rows: DataFrame
 
-    def __init__(self, spark: SparkSession, label: str):
-        self._spark = spark
+    def __init__(self, label: str):
         self._label = label
-        self._owned = storage.OwnedPaths(spark)
         self._folder: str | None = None
 
     def advance(self, rows: DataFrame, **metrics: Column) -> dict[str, Any]:
         """Make ``rows``, which may be derived from ``self.rows``, the state, and return ``metrics`` over them."""
-        previous, self._folder = self._folder, self._owned.new_folder(scratch_root(self._spark), self._label)
-        self.rows, measured = materialize_with_metrics(rows, self._folder, **metrics)
+        spark = rows.sparkSession
+        observed, observation = observe(rows, **metrics)
+        previous, self._folder = self._folder, scratch_folder(spark, self._label)
+        self.rows = write_and_read(observed, self._folder)
         if previous:
-            self._owned.release(previous)
-        return measured
+            _folders(spark).release(spark, previous)
+        return observation.get

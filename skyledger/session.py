@@ -1,14 +1,52 @@
-"""Session settings."""
+"""Spark sessions and their settings."""
 
 import contextlib
-from collections.abc import Iterator, Mapping
+import math
+import os
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
-from pyspark.sql import SparkSession
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
+
+Result = TypeVar("Result")
+
+_LEAST_TASK_BYTES = 256 << 10
+_MOST_TASK_BYTES = 32 << 20
+
+_ONE_MACHINE = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.driver.memory": "4g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+    # Recording the Python call site of every column expression makes building a plan five times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Lets streams and loops reuse the code that Spark generated for an earlier batch or step.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # A local file is cheap to open, so even a small table is worth sharing among the cores.
+    "spark.sql.files.openCostInBytes": str(512 << 10),
+    # On a local disk, the default manager starts several processes for each checkpoint file that it renames.
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
+
+
+def local_session(name: str, cores: int | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A session on ``cores`` of this machine, all by default. ``settings`` override the tuning for one machine."""
+    cores = cores or os.cpu_count()
+    chosen = {**_ONE_MACHINE, "spark.sql.shuffle.partitions": str(cores), **(settings or {})}
+    return SparkSession.builder.appName(name).master(f"local[{cores}]").config(map=chosen).getOrCreate()
 
 
 def open_session(name: str) -> SparkSession:
-    """The session of a command-line run. Master, sizes and shared folder come from ``spark-submit``."""
-    return SparkSession.builder.appName(f"skyledger {name}").getOrCreate()
+    """The running session, else the one that ``spark-submit`` describes, else one on this machine."""
+    submitted = "PYSPARK_GATEWAY_PORT" in os.environ
+    if submitted or SparkSession.getActiveSession():
+        return SparkSession.builder.appName(name).getOrCreate()
+    return local_session(name)
 
 
 @contextlib.contextmanager
@@ -25,3 +63,27 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def setting_bytes(spark: SparkSession, key: str) -> int:
+    """A size setting such as ``10MB`` in bytes; negative if it is switched off."""
+    size = spark.conf.get(key).strip()
+    return -1 if size.startswith("-") else spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(size)
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that the planner expects of ``rows``, from the sizes of the files behind them. No job is run."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def tasks_for(spark: SparkSession, input_bytes: int) -> int:
+    """One task per core, or fewer if they would have next to nothing to do, or more if they would have too much."""
+    busy_cores = min(spark.sparkContext.defaultParallelism, input_bytes // _LEAST_TASK_BYTES)
+    return max(1, busy_cores, math.ceil(input_bytes / _MOST_TASK_BYTES))
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """Run independent Spark actions at once, so that small ones share the cluster, and return their results."""
+    with ThreadPoolExecutor(len(actions)) as pool:
+        pending = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [future.result() for future in pending]

@@ -14,6 +14,11 @@ def write_result_table(rows: DataFrame, folder: str, *, partition_by: Sequence[s
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def replace_partitions(rows: DataFrame, folder: str, partition_by: Sequence[str]) -> None:
+    """Replace those partitions of the Parquet table in ``folder`` that ``rows`` has, and keep the others."""
+    replacing_writer(rows, folder).option("partitionOverwriteMode", "dynamic").parquet(folder, partitionBy=partition_by)
+
+
 def mirror_rows(rows: DataFrame, table: str) -> None:
     """Append ``rows`` through the connector of an address. A keyed store such as Cassandra upserts them by its key."""
     address = Address.parse(table)

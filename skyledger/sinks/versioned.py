@@ -49,7 +49,7 @@ class VersionedTable:
         self._spark = spark
         self._path = path
         self._retention_seconds = retention_seconds
-        self._owned = storage.OwnedPaths(spark)
+        self._owned = storage.OwnedPaths()
         self._superseded: collections.deque[tuple[float, str]] = collections.deque()
         names = storage.list_names(spark, storage.join(path, "_commits"))
         versions = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
@@ -74,12 +74,15 @@ class VersionedTable:
         return write_id == self._head.last_batch
 
     def read(self) -> DataFrame:
-        """The current rows. Filters on key columns reach the Parquet scan."""
+        """The current rows. Filters and semi-joins on key columns are applied before any shuffle."""
+        rows = self.read_with_superseded()
+        return (_newest(rows, self._head.keys) if len(self._head.generations) > 1 else rows).drop(_VERSION)
+
+    def read_with_superseded(self) -> DataFrame:
+        """A plain scan, in which a key's earlier rows may still appear beside its current one."""
         if not self.exists():
             raise FileNotFoundError(f"Nothing has been committed to {self._path}")
-        folders = list(self._head.generations)
-        rows = self._scan(folders)
-        return (_newest(rows, self._head.keys) if len(folders) > 1 else rows).drop(_VERSION)
+        return self._scan(list(self._head.generations))
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], write_id: WriteId) -> None:
         """Make ``rows``, which has one row per key, current. Nothing happens if the table holds ``write_id``."""
@@ -148,14 +151,19 @@ class VersionedTable:
         )
 
     def _commit(self, head: _Commit) -> None:
-        self._owned.commit_json(self._commit_path(head.version), asdict(head))
+        self._owned.commit_json(self._spark, self._commit_path(head.version), asdict(head))
         previous, self._head = self._head, head
         now = time.monotonic()
         self._superseded.append((now, self._commit_path(previous.version)))
         for folder in previous.generations.keys() - head.generations.keys():
             self._superseded.append((now, storage.join(self._path, folder)))
         while self._superseded and now - self._superseded[0][0] >= self._retention_seconds:
-            self._owned.release(self._superseded.popleft()[1])
+            self._owned.release(self._spark, self._superseded.popleft()[1])
+
+
+def job_table(spark: SparkSession, output: str, name: str = "table") -> VersionedTable:
+    """One of the tables that a job keeps under its ``output`` folder."""
+    return VersionedTable(spark, storage.join(output, name))
 
 
 def _newest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

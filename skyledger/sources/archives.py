@@ -21,12 +21,14 @@ from skyledger import storage
 from skyledger.address import Address
 from skyledger.schema import ARCHIVE_HEADERS, FLIGHT_FIELDS
 from skyledger.scratch import materialize
+from skyledger.session import estimated_bytes, setting_bytes, tasks_for
 from skyledger.sources import unzip
 from skyledger.sources.lines import folder_and_name
 from skyledger.sources.tables import ARCHIVE_SCHEMA, is_landed_table
 
 cloudpickle.register_pickle_by_value(unzip)
 
+_GLOB_CHARACTER = re.compile(r"[*?\[\]{}\\]")
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -90,9 +92,11 @@ def read_archives(spark: SparkSession, root: str, years: Sequence[int | str] | N
         archives = spark.read.schema(ARCHIVE_SCHEMA).parquet(root)
         filed_in = [F.col("archive_path").startswith(f"{year}/") for year in years or ()]
         return archives.where(functools.reduce(operator.or_, filed_in)) if filed_in else archives
-    folders = [re.sub(r"([*?\[\]{}\\])", r"\\\1", str(year)) for year in years] if years else ["*"]
-    files = spark.read.load([storage.join(root, folder) for folder in folders], format="binaryFile")
-    return _with_empty_files(_as_archives(files))
+    folders = [str(year) for year in years] if years else storage.list_names(spark, root, folders_only=True)
+    if not folders:
+        raise FileNotFoundError(f"{root} has no folders of archives")
+    paths = [storage.join(root, _GLOB_CHARACTER.sub(r"\\\g<0>", folder)) for folder in folders]
+    return _with_empty_files(_as_archives(spark.read.load(paths, format="binaryFile")))
 
 
 def read_archive_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -105,9 +109,12 @@ def read_archive_stream(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _spread(archives: DataFrame) -> DataFrame:
-    """Share a small input among all cores. A large one already is, and its bytes are never shuffled."""
-    cores = archives.sparkSession.sparkContext.defaultParallelism
-    return archives.repartition(cores, "archive_path") if archives.rdd.getNumPartitions() < cores else archives
+    """Share a small table of archives among the cores. A large input already is, and its bytes are never shuffled."""
+    spark, size = archives.sparkSession, estimated_bytes(archives)
+    cores = spark.sparkContext.defaultParallelism
+    if size < cores * setting_bytes(spark, "spark.sql.files.maxPartitionBytes") and len(archives.inputFiles()) < cores:
+        return archives.repartition(tasks_for(spark, size), "archive_path")
+    return archives
 
 
 def unpack_archives(archives: DataFrame, fields: Sequence[str]) -> DataFrame:

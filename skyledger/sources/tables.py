@@ -13,6 +13,7 @@ LINE_SCHEMA = "source_file string, line string"
 MESSAGE_SCHEMA = "message_id bigint, published_at timestamp, payload string"
 REQUEST_SCHEMA = "request_id bigint, origin string, stopover string, dest string, flight_date date"
 LOOKUP_SCHEMA = "origin string, dest string, flight_date date, slot string"
+BEST_LEG_SCHEMA = f"slot string, {typed_schema(LEG_LAYOUT)}"
 
 TABLE_SCHEMAS = {
     "flights": FLIGHT_SCHEMA,
@@ -59,3 +60,12 @@ def read_stored(spark: SparkSession, table: str) -> DataFrame:
         if versioned.exists():
             return versioned.read()
     return spark.read.load(address.folder, format=address.format, **address.options)
+
+
+def read_best_legs(spark: SparkSession, table: str) -> DataFrame:
+    """Read the best-leg table of the batch job, of the incremental merge or of the stream."""
+    folder = Address.parse(table).folder
+    if folder and storage.list_names(spark, folder) == [storage.FINISHED_MARKER]:
+        # A partitioned table without rows has no file to take its columns from.
+        return spark.read.schema(BEST_LEG_SCHEMA).parquet(folder)
+    return read_stored(spark, table)

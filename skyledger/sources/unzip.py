@@ -1,11 +1,12 @@
 """The executor side of the archive scan: ZIP bytes in, Arrow batches out.
 
-Spark cannot open ZIP files, so this is the one step that runs in Python. No Python code touches single records:
-members are inflated in blocks, which Arrow checks and parses. The module is sent to the executors by value, so it
-must not import the rest of the package.
+Spark cannot open ZIP files, so this is the one step that runs in Python. Members are inflated in blocks, which
+Arrow checks and parses; only headers and records with too few or too many fields are split in Python. The module is
+sent to the executors by value, so it must not import the rest of the package.
 """
 
 import codecs
+import csv
 import io
 import itertools
 import lzma
@@ -18,7 +19,7 @@ from typing import IO
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow import csv
+import pyarrow.csv as arrow_csv
 
 OK = "ok"
 UNREADABLE = "unreadable"
@@ -87,35 +88,38 @@ def _record_blocks(member: IO[bytes]) -> Iterator[bytes]:
             yield block
 
 
+def _split_records(records: list[str]) -> list[list[str]]:
+    csv.field_size_limit(max(csv.field_size_limit(), *map(len, records)))
+    return list(csv.reader(records))
+
+
 def _read_header(blocks: Iterator[bytes]) -> tuple[list[str], Iterator[bytes]]:
     """A member's column names, and its blocks without them."""
     first = next(blocks, None)
     if first is None:
         return [], blocks
     end = _FIRST_RECORD.match(first).end()
-    options = csv.ReadOptions(use_threads=False, block_size=end + 2)
-    names = csv.read_csv(pa.BufferReader(first[:end] + b"\n"), options).column_names
-    return names, itertools.chain([first[end:]], blocks)
+    return _split_records([first[:end].decode()])[0], itertools.chain([first[end:]], blocks)
 
 
 def _pick_columns(block: bytes, width: int, positions: Mapping[str, int]) -> Iterator[pa.Table]:
-    """The columns at ``positions`` as text, null where empty. Records of another width are parsed by their own."""
-    other_widths: dict[int, list[str]] = {}
+    """The columns at ``positions`` as text, null where empty or beyond the end of a record."""
+    ragged: list[str] = []
 
     def set_aside(row) -> str:
-        other_widths.setdefault(row.actual_columns, []).append(row.text)
+        ragged.append(row.text)
         return "skip"
 
     names = {position: field for field, position in positions.items()}
-    yield csv.read_csv(
+    yield arrow_csv.read_csv(
         pa.BufferReader(b"\n" + block),
-        csv.ReadOptions(
+        arrow_csv.ReadOptions(
             column_names=[names.get(position, str(position)) for position in range(width)],
             use_threads=False,
             block_size=len(block) + 2,
         ),
-        csv.ParseOptions(newlines_in_values=True, invalid_row_handler=set_aside),
-        csv.ConvertOptions(
+        arrow_csv.ParseOptions(newlines_in_values=True, invalid_row_handler=set_aside),
+        arrow_csv.ConvertOptions(
             column_types=dict.fromkeys(positions, pa.string()),
             include_columns=list(positions),
             include_missing_columns=True,
@@ -123,8 +127,10 @@ def _pick_columns(block: bytes, width: int, positions: Mapping[str, int]) -> Ite
             strings_can_be_null=True,
         ),
     )
-    for other_width, records in other_widths.items():
-        yield from _pick_columns("\n".join(records).encode(), other_width, positions)
+    if ragged:
+        records = [dict(enumerate(fields)) for fields in _split_records(ragged)]
+        columns = [pa.array([record.get(at) or None for record in records], pa.string()) for at in positions.values()]
+        yield pa.table(columns, names=list(positions))
 
 
 def _scan(content: bytes, headers: Mapping[str, str], verdict: dict) -> Iterator[pa.Table]:
@@ -194,7 +200,7 @@ def unpack_batches(batches: Iterator[pa.RecordBatch], headers: Mapping[str, str]
         verdicts = []
         for verdict, content in _archives(batch):
             for table in _sound_records(content, headers, verdict):
-                path = pa.repeat(verdict["archive_path"], table.num_rows)
+                path = pa.repeat(pa.scalar(verdict["archive_path"], pa.string()), table.num_rows)
                 blanks = [pa.nulls(table.num_rows, kind) for kind in VERDICT.types[1:]]
                 yield from pa.table([path, *blanks, *table.columns], schema=schema).to_batches()
             verdicts.append(verdict)

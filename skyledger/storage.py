@@ -7,6 +7,8 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+FINISHED_MARKER = "_SUCCESS"
+
 join = posixpath.join
 
 
@@ -27,15 +29,14 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 def is_finished(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark write to ``folder`` ran to its end."""
-    return exists(spark, join(folder, "_SUCCESS"))
+    return exists(spark, join(folder, FINISHED_MARKER))
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
+def list_names(spark: SparkSession, folder: str, *, folders_only: bool = False) -> list[str]:
     """The sorted names directly inside ``folder``; none if it does not exist."""
     filesystem, location = _resolve(spark, folder)
-    if not filesystem.exists(location):
-        return []
-    return sorted(status.getPath().getName() for status in filesystem.listStatus(location))
+    entries = filesystem.listStatus(location) if filesystem.exists(location) else []
+    return sorted(entry.getPath().getName() for entry in entries if not folders_only or entry.isDirectory())
 
 
 def total_bytes(spark: SparkSession, path: str) -> int:
@@ -73,8 +74,7 @@ def commit_json(spark: SparkSession, path: str, content: Any) -> None:
 class OwnedPaths:
     """The files and folders that one writer made during this run, which are the only ones it may remove."""
 
-    def __init__(self, spark: SparkSession):
-        self._spark = spark
+    def __init__(self):
         self._paths: set[str] = set()
 
     def new_folder(self, parent: str, label: str) -> str:
@@ -82,13 +82,17 @@ class OwnedPaths:
         self._paths.add(folder)
         return folder
 
-    def commit_json(self, path: str, content: Any) -> None:
-        commit_json(self._spark, path, content)
+    def commit_json(self, spark: SparkSession, path: str, content: Any) -> None:
+        commit_json(spark, path, content)
         self._paths.add(path)
 
-    def release(self, path: str) -> None:
+    def release(self, spark: SparkSession, path: str) -> None:
         """Remove ``path`` if it was made through this object, and leave it alone otherwise."""
         if path in self._paths:
             self._paths.remove(path)
-            filesystem, location = _resolve(self._spark, path)
+            filesystem, location = _resolve(spark, path)
             filesystem.delete(location, True)
+
+    def release_all(self, spark: SparkSession) -> None:
+        for path in list(self._paths):
+            self.release(spark, path)

@@ -8,11 +8,12 @@ from skyledger import storage
 from skyledger.functions.schedule import epoch_hour
 from skyledger.operators.cleaning import complete_rows, extract_legs, is_complete
 from skyledger.schema import DELAY_LAYOUT, LEG_LAYOUT
-from skyledger.scratch import materialized
+from skyledger.scratch import cached, materialized
+from skyledger.sinks.versioned import VersionedTable, job_table
 from skyledger.sources.archives import Unpacked, content_digest, is_rejected, read_archive_stream, unpack_archives
 from skyledger.sources.lines import OK, grade_lines
 from skyledger.sources.topics import read_flight_stream, read_messages
-from skyledger.streaming.runner import REFRESH_INTERVAL, cached, job_table, start, upsert_stream
+from skyledger.streaming.runner import REFRESH_INTERVAL, start, upsert_stream
 
 
 def stream_flight_ingest(
@@ -79,20 +80,26 @@ def stream_archive_ingest(
     def load(archives: DataFrame, batch_id: int) -> None:
         if log.holds(batch_id):
             return
-        with cached(archives.select("archive_path", "received_at", content_digest().alias("digest"))) as arrivals:
-            firsts = arrivals.groupBy("digest").agg(F.min(F.struct("received_at", "archive_path")).alias("first"))
-            if log.exists():
-                firsts = firsts.join(log.read().where(F.col("status") != "duplicate"), "digest", "left_anti")
-            with (
-                materialized(firsts.select("first.archive_path"), "new-archives") as new,
-                materialized(unpack_archives(archives.join(new, "archive_path", "left_semi"), LEG_LAYOUT), "unpacked") as rows,
-            ):
+        with (
+            cached(archives.select("archive_path", "received_at", content_digest().alias("digest"))) as arrivals,
+            cached(_first_deliveries(arrivals, log), eager=True) as firsts,
+        ):
+            new = archives.join(firsts, "archive_path", "left_semi")
+            with materialized(unpack_archives(new, LEG_LAYOUT), "unpacked") as rows:
                 legs.append(extract_legs(Unpacked(rows).records), batch_id)
                 log.append(_log_entries(arrivals, Unpacked(rows).verdicts), batch_id)
 
     return start(spark, read_archive_stream(spark, root).writeStream.foreachBatch(load), output, trigger)
 
 
+def _first_deliveries(arrivals: DataFrame, log: VersionedTable) -> DataFrame:
+    """The paths of the arrivals whose bytes have not come before."""
+    firsts = arrivals.groupBy("digest").agg(F.min(F.struct("received_at", "archive_path")).alias("first"))
+    if log.exists():
+        firsts = firsts.join(log.read().where(F.col("status") != "duplicate"), "digest", "left_anti")
+    return firsts.select("first.archive_path")
+
+
 def _log_entries(arrivals: DataFrame, verdicts: DataFrame) -> DataFrame:
     status = F.when(F.isnull("status"), "duplicate").when(is_rejected(), "rejected").otherwise("loaded")
     return arrivals.join(verdicts, "archive_path", "left").select(

@@ -1,31 +1,32 @@
 """Best legs, their changes and the trips that depend on them, from the leg topic."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.functions.formatting import flight_line
+from skyledger.functions.schedule import between_days
 from skyledger.operators import itineraries
 from skyledger.operators.itineraries import BRIEF_ANSWER, GAP_DAYS, TRIP
-from skyledger.operators.legs import (
-    BEST_LEG_COLUMNS,
-    KEY_COLUMNS,
-    LEG_KEY,
-    best_leg_changes,
-    best_legs,
-    legs_between,
-    usable_legs,
-)
+from skyledger.operators.legs import BEST_LEG_COLUMNS, KEY_COLUMNS, LEG_KEY, best_leg_changes, best_legs, first_offers
 from skyledger.schema import LEG_LAYOUT
+from skyledger.scratch import cached
 from skyledger.sinks.text import write_keyed_text
+from skyledger.sinks.versioned import VersionedTable, job_table
 from skyledger.sources.topics import read_flight_stream, read_request_stream
-from skyledger.streaming.runner import REFRESH_INTERVAL, cached, job_table, start, upsert_stream
+from skyledger.streaming.runner import REFRESH_INTERVAL, maintain_table, start, upsert_stream
 
 
 def _leg_lines(legs: DataFrame, folder: str) -> None:
     write_keyed_text(legs, folder, KEY_COLUMNS, flight_line(LEG_LAYOUT), separator=" ")
 
 
+def _dates_around(batch: DataFrame, days: int = 0) -> Column:
+    """The test that narrows a stored table to the flight dates of ``batch``, give or take ``days``."""
+    day = F.unix_date("flight_date")
+    return between_days("flight_date", *batch.agg(F.min(day) - days, F.max(day) + days).first())
+
+
 def stream_best_legs(
     spark: SparkSession,
     topic: str,
@@ -49,18 +50,16 @@ def stream_best_leg_changes(
     """Log every message that lowers the best arrival delay of its slot, date and route.
 
     Batches are taken in order of arrival, and the messages of a batch in order of id. The log is its own state: a
-    batch reads back only the dates it touches, and one commit covers both the output and the state.
+    batch reads back only the keys it touches, and one commit covers both the output and the state.
     """
-    log = job_table(spark, output)
 
-    def record(messages: DataFrame, batch_id: int) -> None:
-        earlier = None
-        if log.exists():
-            earlier = legs_between(log.read(), *messages.agg(F.min("flight_date"), F.max("flight_date")).first())
-        log.append(best_leg_changes(messages, earlier), batch_id)
+    def record(log: VersionedTable, messages: DataFrame, batch_id: int) -> None:
+        with cached(first_offers(messages)) as offers:
+            earlier = log.read().where(_dates_around(offers)) if log.exists() else None
+            log.append(best_leg_changes(offers, earlier), batch_id)
 
-    messages = usable_legs(read_flight_stream(spark, topic, LEG_LAYOUT)).select("message_id", *LEG_LAYOUT)
-    return start(spark, messages.writeStream.foreachBatch(record), output, trigger)
+    messages = read_flight_stream(spark, topic, LEG_LAYOUT).select("message_id", *LEG_LAYOUT)
+    return maintain_table(messages, "append", record, output, trigger)
 
 
 def stream_trip_watch(
@@ -76,16 +75,15 @@ def stream_trip_watch(
 
     def update(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            span = F.date_sub(F.min("flight_date"), GAP_DAYS), F.date_add(F.max("flight_date"), GAP_DAYS)
-            first, last = batch.agg(*span).first()
+            concerned = _dates_around(batch, GAP_DAYS)
             changed = batch.where(~is_request).select(*BEST_LEG_COLUMNS)
             legs.upsert(changed, LEG_KEY, batch_id)
             due = batch.where(is_request).select("request_id", *TRIP)
             if answers.exists():
-                watched = legs_between(answers.read(), first, last).select(*due.columns)
+                watched = answers.read().where(concerned).select(*due.columns)
                 due = itineraries.requests_using(watched, changed).unionByName(due)
             with cached(due):
-                found = itineraries.find_itineraries(legs_between(legs.read(), first, last), due)
+                found = itineraries.find_itineraries(legs.read().where(concerned), due)
                 answers.upsert(found.select(*BRIEF_ANSWER, *TRIP), ["flight_date", "request_id"], batch_id)
 
     events = best_legs(read_flight_stream(spark, topic, LEG_LAYOUT)).unionByName(

@@ -1,6 +1,6 @@
-"""Backfill: running a streaming job over rows that were stored earlier."""
+"""Backfill: running a streaming job over rows that were stored earlier. The rows reach the job unchanged."""
 
-import math
+import contextlib
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -10,12 +10,47 @@ from pyspark.sql.streaming import StreamingQuery
 
 from skyledger import storage
 from skyledger.scratch import scratch_folder
-from skyledger.session import session_settings
-from skyledger.sources.tables import read_table, table_path
-from skyledger.streaming.runner import CATCH_UP, job_table
+from skyledger.session import session_settings, tasks_for
+from skyledger.sinks.versioned import job_table
+from skyledger.sources.tables import MESSAGE_SCHEMA, read_table, table_path
+from skyledger.streaming.runner import CATCH_UP
+
+BATCHES = 3
+
+StreamingJob = Callable[..., StreamingQuery]
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-_INPUT_BYTES_PER_STATE_PARTITION = 32 << 20
+
+
+def _state_sized_for(spark: SparkSession, input_bytes: int) -> contextlib.AbstractContextManager:
+    """Limit the state partitions of a stream whose whole input is known, as each costs files in every batch."""
+    partitions = min(tasks_for(spark, input_bytes), int(spark.conf.get(_SHUFFLE_PARTITIONS)))
+    return session_settings(spark, {_SHUFFLE_PARTITIONS: str(partitions)})
+
+
+def backfill(
+    spark: SparkSession, job: StreamingJob, messages: str, output: str, *, batches: int = BATCHES, **options
+) -> None:
+    """Run ``job`` over the stored table ``messages`` in at least ``batches`` micro-batches, taken in any order.
+
+    A stop loses only the batch in progress. The table is streamed where it lies, unless it has too few files for that
+    many batches; then it is first dealt out to ``<output>/dealt``.
+    """
+    rows, size = spark.read.schema(MESSAGE_SCHEMA).parquet(messages), storage.total_bytes(spark, messages)
+    files = len(rows.inputFiles())
+    if files < max(batches, 2):
+        messages, files = storage.join(output, "dealt"), batches * tasks_for(spark, size // batches)
+        if not storage.is_finished(spark, messages):
+            rows.repartition(files, "message_id").write.mode("overwrite").parquet(messages)
+    with _state_sized_for(spark, size):
+        job(spark, f"{messages}?maxFilesPerTrigger={files // batches}", output, trigger=CATCH_UP, **options)
+
+
+def backfilled_table(spark: SparkSession, job: StreamingJob, data_dir: str, name: str, **options) -> DataFrame:
+    """The table that ``job`` has stored after reading the whole of the message table ``name``."""
+    output = scratch_folder(spark, "backfill")
+    backfill(spark, job, table_path(data_dir, name), output, **options)
+    return job_table(spark, output).read()
 
 
 @dataclass(frozen=True)
@@ -32,48 +67,30 @@ class Feed:
 
     def instalments(self, count: int) -> list[DataFrame]:
         """All rows, cut into ``count`` consecutive ranges of about equal size."""
-        shares = [number / count for number in range(1, count)]
-        cuts = self.rows.agg(F.percentile_approx(self.order, shares, 100)).first()[0] if shares else []
-        bounds = [None, *(cuts or [0] * len(shares)), None]
-        return [
-            self.rows.where(F.lit(True) if low is None else self.order > low).where(
-                F.lit(True) if high is None else self.order <= high
-            )
-            for low, high in zip(bounds, bounds[1:])
-        ]
+        shares = [number / count for number in range(1, count + 1)]
+        cuts = (self.rows.agg(F.percentile_approx(self.order, shares, 100)).first()[0] or [0] * count)[:-1]
+        starts = [F.lit(True), *(self.order > cut for cut in cuts)]
+        ends = [*(self.order <= cut for cut in cuts), F.lit(True)]
+        return [self.rows.where(start & end) for start, end in zip(starts, ends)]
 
 
-def state_sized_for(spark: SparkSession, input_bytes: int):
-    """Limit the state partitions of a stream whose whole input is known, as each costs a file in every batch."""
-    needed = max(spark.sparkContext.defaultParallelism, math.ceil(input_bytes / _INPUT_BYTES_PER_STATE_PARTITION))
-    return session_settings(spark, {_SHUFFLE_PARTITIONS: str(min(needed, int(spark.conf.get(_SHUFFLE_PARTITIONS))))})
+def message_feed(spark: SparkSession, data_dir: str, name: str) -> Feed:
+    return Feed.from_table(spark, data_dir, name, F.col("message_id"))
 
 
-def replay(
-    spark: SparkSession, job: Callable[..., StreamingQuery], feeds: Sequence[Feed], instalments: int = 3, **options
+def replay_in_order(
+    spark: SparkSession, job: StreamingJob, feeds: Sequence[Feed], *, batches: int = BATCHES, **options
 ) -> str:
-    """Run ``job(spark, *topics, output, **options)`` over all rows of ``feeds``, and return its output folder.
+    """Run ``job(spark, *topics, output, **options)`` over ``feeds`` as they once arrived, and return its output folder.
 
-    Each feed is delivered unchanged to a topic folder of its own, in order and in instalments. After each instalment
-    the job resumes from its checkpoint, catches up and stops, as it would under a scheduler.
+    Each feed is delivered to a topic folder of its own, in ``batches`` instalments. After each instalment the job
+    resumes from its checkpoint, catches up and stops, as it would under a scheduler.
     """
     output = scratch_folder(spark, "replay")
     topics = [storage.join(output, f"topic-{number}.parquet") for number in range(len(feeds))]
-    for deliveries in zip(*(feed.instalments(instalments) for feed in feeds)):
+    for deliveries in zip(*(feed.instalments(batches) for feed in feeds)):
         for topic, rows in zip(topics, deliveries):
             rows.write.mode("append").parquet(topic)
-        with state_sized_for(spark, sum(feed.size for feed in feeds)):
-            query = job(spark, *topics, output, trigger=CATCH_UP, **options)
-        query.awaitTermination()
+        with _state_sized_for(spark, sum(feed.size for feed in feeds)):
+            job(spark, *topics, output, trigger=CATCH_UP, **options)
     return output
-
-
-def message_feed(spark: SparkSession, data_dir: str, name: str) -> Feed:
-    return Feed.from_table(spark, data_dir, name, F.col("message_id"))
-
-
-def replay_messages(
-    spark: SparkSession, job: Callable[..., StreamingQuery], data_dir: str, name: str, **options
-) -> DataFrame:
-    """The table that ``job`` has stored after reading the whole of the message table ``name``."""
-    return job_table(spark, replay(spark, job, [message_feed(spark, data_dir, name)], **options)).read()

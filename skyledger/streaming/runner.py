@@ -3,26 +3,32 @@
 Every streaming job keeps its files under one output folder: ``checkpoint``, ``table`` and, for most, ``snapshot``.
 Starting a job on the same folder resumes it. A new folder reads the topic again from its earliest message.
 
-A job's ``trigger`` is the time between refreshes, or ``CATCH_UP`` to process what is waiting and then stop. No job
-sets a watermark: results are cumulative, and a message counts however late it comes.
+A job's ``trigger`` is the time between refreshes, and the job returns as soon as its stream runs. With ``CATCH_UP``
+it works through what is waiting and returns when that is done. No job sets a watermark: results are cumulative, and a
+message counts however late it comes.
 """
 
 import contextlib
-from collections.abc import Callable, Iterator, Sequence
+import time
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from skyledger import storage
+from skyledger.scratch import cached, run_through
 from skyledger.session import session_settings
 from skyledger.sinks.tables import mirror_rows
-from skyledger.sinks.versioned import VersionedTable
+from skyledger.sinks.versioned import VersionedTable, job_table
 
-REFRESH_INTERVAL = "10 seconds"
+REFRESH_SECONDS = 10
+REFRESH_INTERVAL = f"{REFRESH_SECONDS} seconds"
 CATCH_UP = "catch-up"
 
 # Writes the current result as text into the given folder.
 SnapshotWriter = Callable[[DataFrame, str], None]
+# Stores one micro-batch in the table, under the batch's id.
+BatchWriter = Callable[[VersionedTable, DataFrame, int], None]
 
 # State keyed by date grows for ever, so it lives in RocksDB rather than on the heap, and each batch checkpoints only
 # its changes. A session's own choice for either setting wins.
@@ -34,30 +40,45 @@ _STATE_DEFAULTS = {
 }
 
 
-def job_table(spark: SparkSession, output: str, name: str = "table") -> VersionedTable:
-    return VersionedTable(spark, storage.join(output, name))
-
-
 def start(spark: SparkSession, writer: DataStreamWriter, output: str, trigger: str) -> StreamingQuery:
-    """Start a stream whose checkpoint is under ``output``."""
+    """Start a stream whose checkpoint is under ``output``, and wait for it if it only has to catch up."""
     writer = writer.trigger(availableNow=True) if trigger == CATCH_UP else writer.trigger(processingTime=trigger)
     defaults = {key: value for key, value in _STATE_DEFAULTS.items() if spark.conf.get(key, None) is None}
     with session_settings(spark, defaults):
-        return writer.option("checkpointLocation", storage.join(output, "checkpoint")).start()
+        query = writer.option("checkpointLocation", storage.join(output, "checkpoint")).start()
+    if trigger == CATCH_UP:
+        query.awaitTermination()
+    return query
 
 
-@contextlib.contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Compute a micro-batch once for several uses. Its lineage stays, so lost partitions are computed again."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
+def maintain_table(
+    stream: DataFrame, mode: str, write: BatchWriter, output: str, trigger: str, snapshot: SnapshotWriter | None = None
+) -> StreamingQuery:
+    """Give each micro-batch of ``stream`` to ``write`` exactly once, and keep a ``snapshot`` of ``<output>/table``.
 
+    A snapshot is written whole. While a job catches up its batches follow without a pause, so it is then refreshed
+    only every ``REFRESH_SECONDS`` and at the end.
+    """
+    spark = stream.sparkSession
+    table, folder = job_table(spark, output), storage.join(output, "snapshot")
+    pause = REFRESH_SECONDS if trigger == CATCH_UP else 0
+    due = time.monotonic() + pause
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        nonlocal due
+        if table.holds(batch_id):
+            # The rows of a replayed batch are stored already, but only running it saves the stream's state.
+            run_through(batch)
+        else:
+            write(table, batch, batch_id)
+        if snapshot and time.monotonic() >= due:
+            snapshot(table.read(), folder)
+            due = time.monotonic() + pause
 
-def drain(batch: DataFrame) -> None:
-    """Run a replayed batch whose output is already stored, since only running it saves the stream's state."""
-    batch.write.format("noop").mode("append").save()
+    query = start(spark, stream.writeStream.outputMode(mode).foreachBatch(store), output, trigger)
+    if snapshot and trigger == CATCH_UP and table.exists():
+        snapshot(table.read(), folder)
+    return query
 
 
 def upsert_stream(
@@ -73,21 +94,14 @@ def upsert_stream(
 
     The changed rows also go to ``mirror``, the address of a keyed store such as Cassandra, if there is one.
     """
-    table = job_table(updates.sparkSession, output)
 
-    def store(batch: DataFrame, batch_id: int) -> None:
-        if table.holds(batch_id):
-            drain(batch)
-        elif mirror:
-            with cached(batch):
+    def write(table: VersionedTable, batch: DataFrame, batch_id: int) -> None:
+        with cached(batch) if mirror else contextlib.nullcontext():
+            if mirror:
                 mirror_rows(batch, mirror)
-                table.upsert(batch, keys, batch_id)
-        else:
             table.upsert(batch, keys, batch_id)
-        if snapshot:
-            snapshot(table.read(), storage.join(output, "snapshot"))
 
-    return start(updates.sparkSession, updates.writeStream.outputMode("update").foreachBatch(store), output, trigger)
+    return maintain_table(updates, "update", write, output, trigger, snapshot)
 
 
 def snapshot_stream(
@@ -102,14 +116,8 @@ def snapshot_stream(
 
     This suits rankings, where one message can move any row, over keys that do not grow with time.
     """
-    table = job_table(totals.sparkSession, output)
 
-    def store(batch: DataFrame, batch_id: int) -> None:
-        if table.holds(batch_id):
-            drain(batch)
-        else:
-            table.replace(finish(batch), batch_id)
-        if snapshot:
-            snapshot(table.read(), storage.join(output, "snapshot"))
+    def write(table: VersionedTable, batch: DataFrame, batch_id: int) -> None:
+        table.replace(finish(batch), batch_id)
 
-    return start(totals.sparkSession, totals.writeStream.outputMode("complete").foreachBatch(store), output, trigger)
+    return maintain_table(totals, "complete", write, output, trigger, snapshot)

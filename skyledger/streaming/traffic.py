@@ -9,8 +9,9 @@ from skyledger.operators.sketches import count_frequent_routes, frequent_routes
 from skyledger.operators.traffic import airport_traffic, busiest
 from skyledger.schema import ROUTE_LAYOUT
 from skyledger.sinks.text import write_keyed_text
+from skyledger.sinks.versioned import VersionedTable
 from skyledger.sources.topics import read_flight_stream
-from skyledger.streaming.runner import REFRESH_INTERVAL, job_table, snapshot_stream, start
+from skyledger.streaming.runner import REFRESH_INTERVAL, maintain_table, snapshot_stream
 
 BUSY_ROUTE_SHARE = 0.002
 
@@ -39,19 +40,14 @@ def stream_approx_busiest_routes(
     The state stays that small however many routes there are. A count is off by at most a tenth of ``share``, and no
     route below four fifths of it is listed. ``<output>/table`` holds the summary, which ``frequent_routes`` reads.
     """
-    summary = job_table(spark, output)
 
-    def count(routes: DataFrame, batch_id: int) -> None:
+    def count(summary: VersionedTable, routes: DataFrame, batch_id: int) -> None:
         earlier = summary.read() if summary.exists() else None
         summary.replace(count_frequent_routes(routes, earlier, round(5 / share)), batch_id)
-        write_keyed_text(
-            frequent_routes(summary.read(), share),
-            storage.join(output, "snapshot"),
-            ROUTE_LAYOUT,
-            "flights",
-            order=[F.desc("flights"), *ROUTE_LAYOUT],
-            separator=" ",
-        )
+
+    def snapshot(summary: DataFrame, folder: str) -> None:
+        order = [F.desc("flights"), *ROUTE_LAYOUT]
+        write_keyed_text(frequent_routes(summary, share), folder, ROUTE_LAYOUT, "flights", order=order, separator=" ")
 
     routes = read_flight_stream(spark, topic, ROUTE_LAYOUT).select(*ROUTE_LAYOUT)
-    return start(spark, routes.writeStream.foreachBatch(count), output, trigger)
+    return maintain_table(routes, "append", count, output, trigger, snapshot)
