@@ -17,7 +17,7 @@ def clock_text(hhmm: Column) -> Column:
 
 
 def two_decimals(value: Column) -> Column:
-    """Exactly two decimals, with halves going away from zero: -14.00. Whole numbers, the usual case, take a short cut."""
+    """Exactly two decimals, with halves going away from zero: -14.00. Whole numbers take a faster way."""
     whole = value.try_cast("int")
     return F.coalesce(
         F.when(whole == value, F.concat(whole.cast("string"), F.lit(".00"))),

@@ -8,6 +8,9 @@ MORNING = "B"
 AFTERNOON = "A"
 NOON = 1200
 
+# A flight counts as late from this many minutes behind its schedule.
+LATE_MINUTES = 15
+
 WEEKDAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
 
 
@@ -40,3 +43,13 @@ def between_days(date: str, first: int | None, last: int | None) -> Column:
 def epoch_hour(instant: Column | str) -> Column:
     """Whole UTC hours since 1970, whatever the session's time zone."""
     return F.floor(F.unix_seconds(instant) / 3600)
+
+
+def utc_date(hours: Column) -> Column:
+    """The date of an ``epoch_hour``."""
+    return F.date_from_unix_date(F.floor(hours / 24).cast("int"))
+
+
+def utc_hour(hours: Column) -> Column:
+    """The clock hour of an ``epoch_hour``, from 0 to 23."""
+    return F.pmod(hours, F.lit(24)).cast("int")

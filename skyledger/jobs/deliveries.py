@@ -34,7 +34,6 @@ def merge_deliveries(rows: DataFrame, rule: MergeRule, table: VersionedTable) ->
     """Merge ``rows``, grouped by their ``delivery`` column, into ``table``, and return its current rows.
 
     The input is scanned once, reduced, and staged in order of delivery, so reading one delivery back skips the others.
-    Each delivery writes only its own keys.
     """
     new = rule.prepare(rows.where(_is_new_to(table))).withColumn("name", F.col("delivery"))
     with materialized(rule.fold(new, "name").sortWithinPartitions("name"), "deliveries") as staged:
@@ -48,13 +47,14 @@ def _delivery(staged: DataFrame, name: str) -> DataFrame:
 
 
 def _apply_whole(staged: DataFrame, rule: MergeRule, table: VersionedTable) -> None:
+    """Without a date in the key, each delivery touches most rows and the table stays small, so it is rewritten."""
     for (name,) in sorted(staged.select("name").distinct().collect()):
         rows = _delivery(staged, name)
-        table.upsert(rule.merge(rows, table.read()) if table.exists() else rows, rule.keys, name)
+        table.replace(rule.fold(rows.unionByName(table.read())) if table.exists() else rows, name)
 
 
 def _apply_by_date(staged: DataFrame, rule: MergeRule, table: VersionedTable) -> None:
-    """Most of a delivery is newer than anything stored and goes straight in. Only the late rest is looked up."""
+    """Each delivery writes only its own keys. Most are newer than anything stored; only the late rest is looked up."""
     day = F.unix_date("flight_date")
     newest = table.read_with_superseded().agg(F.max(day)).first()[0] if table.exists() else None
     for name, first, last in sorted(staged.groupBy("name").agg(F.min(day), F.max(day)).collect()):
@@ -64,7 +64,7 @@ def _apply_by_date(staged: DataFrame, rule: MergeRule, table: VersionedTable) ->
         else:
             is_late = between_days("flight_date", first, min(last, newest))
             with cached(rows.where(is_late), eager=True) as late:
-                merged = rule.merge(late, table.read().where(is_late))
+                merged = rule.fold(late.unionByName(table.read(among=late).where(is_late)))
                 table.upsert(rows.where(~is_late).unionByName(merged), rule.keys, name)
         newest = last if newest is None else max(newest, last)
 

@@ -65,7 +65,8 @@ def _days_with_carrier_mix(flights: DataFrame) -> DataFrame:
         return F.sum(name).over(Window.partitionBy("origin", *keys))
 
     level = summed("total") / summed("flights")
-    carrier_mean = (summed("total", "carrier") + _PRIOR_FLIGHTS * level) / (summed("flights", "carrier") + _PRIOR_FLIGHTS)
+    carrier_total = summed("total", "carrier") + _PRIOR_FLIGHTS * level
+    carrier_mean = carrier_total / (summed("flights", "carrier") + _PRIOR_FLIGHTS)
     count = F.sum("flights")
     return (
         cells.withColumn("carrier_mean", carrier_mean)

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.functions.schedule import MORNING, departure_slot
 from skyledger.operators.cleaning import complete_rows
 from skyledger.operators.traffic import airport_popularity
 
@@ -29,6 +30,28 @@ def delay_carryover_regression(flights: DataFrame) -> DataFrame:
     )
 
 
+def delay_propagation(flights: DataFrame) -> DataFrame:
+    """Per airport, the line from the mean delay of a day's morning flights in to that of its afternoon flights out.
+
+    Late aircraft and crews make the next departures late. The ``slope`` is the share of the inbound delay that the
+    airport passes on. Each day with both kinds of flight weighs the same.
+    """
+    is_morning = departure_slot(F.col("crs_dep_time")) == MORNING
+    days = (
+        complete_rows(flights, ["flight_date", "crs_dep_time"])
+        .groupBy(F.when(is_morning, F.col("dest")).otherwise(F.col("origin")).alias("airport"), "flight_date")
+        .agg(
+            F.avg(F.when(is_morning, F.col("arr_delay"))).alias("inbound"),
+            F.avg(F.when(~is_morning, F.col("dep_delay"))).alias("outbound"),
+        )
+    )
+    return (
+        complete_rows(days, ["airport", "inbound", "outbound"])
+        .groupBy("airport")
+        .agg(F.count("*").alias("days"), *_least_squares(F.col("outbound"), F.col("inbound")))
+    )
+
+
 def popularity_distribution_fit(flights: DataFrame) -> DataFrame:
     """Fit ln(traffic) to ln(rank), a power law, and to rank, an exponential. The higher ``r_squared`` fits better."""
     scales = {"power_law": F.log("rank"), "exponential": F.col("rank").cast("double")}

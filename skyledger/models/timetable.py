@@ -15,12 +15,11 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.schedule import departure_hour
+from skyledger.functions.schedule import LATE_MINUTES, departure_hour
 from skyledger.operators.cleaning import complete_rows
 from skyledger.operators.legs import KEY_COLUMNS, LEG_KEY, tag_departure_slot
 from skyledger.scratch import materialize_with_metrics
 
-LATE_MINUTES = 15
 HASHED_FEATURES = 1 << 15
 
 # A few delays of many hours would outweigh everything else in a least-squares fit, so longer ones count as this.
@@ -70,7 +69,7 @@ def _predict(model: PredictionModel, flights: DataFrame) -> DataFrame:
 
 
 def train_late_arrival_model(history: DataFrame, path: str) -> None:
-    """Learn how likely a flight is to arrive at least 15 minutes late, and save the model in the new folder ``path``."""
+    """Learn how likely a flight is to arrive at least 15 minutes late, and save the model in the new ``path``."""
     late = (F.col("arr_delay") >= LATE_MINUTES).cast("double").alias("label")
     known = _with_features(complete_rows(history, ["arr_delay"]))
     cells = known.groupBy(*_FEATURES, late).agg(F.count("*").alias("weight"))

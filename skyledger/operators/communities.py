@@ -1,99 +1,119 @@
-"""Regions of airports that fly mostly among themselves."""
+"""Regions of airports that fly mostly among themselves.
 
-import math
+A grouping is good if far more flights stay within its groups than chance would give, which its modularity measures.
+"""
+
+import itertools
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators.network import flown_routes
 from skyledger.operators.skew import balanced_join
-from skyledger.scratch import materialize, materialize_with_metrics
-
+from skyledger.scratch import materialize, materialize_with_metrics, materialized
 
-def airport_communities(flights: DataFrame, resolution: float = 1.0) -> DataFrame:
-    """Group airports so that far more flights stay within a group than chance would give (high modularity).
 
-    Every airport starts alone. In each step, a group joins the busier neighbour that adds most modularity, if that
-    neighbour stays put, and the graph shrinks to the new groups. The search ends when modularity stops rising. Label
-    propagation would not do here, since the main hub would draw every airport to itself. A higher ``resolution``
-    gives smaller groups.
+@dataclass(frozen=True)
+class _Grouping:
+    """One way to group the airports.
 
-    Returns each ``airport`` with its ``community``, named after the airport it formed around, its ``flights`` to and
-    from other airports, and the ``internal_share`` of these that stay in the community.
+    ``ties`` has the ``flights`` between each ``airport`` and each ``group``, always including its own, ``home``, and
+    repeats the airport's number of flight ``ends``. ``sizes`` has the ``group_ends`` of each group. ``chance`` is the
+    number of flights to expect between any two ends.
     """
-    both_ways = F.array(
-        F.struct(F.col("origin").alias("node"), F.col("dest").alias("neighbour")),
-        F.struct(F.col("dest").alias("node"), F.col("origin").alias("neighbour")),
-    )
-    airport_links = materialize(_summed(flown_routes(flights).select(F.inline(both_ways), "flights")), "links")
-    links, steps, best_modularity = airport_links, [], -math.inf
-    while True:
-        nodes, sums = materialize_with_metrics(
-            _node_totals(links, "node"),
-            "nodes",
-            ends=F.zeroifnull(F.sum("ends")),
-            internal=F.zeroifnull(F.sum("internal")),
-            squares=F.zeroifnull(F.sum(F.pow("ends", 2))),
-        )
-        all_ends = max(sums["ends"], 1)
-        modularity = sums["internal"] / all_ends - resolution * sums["squares"] / all_ends**2
-        if modularity <= best_modularity:
-            steps.pop()
-            break
-        best_modularity = modularity
-        joins, counted = materialize_with_metrics(
-            _joins(links, nodes, resolution / all_ends), "joins", joins=F.count("*")
-        )
-        if not counted["joins"]:
-            break
-        steps.append(joins)
-        links = materialize(_summed(_relabel(_relabel(links, "node", joins), "neighbour", joins)), "links")
-
-    members = airport_links.select(F.col("node").alias("member")).distinct().withColumn("leader", F.col("member"))
-    for joins in steps:
-        members = _relabel(members, "leader", joins)
-    members = materialize(members, "members")
-    grouped = airport_links.withColumn("airport", F.col("node"))
-    grouped = _relabel(_relabel(grouped, "node", members), "neighbour", members)
-    return _node_totals(grouped, "airport", "node").select(
-        "airport",
-        F.col("node").alias("community"),
-        F.col("ends").alias("flights"),
-        (F.col("internal") / F.col("ends")).alias("internal_share"),
-    )
-
 
-def _summed(links: DataFrame) -> DataFrame:
-    return links.groupBy("node", "neighbour").agg(F.sum("flights").alias("flights"))
+    ties: DataFrame
+    sizes: DataFrame
+    chance: float
+    modularity: float
 
+    @property
+    def members(self) -> DataFrame:
+        return self.ties.where(F.col("group") == F.col("home"))
 
-def _node_totals(links: DataFrame, *keys: str) -> DataFrame:
-    internal = F.when(F.col("node") == F.col("neighbour"), F.col("flights")).otherwise(0)
-    return links.groupBy(*keys).agg(F.sum("flights").alias("ends"), F.sum(internal).alias("internal"))
 
+def airport_communities(flights: DataFrame, resolution: float = 1.0, least_gain: float = 1e-4) -> DataFrame:
+    """Each ``airport`` with its ``community``, its ``flights`` to and from others, and their ``internal_share``.
 
-def _relabel(rows: DataFrame, column: str, joins: DataFrame) -> DataFrame:
-    """Replace each ``member`` of ``joins`` in ``column`` by its ``leader``."""
-    renames = joins.select(F.col("member").alias(column), F.col("leader").alias("renamed"))
-    return rows.join(renames, column, "left").withColumn(column, F.coalesce("renamed", column)).drop("renamed")
+    Every airport starts alone. Then, by turns, single airports and whole groups move to the neighbouring group that
+    adds most modularity, as in the Louvain method. All move at once, so a step is kept only if it did raise the
+    modularity, and the search ends when neither kind adds ``least_gain``. Label propagation would not do here, since
+    the main hub would draw every airport to itself.
 
-
-def _joins(links: DataFrame, nodes: DataFrame, chance_per_end: float) -> DataFrame:
-    """The ``member`` groups that join a ``leader`` in this step. No leader is itself a member."""
-    neighbours = nodes.select(F.col("node").alias("neighbour"), F.col("ends").alias("neighbour_ends"))
-    gain = F.col("flights") - F.col("ends") * chance_per_end * F.col("neighbour_ends")
-    busier = (F.col("neighbour_ends") > F.col("ends")) | (
-        (F.col("neighbour_ends") == F.col("ends")) & (F.col("leader") < F.col("member"))
+    A community is named after its busiest airport. A higher ``resolution`` gives smaller ones.
+    """
+    links = materialize(_links(flown_routes(flights)), "links")
+    alone = links.groupBy("airport").agg(F.sum("flights").alias("ends")).withColumn("home", F.col("airport"))
+    best, steps, stalled = _assess(links, alone, resolution), itertools.cycle([_move_airports, _merge_groups]), 0
+    while stalled < 2:
+        with materialized(next(steps)(best), "members") as members:
+            trial = _assess(links, members, resolution)
+        stalled = 0 if trial.modularity >= best.modularity + least_gain else stalled + 1
+        if trial.modularity > best.modularity:
+            best = trial
+
+    busiest = F.min_by("airport", F.struct(-F.col("ends"), "airport")).alias("community")
+    named = balanced_join(best.members, best.members.groupBy("home").agg(busiest), ["home"], spread_by=["airport"])
+    internal_share = (F.col("flights") / F.col("ends")).alias("internal_share")
+    return named.select("airport", "community", F.col("ends").alias("flights"), internal_share)
+
+
+def _links(routes: DataFrame) -> DataFrame:
+    """The ``flights`` between each ``airport`` and ``neighbour`` in either direction, and 0 with itself."""
+    ends = itertools.product(["origin", "dest"], repeat=2)
+    links = [value for one, other in ends for value in (one, other, F.col("flights") * int(one != other))]
+    stacked = routes.select(F.stack(F.lit(4), *links).alias("airport", "neighbour", "flights"))
+    return stacked.groupBy("airport", "neighbour").agg(F.sum("flights").alias("flights"))
+
+
+def _assess(links: DataFrame, members: DataFrame, resolution: float) -> _Grouping:
+    """The grouping in which each ``airport`` of ``members``, with its ``ends``, is in the group ``home``."""
+    neighbours = members.select(F.col("airport").alias("neighbour"), F.col("home").alias("group"))
+    by_group = balanced_join(links, neighbours, ["neighbour"], spread_by=["airport"]).groupBy("airport", "group")
+    ties = balanced_join(by_group.agg(F.sum("flights").alias("flights")), members, ["airport"], spread_by=["group"])
+    ties = materialize(ties, "ties")
+
+    internal = F.sum(F.when(F.col("group") == F.col("home"), F.col("flights"))).alias("internal")
+    all_ends = F.sum("group_ends")
+    expected = resolution * F.sum(F.pow("group_ends", 2)) / all_ends
+    sizes, figures = materialize_with_metrics(
+        ties.groupBy("group").agg(F.sum("flights").alias("group_ends"), internal),
+        "sizes",
+        chance=F.zeroifnull(resolution / all_ends),
+        modularity=F.zeroifnull((F.sum("internal") - expected) / all_ends),
     )
-    wishes = (
-        links.where(F.col("node") != F.col("neighbour"))
-        .join(neighbours, "neighbour")
-        .join(nodes, "node")
-        .where(gain > 0)
-        .groupBy(F.col("node").alias("member"), "ends")
-        .agg(F.min(F.struct((-gain).alias("loss"), F.col("neighbour").alias("leader"), "neighbour_ends")).alias("best"))
-        .select("member", "ends", "best.*")
-        .where(busier)
-        .select("member", "leader")
+    return _Grouping(ties, sizes.drop("internal"), **figures)
+
+
+def _best_moves(ties: DataFrame, mover: str, grouping: _Grouping) -> DataFrame:
+    """The ``target`` group of each ``mover`` in ``ties``; its own home unless another is strictly better."""
+    at_home = F.col("group") == F.col("home")
+    others = F.col("group_ends") - F.when(at_home, F.col("ends")).otherwise(0)
+    pull = F.when(others > 0, F.col("flights") - grouping.chance * F.col("ends") * others).otherwise(0)
+    choices = (
+        balanced_join(ties, grouping.sizes, ["group"], spread_by=[mover])
+        .groupBy(mover, "ends")
+        .agg(
+            F.max_by(F.struct("group_ends", "group"), F.struct(pull, at_home, "group")).alias("best"),
+            F.max(F.when(at_home, F.struct("group_ends", "group"))).alias("own"),
+        )
     )
-    return wishes.join(wishes.select(F.col("member").alias("leader")), "leader", "left_anti")
+    # Two whole groups could swap places for ever, so they only move towards the busier one.
+    allowed = (F.col("ends") < F.col("own.group_ends")) | (F.col("best") > F.col("own"))
+    target = F.when(allowed, F.col("best.group")).otherwise(F.col("own.group"))
+    return choices.select(mover, "ends", target.alias("target"))
+
+
+def _move_airports(grouping: _Grouping) -> DataFrame:
+    return _best_moves(grouping.ties, "airport", grouping).withColumnRenamed("target", "home")
+
+
+def _merge_groups(grouping: _Grouping) -> DataFrame:
+    """Each group joins its target, if that one stays where it is."""
+    between = grouping.ties.groupBy("home", "group").agg(F.sum("flights").alias("flights"))
+    ties = balanced_join(between, grouping.sizes.toDF("home", "ends"), ["home"], spread_by=["group"])
+    moves = _best_moves(ties, "home", grouping).where(F.col("target") != F.col("home")).drop("ends")
+    moves = moves.join(moves.select(F.col("home").alias("target")), "target", "left_anti")
+    moved = grouping.members.join(moves, "home", "left")
+    return moved.select("airport", "ends", F.coalesce("target", "home").alias("home"))

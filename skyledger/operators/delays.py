@@ -2,18 +2,18 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.means import mean_of, round_mean
 from skyledger.functions.schedule import WEEKDAYS, weekday_name
 from skyledger.operators.cleaning import complete_rows, is_complete
-from skyledger.operators.ranking import top_k
+from skyledger.operators.ranking import rank_all, top_k
 
 
 @dataclass(frozen=True)
 class MeanDelay:
-    """A report of the mean ``measure`` per ``keys``. It uses a flight if these fields, whatever the others, are known."""
+    """A report of the mean ``measure`` per ``keys``. It uses every flight in which these fields are known."""
 
     name: str
     keys: tuple[str, ...]
@@ -95,9 +95,8 @@ def most_punctual(means: DataFrame, report: MeanDelay, k: int = 10) -> DataFrame
 
 
 def carrier_ranking(means: DataFrame) -> DataFrame:
-    """Rank all carriers by rounded mean, then by code. The window holds one row per airline."""
-    rank = F.row_number().over(Window.orderBy("avg_delay", "carrier"))
-    return means.select("carrier", rank.alias("rank"), "flights", "avg_delay")
+    """Rank all carriers by rounded mean, then by code."""
+    return rank_all(means, ["avg_delay", "carrier"]).select("carrier", "rank", "flights", "avg_delay")
 
 
 def with_weekday_names(means: DataFrame) -> DataFrame:

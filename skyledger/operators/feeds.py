@@ -1,9 +1,10 @@
-"""Typed flights as the lines and messages that the other jobs read."""
+"""The lines and messages that the other jobs read: making them from typed flights, and finding gaps in them."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.formatting import breaks_line, field_text, join_fields
+from skyledger.functions.schedule import epoch_hour, utc_date, utc_hour
 from skyledger.schema import DELAY_LAYOUT, ROUTE_LAYOUT, WIDE_LAYOUT
 
 _FEEDS = {"wide_line": WIDE_LAYOUT, "delay_payload": DELAY_LAYOUT, "route_payload": ROUTE_LAYOUT}
@@ -25,3 +26,21 @@ def feed_texts(flights: DataFrame) -> DataFrame:
         .withColumn("carrier_alt", F.lit(""))
         .select("flight_id", *(join_fields(map(field_text, layout)).alias(name) for name, layout in _FEEDS.items()))
     )
+
+
+def feed_outages(messages: DataFrame, min_hours: int = 8) -> DataFrame:
+    """The stretches of at least ``min_hours`` whole clock hours in which a ``topic`` carried nothing.
+
+    ``burst`` is the number of messages in the hour that ended the silence: a backlog shows that they were held up
+    rather than lost. Messages are counted by hour first, so only a topic's hours are sorted.
+    """
+    hours = messages.groupBy("topic", epoch_hour("published_at").alias("hour")).agg(F.count("*").alias("burst"))
+    silent_from = F.lag("hour").over(Window.partitionBy("topic").orderBy("hour")) + 1
+    silences = hours.withColumn("start", silent_from).select(
+        "topic",
+        utc_date(F.col("start")).alias("start_date"),
+        utc_hour(F.col("start")).alias("start_hour"),
+        (F.col("hour") - F.col("start")).alias("silent_hours"),
+        "burst",
+    )
+    return silences.where(F.col("silent_hours") >= min_hours)

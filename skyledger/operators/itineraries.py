@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from skyledger.functions.formatting import clock_text, shortest_decimal
 from skyledger.functions.means import mean_of
 from skyledger.functions.schedule import AFTERNOON, MORNING
-from skyledger.operators.legs import FLIGHT_DETAILS
+from skyledger.operators.cleaning import complete_rows
+from skyledger.operators.legs import FLIGHT_DETAILS, LEG_KEY
 from skyledger.operators.skew import balanced_join
 
 GAP_DAYS = 2
@@ -60,6 +61,11 @@ def second_legs(legs: DataFrame, gap_days: int = GAP_DAYS) -> DataFrame:
     )
 
 
+def _both_legs(legs: DataFrame, gap_days: int) -> list[tuple[DataFrame, tuple[str, ...]]]:
+    """The first and the second legs, each with the columns on which a request meets them."""
+    return [(first_legs(legs), FIRST_LEG_KEY), (second_legs(legs, gap_days), SECOND_LEG_KEY)]
+
+
 def total_delay() -> Column:
     return (F.col("leg1_arr_delay") + F.col("leg2_arr_delay")).alias("total_delay")
 
@@ -78,7 +84,7 @@ def two_leg_itineraries(legs: DataFrame, gap_days: int = GAP_DAYS) -> DataFrame:
 def find_itineraries(legs: DataFrame, requests: DataFrame, gap_days: int = GAP_DAYS) -> DataFrame:
     """One answer per request. Unless both legs exist, ``found`` is false and the total and all leg columns are null."""
     answers = requests.select("request_id", *TRIP)
-    for leg, key in (first_legs(legs), FIRST_LEG_KEY), (second_legs(legs, gap_days), SECOND_LEG_KEY):
+    for leg, key in _both_legs(legs, gap_days):
         answers = balanced_join(answers, leg, key, "left", spread_by=["request_id"], count_in=requests)
     found = F.col("leg1_arr_delay").isNotNull() & F.col("leg2_arr_delay").isNotNull()
     return answers.select(
@@ -91,10 +97,24 @@ def find_itineraries(legs: DataFrame, requests: DataFrame, gap_days: int = GAP_D
     )
 
 
+def needed_legs(requests: DataFrame, gap_days: int = GAP_DAYS) -> DataFrame:
+    """The date, route and slot of both legs of every request that has no null."""
+
+    def leg(date: Column, origin: str, dest: str, slot: str) -> Column:
+        values = (date, F.col(origin), F.col(dest), F.lit(slot))
+        return F.struct(*(value.alias(name) for value, name in zip(values, LEG_KEY)))
+
+    first = leg(F.col("flight_date"), "origin", "stopover", MORNING)
+    second = leg(F.date_add("flight_date", gap_days), "stopover", "dest", AFTERNOON)
+    return complete_rows(requests, TRIP).select(F.inline(F.array(first, second)))
+
+
 def requests_using(requests: DataFrame, legs: DataFrame, gap_days: int = GAP_DAYS) -> DataFrame:
-    """The requests that have one of ``legs`` as their first or second leg."""
-    as_first = requests.join(first_legs(legs), list(FIRST_LEG_KEY), "left_semi")
-    as_second = requests.join(second_legs(legs, gap_days), list(SECOND_LEG_KEY), "left_semi")
+    """The different requests that have one of ``legs`` as their first or second leg."""
+    as_first, as_second = (
+        balanced_join(requests, leg.select(*key), key, spread_by=["request_id"])
+        for leg, key in _both_legs(legs, gap_days)
+    )
     return as_first.unionByName(as_second).distinct()
 
 
@@ -132,9 +152,14 @@ def stopover_trip_summary(legs: DataFrame, gap_days: int = GAP_DAYS) -> DataFram
     Counts, sums and minima of the two sides multiply out. A trip is on time if its first leg loses no more than its
     second gains, so one sorted pass over both sides counts the on-time partners of every second leg.
     """
-    hub_day = ["stopover", "flight_date"]
-    lost, gained = F.col("leg1_arr_delay"), -F.col("leg2_arr_delay")
-    sides = first_legs(legs).unionByName(second_legs(legs, gap_days), allowMissingColumns=True)
+    hub_day, inbound = ["stopover", "flight_date"], F.col("slot") == MORNING
+    sides = legs.select(
+        F.when(inbound, F.col("dest")).otherwise(F.col("origin")).alias("stopover"),
+        F.date_sub("flight_date", F.when(inbound, 0).otherwise(gap_days)).alias("flight_date"),
+        F.when(inbound, F.col("arr_delay")).alias("lost"),
+        F.when(~inbound, -F.col("arr_delay")).alias("gained"),
+    )
+    lost, gained = F.col("lost"), F.col("gained")
     partners = F.count(lost).over(Window.partitionBy(*hub_day).orderBy(F.coalesce(lost, gained)))
     trips = F.count(lost) * F.count(gained)
     return (

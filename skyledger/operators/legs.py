@@ -106,7 +106,7 @@ def first_offers(messages: DataFrame) -> DataFrame:
 
 
 def best_leg_changes(offers: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
-    """The ``first_offers`` that, in ``message_id`` order, strictly lower their key's delay, with the ``previous_delay``.
+    """The ``first_offers`` that, in ``message_id`` order, are strictly below their key's ``previous_delay``.
 
     ``earlier`` holds the changes found before these messages.
     """

@@ -32,13 +32,6 @@ class MergeRule:
         """One row per key, and ``per`` any further columns, from prepared or stored rows."""
         return rows.groupBy(*self.keys, *per).agg(self.merged().alias("merged")).select(*self.keys, *per, "merged.*")
 
-    def merge(self, delivered: DataFrame, stored: DataFrame) -> DataFrame:
-        """The new current rows for the keys of one delivery.
-
-        The stored rows are narrowed to those keys first, so a small delivery does not shuffle a large table.
-        """
-        return self.fold(delivered.unionByName(stored.join(delivered, list(self.keys), "left_semi")))
-
 
 def _single_flight_totals(flights: DataFrame) -> DataFrame:
     totals = {"flights": F.lit(1), "total_delay": F.col("arr_delay"), "last_delivery": month_start("loaded_on")}

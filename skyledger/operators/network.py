@@ -83,7 +83,8 @@ def _cheapest_arrivals(routes: DataFrame, origins: DataFrame) -> DataFrame:
     best = [F.min(delay).alias("expected_delay"), last_route.alias("route"), improves.alias("improved")]
 
     state = LoopState("paths")
-    paths = routes.join(origins, "origin").withColumnRenamed("cost", "expected_delay").withColumn("improved", F.lit(True))
+    direct = routes.join(origins, "origin").withColumnRenamed("cost", "expected_delay")
+    paths = direct.withColumn("improved", F.lit(True))
     while state.advance(paths, improved=F.count_if("improved"))["improved"]:
         offers = _extend(state.rows.where("improved").drop("route"), routes).select(offer)
         paths = state.rows.withColumn("improved", F.lit(False)).unionByName(offers).groupBy("origin", "dest").agg(*best)

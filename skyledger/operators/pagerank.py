@@ -36,8 +36,8 @@ def airport_pagerank(flights: DataFrame, damping: float = 0.85, tolerance: float
         gram = np.array([[sums[min(a, b) + max(a, b)] or 0.0 for b in _HOPS] for a in _HOPS])
         weights = _blend_weights(gram, least_remainder)
         least_remainder = min(least_remainder, weights @ gram @ weights)
-        followed = _blend(1 - np.cumsum(weights))
-        tally = state.rows.select("airport", (F.col("visits") + followed).alias("visits"), _blend(weights).alias(_HOPS[0]))
+        counted = F.col("visits") + _blend(1 - np.cumsum(weights))
+        tally = state.rows.select("airport", counted.alias("visits"), _blend(weights).alias(_HOPS[0]))
         low, high, visits = tally.agg(F.min(_HOPS[0]), F.max(_HOPS[0]), F.sum("visits")).first()
         if visits is None or (high < 1 and 1 - low <= (1 - high) * (1 + tolerance)):
             return tally.select("airport", (F.col("visits") / F.lit(visits)).alias("score"))

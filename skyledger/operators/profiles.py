@@ -85,30 +85,28 @@ def route_delay_percentiles(flights: DataFrame, percents: tuple[int, ...] = (50,
     Equal delays are counted rather than sorted. Positions are then found in two steps, across whole minutes and
     within each minute, so even a route with very many different values is never sorted in one task.
     """
-    values = (
-        complete_rows(flights, [*ROUTE, "arr_delay"])
-        .groupBy(*ROUTE, "arr_delay")
-        .count()
-        .withColumn("minute", F.floor("arr_delay"))
-    )
-    route = Window.partitionBy(*ROUTE)
-    minutes = (
+    # The minute is never null. Saying so keeps Spark from adding a filter to one side of the join, which would cost
+    # a second scan of the flights.
+    minute = F.coalesce(F.floor("arr_delay"), F.lit(0))
+    counted = complete_rows(flights, [*ROUTE, "arr_delay"]).groupBy(*ROUTE, "arr_delay").count()
+    values = counted.withColumn("minute", minute)
+
+    def reaches(position: Column, percent: int) -> Column:
+        return position * 100 >= F.col("flights") * percent
+
+    route, before, count = Window.partitionBy(*ROUTE), F.col("before"), F.col("count")
+    deciding_minutes = (
         values.groupBy(*ROUTE, "minute")
-        .agg(F.sum("count").alias("count"))
-        .select(
-            *ROUTE,
-            "minute",
-            (F.sum("count").over(route.orderBy("minute")) - F.col("count")).alias("before"),
-            F.sum("count").over(route).alias("flights"),
-        )
+        .agg(F.sum(count).alias("count"), F.max("arr_delay").alias("max_delay"))
+        .withColumn("before", F.sum(count).over(route.orderBy("minute")) - count)
+        .withColumns({"flights": F.sum(count).over(route), "max_delay": F.max("max_delay").over(route)})
+        .where(F.lit(True).isin([reaches(before + count, p) & ~reaches(before, p) for p in percents]))
+        .drop("count")
     )
-    within_minute = F.sum("count").over(Window.partitionBy(*ROUTE, "minute").orderBy("arr_delay"))
-    placed = values.join(minutes, [*ROUTE, "minute"]).withColumn("position", F.col("before") + within_minute)
-    percentiles = [
-        F.min(F.when(F.col("position") * 100 >= F.col("flights") * percent, F.col("arr_delay"))).alias(f"p{percent}")
-        for percent in percents
-    ]
-    return placed.groupBy(*ROUTE, "flights").agg(*percentiles, F.max("arr_delay").alias("max_delay"))
+    within_minute = F.sum(count).over(Window.partitionBy(*ROUTE, "minute").orderBy("arr_delay"))
+    placed = values.join(deciding_minutes, [*ROUTE, "minute"]).withColumn("position", before + within_minute)
+    percentiles = [F.min(F.when(reaches(F.col("position"), p), F.col("arr_delay"))).alias(f"p{p}") for p in percents]
+    return placed.groupBy(*ROUTE, "flights").agg(*percentiles, F.max("max_delay").alias("max_delay"))
 
 
 def carrier_delay_against_peers(flights: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.functions.means import round_mean
+from skyledger.functions.means import mean_of, round_mean
 from skyledger.functions.schedule import AFTERNOON, MORNING
 from skyledger.operators.cleaning import complete_rows
 from skyledger.operators.itineraries import (
@@ -18,10 +18,12 @@ from skyledger.operators.itineraries import (
     SECOND_LEG_KEY,
     TRIP,
     first_legs,
+    needed_legs,
     second_legs,
     total_delay,
 )
 from skyledger.operators.legs import LEG_KEY, usable_legs
+from skyledger.operators.ranking import top_k
 from skyledger.operators.skew import balanced_join
 from skyledger.scratch import materialize
 
@@ -63,7 +65,7 @@ def _meeting_points(journeys: DataFrame, outward: DataFrame, inward: DataFrame)
     sized = journeys.join(from_origin, ["flight_date", "origin"]).join(into_dest, ["flight_date", "dest"])
     listed = at_end(sized, F.col("ways_out") <= F.col("ways_in")).join(options, end)
     met = at_end(listed, ~F.col("outward")).join(options.withColumnRenamed("delay", "rest"), [*end, "via"])
-    return met.select(*_JOURNEY, "via", (F.col("delay") + F.col("rest")).alias("total_delay"))
+    return met.select(*journeys.columns, "via", (F.col("delay") + F.col("rest")).alias("total_delay"))
 
 
 def _nth_legs(legs: DataFrame, number: int, gap_days: int, *, start: str, end: str) -> DataFrame:
@@ -76,12 +78,16 @@ def _nth_legs(legs: DataFrame, number: int, gap_days: int, *, start: str, end: s
     )
 
 
-def best_stopover(legs: DataFrame, requests: DataFrame, gap_days: int = GAP_DAYS) -> DataFrame:
-    """For each request, the number of possible ``stopovers`` and the one with the least total delay."""
+def _two_leg_options(legs: DataFrame, journeys: DataFrame, gap_days: int) -> DataFrame:
     outward = _nth_legs(legs, 1, gap_days, start="airport", end="via")
     inward = _nth_legs(legs, 2, gap_days, start="via", end="airport")
+    return _meeting_points(journeys, outward, inward)
+
+
+def best_stopover(legs: DataFrame, requests: DataFrame, gap_days: int = GAP_DAYS) -> DataFrame:
+    """For each request, the number of possible ``stopovers`` and the one with the least total delay."""
     answers = (
-        _meeting_points(_questions(requests, _JOURNEY), outward, inward)
+        _two_leg_options(legs, _questions(requests, _JOURNEY), gap_days)
         .groupBy(*_JOURNEY)
         .agg(F.count("*").alias("stopovers"), F.min(F.struct("total_delay", "via")).alias("best"))
         .select(*_JOURNEY, "stopovers", F.col("best.via").alias("best_stopover"), "best.total_delay")
@@ -89,6 +95,29 @@ def best_stopover(legs: DataFrame, requests: DataFrame, gap_days: int = GAP_DAYS
     return _answer(requests, answers, _JOURNEY).fillna({"stopovers": 0})
 
 
+def stopover_closure_impact(legs: DataFrame, requests: DataFrame, gap_days: int = GAP_DAYS) -> DataFrame:
+    """What travellers would lose if they could not change planes at an airport.
+
+    Per ``stopover``: the ``requests`` for which it is the best one, how many of them would be ``stranded`` with no
+    other, and the mean extra delay of the others' second-best trip.
+    """
+    journeys = complete_rows(requests, _JOURNEY).groupBy(*_JOURNEY).agg(F.count("*").alias("requests"))
+    order = ["total_delay", "via"]
+    extra = F.lead("total_delay").over(Window.partitionBy(*_JOURNEY).orderBy(*order)) - F.col("total_delay")
+    best_two = top_k(_two_leg_options(legs, journeys, gap_days), order, 2, within=_JOURNEY)
+    rerouted = F.zeroifnull(F.sum(F.when(F.col("extra").isNotNull(), F.col("requests"))))
+    return (
+        best_two.withColumn("extra", extra)
+        .where(F.col("rank") == 1)
+        .groupBy(F.col("via").alias("stopover"))
+        .agg(
+            F.sum("requests").alias("requests"),
+            (F.sum("requests") - rerouted).alias("stranded"),
+            mean_of(F.sum(F.col("extra") * F.col("requests")), rerouted).alias("avg_extra_delay"),
+        )
+    )
+
+
 def multi_leg_trips(legs: DataFrame, requests: DataFrame, max_legs: int = 4, gap_days: int = GAP_DAYS) -> DataFrame:
     """The least total delay of each request with exactly 2 to ``max_legs`` legs, slots alternating from the morning.
 
@@ -186,16 +215,7 @@ def unmet_trip_demand(flights: DataFrame, requests: DataFrame, gap_days: int = G
 
     Needs and flights are stacked and counted per key instead of joined, so both shrink before the shuffle.
     """
-
-    def need(date: Column, origin: str, dest: str, slot: str) -> Column:
-        values = (date, F.col(origin), F.col(dest), F.lit(slot))
-        return F.struct(*(value.alias(name) for value, name in zip(values, LEG_KEY)), F.lit(True).alias("is_need"))
-
-    both_legs = F.array(
-        need(F.col("flight_date"), "origin", "stopover", MORNING),
-        need(F.date_add("flight_date", gap_days), "stopover", "dest", AFTERNOON),
-    )
-    needs = complete_rows(requests, TRIP).select(F.inline(both_legs))
+    needs = needed_legs(requests, gap_days).withColumn("is_need", F.lit(True))
     days = (
         needs.unionByName(usable_legs(flights).select(*LEG_KEY, F.lit(False).alias("is_need")))
         .groupBy(*LEG_KEY)

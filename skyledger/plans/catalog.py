@@ -5,14 +5,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.plans import archives, delays, feeds, models, network, traffic, trips
+from skyledger.plans import archives, delays, feeds, models, network, services, traffic, trips
 
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The public functions of the query modules."""
     return {
         name: function
-        for module in (archives, feeds, traffic, delays, trips, network, models)
+        for module in (archives, feeds, traffic, delays, services, trips, network, models)
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }

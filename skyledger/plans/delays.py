@@ -156,7 +156,7 @@ def stream_route_carrier_arrival_delay(spark: SparkSession, data_dir: str) -> Da
 
 def stream_carrier_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running ranking of all carriers by mean arrival delay."""
-    return backfilled_table(spark, streams.stream_carrier_ranking, data_dir, "delay_messages")
+    return delays.carrier_ranking(backfilled_table(spark, streams.stream_carrier_ranking, data_dir, "delay_messages"))
 
 
 def stream_top_carriers_per_airport(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from skyledger import storage
 from skyledger.jobs import deliveries, feeds
 from skyledger.operators.cleaning import field_validity
+from skyledger.operators.feeds import feed_outages
 from skyledger.scratch import scratch_folder
-from skyledger.sources.tables import TEXT_TABLES, read_table, table_path
+from skyledger.sources.tables import TEXT_TABLES, TOPICS, read_table, table_path
 from skyledger.streaming import ingest
 from skyledger.streaming.replay import backfill, backfilled_table
 
@@ -28,6 +29,12 @@ def input_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return functools.reduce(DataFrame.unionByName, reports)
 
 
+def topic_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The times when a topic fell silent for longer than a night, with the burst that followed."""
+    topics = [read_table(spark, data_dir, name).withColumn("topic", F.lit(name)) for name in TOPICS]
+    return feed_outages(functools.reduce(DataFrame.unionByName, topics))
+
+
 def export_flight_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The extract line and the two messages written for each typed flight."""
     return feeds.export_flight_feeds(spark, table_path(data_dir, "flights"), scratch_folder(spark, "feeds"))

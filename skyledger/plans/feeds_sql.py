@@ -22,6 +22,17 @@ FROM {decoded(table)}"""
     for at, field in enumerate(fields(table), 1)
 )
 
+TOPIC_OUTAGES = " UNION ALL ".join(
+    f"""(
+WITH hours AS (
+    SELECT date_trunc('hour', make_timestamp(epoch_us(published_at))) AS utc, count(*) AS burst FROM {topic} GROUP BY 1),
+starts AS (SELECT utc + INTERVAL 1 HOUR AS start FROM hours)
+SELECT '{topic}' AS topic, start::DATE AS start_date, hour(start)::INTEGER AS start_hour,
+       date_diff('hour', start, utc) AS silent_hours, burst
+FROM starts ASOF JOIN hours ON start <= utc WHERE silent_hours >= 8)"""
+    for topic in ("delay_messages", "leg_messages", "route_messages")
+)
+
 EXPORT_FLIGHT_FEEDS = r"""
 SELECT flight_id, concat(schedule, ',,', service) AS wide_line, concat(schedule, ',', service) AS delay_payload,
        concat(origin, ',', dest) AS route_payload

@@ -23,6 +23,11 @@ def delay_carryover_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     return regression.delay_carryover_regression(read_table(spark, data_dir, "flights"))
 
 
+def delay_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each airport, how much of the delay of its morning arrivals it passes on to its afternoon departures."""
+    return regression.delay_propagation(read_table(spark, data_dir, "flights"))
+
+
 def delay_effects_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The minutes of arrival delay due to each carrier, origin and destination."""
     return effects.delay_effects(read_table(spark, data_dir, "flights"))

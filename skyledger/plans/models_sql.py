@@ -15,6 +15,16 @@ DELAY_CARRYOVER_REGRESSION = f"""
 SELECT carrier, count(*) AS flights, {_line("arr_delay", "dep_delay")}
 FROM flights WHERE {known("carrier, dep_delay, arr_delay")} GROUP BY carrier"""
 
+DELAY_PROPAGATION = f"""
+WITH arrivals AS (
+    SELECT dest AS airport, flight_date, avg(arr_delay) AS inbound
+    FROM flights WHERE crs_dep_time <= 1200 AND arr_delay IS NOT NULL GROUP BY ALL),
+departures AS (
+    SELECT origin AS airport, flight_date, avg(dep_delay) AS outbound
+    FROM flights WHERE crs_dep_time > 1200 AND dep_delay IS NOT NULL GROUP BY ALL)
+SELECT airport, count(*) AS days, {_line("outbound", "inbound")}
+FROM arrivals JOIN departures USING (airport, flight_date) GROUP BY airport"""
+
 POPULARITY_DISTRIBUTION_FIT = f"""
 WITH ranked AS ({AIRPORT_POPULARITY})
 SELECT 'power_law' AS model, count(*) AS airports, {_line("ln(flights)", "ln(rank)")} FROM ranked

@@ -82,7 +82,7 @@ def two_leg_itineraries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stopover_trip_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number and the delays of all trips through each stopover on each day."""
-    return itineraries.stopover_trip_summary(_best_legs(spark, data_dir))
+    return itineraries.stopover_trip_summary(legs.best_legs(_flights(spark, data_dir)))
 
 
 def best_stopover(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,6 +90,11 @@ def best_stopover(spark: SparkSession, data_dir: str) -> DataFrame:
     return trip_search.best_stopover(_best_legs(spark, data_dir), _requests(spark, data_dir))
 
 
+def stopover_closure_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each stopover, the requests that would be stranded or delayed without it."""
+    return trip_search.stopover_closure_impact(_best_legs(spark, data_dir), _requests(spark, data_dir))
+
+
 def flexible_date_itineraries(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each request, the least delayed start within three days of its date."""
     return trip_search.flexible_date_itineraries(_best_legs(spark, data_dir), _requests(spark, data_dir))

@@ -96,6 +96,16 @@ SELECT request_id, count(total_delay) AS stopovers,
        first(t.stopover ORDER BY total_delay, t.stopover) AS best_stopover, min(total_delay) AS total_delay
 FROM trip_requests LEFT JOIN ({TWO_LEG_ITINERARIES}) t USING (origin, dest, flight_date) GROUP BY request_id"""
 
+STOPOVER_CLOSURE_IMPACT = f"""
+WITH without_best AS (
+    SELECT request_id, best_stopover, min(t.total_delay - b.total_delay) AS extra
+    FROM trip_requests r JOIN ({BEST_STOPOVER}) b USING (request_id) LEFT JOIN ({TWO_LEG_ITINERARIES}) t
+      ON t.origin = r.origin AND t.dest = r.dest AND t.flight_date = r.flight_date AND t.stopover <> best_stopover
+    WHERE stopovers > 0 GROUP BY ALL)
+SELECT best_stopover AS stopover, count(*) AS requests, {counted("extra IS NULL")} AS stranded,
+       {rounded("avg(extra)")} AS avg_extra_delay
+FROM without_best GROUP BY ALL"""
+
 FLEXIBLE_DATE_ITINERARIES = f"""
 SELECT request_id, count(total_delay)::INTEGER AS dates_possible,
        first(t.flight_date ORDER BY total_delay, abs(t.flight_date - r.flight_date), t.flight_date) AS best_date,

@@ -49,13 +49,13 @@ def clear_scratch(spark: SparkSession) -> None:
     _folders(spark).release_all(spark)
 
 
-def observe(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, Observation]:
+def _observe(rows: DataFrame, /, **metrics: Column) -> tuple[DataFrame, Observation]:
     """``rows``, and an observation that has the aggregate ``metrics`` over them after their first action."""
     observation = Observation()
     return rows.observe(observation, *(metric.alias(name) for name, metric in metrics.items())), observation
 
 
-def write_and_read(rows: DataFrame, folder: str) -> DataFrame:
+def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
     """Write ``rows`` to the new ``folder`` and return a scan of it."""
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
@@ -63,12 +63,12 @@ def write_and_read(rows: DataFrame, folder: str) -> DataFrame:
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once and return a scan of the result, with no lineage and a size the planner knows."""
-    return write_and_read(rows, scratch_folder(rows.sparkSession, label))
+    return _write_and_read(rows, scratch_folder(rows.sparkSession, label))
 
 
-def materialize_with_metrics(rows: DataFrame, label: str, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
+def materialize_with_metrics(rows: DataFrame, label: str, /, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
     """``materialize``, also returning the aggregate ``metrics`` over the rows, taken in the same pass."""
-    observed, observation = observe(rows, **metrics)
+    observed, observation = _observe(rows, **metrics)
     return materialize(observed, label), observation.get
 
 
@@ -78,7 +78,7 @@ def materialized(rows: DataFrame, label: str) -> Iterator[DataFrame]:
     spark = rows.sparkSession
     folder = scratch_folder(spark, label)
     try:
-        yield write_and_read(rows, folder)
+        yield _write_and_read(rows, folder)
     finally:
         _folders(spark).release(spark, folder)
 
@@ -112,12 +112,12 @@ class LoopState:
         self._label = label
         self._folder: str | None = None
 
-    def advance(self, rows: DataFrame, **metrics: Column) -> dict[str, Any]:
+    def advance(self, rows: DataFrame, /, **metrics: Column) -> dict[str, Any]:
         """Make ``rows``, which may be derived from ``self.rows``, the state, and return ``metrics`` over them."""
         spark = rows.sparkSession
-        observed, observation = observe(rows, **metrics)
+        observed, observation = _observe(rows, **metrics)
         previous, self._folder = self._folder, scratch_folder(spark, self._label)
-        self.rows = write_and_read(observed, self._folder)
+        self.rows = _write_and_read(observed, self._folder)
         if previous:
             _folders(spark).release(spark, previous)
         return observation.get

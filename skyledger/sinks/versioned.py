@@ -7,6 +7,7 @@ stopped carries on from its last commit. A table has one writer at a time.
 """
 
 import collections
+import math
 import posixpath
 import time
 from collections.abc import Sequence
@@ -24,6 +25,8 @@ WriteId = int | str
 # This many folders of one generation are rewritten as one of the next, so that the number of folders to read and
 # the number of times a row is rewritten both grow with the logarithm of the number of writes.
 FOLDERS_PER_GENERATION = 8
+# A table without keys has no superseded rows to shed. Merging only spares it small files, and ends here.
+LAST_GENERATION_OF_A_LOG = 3
 
 _VERSION = "_version"
 
@@ -73,9 +76,14 @@ class VersionedTable:
             )
         return write_id == self._head.last_batch
 
-    def read(self) -> DataFrame:
-        """The current rows. Filters and semi-joins on key columns are applied before any shuffle."""
+    def read(self, among: DataFrame | None = None) -> DataFrame:
+        """The current rows, or only those whose key is ``among`` the rows of another table.
+
+        That choice, like any filter on key columns, is made in the scan, so a small lookup shuffles no large table.
+        """
         rows = self.read_with_superseded()
+        if among is not None:
+            rows = rows.join(among, self._head.keys, "left_semi")
         return (_newest(rows, self._head.keys) if len(self._head.generations) > 1 else rows).drop(_VERSION)
 
     def read_with_superseded(self) -> DataFrame:
@@ -89,8 +97,8 @@ class VersionedTable:
         if self.holds(write_id):
             return
         kept, merged, generation = list(self._head.generations.items()), [], 0
-        peers = FOLDERS_PER_GENERATION - 1
-        while [age for _, age in kept[-peers:]] == [generation] * peers:
+        peers, last_generation = FOLDERS_PER_GENERATION - 1, math.inf if keys else LAST_GENERATION_OF_A_LOG
+        while generation < last_generation and [age for _, age in kept[-peers:]] == [generation] * peers:
             merged += [folder for folder, _ in kept[-peers:]]
             kept, generation = kept[:-peers], generation + 1
         self._write(rows, keys, write_id, kept=dict(kept), merged=merged, generation=generation)
@@ -170,5 +178,5 @@ def _newest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The newest row of each key. A key has at most one row per folder, so no key can be hot."""
     if not keys:
         return rows
-    age = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc(_VERSION)))
-    return rows.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
+    newest = F.max(_VERSION).over(Window.partitionBy(*keys))
+    return rows.withColumn("_newest", newest).where(F.col(_VERSION) == F.col("_newest")).drop("_newest")

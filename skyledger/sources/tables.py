@@ -28,6 +28,8 @@ TABLE_SCHEMAS = {
     "leg_lookups": LOOKUP_SCHEMA,
 }
 
+TOPICS = tuple(name for name, schema in TABLE_SCHEMAS.items() if schema == MESSAGE_SCHEMA)
+
 # The text column and its layout, for the tables that hold undecoded lines or messages.
 TEXT_TABLES = {
     "flight_lines": ("line", WIDE_LAYOUT),

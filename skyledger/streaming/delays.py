@@ -62,10 +62,13 @@ def stream_weekday_arrival_delay(
 def stream_carrier_ranking(
     spark: SparkSession, topic: str, output: str, *, trigger: str = REFRESH_INTERVAL
 ) -> StreamingQuery:
-    """Keep all carriers ranked by mean arrival delay, the most punctual first."""
+    """Keep a snapshot that ranks all carriers by mean arrival delay, the most punctual first.
+
+    ``<output>/table`` holds the means behind it, which ``carrier_ranking`` numbers in the same order.
+    """
     means = _running_means(spark, topic, delays.CARRIER_ARRIVAL)
-    lines = _mean_lines(["carrier"], order=["rank"])
-    return snapshot_stream(means, output, delays.carrier_ranking, trigger, snapshot=lines)
+    lines = _mean_lines(["carrier"], order=["avg_delay", "carrier"])
+    return upsert_stream(means, output, ["carrier"], trigger, snapshot=lines)
 
 
 def stream_top_carriers_per_airport(

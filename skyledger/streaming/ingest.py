@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skyledger import storage
-from skyledger.functions.schedule import epoch_hour
+from skyledger.functions.schedule import epoch_hour, utc_date, utc_hour
 from skyledger.operators.cleaning import complete_rows, extract_legs, is_complete
 from skyledger.schema import DELAY_LAYOUT, LEG_LAYOUT
 from skyledger.scratch import cached, materialized
@@ -50,11 +50,9 @@ def stream_feed_health(
     spark: SparkSession, topic: str, output: str, *, trigger: str = REFRESH_INTERVAL, late_days: int = 2
 ) -> StreamingQuery:
     """Keep the leg topic's volume per UTC hour, with its incomplete messages and those over ``late_days`` old."""
+    published = epoch_hour("published_at")
     messages = read_flight_stream(spark, topic, LEG_LAYOUT).withColumns(
-        {
-            "publish_date": F.date_from_unix_date(F.floor(epoch_hour("published_at") / 24).cast("int")),
-            "publish_hour": F.pmod(epoch_hour("published_at"), F.lit(24)).cast("int"),
-        }
+        {"publish_date": utc_date(published), "publish_hour": utc_hour(published)}
     )
     keys = ["publish_date", "publish_hour"]
     hours = messages.groupBy(*keys).agg(

@@ -80,10 +80,11 @@ def stream_trip_watch(
             legs.upsert(changed, LEG_KEY, batch_id)
             due = batch.where(is_request).select("request_id", *TRIP)
             if answers.exists():
-                watched = answers.read().where(concerned).select(*due.columns)
+                watched = answers.read_with_superseded().where(concerned).select(*due.columns)
                 due = itineraries.requests_using(watched, changed).unionByName(due)
-            with cached(due):
-                found = itineraries.find_itineraries(legs.read().where(concerned), due)
+            with cached(due, eager=True):
+                needed = legs.read(among=itineraries.needed_legs(due).distinct()).where(concerned)
+                found = itineraries.find_itineraries(needed, due)
                 answers.upsert(found.select(*BRIEF_ANSWER, *TRIP), ["flight_date", "request_id"], batch_id)
 
     events = best_legs(read_flight_stream(spark, topic, LEG_LAYOUT)).unionByName(

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from skyledger import storage
 from skyledger.scratch import scratch_folder
 from skyledger.session import session_settings, tasks_for
+from skyledger.sinks.tables import write_result_table
 from skyledger.sinks.versioned import job_table
 from skyledger.sources.tables import MESSAGE_SCHEMA, read_table, table_path
 from skyledger.streaming.runner import CATCH_UP
@@ -34,14 +35,14 @@ def backfill(
     """Run ``job`` over the stored table ``messages`` in at least ``batches`` micro-batches, taken in any order.
 
     A stop loses only the batch in progress. The table is streamed where it lies, unless it has too few files for that
-    many batches; then it is first dealt out to ``<output>/dealt``.
+    many batches; then it is first dealt out to ``<output>/dealt``, and a resumed backfill keeps to that copy.
     """
     rows, size = spark.read.schema(MESSAGE_SCHEMA).parquet(messages), storage.total_bytes(spark, messages)
-    files = len(rows.inputFiles())
-    if files < max(batches, 2):
-        messages, files = storage.join(output, "dealt"), batches * tasks_for(spark, size // batches)
-        if not storage.is_finished(spark, messages):
-            rows.repartition(files, "message_id").write.mode("overwrite").parquet(messages)
+    files, dealt = len(rows.inputFiles()), storage.join(output, "dealt")
+    if files < max(batches, 2) or storage.exists(spark, dealt):
+        messages, files = dealt, batches * tasks_for(spark, size // batches)
+        if not storage.is_finished(spark, dealt):
+            write_result_table(rows.repartition(files, "message_id"), dealt)
     with _state_sized_for(spark, size):
         job(spark, f"{messages}?maxFilesPerTrigger={files // batches}", output, trigger=CATCH_UP, **options)
 

@@ -83,6 +83,10 @@ def _flight_table(rng: random.Random) -> list[dict]:
     chain = ["CCC", *(f"L{number}" for number in range(5))]
     remote = [*zip(chain, chain[1:]), ("IS1", "IS2"), ("IS2", "IS1"), ("SELF", "SELF"), ("A,B", "A\nB")]
     flights += [complete | {"origin": origin, "dest": dest} for origin, dest in remote]
+    # One regular service whose flights mostly fail in October, December and January, and only by half in February.
+    for month, failures in {"2007-10": 6, "2007-12": 9, "2008-01": 7, "2008-02": 5}.items():
+        regular = complete | {"flight_num": "1", "flight_date": day(f"{month}-15")}
+        flights += [regular | {"arr_delay": rng.choice([None, 31.0]) if at < failures else 30.0} for at in range(10)]
     rng.shuffle(flights)
     loads = [day("2008-02-29"), day("2008-03-01"), day("2008-03-31"), day("2008-05-02")]
     return [{"flight_id": 3 * number - 50, "loaded_on": rng.choice(loads), **row} for number, row in enumerate(flights)]

@@ -42,13 +42,14 @@ def members_of(archive: dict) -> list[list[list[str]]] | None:
     try:
         with zipfile.ZipFile(io.BytesIO(archive["zip_bytes"])) as opened:
             texts = [opened.read(name).decode() for name in opened.namelist() if name.endswith(".csv")]
-        return [[row for row in csv.reader(io.StringIO(text, newline=""), strict=True) if row] or [[]] for text in texts]
+        readers = [csv.reader(io.StringIO(text, newline=""), strict=True) for text in texts]
+        return [[row for row in reader if row] or [[]] for reader in readers]
     except Exception:
         return None
 
 
 def lacking(members: list, fields: tuple) -> list[str]:
-    return [ARCHIVE_HEADERS[field] for field in fields if any(ARCHIVE_HEADERS[field] not in rows[0] for rows in members)]
+    return [name for name in map(ARCHIVE_HEADERS.get, fields) if any(name not in rows[0] for rows in members)]
 
 
 def records_of(archive: dict, fields: tuple) -> list[list[str]] | None:

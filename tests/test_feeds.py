@@ -70,7 +70,7 @@ def test_publishing_fails_if_a_message_cannot_be_delivered(flights, tmp_path):
 
 
 def test_keyed_text_is_in_key_order_across_its_files(spark, as_if_large, output):
-    rows = spark.range(200).select(F.format_string("K%03d", F.col("id") * 37 % 200).alias("key"), F.lit("x").alias("to"))
+    rows = spark.range(200).withColumns({"key": F.format_string("K%03d", F.col("id") * 37 % 200), "to": F.lit("x")})
     write_keyed_text(rows, output, ["key", "to"], F.lit(1))
     assert text_lines(output) == [f"K{number:03d},x\t1" for number in range(200)]
 

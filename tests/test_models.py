@@ -38,7 +38,7 @@ def other_future(odd_data, tmp_path_factory) -> str:
     return odd_tables.write_folder(tmp_path_factory.mktemp("future"), {"flights": flights})
 
 
-@pytest.mark.parametrize(("tables", "solver"), [("odd_data", "auto"), ("medium_data", "auto"), ("small_data", "l-bfgs")])
+@pytest.mark.parametrize("tables, solver", [("odd_data", "auto"), ("medium_data", "auto"), ("small_data", "l-bfgs")])
 def test_effects_solve_the_ridge_problem(request, spark, tables, solver):
     data_dir = request.getfixturevalue(tables)
     flights = flights_frame(data_dir, *effects.FACTORS, "arr_delay")
@@ -110,7 +110,8 @@ def test_predicted_legs_use_only_history_and_timetable(spark, odd_data, other_fu
     table, candidates = table_path(odd_data, "flights"), collections.defaultdict(list)
     flights = flights_frame(odd_data, "flight_date", "crs_dep_time", "carrier", "flight_num", "origin", "dest")
     for row in flights[flights.flight_date >= START].itertuples():
-        candidates["B" if row.crs_dep_time <= 1200 else "A", row.flight_date, row.origin, row.dest].append(row.flight_id)
+        slot = "B" if row.crs_dep_time <= 1200 else "A"
+        candidates[slot, row.flight_date, row.origin, row.dest].append(row.flight_id)
     chosen = jobs.predicted_best_legs(spark, table, START, output).collect()
     assert {row[:4]: row.candidates for row in chosen} == {key: len(ids) for key, ids in candidates.items()}
     assert all(row.flight_id in candidates[row[:4]] and np.isfinite(row.predicted_delay) for row in chosen)

@@ -52,7 +52,7 @@ def test_running_arrival_delay_quantiles(spark, data_dir):
 
 
 def test_quantiles_of_one_large_sorted_group(spark):
-    flights = spark.range(300_000, numPartitions=16).select(F.lit("HUB").alias("origin"), (F.col("id") / 8).alias("delay"))
+    flights = spark.range(300_000, numPartitions=16).withColumns({"origin": F.lit("HUB"), "delay": F.col("id") / 8})
     estimates = sketches.delay_quantiles(flights, "origin", "delay", (50, 99))
     assert_quantiles(estimates, {"HUB": [number / 8 for number in range(300_000)]}, [0.5, 0.99], 0.005)
 
@@ -67,7 +67,8 @@ def test_distinct_services(spark, data_dir):
         FROM (SELECT DISTINCT origin, month_start FROM flown) m
         JOIN flown f ON f.origin = m.origin AND f.month_start <= m.month_start GROUP BY ALL"""
     estimates = {row[:2]: row[2:] for row in traffic.approx_distinct_services(spark, data_dir).collect()}
-    assert estimates == {row[:2]: pytest.approx(row[2:], rel=0.05, abs=2) for row in run_sql(data_dir, exact).fetchall()}
+    counts = run_sql(data_dir, exact).fetchall()
+    assert estimates == {row[:2]: pytest.approx(row[2:], rel=0.05, abs=2) for row in counts}
 
 
 def test_stored_sketches_estimate_any_range_of_months(spark, tmp_path, output):
@@ -94,7 +95,7 @@ def test_the_route_summary_stays_small_among_many_rare_routes(spark):
         routes = [("RARE", str(rng.randrange(400))) for _ in range(800)] + [("STEADY", "X")] * 110
         routes += [("BURST", str(batch))] * (600 if batch == 0 else 30)
         counts.update(routes)
-        merged = sketches.count_frequent_routes(spark.createDataFrame(routes, "origin string, dest string"), summary, 50)
-        summary = spark.createDataFrame(merged.toArrow())
+        messages = spark.createDataFrame(routes, "origin string, dest string")
+        summary = spark.createDataFrame(sketches.count_frequent_routes(messages, summary, 50).toArrow())
         assert summary.count() <= 50
     assert_busy_routes(sketches.frequent_routes(summary, 0.1), counts, 0.1)

@@ -39,6 +39,16 @@ def test_upserts_keep_the_newest_row_and_a_replay_changes_nothing(spark, output)
         VersionedTable(spark, output).upsert(values(spark, b=9), ["key"], 0)
 
 
+def test_a_lookup_narrows_the_table_before_it_is_shuffled(spark, output):
+    table = VersionedTable(spark, output)
+    table.upsert(values(spark, a=1, b=1), ["key"], 0)
+    table.upsert(values(spark, b=2, c=2), ["key"], 1)
+    found = table.read(among=values(spark, b=0, z=0))
+    plan = physical_plan(found)
+    assert plan.index(") BroadcastHashJoin") < plan.index(") Exchange")
+    assert_rows(found, [("b", 2)])
+
+
 def test_a_write_that_stops_before_its_commit_is_never_seen(spark, output):
     VersionedTable(spark, output).upsert(values(spark, a=1), ["key"], 0)
     with mock.patch.object(storage, "commit_json", side_effect=InterruptedError), pytest.raises(InterruptedError):
@@ -92,7 +102,8 @@ def test_a_delivery_needs_no_earlier_one_and_counts_once(spark, tmp_path, output
 def test_a_stopped_merge_stays_readable_and_resumes(spark, tmp_path, output):
     flights = tmp_path / "flights"
     deliver(spark, flights, "2008-01-11", {"flight_id": 9, "arr_delay": 5.0}, {"flight_id": 8, "dest": None})
-    deliver(spark, flights, "2008-02-11", {"flight_id": 1, "arr_delay": 7.0}, {"flight_id": 2}, {"flight_id": 3, "dest": None})
+    corrections = {"flight_id": 1, "arr_delay": 7.0}, {"flight_id": 2}, {"flight_id": 3, "dest": None}
+    deliver(spark, flights, "2008-02-11", *corrections)
     upsert = VersionedTable.upsert
 
     def stop_in_february(table, rows, keys, write_id):

@@ -131,7 +131,8 @@ def test_equally_good_dates_go_to_the_nearest_and_then_the_earlier(spark):
 
 
 def test_the_next_onward_flight_may_be_years_away(spark):
-    onward = [f"{date},1900,C1,2,BBB,CCC,{delay}" for date, delay in [("2008-01-02", 0), ("2011-05-05", 9), ("2012-01-01", 0)]]
+    delay_on = {"2008-01-02": 0, "2011-05-05": 9, "2012-01-01": 0}
+    onward = [f"{date},1900,C1,2,BBB,CCC,{delay}" for date, delay in delay_on.items()]
     legs = best_of(spark, "2008-01-01,0700,C1,1,AAA,BBB,1", *onward)
     answer = trip_search.next_available_itineraries(legs, trip_requests(spark, "AAA,BBB,CCC,2008-01-01"))
     assert_rows(answer, [(1, True, day("2011-05-05"), 10.0)])
