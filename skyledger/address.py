@@ -19,6 +19,8 @@ CASSANDRA = "org.apache.spark.sql.cassandra"
 
 @dataclass(frozen=True)
 class Address:
+    """The Spark format and options behind an address, with its folder or its Kafka topic."""
+
     format: str
     options: dict[str, str]
     folder: str | None = None

@@ -110,6 +110,7 @@ def _add_job(commands, name: str, job: Callable, summary: str | None = None, **f
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A parser with one command per job."""
     parser = argparse.ArgumentParser(prog="skyledger", description="Analytics on airline on-time records.")
     commands = parser.add_subparsers(dest="job", metavar="job", required=True)
     for job in _JOBS:
@@ -124,6 +125,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one job to its end, and then remove its intermediate results."""
     arguments = vars(build_parser().parse_args(argv))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("skyledger").setLevel(logging.INFO)

@@ -15,6 +15,7 @@ WEEKDAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday",
 
 
 def departure_slot(hhmm: Column) -> Column:
+    """The slot of an HHmm time."""
     return F.when(hhmm <= NOON, MORNING).when(hhmm > NOON, AFTERNOON)
 
 
@@ -29,6 +30,7 @@ def weekday_name(day_of_week: Column) -> Column:
 
 
 def month_start(day: Column | str) -> Column:
+    """The first day of a date's month."""
     return F.trunc(day, "month")
 
 

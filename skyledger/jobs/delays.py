@@ -14,7 +14,7 @@ from skyledger.functions.formatting import shortest_decimal
 from skyledger.operators import delays
 from skyledger.operators.delays import REPORTS, MeanDelay
 from skyledger.schema import WIDE_LAYOUT
-from skyledger.scratch import materialize_with_metrics
+from skyledger.scratch import materialize_with_metrics, observe
 from skyledger.session import side_by_side
 from skyledger.sinks.files import write_summary
 from skyledger.sinks.tables import mirror_rows, write_result_table
@@ -22,28 +22,21 @@ from skyledger.sinks.text import write_keyed_text
 from skyledger.sources.lines import read_flights
 
 
-def _scan(spark: SparkSession, lines: str, *reports: MeanDelay) -> tuple[DataFrame, dict[str, int]]:
-    """The totals behind ``reports`` and the number of lines that each drops, from one pass over the extract."""
-    totals = delays.delay_totals(read_flights(spark, lines, WIDE_LAYOUT, delays.fields_of(*reports)), *reports)
-    dropped = {report.name: delays.rejected_in_totals(report) for report in reports}
-    return materialize_with_metrics(totals, "totals", **dropped)
+def _totals(spark: SparkSession, lines: str, *reports: MeanDelay) -> DataFrame:
+    return delays.delay_totals(read_flights(spark, lines, WIDE_LAYOUT, delays.fields_of(*reports)), *reports)
 
 
 def _labels(report: MeanDelay) -> list[str]:
     return ["weekday" if key == "day_of_week" else key for key in report.keys]
 
 
-def _write_report(totals: DataFrame, report: MeanDelay, dropped: int, output: str) -> DataFrame:
-    spark, means = totals.sparkSession, delays.mean_from_totals(totals, report)
+def _write_report(totals: DataFrame, report: MeanDelay, output: str) -> DataFrame:
+    means = delays.mean_from_totals(totals, report)
     if "day_of_week" in report.keys:
         means = delays.with_weekday_names(means)
+    stored = write_result_table(means, storage.join(output, "table"))
     value = shortest_decimal(F.col("avg_delay"))
-    stored, _ = side_by_side(
-        spark,
-        lambda: write_result_table(means, storage.join(output, "table")),
-        lambda: write_keyed_text(means, storage.join(output, "report"), _labels(report), value, order=report.keys),
-    )
-    write_summary(spark, output, dropped_lines=dropped)
+    write_keyed_text(stored, storage.join(output, "report"), _labels(report), value, order=report.keys)
     return stored
 
 
@@ -51,8 +44,9 @@ def mean_delay_report(
     spark: SparkSession, lines: str, output: str, *, report: MeanDelay, mirror: str | None = None
 ) -> DataFrame:
     """Compute one mean-delay report, and copy its rows to the keyed store ``mirror`` if there is one."""
-    totals, dropped = _scan(spark, lines, report)
-    means = _write_report(totals, report, dropped[report.name], output).drop("flights")
+    totals, figures = observe(_totals(spark, lines, report), dropped_lines=delays.rejected_in_totals(report))
+    means = _write_report(totals, report, output).drop("flights")
+    write_summary(spark, output, **figures.get)
     if mirror:
         mirror_rows(means, mirror)
     return means
@@ -60,10 +54,13 @@ def mean_delay_report(
 
 def delay_tables_refresh(spark: SparkSession, lines: str, output: str) -> DataFrame:
     """Refresh all six mean-delay reports, each under ``<output>/<name>``, from a single scan of the extract."""
-    totals, dropped = _scan(spark, lines, *REPORTS)
+    rejected = {report.name: delays.rejected_in_totals(report) for report in REPORTS}
+    totals, dropped = materialize_with_metrics(_totals(spark, lines, *REPORTS), "totals", **rejected)
 
     def refresh(report: MeanDelay) -> DataFrame:
-        stored = _write_report(totals, report, dropped[report.name], storage.join(output, report.name))
+        folder = storage.join(output, report.name)
+        stored = _write_report(totals, report, folder)
+        write_summary(spark, folder, dropped_lines=dropped[report.name])
         group_key = F.concat_ws(",", *_labels(report))
         return stored.select(F.lit(report.name).alias("report"), group_key.alias("group_key"), "flights", "avg_delay")
 

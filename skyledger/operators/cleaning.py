@@ -18,14 +18,17 @@ def extract_fields(raw: DataFrame, fields: Sequence[str], keep: Sequence[str] =
 
 
 def extract_routes(raw: DataFrame) -> DataFrame:
+    """Origin and dest of every archive record. Nothing is filtered or de-duplicated."""
     return extract_fields(raw, ROUTE_LAYOUT)
 
 
 def extract_legs(raw: DataFrame) -> DataFrame:
+    """The seven typed leg fields of every archive record, complete or not."""
     return extract_fields(raw, LEG_LAYOUT)
 
 
 def is_complete(required: Sequence[str]) -> Column:
+    """Whether none of the ``required`` columns is null."""
     return functools.reduce(operator.and_, (F.col(name).isNotNull() for name in required))
 
 

@@ -42,6 +42,7 @@ REPORTS = (
 
 
 def fields_of(*reports: MeanDelay) -> list[str]:
+    """The fields that any of ``reports`` needs, once each."""
     return list(dict.fromkeys(field for report in reports for field in report.fields))
 
 

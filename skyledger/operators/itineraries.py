@@ -67,6 +67,7 @@ def _both_legs(legs: DataFrame, gap_days: int) -> list[tuple[DataFrame, tuple[st
 
 
 def total_delay() -> Column:
+    """The unrounded sum of both legs' arrival delays."""
     return (F.col("leg1_arr_delay") + F.col("leg2_arr_delay")).alias("total_delay")
 
 

@@ -10,6 +10,7 @@ from skyledger.operators.ranking import Order, rank_all, top_k
 
 
 def busiest_first() -> Order:
+    """The order of every airport ranking: most flights first, then the lower code."""
     return [F.desc("flights"), "airport"]
 
 
@@ -35,6 +36,7 @@ def busiest(traffic: DataFrame, k: int) -> DataFrame:
 
 
 def top_airports(flights: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` busiest airports with their ranks."""
     return busiest(airport_traffic(flights), k)
 
 

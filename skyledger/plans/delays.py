@@ -23,8 +23,8 @@ def _top_ten(spark: SparkSession, data_dir: str, report: MeanDelay) -> DataFrame
     return delays.most_punctual(delays.mean_delay(read_table(spark, data_dir, "flights"), report), report)
 
 
-def _streamed(spark: SparkSession, data_dir: str, report: MeanDelay) -> DataFrame:
-    return backfilled_table(spark, streams.stream_mean_delay, data_dir, "delay_messages", report=report)
+def _streamed(spark: SparkSession, data_dir: str, report: MeanDelay, **options) -> DataFrame:
+    return backfilled_table(spark, streams.stream_mean_delay, data_dir, "delay_messages", report=report, **options)
 
 
 def carrier_arrival_delay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,7 +146,7 @@ def stream_route_departure_delay(spark: SparkSession, data_dir: str) -> DataFram
 
 def stream_route_arrival_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running mean arrival delay per route."""
-    return _streamed(spark, data_dir, delays.ROUTE_ARRIVAL)
+    return _streamed(spark, data_dir, delays.ROUTE_ARRIVAL, snapshot=False)
 
 
 def stream_route_carrier_arrival_delay(spark: SparkSession, data_dir: str) -> DataFrame:

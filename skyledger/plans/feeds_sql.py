@@ -25,7 +25,8 @@ FROM {decoded(table)}"""
 TOPIC_OUTAGES = " UNION ALL ".join(
     f"""(
 WITH hours AS (
-    SELECT date_trunc('hour', make_timestamp(epoch_us(published_at))) AS utc, count(*) AS burst FROM {topic} GROUP BY 1),
+    SELECT date_trunc('hour', make_timestamp(epoch_us(published_at))) AS utc, count(*) AS burst
+    FROM {topic} GROUP BY utc),
 starts AS (SELECT utc + INTERVAL 1 HOUR AS start FROM hours)
 SELECT '{topic}' AS topic, start::DATE AS start_date, hour(start)::INTEGER AS start_hour,
        date_diff('hour', start, utc) AS silent_hours, burst

@@ -49,7 +49,7 @@ def clear_scratch(spark: SparkSession) -> None:
     _folders(spark).release_all(spark)
 
 
-def _observe(rows: DataFrame, /, **metrics: Column) -> tuple[DataFrame, Observation]:
+def observe(rows: DataFrame, /, **metrics: Column) -> tuple[DataFrame, Observation]:
     """``rows``, and an observation that has the aggregate ``metrics`` over them after their first action."""
     observation = Observation()
     return rows.observe(observation, *(metric.alias(name) for name, metric in metrics.items())), observation
@@ -68,7 +68,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
 def materialize_with_metrics(rows: DataFrame, label: str, /, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
     """``materialize``, also returning the aggregate ``metrics`` over the rows, taken in the same pass."""
-    observed, observation = _observe(rows, **metrics)
+    observed, observation = observe(rows, **metrics)
     return materialize(observed, label), observation.get
 
 
@@ -115,7 +115,7 @@ class LoopState:
     def advance(self, rows: DataFrame, /, **metrics: Column) -> dict[str, Any]:
         """Make ``rows``, which may be derived from ``self.rows``, the state, and return ``metrics`` over them."""
         spark = rows.sparkSession
-        observed, observation = _observe(rows, **metrics)
+        observed, observation = observe(rows, **metrics)
         previous, self._folder = self._folder, scratch_folder(spark, self._label)
         self.rows = _write_and_read(observed, self._folder)
         if previous:

@@ -11,6 +11,7 @@ from skyledger.sinks.files import replacing_writer
 
 
 def write_lines(rows: DataFrame, folder: str, line: Column | str) -> None:
+    """Write one ``line`` per row."""
     replacing_writer(rows.select(line), folder).text(folder)
 
 

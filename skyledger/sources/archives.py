@@ -76,7 +76,8 @@ def _as_archives(files: DataFrame) -> DataFrame:
 
 def _with_empty_files(archives: DataFrame) -> DataFrame:
     """Spark lists zero-length files but does not scan them, which would hide a failed download."""
-    listing = archives.sparkSession.createDataFrame(pa.table({"uri": pa.array(archives.inputFiles(), pa.string())}))
+    uris = pa.array(storage.input_files(archives), pa.string())
+    listing = archives.sparkSession.createDataFrame(pa.table({"uri": uris}))
     empty = listing.select(folder_and_name(F.col("uri")).alias("archive_path"), F.lit(b"").alias("zip_bytes")).join(
         archives.select("archive_path"), "archive_path", "left_anti"
     )
@@ -100,7 +101,10 @@ def read_archives(spark: SparkSession, root: str, years: Sequence[int | str] | N
 
 
 def read_archive_stream(spark: SparkSession, root: str) -> DataFrame:
-    """The same columns as a stream of newly arrived archives. ``root`` may carry ``?maxFilesPerTrigger=n``."""
+    """The same columns as a stream of newly arrived archives. ``root`` may carry ``?maxFilesPerTrigger=n``.
+
+    Files must be complete when they appear under ``root``. Spark passes over those of zero length.
+    """
     address = Address.parse(root)
     reader = spark.readStream.options(**address.options)
     if is_landed_table(address.folder):
@@ -112,7 +116,8 @@ def _spread(archives: DataFrame) -> DataFrame:
     """Share a small table of archives among the cores. A large input already is, and its bytes are never shuffled."""
     spark, size = archives.sparkSession, estimated_bytes(archives)
     cores = spark.sparkContext.defaultParallelism
-    if size < cores * setting_bytes(spark, "spark.sql.files.maxPartitionBytes") and len(archives.inputFiles()) < cores:
+    is_small = size < cores * setting_bytes(spark, "spark.sql.files.maxPartitionBytes")
+    if is_small and len(storage.input_files(archives)) < cores:
         return archives.repartition(tasks_for(spark, size), "archive_path")
     return archives
 

@@ -42,6 +42,7 @@ TEXT_TABLES = {
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where a data folder keeps the table ``name``."""
     return storage.join(data_dir, f"{name}.parquet")
 
 
@@ -51,6 +52,7 @@ def is_landed_table(path: str) -> bool:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One of the tables of a data folder."""
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 

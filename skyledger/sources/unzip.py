@@ -190,6 +190,7 @@ def inspect_batches(batches: Iterator[pa.RecordBatch], headers: Mapping[str, str
 
 
 def unpacked_schema(headers: Mapping[str, str]) -> pa.Schema:
+    """The columns of a verdict, followed by the wanted fields as text."""
     return pa.schema([*VERDICT, *(pa.field(field, pa.string()) for field in headers)])
 
 

@@ -5,7 +5,7 @@ import posixpath
 import uuid
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 FINISHED_MARKER = "_SUCCESS"
 
@@ -23,6 +23,7 @@ def unique_path(parent: str, label: str) -> str:
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
     filesystem, location = _resolve(spark, path)
     return filesystem.exists(location)
 
@@ -39,12 +40,20 @@ def list_names(spark: SparkSession, folder: str, *, folders_only: bool = False)
     return sorted(entry.getPath().getName() for entry in entries if not folders_only or entry.isDirectory())
 
 
+def input_files(rows: DataFrame) -> list[str]:
+    """``rows.inputFiles()`` in one call to the JVM, rather than one for each of possibly millions of files."""
+    encoder = getattr(rows.sparkSession._jvm, "com.fasterxml.jackson.databind.ObjectMapper")()
+    return json.loads(encoder.writeValueAsString(rows._jdf.inputFiles()))
+
+
 def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files under a folder."""
     filesystem, location = _resolve(spark, path)
     return filesystem.getContentSummary(location).getLength()
 
 
 def read_json(spark: SparkSession, path: str) -> Any:
+    """The content of a small JSON file."""
     filesystem, location = _resolve(spark, path)
     stream = filesystem.open(location)
     try:
@@ -54,6 +63,7 @@ def read_json(spark: SparkSession, path: str) -> Any:
 
 
 def write_json(spark: SparkSession, path: str, content: Any) -> None:
+    """Create or replace a small JSON file."""
     filesystem, location = _resolve(spark, path)
     stream = filesystem.create(location, True)
     try:

@@ -10,7 +10,7 @@ from skyledger.operators import itineraries
 from skyledger.operators.itineraries import BRIEF_ANSWER, GAP_DAYS, TRIP
 from skyledger.operators.legs import BEST_LEG_COLUMNS, KEY_COLUMNS, LEG_KEY, best_leg_changes, best_legs, first_offers
 from skyledger.schema import LEG_LAYOUT
-from skyledger.scratch import cached
+from skyledger.scratch import cached, materialized
 from skyledger.sinks.text import write_keyed_text
 from skyledger.sinks.versioned import VersionedTable, job_table
 from skyledger.sources.topics import read_flight_stream, read_request_stream
@@ -82,9 +82,9 @@ def stream_trip_watch(
             if answers.exists():
                 watched = answers.read_with_superseded().where(concerned).select(*due.columns)
                 due = itineraries.requests_using(watched, changed).unionByName(due)
-            with cached(due, eager=True):
-                needed = legs.read(among=itineraries.needed_legs(due).distinct()).where(concerned)
-                found = itineraries.find_itineraries(needed, due)
+            with materialized(due, "due-requests") as asked:
+                needed = legs.read(among=itineraries.needed_legs(asked).distinct()).where(concerned)
+                found = itineraries.find_itineraries(needed, asked)
                 answers.upsert(found.select(*BRIEF_ANSWER, *TRIP), ["flight_date", "request_id"], batch_id)
 
     events = best_legs(read_flight_stream(spark, topic, LEG_LAYOUT)).unionByName(

@@ -1,6 +1,5 @@
 """Backfill: running a streaming job over rows that were stored earlier. The rows reach the job unchanged."""
 
-import contextlib
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -10,24 +9,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from skyledger import storage
 from skyledger.scratch import scratch_folder
-from skyledger.session import session_settings, tasks_for
+from skyledger.session import tasks_for
 from skyledger.sinks.tables import write_result_table
 from skyledger.sinks.versioned import job_table
 from skyledger.sources.tables import MESSAGE_SCHEMA, read_table, table_path
-from skyledger.streaming.runner import CATCH_UP
+from skyledger.streaming.runner import CATCH_UP, sized_for
 
 BATCHES = 3
 
 StreamingJob = Callable[..., StreamingQuery]
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-
-
-def _state_sized_for(spark: SparkSession, input_bytes: int) -> contextlib.AbstractContextManager:
-    """Limit the state partitions of a stream whose whole input is known, as each costs files in every batch."""
-    partitions = min(tasks_for(spark, input_bytes), int(spark.conf.get(_SHUFFLE_PARTITIONS)))
-    return session_settings(spark, {_SHUFFLE_PARTITIONS: str(partitions)})
-
 
 def backfill(
     spark: SparkSession, job: StreamingJob, messages: str, output: str, *, batches: int = BATCHES, **options
@@ -38,12 +29,12 @@ def backfill(
     many batches; then it is first dealt out to ``<output>/dealt``, and a resumed backfill keeps to that copy.
     """
     rows, size = spark.read.schema(MESSAGE_SCHEMA).parquet(messages), storage.total_bytes(spark, messages)
-    files, dealt = len(rows.inputFiles()), storage.join(output, "dealt")
+    files, dealt = len(storage.input_files(rows)), storage.join(output, "dealt")
     if files < max(batches, 2) or storage.exists(spark, dealt):
         messages, files = dealt, batches * tasks_for(spark, size // batches)
         if not storage.is_finished(spark, dealt):
             write_result_table(rows.repartition(files, "message_id"), dealt)
-    with _state_sized_for(spark, size):
+    with sized_for(size):
         job(spark, f"{messages}?maxFilesPerTrigger={files // batches}", output, trigger=CATCH_UP, **options)
 
 
@@ -76,6 +67,7 @@ class Feed:
 
 
 def message_feed(spark: SparkSession, data_dir: str, name: str) -> Feed:
+    """A stored topic in the order of its message ids."""
     return Feed.from_table(spark, data_dir, name, F.col("message_id"))
 
 
@@ -92,6 +84,6 @@ def replay_in_order(
     for deliveries in zip(*(feed.instalments(batches) for feed in feeds)):
         for topic, rows in zip(topics, deliveries):
             rows.write.mode("append").parquet(topic)
-        with _state_sized_for(spark, sum(feed.size for feed in feeds)):
+        with sized_for(sum(feed.size for feed in feeds)):
             job(spark, *topics, output, trigger=CATCH_UP, **options)
     return output

@@ -10,14 +10,15 @@ message counts however late it comes.
 
 import contextlib
 import time
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from skyledger import storage
 from skyledger.scratch import cached, run_through
-from skyledger.session import session_settings
+from skyledger.session import session_settings, tasks_for
 from skyledger.sinks.tables import mirror_rows
 from skyledger.sinks.versioned import VersionedTable, job_table
 
@@ -39,12 +40,30 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_known_input_bytes: ContextVar[int | None] = ContextVar("known_input_bytes", default=None)
+
+
+@contextlib.contextmanager
+def sized_for(input_bytes: int) -> Iterator[None]:
+    """Tell streams started in the block how much they will ever read.
+
+    They then take no more state partitions than that needs, as each partition costs several files in every batch.
+    """
+    token = _known_input_bytes.set(input_bytes)
+    try:
+        yield
+    finally:
+        _known_input_bytes.reset(token)
+
 
 def start(spark: SparkSession, writer: DataStreamWriter, output: str, trigger: str) -> StreamingQuery:
     """Start a stream whose checkpoint is under ``output``, and wait for it if it only has to catch up."""
     writer = writer.trigger(availableNow=True) if trigger == CATCH_UP else writer.trigger(processingTime=trigger)
-    defaults = {key: value for key, value in _STATE_DEFAULTS.items() if spark.conf.get(key, None) is None}
-    with session_settings(spark, defaults):
+    settings = {key: value for key, value in _STATE_DEFAULTS.items() if spark.conf.get(key, None) is None}
+    if (size := _known_input_bytes.get()) is not None:
+        settings[_SHUFFLE_PARTITIONS] = str(min(tasks_for(spark, size), int(spark.conf.get(_SHUFFLE_PARTITIONS))))
+    with session_settings(spark, settings):
         query = writer.option("checkpointLocation", storage.join(output, "checkpoint")).start()
     if trigger == CATCH_UP:
         query.awaitTermination()

@@ -1,7 +1,11 @@
 """Reading, decoding, writing and publishing lines of text."""
 
+from unittest import mock
+
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from skyledger.address import CASSANDRA, KAFKA, Address
 from skyledger.jobs.feeds import decode_flight_lines, export_flight_feeds
@@ -40,6 +44,7 @@ def flights(spark):
 
 
 def test_a_line_with_the_wrong_number_of_fields_is_all_null(spark):
+    # Made up for the test.
     routes = decoded(spark, ROUTE_LAYOUT, ["A,B", "A,", ",B", "A", "A,B,C", "A;B", '"A,B",C', "", None])
     assert_rows(routes, [("A", "B"), ("A", None), (None, "B"), *[(None, None)] * 6])
 
@@ -69,6 +74,24 @@ def test_publishing_fails_if_a_message_cannot_be_delivered(flights, tmp_path):
         publish_flights(flights, str(tmp_path / "file" / "topic"), LEG_LAYOUT)
 
 
+def test_kafka_gets_unkeyed_messages_and_must_acknowledge_all(flights):
+    with mock.patch.object(DataFrameWriter, "save", autospec=True) as save:
+        publish_flights(flights, "kafka://broker:9092/legs", LEG_LAYOUT)
+    writer, _, connector = save.call_args.args
+    assert (connector, writer._df.dtypes) == ("kafka", [("value", "string")])
+    options = {"topic": "legs", "kafka.acks": "all", "kafka.bootstrap.servers": "broker:9092"}
+    assert save.call_args.kwargs == {"mode": "append", **options}
+
+
+def test_kafka_is_read_from_the_start_with_ids_that_are_unique_across_partitions(spark):
+    records = [(b"A,B", partition, offset, None) for offset in (0, 1) for partition in (0, 1)]
+    topic = spark.createDataFrame(records, "value binary, partition int, offset bigint, timestamp timestamp")
+    with mock.patch.object(DataStreamReader, "load", return_value=topic) as load:
+        routes = read_flight_stream(spark, "kafka://broker:9092/routes", ROUTE_LAYOUT)
+    assert load.call_args.kwargs.items() >= {"subscribe": "routes", "startingOffsets": "earliest"}.items()
+    assert len({row.message_id for row in routes.where("dest = 'B'").collect()}) == 4
+
+
 def test_keyed_text_is_in_key_order_across_its_files(spark, as_if_large, output):
     rows = spark.range(200).withColumns({"key": F.format_string("K%03d", F.col("id") * 37 % 200), "to": F.lit("x")})
     write_keyed_text(rows, output, ["key", "to"], F.lit(1))

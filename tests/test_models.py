@@ -102,8 +102,8 @@ def test_predicted_legs_beat_their_rivals_on_held_out_flights(spark):
     chosen = queries.predicted_best_legs(spark, data_dir).toPandas()
     flights = flights_frame(data_dir, "flight_date", "crs_dep_time", "carrier", "flight_num", "origin", "dest")
     rivals = flights.groupby([flights.crs_dep_time <= 1200, "flight_date", "origin", "dest"]).arr_delay
-    judged = flights.flight_id.isin(chosen.flight_id) & (rivals.transform("count") > 1)
-    assert (flights.arr_delay - rivals.transform("mean"))[judged].mean() <= -1
+    contested = flights.flight_id.isin(chosen.flight_id) & (rivals.transform("count") > 1)
+    assert (flights.arr_delay - rivals.transform("mean"))[contested].mean() <= -1
 
 
 def test_predicted_legs_use_only_history_and_timetable(spark, odd_data, other_future, output, tmp_path):

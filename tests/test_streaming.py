@@ -1,4 +1,4 @@
-"""What the streaming jobs write between batches, and how they resume."""
+"""What the streaming jobs write between batches, and how they resume. All messages, broken ones too, are made up."""
 
 import time
 from pathlib import Path
