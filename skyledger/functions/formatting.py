@@ -28,8 +28,9 @@ def two_decimals(value: Column) -> Column:
 
 def shortest_decimal(value: Column) -> Column:
     """The fewest decimals that identify a double, at least one, and never an exponent: -14.0, 3.25, 0.0005."""
-    text = value.cast("string")
-    return F.when(text.contains("E"), F.call_function("format_number", value, F.lit(_EVERY_DECIMAL))).otherwise(text)
+    needs_no_exponent = (value == 0) | F.abs(value).between(1e-3, 9e6)
+    written_out = F.call_function("format_number", value, F.lit(_EVERY_DECIMAL))
+    return F.when(needs_no_exponent, value.cast("string")).otherwise(written_out)
 
 
 def field_text(field: str, *, lossless: bool = False) -> Column:

@@ -1,10 +1,12 @@
 """Turning text into typed flight fields. Nothing is trimmed or case-folded; empty or invalid text becomes null."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.schema import FIELD_TYPES, Layout
 
+PARTS = "_parts"
+
 _MINUTES = r"-?[0-9]+(?:\.[0-9]+)?"
 
 # Spark's casts alone are too forgiving: they accept padding, "NaN", "1e3" and dates without a day.
@@ -17,10 +19,11 @@ _VALID_TEXT = {
 }
 
 
-def split_fields(line: Column, layout: Layout) -> Column:
-    """The comma-separated parts of ``line``, or null unless there is exactly one per field of ``layout``."""
-    parts = F.split(line, ",", len(layout) + 1)
-    return F.when(F.size(parts) == len(layout), parts)
+def with_parts(lines: DataFrame, text: str, layout: Layout) -> DataFrame:
+    """Add ``PARTS``: the column ``text`` split at commas, or null unless it has exactly the fields of ``layout``."""
+    # These are two steps because Spark would split each line twice for a single ``when``.
+    split = lines.withColumn(PARTS, F.split(text, ",", len(layout) + 1))
+    return split.withColumn(PARTS, F.when(F.size(PARTS) == len(layout), F.col(PARTS)))
 
 
 def parse_field(text: Column, field: str) -> Column:

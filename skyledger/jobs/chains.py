@@ -83,5 +83,5 @@ def archive_to_live_best_legs(
     if topic:
         stream_best_legs(spark, topic, output, trigger=CATCH_UP, snapshot=False)
     else:
-        backfill(spark, stream_best_legs, folder, output, batches=batches, snapshot=False)
+        backfill(spark, stream_best_legs, [folder], output, batches=batches, snapshot=False)
     return job_table(spark, output).read()

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.parsing import parse_field, split_fields
+from skyledger.functions.parsing import PARTS, parse_field, with_parts
 from skyledger.operators.skew import balanced_join
 from skyledger.schema import LEG_LAYOUT, ROUTE_LAYOUT, Layout
 
@@ -42,7 +42,7 @@ def field_validity(lines: DataFrame, layout: Layout, text: str = "line") -> Data
 
     A feed in the wrong layout shows as ``wrong_field_count``, and swapped columns show as ``invalid_values``.
     """
-    parts = F.col("parts")
+    parts = F.col(PARTS)
     counts = [F.count_if(parts.isNull()).alias("wrong"), F.count(parts).alias("split")]
     for index, field in enumerate(layout):
         counts.append(F.count_if(F.get(parts, index) == "").alias(f"empty_{field}"))
@@ -57,7 +57,7 @@ def field_validity(lines: DataFrame, layout: Layout, text: str = "line") -> Data
         )
         for field in layout
     ]
-    return lines.select(split_fields(F.col(text), layout).alias("parts")).agg(*counts).select(F.inline(F.array(report)))
+    return with_parts(lines, text, layout).agg(*counts).select(F.inline(F.array(report)))
 
 
 def mark_copies(verdicts: DataFrame) -> DataFrame:

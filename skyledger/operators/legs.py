@@ -1,7 +1,6 @@
 """The best leg: the least delayed flight of a route, day and half of the day."""
 
 import datetime
-from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -34,13 +33,13 @@ def usable_legs(flights: DataFrame) -> DataFrame:
     return tag_departure_slot(complete_rows(flights, LEG_LAYOUT))
 
 
-def best_legs(flights: DataFrame, per: Sequence[str] = ()) -> DataFrame:
-    """The preferred flight per slot, date and route, and ``per`` any further columns, on a table or a stream.
+def best_legs(flights: DataFrame) -> DataFrame:
+    """The preferred flight per slot, date and route, on a table or a stream.
 
     Each task sends only one candidate per key into the shuffle, so a busy route costs no more than a quiet one.
     """
-    best = usable_legs(flights).groupBy(*LEG_KEY, *per).agg(F.min(F.struct(*PREFERENCE)).alias("best"))
-    return best.select("*", "best.*").select(*BEST_LEG_COLUMNS, *per)
+    best = usable_legs(flights).groupBy(*LEG_KEY).agg(F.min(F.struct(*PREFERENCE)).alias("best"))
+    return best.select(*LEG_KEY, "best.*").select(*BEST_LEG_COLUMNS)
 
 
 def backup_legs(flights: DataFrame, k: int = 3) -> DataFrame:

@@ -10,7 +10,7 @@ from skyledger.scratch import scratch_folder
 from skyledger.sinks.versioned import job_table
 from skyledger.sources.tables import table_path
 from skyledger.streaming import ingest
-from skyledger.streaming.replay import Feed, replay_in_order
+from skyledger.streaming.replay import replay_in_order
 
 # The filing year that the trip search covers unless told otherwise.
 TRIP_YEAR = "2008"
@@ -59,6 +59,5 @@ def archive_to_live_best_legs(spark: SparkSession, data_dir: str, year: str = TR
 
 def stream_archive_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The load log after picking up all archives in order of arrival."""
-    arrivals = Feed.from_table(spark, data_dir, "flight_archives", F.unix_seconds("received_at"))
-    output = replay_in_order(spark, ingest.stream_archive_ingest, [arrivals])
+    output = replay_in_order(spark, ingest.stream_archive_ingest, _root(data_dir), F.unix_seconds("received_at"))
     return job_table(spark, output).read().select("archive_path", "status", "legs")

@@ -54,7 +54,7 @@ def stream_flight_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_distinct_legs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The leg topic without its repeats."""
     output = scratch_folder(spark, "distinct-legs")
-    backfill(spark, ingest.stream_distinct_legs, table_path(data_dir, "leg_messages"), output)
+    backfill(spark, ingest.stream_distinct_legs, [table_path(data_dir, "leg_messages")], output)
     return spark.read.parquet(storage.join(output, "table"))
 
 

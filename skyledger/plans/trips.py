@@ -13,7 +13,7 @@ from skyledger.sinks.versioned import job_table
 from skyledger.sources.lines import decode_lines, read_flights
 from skyledger.sources.tables import read_table, table_path
 from skyledger.streaming import legs as streams
-from skyledger.streaming.replay import Feed, backfilled_table, message_feed, replay_in_order
+from skyledger.streaming.replay import StreamingJob, backfilled_table, replay_in_order
 
 
 def _flights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,6 +35,10 @@ def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "trip_requests")
 
 
+def _replay_legs(spark: SparkSession, job: StreamingJob, data_dir: str, **options) -> str:
+    return replay_in_order(spark, job, table_path(data_dir, "leg_messages"), F.col("message_id"), **options)
+
+
 def best_legs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The least delayed flight for each route, day and half of the day."""
     return jobs.best_legs(spark, table_path(data_dir, "leg_lines"), scratch_folder(spark, "best-legs"))
@@ -127,20 +131,16 @@ def stream_best_legs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_best_leg_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log of messages that lowered a best delay."""
-    messages = message_feed(spark, data_dir, "leg_messages")
-    return job_table(spark, replay_in_order(spark, streams.stream_best_leg_changes, [messages])).read()
+    return job_table(spark, _replay_legs(spark, streams.stream_best_leg_changes, data_dir)).read()
 
 
 def live_itineraries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requests answered from the table that the leg stream maintains across its restarts."""
-    messages = message_feed(spark, data_dir, "leg_messages")
-    output = replay_in_order(spark, streams.stream_best_legs, [messages], snapshot=False)
+    output = _replay_legs(spark, streams.stream_best_legs, data_dir, snapshot=False)
     return jobs.live_itineraries(spark, storage.join(output, "table"), table_path(data_dir, "trip_requests"), output)
 
 
 def stream_trip_watch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current answers after requests and legs have both arrived as streams."""
-    messages = message_feed(spark, data_dir, "leg_messages")
-    requests = Feed.from_table(spark, data_dir, "trip_requests", F.col("request_id"))
-    output = replay_in_order(spark, streams.stream_trip_watch, [messages, requests])
-    return job_table(spark, output).read().select(*itineraries.BRIEF_ANSWER)
+    answers = backfilled_table(spark, streams.stream_trip_watch, data_dir, "leg_messages", "trip_requests")
+    return answers.select(*itineraries.BRIEF_ANSWER)

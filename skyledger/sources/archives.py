@@ -117,7 +117,7 @@ def _spread(archives: DataFrame) -> DataFrame:
     spark, size = archives.sparkSession, estimated_bytes(archives)
     cores = spark.sparkContext.defaultParallelism
     is_small = size < cores * setting_bytes(spark, "spark.sql.files.maxPartitionBytes")
-    if is_small and len(storage.input_files(archives)) < cores:
+    if is_small and max(1, len(storage.input_files(archives))) < tasks_for(spark, size):
         return archives.repartition(tasks_for(spark, size), "archive_path")
     return archives
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.functions.parsing import parse_field, split_fields
+from skyledger.functions.parsing import PARTS, parse_field, with_parts
 from skyledger.schema import Layout
 from skyledger.sources.tables import LINE_SCHEMA, is_landed_table
 
@@ -36,12 +36,10 @@ def read_flights(spark: SparkSession, path: str, layout: Layout, fields: Sequenc
 
 
 def _parse(lines: DataFrame, layout: Layout, fields: Sequence[str], text: str) -> DataFrame:
-    values = [parse_field(F.get("_parts", layout.index(field)), field).alias(field) for field in fields]
+    values = [parse_field(F.get(PARTS, layout.index(field)), field).alias(field) for field in fields]
     # Filters are not pushed through a generator. Through a plain projection they would be, and every filtered
     # field would then split and validate the line again, which makes a scan several times slower.
-    return lines.withColumn("_parts", split_fields(F.col(text), layout)).select(
-        "*", F.inline(F.array(F.struct(*values)))
-    )
+    return with_parts(lines, text, layout).select("*", F.inline(F.array(F.struct(*values))))
 
 
 def decode_lines(
@@ -52,7 +50,7 @@ def decode_lines(
     An empty or invalid field is null, and so is every field of a line with too few or too many fields. Naming only
     the fields that a job needs saves validating the others.
     """
-    return _parse(lines, layout, fields or layout, text).drop("_parts")
+    return _parse(lines, layout, fields or layout, text).drop(PARTS)
 
 
 def grade_lines(lines: DataFrame, layout: Layout, *, text: str = "line", strict: bool = False) -> DataFrame:
@@ -60,13 +58,13 @@ def grade_lines(lines: DataFrame, layout: Layout, *, text: str = "line", strict:
 
     With ``strict``, the query fails on the first line that is not ok.
     """
-    invalid = [(F.get("_parts", index) != "") & F.col(field).isNull() for index, field in enumerate(layout)]
+    invalid = [(F.get(PARTS, index) != "") & F.col(field).isNull() for index, field in enumerate(layout)]
     status = (
-        F.when(F.col("_parts").isNull(), WRONG_FIELD_COUNT)
+        F.when(F.col(PARTS).isNull(), WRONG_FIELD_COUNT)
         .when(functools.reduce(operator.or_, invalid), INVALID_VALUE)
         .otherwise(OK)
     )
-    graded = _parse(lines, layout, layout, text).withColumn("status", status).drop("_parts")
+    graded = _parse(lines, layout, layout, text).withColumn("status", status).drop(PARTS)
     if not strict:
         return graded
     complaint = F.format_string("Malformed line (%s): %s", "status", text)

@@ -1,7 +1,6 @@
-"""Backfill: running a streaming job over rows that were stored earlier. The rows reach the job unchanged."""
+"""Running a streaming job over rows that were stored earlier. The rows reach the job unchanged."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,78 +11,69 @@ from skyledger.scratch import scratch_folder
 from skyledger.session import tasks_for
 from skyledger.sinks.tables import write_result_table
 from skyledger.sinks.versioned import job_table
-from skyledger.sources.tables import MESSAGE_SCHEMA, read_table, table_path
+from skyledger.sources.tables import table_path
 from skyledger.streaming.runner import CATCH_UP, sized_for
 
 BATCHES = 3
 
+# Called as ``job(spark, *topics, output, trigger=..., **options)``.
 StreamingJob = Callable[..., StreamingQuery]
 
 
 def backfill(
-    spark: SparkSession, job: StreamingJob, messages: str, output: str, *, batches: int = BATCHES, **options
+    spark: SparkSession, job: StreamingJob, tables: Sequence[str], output: str, *, batches: int = BATCHES, **options
 ) -> None:
-    """Run ``job`` over the stored table ``messages`` in at least ``batches`` micro-batches, taken in any order.
+    """Run ``job`` with the Parquet ``tables`` as its topics, in at least ``batches`` micro-batches in any order.
 
-    A stop loses only the batch in progress. The table is streamed where it lies, unless it has too few files for that
-    many batches; then it is first dealt out to ``<output>/dealt``, and a resumed backfill keeps to that copy.
+    A stop loses only the batch in progress. A table is streamed where it lies, unless it has too few files for that
+    many batches; then it is first dealt out to a folder under ``output``, and a resumed backfill keeps to that copy.
     """
-    rows, size = spark.read.schema(MESSAGE_SCHEMA).parquet(messages), storage.total_bytes(spark, messages)
-    files, dealt = len(storage.input_files(rows)), storage.join(output, "dealt")
-    if files < max(batches, 2) or storage.exists(spark, dealt):
-        messages, files = dealt, batches * tasks_for(spark, size // batches)
-        if not storage.is_finished(spark, dealt):
-            write_result_table(rows.repartition(files, "message_id"), dealt)
-    with sized_for(size):
-        job(spark, f"{messages}?maxFilesPerTrigger={files // batches}", output, trigger=CATCH_UP, **options)
-
-
-def backfilled_table(spark: SparkSession, job: StreamingJob, data_dir: str, name: str, **options) -> DataFrame:
-    """The table that ``job`` has stored after reading the whole of the message table ``name``."""
+    copies = [storage.join(output, f"dealt-{number}") for number in range(len(tables))]
+    topics = [_paced(spark, table, copy, batches) for table, copy in zip(tables, copies)]
+    with sized_for(sum(storage.total_bytes(spark, table) for table in tables)):
+        job(spark, *topics, output, trigger=CATCH_UP, **options)
+
+
+def _paced(spark: SparkSession, table: str, copy: str, batches: int) -> str:
+    """The address from which a stream gets ``table``, whose first column is an id, in ``batches`` or more."""
+    rows = spark.read.parquet(table)
+    files = len(storage.input_files(rows))
+    if files >= max(batches, 2) and not storage.exists(spark, copy):
+        return f"{table}?maxFilesPerTrigger={files // batches}"
+    files_per_batch = tasks_for(spark, storage.total_bytes(spark, table) // batches)
+    if not storage.is_finished(spark, copy):
+        write_result_table(rows.repartition(batches * files_per_batch, rows.columns[0]), copy)
+    return f"{copy}?maxFilesPerTrigger={files_per_batch}"
+
+
+def backfilled_table(spark: SparkSession, job: StreamingJob, data_dir: str, *names: str, **options) -> DataFrame:
+    """The table that ``job`` has stored after reading the whole of the tables ``names`` of a data folder."""
     output = scratch_folder(spark, "backfill")
-    backfill(spark, job, table_path(data_dir, name), output, **options)
+    backfill(spark, job, [table_path(data_dir, name) for name in names], output, **options)
     return job_table(spark, output).read()
 
 
-@dataclass(frozen=True)
-class Feed:
-    """Stored rows, the non-null expression that orders their arrival, and their size on disk."""
-
-    rows: DataFrame
-    order: Column
-    size: int = 0
-
-    @classmethod
-    def from_table(cls, spark: SparkSession, data_dir: str, name: str, order: Column) -> "Feed":
-        return cls(read_table(spark, data_dir, name), order, storage.total_bytes(spark, table_path(data_dir, name)))
-
-    def instalments(self, count: int) -> list[DataFrame]:
-        """All rows, cut into ``count`` consecutive ranges of about equal size."""
-        shares = [number / count for number in range(1, count + 1)]
-        cuts = (self.rows.agg(F.percentile_approx(self.order, shares, 100)).first()[0] or [0] * count)[:-1]
-        starts = [F.lit(True), *(self.order > cut for cut in cuts)]
-        ends = [*(self.order <= cut for cut in cuts), F.lit(True)]
-        return [self.rows.where(start & end) for start, end in zip(starts, ends)]
-
-
-def message_feed(spark: SparkSession, data_dir: str, name: str) -> Feed:
-    """A stored topic in the order of its message ids."""
-    return Feed.from_table(spark, data_dir, name, F.col("message_id"))
-
-
 def replay_in_order(
-    spark: SparkSession, job: StreamingJob, feeds: Sequence[Feed], *, batches: int = BATCHES, **options
+    spark: SparkSession, job: StreamingJob, table: str, order: Column, *, batches: int = BATCHES, **options
 ) -> str:
-    """Run ``job(spark, *topics, output, **options)`` over ``feeds`` as they once arrived, and return its output folder.
+    """Run ``job`` over a Parquet ``table`` as its rows once arrived, by the non-null number ``order``.
 
-    Each feed is delivered to a topic folder of its own, in ``batches`` instalments. After each instalment the job
-    resumes from its checkpoint, catches up and stops, as it would under a scheduler.
+    The rows are delivered to a new topic folder in ``batches`` instalments. After each, the job resumes from its
+    checkpoint, catches up and stops, as it would under a scheduler. Returns the job's output folder.
     """
     output = scratch_folder(spark, "replay")
-    topics = [storage.join(output, f"topic-{number}.parquet") for number in range(len(feeds))]
-    for deliveries in zip(*(feed.instalments(batches) for feed in feeds)):
-        for topic, rows in zip(topics, deliveries):
+    topic = storage.join(output, "topic.parquet")
+    with sized_for(storage.total_bytes(spark, table)):
+        for rows in _consecutive_ranges(spark.read.parquet(table), order, batches):
             rows.write.mode("append").parquet(topic)
-        with sized_for(sum(feed.size for feed in feeds)):
-            job(spark, *topics, output, trigger=CATCH_UP, **options)
+            job(spark, topic, output, trigger=CATCH_UP, **options)
     return output
+
+
+def _consecutive_ranges(rows: DataFrame, order: Column, count: int) -> list[DataFrame]:
+    """All ``rows``, cut into ``count`` ranges of about equal size."""
+    shares = [number / count for number in range(1, count + 1)]
+    cuts = (rows.agg(F.percentile_approx(order, shares, 100)).first()[0] or [0] * count)[:-1]
+    starts = [F.lit(True), *(order > cut for cut in cuts)]
+    ends = [*(order <= cut for cut in cuts), F.lit(True)]
+    return [rows.where(start & end) for start, end in zip(starts, ends)]

@@ -66,9 +66,8 @@ def test_top_lists_push_their_filters_and_cut_before_the_shuffle(spark, small_da
     assert "row_number(), 10, Partial" in plan
 
 
-def test_a_line_is_split_in_one_step_however_many_fields_are_filtered(spark, small_data):
-    steps = physical_plan(trips.backup_legs(spark, small_data)).split("\n\n")
-    assert sum("split(line" in step for step in steps) == 1
+def test_a_line_is_split_once_however_many_fields_are_filtered(spark, small_data):
+    assert physical_plan(trips.backup_legs(spark, small_data)).count("split(line") == 1
 
 
 @pytest.mark.parametrize(

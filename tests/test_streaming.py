@@ -173,7 +173,7 @@ def test_a_repeat_is_removed_across_a_restart(spark, tmp_path):
 
 def test_a_backfill_of_one_file_takes_several_batches_and_can_be_repeated(spark, odd_data, output):
     for _ in range(2):
-        backfill(spark, ingest.stream_feed_health, table_path(odd_data, "leg_messages"), output)
+        backfill(spark, ingest.stream_feed_health, [table_path(odd_data, "leg_messages")], output)
     assert {path.name for path in Path(output, "checkpoint", "commits").glob("?")} == {"0", "1", "2"}
     hours = job_table(spark, output).read().collect()
     assert sum(hour.messages for hour in hours) == len(table_rows(odd_data, "leg_messages"))
@@ -183,6 +183,6 @@ def test_a_backfill_of_many_files_makes_no_copy(spark, tmp_path):
     run = Run(spark, tmp_path, traffic.stream_top_airports)
     for _ in range(4):
         run.publish("A,")
-    backfill(spark, traffic.stream_top_airports, str(run.topic), run.output, batches=2)
+    backfill(spark, traffic.stream_top_airports, [str(run.topic)], run.output, batches=2)
     assert run.snapshot() == ["A 4"]
     assert {path.name for path in Path(run.output).iterdir()} == {"checkpoint", "table", "snapshot"}
