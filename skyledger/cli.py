@@ -25,8 +25,30 @@ from skyledger.streaming import delays as delay_streams
 from skyledger.streaming import ingest as ingest_streams
 from skyledger.streaming import legs as leg_streams
 from skyledger.streaming import traffic as traffic_streams
-
-_CONVERTERS = {int: int, float: float, datetime.date: datetime.date.fromisoformat}
+from skyledger.streaming.runner import CATCH_UP, Trigger
+
+_CONVERTERS = {
+    int: int,
+    float: float,
+    datetime.date: datetime.date.fromisoformat,
+    Trigger: lambda text: CATCH_UP if text == "catch-up" else text,
+}
+
+_PARAMETER_HELP = {
+    "root": "folder of archives, filed as <year>/<name>.zip",
+    "year": "name of the folder to read",
+    "lines": "text file or folder of the extract",
+    "flights": "table of typed flights",
+    "requests": "Parquet folder of trip requests",
+    "lookups": "table of routes, dates and slots",
+    "data_dir": "folder with the tables as <name>.parquet",
+    "topic": "folder of messages, <folder>?format=text or kafka://brokers/topic",
+    "output": "folder for everything that the job writes",
+    "trigger": "time between refreshes, or catch-up to process what is waiting and stop",
+    "mirror": "keyed store that gets the rows too, such as cassandra://keyspace/table",
+    "strict": "fail on bad input instead of setting it aside",
+    "start": "first day to predict, as yyyy-mm-dd",
+}
 
 
 def query(spark: SparkSession, name: str, data_dir: str, output: str) -> DataFrame:
@@ -94,19 +116,23 @@ def _add_job(commands, name: str, job: Callable, summary: str | None = None, **f
     parser = commands.add_parser(name, help=summary, description=description)
     parser.set_defaults(run=functools.partial(job, **fixed))
     for parameter in list(inspect.signature(job).parameters.values())[1:]:
-        flag, convert = f"--{parameter.name.replace('_', '-')}", _CONVERTERS.get(parameter.annotation, str)
-        if parameter.name in fixed:
-            continue
         if job is query and parameter.name == "name":
             parser.add_argument("name", choices=sorted(named_queries()), metavar="name", help="one of: %(choices)s")
-        elif parameter.kind is not parameter.KEYWORD_ONLY:
-            parser.add_argument(parameter.name, type=convert)
-        elif parameter.default is parameter.empty:
-            parser.add_argument(flag, type=convert, required=True)
-        elif parameter.annotation is bool:
-            parser.add_argument(flag, action=argparse.BooleanOptionalAction, default=parameter.default)
-        else:
-            parser.add_argument(flag, type=convert, default=parameter.default, help="default: %(default)s")
+        elif parameter.name not in fixed:
+            _add_parameter(parser, parameter)
+
+
+def _add_parameter(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    flag, meaning = f"--{parameter.name.replace('_', '-')}", _PARAMETER_HELP.get(parameter.name, "")
+    convert = _CONVERTERS.get(parameter.annotation, str)
+    if parameter.kind is not parameter.KEYWORD_ONLY:
+        parser.add_argument(parameter.name, type=convert, help=meaning)
+    elif parameter.default is parameter.empty:
+        parser.add_argument(flag, type=convert, required=True, help=meaning)
+    elif parameter.annotation is bool:
+        parser.add_argument(flag, action=argparse.BooleanOptionalAction, default=parameter.default, help=meaning)
+    else:
+        parser.add_argument(flag, type=convert, default=parameter.default, help=f"{meaning} (default: %(default)s)")
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -8,7 +8,7 @@ from skyledger.jobs import archives, chains
 from skyledger.operators.itineraries import BRIEF_ANSWER
 from skyledger.scratch import scratch_folder
 from skyledger.sinks.versioned import job_table
-from skyledger.sources.tables import table_path
+from skyledger.sources.tables import read_table, table_path
 from skyledger.streaming import ingest
 from skyledger.streaming.replay import replay_in_order
 
@@ -59,5 +59,6 @@ def archive_to_live_best_legs(spark: SparkSession, data_dir: str, year: str = TR
 
 def stream_archive_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The load log after picking up all archives in order of arrival."""
-    output = replay_in_order(spark, ingest.stream_archive_ingest, _root(data_dir), F.unix_seconds("received_at"))
+    arrivals = read_table(spark, data_dir, "flight_archives")
+    output = replay_in_order(ingest.stream_archive_ingest, arrivals, F.unix_seconds("received_at"))
     return job_table(spark, output).read().select("archive_path", "status", "legs")

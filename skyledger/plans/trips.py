@@ -36,7 +36,7 @@ def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _replay_legs(spark: SparkSession, job: StreamingJob, data_dir: str, **options) -> str:
-    return replay_in_order(spark, job, table_path(data_dir, "leg_messages"), F.col("message_id"), **options)
+    return replay_in_order(job, read_table(spark, data_dir, "leg_messages"), F.col("message_id"), **options)
 
 
 def best_legs(spark: SparkSession, data_dir: str) -> DataFrame:

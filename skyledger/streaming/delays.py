@@ -18,7 +18,7 @@ from skyledger.sinks.tables import write_result_table
 from skyledger.sinks.text import write_keyed_text
 from skyledger.sources.lines import read_flights
 from skyledger.sources.topics import read_flight_stream
-from skyledger.streaming.runner import REFRESH_INTERVAL, SnapshotWriter, snapshot_stream, upsert_stream
+from skyledger.streaming.runner import REFRESH_INTERVAL, SnapshotWriter, Trigger, snapshot_stream, upsert_stream
 
 _HISTORY_SCHEMA = "origin string, dest string, carrier string, history_flights bigint, total double"
 
@@ -40,7 +40,7 @@ def stream_mean_delay(
     output: str,
     *,
     report: MeanDelay,
-    trigger: str = REFRESH_INTERVAL,
+    trigger: Trigger = REFRESH_INTERVAL,
     snapshot: bool = True,
     mirror: str | None = None,
 ) -> StreamingQuery:
@@ -51,7 +51,7 @@ def stream_mean_delay(
 
 
 def stream_weekday_arrival_delay(
-    spark: SparkSession, topic: str, output: str, *, trigger: str = REFRESH_INTERVAL
+    spark: SparkSession, topic: str, output: str, *, trigger: Trigger = REFRESH_INTERVAL
 ) -> StreamingQuery:
     """Keep the mean arrival delay of all seven weekdays; a day without messages shows 0.00."""
     means = _running_means(spark, topic, delays.WEEKDAY_ARRIVAL)
@@ -60,7 +60,7 @@ def stream_weekday_arrival_delay(
 
 
 def stream_carrier_ranking(
-    spark: SparkSession, topic: str, output: str, *, trigger: str = REFRESH_INTERVAL
+    spark: SparkSession, topic: str, output: str, *, trigger: Trigger = REFRESH_INTERVAL
 ) -> StreamingQuery:
     """Keep a snapshot that ranks all carriers by mean arrival delay, the most punctual first.
 
@@ -72,7 +72,7 @@ def stream_carrier_ranking(
 
 
 def stream_top_carriers_per_airport(
-    spark: SparkSession, topic: str, output: str, *, trigger: str = REFRESH_INTERVAL, k: int = 10
+    spark: SparkSession, topic: str, output: str, *, trigger: Trigger = REFRESH_INTERVAL, k: int = 10
 ) -> StreamingQuery:
     """Keep each airport's ``k`` most punctual carriers. One that drops out of a list keeps its history in the state."""
     report = delays.ORIGIN_CARRIER_DEPARTURE
@@ -84,7 +84,7 @@ def stream_top_carriers_per_airport(
 
 
 def stream_route_delay_with_history(
-    spark: SparkSession, topic: str, output: str, *, history: str, trigger: str = REFRESH_INTERVAL
+    spark: SparkSession, topic: str, output: str, *, history: str, trigger: Trigger = REFRESH_INTERVAL
 ) -> StreamingQuery:
     """Keep the mean arrival delay per route and carrier over the nine-field extract at ``history`` plus the topic.
 
@@ -114,7 +114,7 @@ def stream_route_delay_with_history(
 
 
 def stream_daily_airport_delay(
-    spark: SparkSession, topic: str, output: str, *, trigger: str = REFRESH_INTERVAL
+    spark: SparkSession, topic: str, output: str, *, trigger: Trigger = REFRESH_INTERVAL
 ) -> StreamingQuery:
     """Keep each airport's departures and mean departure delay per day. A late message corrects its day."""
     messages = read_flight_stream(spark, topic, DELAY_LAYOUT, ["origin", "flight_date", "dep_delay"])
@@ -131,7 +131,7 @@ def stream_daily_airport_delay(
 
 
 def stream_approx_delay_quantiles(
-    spark: SparkSession, topic: str, output: str, *, trigger: str = REFRESH_INTERVAL
+    spark: SparkSession, topic: str, output: str, *, trigger: Trigger = REFRESH_INTERVAL
 ) -> StreamingQuery:
     """Keep each carrier's estimated median and 95th percentile of arrival delay. Its state is one small sketch."""
     messages = read_flight_stream(spark, topic, DELAY_LAYOUT, delays.CARRIER_ARRIVAL.fields)

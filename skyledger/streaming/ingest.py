@@ -13,11 +13,11 @@ from skyledger.sinks.versioned import VersionedTable, job_table
 from skyledger.sources.archives import Unpacked, content_digest, is_rejected, read_archive_stream, unpack_archives
 from skyledger.sources.lines import OK, grade_lines
 from skyledger.sources.topics import read_flight_stream, read_messages
-from skyledger.streaming.runner import REFRESH_INTERVAL, start, upsert_stream
+from skyledger.streaming.runner import REFRESH_INTERVAL, Trigger, start, upsert_stream
 
 
 def stream_flight_ingest(
-    spark: SparkSession, topic: str, output: str, *, trigger: str = REFRESH_INTERVAL
+    spark: SparkSession, topic: str, output: str, *, trigger: Trigger = REFRESH_INTERVAL
 ) -> StreamingQuery:
     """Land the delay topic as typed rows, and put malformed messages in ``<output>/quarantine`` with the reason."""
     table, quarantine = job_table(spark, output), job_table(spark, output, "quarantine")
@@ -35,7 +35,7 @@ def stream_flight_ingest(
 
 
 def stream_distinct_legs(
-    spark: SparkSession, topic: str, output: str, *, trigger: str = REFRESH_INTERVAL
+    spark: SparkSession, topic: str, output: str, *, trigger: Trigger = REFRESH_INTERVAL
 ) -> StreamingQuery:
     """Append each different complete leg to the Parquet folder ``<output>/table`` when it first comes.
 
@@ -47,7 +47,7 @@ def stream_distinct_legs(
 
 
 def stream_feed_health(
-    spark: SparkSession, topic: str, output: str, *, trigger: str = REFRESH_INTERVAL, late_days: int = 2
+    spark: SparkSession, topic: str, output: str, *, trigger: Trigger = REFRESH_INTERVAL, late_days: int = 2
 ) -> StreamingQuery:
     """Keep the leg topic's volume per UTC hour, with its incomplete messages and those over ``late_days`` old."""
     published = epoch_hour("published_at")
@@ -65,7 +65,7 @@ def stream_feed_health(
 
 
 def stream_archive_ingest(
-    spark: SparkSession, root: str, output: str, *, trigger: str = REFRESH_INTERVAL
+    spark: SparkSession, root: str, output: str, *, trigger: Trigger = REFRESH_INTERVAL
 ) -> StreamingQuery:
     """Append the legs of newly arrived archives to ``<output>/legs``, and keep a load log in ``<output>/table``.
 

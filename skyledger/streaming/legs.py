@@ -14,7 +14,7 @@ from skyledger.scratch import cached, materialized
 from skyledger.sinks.text import write_keyed_text
 from skyledger.sinks.versioned import VersionedTable, job_table
 from skyledger.sources.topics import read_flight_stream, read_request_stream
-from skyledger.streaming.runner import REFRESH_INTERVAL, maintain_table, start, upsert_stream
+from skyledger.streaming.runner import REFRESH_INTERVAL, Trigger, maintain_table, start, upsert_stream
 
 
 def _leg_lines(legs: DataFrame, folder: str) -> None:
@@ -32,7 +32,7 @@ def stream_best_legs(
     topic: str,
     output: str,
     *,
-    trigger: str = REFRESH_INTERVAL,
+    trigger: Trigger = REFRESH_INTERVAL,
     snapshot: bool = True,
     mirror: str | None = None,
 ) -> StreamingQuery:
@@ -45,7 +45,7 @@ def stream_best_legs(
 
 
 def stream_best_leg_changes(
-    spark: SparkSession, topic: str, output: str, *, trigger: str = REFRESH_INTERVAL
+    spark: SparkSession, topic: str, output: str, *, trigger: Trigger = REFRESH_INTERVAL
 ) -> StreamingQuery:
     """Log every message that lowers the best arrival delay of its slot, date and route.
 
@@ -63,7 +63,7 @@ def stream_best_leg_changes(
 
 
 def stream_trip_watch(
-    spark: SparkSession, topic: str, requests: str, output: str, *, trigger: str = REFRESH_INTERVAL
+    spark: SparkSession, topic: str, requests: str, output: str, *, trigger: Trigger = REFRESH_INTERVAL
 ) -> StreamingQuery:
     """Answer the trip requests that arrive in the folder ``requests``, and correct each answer as better legs come.
 

@@ -8,11 +8,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from skyledger import storage
 from skyledger.scratch import scratch_folder
-from skyledger.session import tasks_for
+from skyledger.session import estimated_bytes, tasks_for
 from skyledger.sinks.tables import write_result_table
 from skyledger.sinks.versioned import job_table
 from skyledger.sources.tables import table_path
-from skyledger.streaming.runner import CATCH_UP, sized_for
+from skyledger.streaming.runner import CatchUp
 
 BATCHES = 3
 
@@ -30,8 +30,8 @@ def backfill(
     """
     copies = [storage.join(output, f"dealt-{number}") for number in range(len(tables))]
     topics = [_paced(spark, table, copy, batches) for table, copy in zip(tables, copies)]
-    with sized_for(sum(storage.total_bytes(spark, table) for table in tables)):
-        job(spark, *topics, output, trigger=CATCH_UP, **options)
+    size = sum(storage.total_bytes(spark, table) for table in tables)
+    job(spark, *topics, output, trigger=CatchUp(size), **options)
 
 
 def _paced(spark: SparkSession, table: str, copy: str, batches: int) -> str:
@@ -53,20 +53,18 @@ def backfilled_table(spark: SparkSession, job: StreamingJob, data_dir: str, *nam
     return job_table(spark, output).read()
 
 
-def replay_in_order(
-    spark: SparkSession, job: StreamingJob, table: str, order: Column, *, batches: int = BATCHES, **options
-) -> str:
-    """Run ``job`` over a Parquet ``table`` as its rows once arrived, by the non-null number ``order``.
+def replay_in_order(job: StreamingJob, table: DataFrame, order: Column, *, batches: int = BATCHES, **options) -> str:
+    """Run ``job`` over a stored ``table`` as its rows once arrived, by the non-null number ``order``.
 
     The rows are delivered to a new topic folder in ``batches`` instalments. After each, the job resumes from its
     checkpoint, catches up and stops, as it would under a scheduler. Returns the job's output folder.
     """
+    spark, trigger = table.sparkSession, CatchUp(estimated_bytes(table))
     output = scratch_folder(spark, "replay")
     topic = storage.join(output, "topic.parquet")
-    with sized_for(storage.total_bytes(spark, table)):
-        for rows in _consecutive_ranges(spark.read.parquet(table), order, batches):
-            rows.write.mode("append").parquet(topic)
-            job(spark, topic, output, trigger=CATCH_UP, **options)
+    for rows in _consecutive_ranges(table, order, batches):
+        rows.write.mode("append").parquet(topic)
+        job(spark, topic, output, trigger=trigger, **options)
     return output
 
 

@@ -10,8 +10,8 @@ message counts however late it comes.
 
 import contextlib
 import time
-from collections.abc import Callable, Iterator, Sequence
-from contextvars import ContextVar
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -22,10 +22,23 @@ from skyledger.session import session_settings, tasks_for
 from skyledger.sinks.tables import mirror_rows
 from skyledger.sinks.versioned import VersionedTable, job_table
 
+
+@dataclass(frozen=True)
+class CatchUp:
+    """The trigger that works through what is waiting and then stops.
+
+    ``input_bytes`` is all that the stream will ever read, if that is known. The stream then takes no more state
+    partitions than it needs, as each costs several files in every batch.
+    """
+
+    input_bytes: int | None = None
+
+
 REFRESH_SECONDS = 10
 REFRESH_INTERVAL = f"{REFRESH_SECONDS} seconds"
-CATCH_UP = "catch-up"
+CATCH_UP = CatchUp()
 
+Trigger = str | CatchUp
 # Writes the current result as text into the given folder.
 SnapshotWriter = Callable[[DataFrame, str], None]
 # Stores one micro-batch in the table, under the batch's id.
@@ -41,62 +54,60 @@ _STATE_DEFAULTS = {
 }
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-_known_input_bytes: ContextVar[int | None] = ContextVar("known_input_bytes", default=None)
-
 
-@contextlib.contextmanager
-def sized_for(input_bytes: int) -> Iterator[None]:
-    """Tell streams started in the block how much they will ever read.
 
-    They then take no more state partitions than that needs, as each partition costs several files in every batch.
-    """
-    token = _known_input_bytes.set(input_bytes)
-    try:
-        yield
-    finally:
-        _known_input_bytes.reset(token)
-
-
-def start(spark: SparkSession, writer: DataStreamWriter, output: str, trigger: str) -> StreamingQuery:
+def start(spark: SparkSession, writer: DataStreamWriter, output: str, trigger: Trigger) -> StreamingQuery:
     """Start a stream whose checkpoint is under ``output``, and wait for it if it only has to catch up."""
-    writer = writer.trigger(availableNow=True) if trigger == CATCH_UP else writer.trigger(processingTime=trigger)
+    writer = writer.option("checkpointLocation", storage.join(output, "checkpoint"))
     settings = {key: value for key, value in _STATE_DEFAULTS.items() if spark.conf.get(key, None) is None}
-    if (size := _known_input_bytes.get()) is not None:
-        settings[_SHUFFLE_PARTITIONS] = str(min(tasks_for(spark, size), int(spark.conf.get(_SHUFFLE_PARTITIONS))))
+    if not isinstance(trigger, CatchUp):
+        with session_settings(spark, settings):
+            return writer.trigger(processingTime=trigger).start()
+    if trigger.input_bytes is not None:
+        partitions = min(tasks_for(spark, trigger.input_bytes), int(spark.conf.get(_SHUFFLE_PARTITIONS)))
+        settings[_SHUFFLE_PARTITIONS] = str(partitions)
     with session_settings(spark, settings):
-        query = writer.option("checkpointLocation", storage.join(output, "checkpoint")).start()
-    if trigger == CATCH_UP:
-        query.awaitTermination()
+        query = writer.trigger(availableNow=True).start()
+    query.awaitTermination()
     return query
 
 
 def maintain_table(
-    stream: DataFrame, mode: str, write: BatchWriter, output: str, trigger: str, snapshot: SnapshotWriter | None = None
+    stream: DataFrame,
+    mode: str,
+    write: BatchWriter,
+    output: str,
+    trigger: Trigger,
+    snapshot: SnapshotWriter | None = None,
 ) -> StreamingQuery:
     """Give each micro-batch of ``stream`` to ``write`` exactly once, and keep a ``snapshot`` of ``<output>/table``.
 
     A snapshot is written whole. While a job catches up its batches follow without a pause, so it is then refreshed
     only every ``REFRESH_SECONDS`` and at the end.
     """
-    spark = stream.sparkSession
-    table, folder = job_table(spark, output), storage.join(output, "snapshot")
-    pause = REFRESH_SECONDS if trigger == CATCH_UP else 0
-    due = time.monotonic() + pause
+    spark, catching_up = stream.sparkSession, isinstance(trigger, CatchUp)
+    table, refreshed_at, is_current = job_table(spark, output), time.monotonic(), False
+
+    def refresh() -> None:
+        nonlocal refreshed_at, is_current
+        if snapshot and table.exists() and not is_current:
+            snapshot(table.read(), storage.join(output, "snapshot"))
+            refreshed_at, is_current = time.monotonic(), True
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        nonlocal due
+        nonlocal is_current
         if table.holds(batch_id):
             # The rows of a replayed batch are stored already, but only running it saves the stream's state.
             run_through(batch)
         else:
             write(table, batch, batch_id)
-        if snapshot and time.monotonic() >= due:
-            snapshot(table.read(), folder)
-            due = time.monotonic() + pause
+            is_current = False
+        if not catching_up or time.monotonic() - refreshed_at >= REFRESH_SECONDS:
+            refresh()
 
     query = start(spark, stream.writeStream.outputMode(mode).foreachBatch(store), output, trigger)
-    if snapshot and trigger == CATCH_UP and table.exists():
-        snapshot(table.read(), folder)
+    if catching_up:
+        refresh()
     return query
 
 
@@ -104,7 +115,7 @@ def upsert_stream(
     updates: DataFrame,
     output: str,
     keys: Sequence[str],
-    trigger: str = REFRESH_INTERVAL,
+    trigger: Trigger = REFRESH_INTERVAL,
     *,
     snapshot: SnapshotWriter | None = None,
     mirror: str | None = None,
@@ -127,7 +138,7 @@ def snapshot_stream(
     totals: DataFrame,
     output: str,
     finish: Callable[[DataFrame], DataFrame],
-    trigger: str = REFRESH_INTERVAL,
+    trigger: Trigger = REFRESH_INTERVAL,
     *,
     snapshot: SnapshotWriter | None = None,
 ) -> StreamingQuery:

@@ -11,13 +11,13 @@ from skyledger.schema import ROUTE_LAYOUT
 from skyledger.sinks.text import write_keyed_text
 from skyledger.sinks.versioned import VersionedTable
 from skyledger.sources.topics import read_flight_stream
-from skyledger.streaming.runner import REFRESH_INTERVAL, maintain_table, snapshot_stream
+from skyledger.streaming.runner import REFRESH_INTERVAL, Trigger, maintain_table, snapshot_stream
 
 BUSY_ROUTE_SHARE = 0.002
 
 
 def stream_top_airports(
-    spark: SparkSession, topic: str, output: str, *, trigger: str = REFRESH_INTERVAL, k: int = 10
+    spark: SparkSession, topic: str, output: str, *, trigger: Trigger = REFRESH_INTERVAL, k: int = 10
 ) -> StreamingQuery:
     """Keep the ``k`` busiest airports as a table and as ``airport flights`` lines, busiest first.
 
@@ -33,7 +33,12 @@ def stream_top_airports(
 
 
 def stream_approx_busiest_routes(
-    spark: SparkSession, topic: str, output: str, *, trigger: str = REFRESH_INTERVAL, share: float = BUSY_ROUTE_SHARE
+    spark: SparkSession,
+    topic: str,
+    output: str,
+    *,
+    trigger: Trigger = REFRESH_INTERVAL,
+    share: float = BUSY_ROUTE_SHARE,
 ) -> StreamingQuery:
     """Track every route with at least ``share`` of all messages, in a summary of ``5 / share`` rows.
 

@@ -1,9 +1,12 @@
 """The command line."""
 
+from pathlib import Path
+
 import pytest
 
 from skyledger import cli
-from tests.helpers import text_lines, write_file
+from skyledger.sources.tables import read_stored
+from tests.helpers import assert_rows, text_lines, write_file
 
 
 def test_every_job_has_help(capsys):
@@ -30,3 +33,13 @@ def test_a_stream_of_text_files_catches_up(spark, tmp_path, output):
 def test_a_named_query_is_stored(spark, small_data, output):
     cli.main(["query", "top_airports", small_data, output])
     assert spark.read.parquet(f"{output}/table").count() == 10
+
+
+def test_compacting_a_merged_table_keeps_its_rows_and_lists_its_old_folders(spark, tmp_path, output, capsys):
+    for month, delay in ("2008-01", 5), ("2008-02", 3):
+        write_file(tmp_path / "extract" / month / "a.csv", [f"2008-01-01,0700,C1,1,AAA,BBB,{delay}"])
+    cli.main(["incremental_best_legs", str(tmp_path / "extract"), output])
+    before = sorted(map(str, Path(output).glob("table/rows-*")))
+    cli.main(["compact_table", f"{output}/table"])
+    assert capsys.readouterr().out.split() == before
+    assert_rows(read_stored(spark, f"{output}/table").select("arr_delay", "delivery"), [(3.0, "2008-02")])

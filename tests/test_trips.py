@@ -1,13 +1,15 @@
 """Best legs and trips, on lines whose answers are worked out by hand."""
 
 import re
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from skyledger.jobs import trips as jobs
 from skyledger.operators import itineraries, trip_search
-from skyledger.operators.legs import best_legs, lookup_leg, lookup_legs
+from skyledger.operators.legs import LEG_KEY, best_legs, lookup_leg, lookup_legs
 from skyledger.schema import LEG_LAYOUT
 from skyledger.sources.tables import read_best_legs
 from tests.helpers import assert_rows, day, decoded, physical_plan, text_lines, trip_requests, write_file
@@ -71,6 +73,13 @@ def test_the_best_legs_are_stored_once_and_reported_in_key_order(stored, legs):
     ]
 
 
+def test_each_stored_file_is_in_key_order(stored):
+    files = [pq.read_table(path, columns=list(LEG_KEY)).to_pylist() for path in Path(stored).glob("table/*/*.parquet")]
+    keys = [[tuple(row.values()) for row in rows] for rows in files]
+    assert len(keys) == 2
+    assert keys == list(map(sorted, keys))
+
+
 def test_ties_go_to_time_then_carrier_then_flight_number_as_text(spark):
     tied = ["0701,A1,1", "0700,C2,1", "700,C1,999", "0700,C1,1000"]
     best = best_of(spark, *(f"2008-01-01,{flight},AAA,BBB,1" for flight in tied))
