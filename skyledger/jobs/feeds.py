@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from skyledger import storage
 from skyledger.operators.feeds import feed_texts, unwritable_flights
 from skyledger.schema import WIDE_LAYOUT
+from skyledger.scratch import run_through
 from skyledger.session import side_by_side
 from skyledger.sinks.tables import write_result_table
 from skyledger.sinks.text import write_lines
@@ -17,10 +18,13 @@ from skyledger.sources.tables import read_stored
 def decode_flight_lines(spark: SparkSession, lines: str, output: str, *, strict: bool = False) -> DataFrame:
     """Decode a nine-field extract into ``<output>/table``, and copy malformed lines to ``<output>/quarantine``.
 
-    With ``strict``, a malformed line fails the job. The text is parsed once: the table keeps the original of just the
-    malformed lines, and the quarantine is taken from there.
+    The text is parsed once: the table keeps the original of just the malformed lines, and the quarantine is taken
+    from there. With ``strict``, an extra pass first fails the job on any malformed line, leaving earlier output alone.
     """
-    graded = grade_lines(read_lines(spark, lines), WIDE_LAYOUT, strict=strict)
+    text = read_lines(spark, lines)
+    if strict:
+        run_through(grade_lines(text, WIDE_LAYOUT, strict=True))
+    graded = grade_lines(text, WIDE_LAYOUT)
     malformed = F.col("status") != OK
     decoded = graded.select("source_file", "status", *WIDE_LAYOUT, F.when(malformed, F.col("line")).alias("line"))
     stored = write_result_table(decoded, storage.join(output, "table"))

@@ -11,10 +11,14 @@ from skyledger import storage
 from skyledger.models import clusters, forecast, timetable
 from skyledger.operators import sketches
 from skyledger.scratch import materialize
+from skyledger.session import session_settings
 from skyledger.sinks.files import write_summary
 from skyledger.sinks.tables import write_result_table
 from skyledger.sources.tables import read_stored
 
+# By default a task that meets more than 128 groups sorts all its rows instead. This many sketches take at most 128 MB.
+_MANY_SKETCHES_PER_TASK = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "8192"}
+
 
 def _past_and_coming(spark: SparkSession, flights: str, start: datetime.date) -> tuple[DataFrame, DataFrame]:
     table = read_stored(spark, flights)
@@ -89,7 +93,7 @@ def approx_distinct_services(spark: SparkSession, flights: str, output: str) ->
 
     ``<output>/sketches`` keeps a summary per origin and month, from which ``services_between`` estimates any range.
     """
-    stored = write_result_table(
-        sketches.service_sketches(read_stored(spark, flights)), storage.join(output, "sketches")
-    )
+    monthly = sketches.service_sketches(read_stored(spark, flights))
+    with session_settings(spark, _MANY_SKETCHES_PER_TASK):
+        stored = write_result_table(monthly, storage.join(output, "sketches"))
     return write_result_table(sketches.services_by_month(stored), storage.join(output, "table"))

@@ -21,7 +21,9 @@ def unusual_delay_days(flights: DataFrame, threshold: float = 4.0, min_flights:
     """One row per origin and day, with the day's ``avg_delay``, the ``expected_delay``, a ``score`` and a flag.
 
     Each airport gets its own model: its overall level, plus the effects of the carriers that flew that day, of the
-    month and of the weekday. The last two are medians over days, so storms do not become part of what is usual.
+    month and of the weekday. The last two are medians over days, so storms do not become part of what is usual, and
+    ``expected_delay`` is that of a typical day, a little below the long-run mean.
+
     ``score`` is the day's surprise in standard deviations, allowing for the airport's normal variation between days
     and for the chance variation of a mean over few flights. A day is ``unusual`` if it has at least ``min_flights``
     and its score reaches ``threshold`` in either direction.

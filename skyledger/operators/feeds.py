@@ -11,7 +11,7 @@ _FEEDS = {"wide_line": WIDE_LAYOUT, "delay_payload": DELAY_LAYOUT, "route_payloa
 
 
 def _unwritable() -> Column:
-    return breaks_line(F.concat_ws("", "carrier", "origin", "dest"))
+    return breaks_line(F.col("carrier")) | breaks_line(F.col("origin")) | breaks_line(F.col("dest"))
 
 
 def unwritable_flights(flights: DataFrame) -> DataFrame:

@@ -150,27 +150,28 @@ def itinerary_report(trips: DataFrame) -> DataFrame:
 def stopover_trip_summary(legs: DataFrame, gap_days: int = GAP_DAYS) -> DataFrame:
     """Count and summarise all trips through each stopover and day, without forming any of them.
 
-    Counts, sums and minima of the two sides multiply out. A trip is on time if its first leg loses no more than its
-    second gains, so one sorted pass over both sides counts the on-time partners of every second leg.
+    Counts, sums and minima of the two sides multiply out. A trip is on time if its first leg loses no more minutes
+    than its second gains. So the legs are counted by those minutes, and a running total over the counts gives the
+    on-time partners of every second leg.
     """
-    hub_day, inbound = ["stopover", "flight_date"], F.col("slot") == MORNING
-    sides = legs.select(
-        F.when(inbound, F.col("dest")).otherwise(F.col("origin")).alias("stopover"),
-        F.date_sub("flight_date", F.when(inbound, 0).otherwise(gap_days)).alias("flight_date"),
-        F.when(inbound, F.col("arr_delay")).alias("lost"),
-        F.when(~inbound, -F.col("arr_delay")).alias("gained"),
-    )
-    lost, gained = F.col("lost"), F.col("gained")
-    partners = F.count(lost).over(Window.partitionBy(*hub_day).orderBy(F.coalesce(lost, gained)))
-    trips = F.count(lost) * F.count(gained)
+    hub_day, is_first = ["stopover", "flight_date"], F.col("slot") == MORNING
+    counts = legs.groupBy(
+        F.when(is_first, F.col("dest")).otherwise(F.col("origin")).alias("stopover"),
+        F.date_sub("flight_date", F.when(is_first, 0).otherwise(gap_days)).alias("flight_date"),
+        F.when(is_first, F.col("arr_delay")).otherwise(-F.col("arr_delay")).alias("minutes"),
+    ).agg(F.count_if(is_first).alias("losing"), F.count_if(~is_first).alias("gaining"))
+
+    minutes, losing, gaining = F.col("minutes"), F.col("losing"), F.col("gaining")
+    trips = F.sum(losing) * F.sum(gaining)
+    total = F.sum(losing * minutes) * F.sum(gaining) - F.sum(gaining * minutes) * F.sum(losing)
     return (
-        sides.withColumn("on_time", F.when(gained.isNotNull(), partners))
+        counts.withColumn("partners", F.sum(losing).over(Window.partitionBy(*hub_day).orderBy(minutes)))
         .groupBy(*hub_day)
         .agg(
             trips.alias("trips"),
-            F.sum("on_time").alias("on_time_trips"),
-            (F.min(lost) - F.max(gained)).alias("best_total"),
-            mean_of(F.sum(lost) * F.count(gained) - F.sum(gained) * F.count(lost), trips).alias("avg_total"),
+            F.sum(gaining * F.col("partners")).alias("on_time_trips"),
+            (F.min(F.when(losing > 0, minutes)) - F.max(F.when(gaining > 0, minutes))).alias("best_total"),
+            mean_of(total, trips).alias("avg_total"),
         )
         .where(F.col("trips") > 0)
     )

@@ -13,9 +13,9 @@ SELECT carrier, airport, min(other) AS component, count(*) AS airports FROM link
 
 FEWEST_LEGS = """
 WITH RECURSIVE routes AS MATERIALIZED (SELECT DISTINCT origin, dest FROM flights WHERE origin <> dest),
-chains AS (
-    SELECT origin, dest, 1 AS legs FROM routes
-    UNION
-    SELECT c.origin, r.dest, c.legs + 1 FROM chains c JOIN routes r ON r.origin = c.dest
-    WHERE c.legs < (SELECT count(DISTINCT origin) FROM routes))
-SELECT origin, dest, min(legs) AS legs FROM chains WHERE origin <> dest GROUP BY ALL"""
+chains(origin, dest, legs) USING KEY (origin, dest) AS (
+    SELECT origin, dest, 1 FROM routes
+    UNION ALL
+    SELECT DISTINCT c.origin, r.dest, c.legs + 1 FROM chains c JOIN routes r ON r.origin = c.dest
+    ANTI JOIN recurring.chains known ON known.origin = c.origin AND known.dest = r.dest)
+SELECT * FROM chains WHERE origin <> dest"""

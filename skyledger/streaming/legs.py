@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from skyledger.address import Address
 from skyledger.functions.formatting import flight_line
 from skyledger.functions.schedule import between_days
 from skyledger.operators import itineraries
@@ -52,6 +53,8 @@ def stream_best_leg_changes(
     Batches are taken in order of arrival, and the messages of a batch in order of id. The log is its own state: a
     batch reads back only the keys it touches, and one commit covers both the output and the state.
     """
+    if Address.parse(topic).format == "text":
+        raise ValueError("A change log needs the order of the messages, and lines of text have no ids")
 
     def record(log: VersionedTable, messages: DataFrame, batch_id: int) -> None:
         with cached(first_offers(messages)) as offers:

@@ -42,7 +42,7 @@ def _paced(spark: SparkSession, table: str, copy: str, batches: int) -> str:
         return f"{table}?maxFilesPerTrigger={files // batches}"
     files_per_batch = tasks_for(spark, storage.total_bytes(spark, table) // batches)
     if not storage.is_finished(spark, copy):
-        write_result_table(rows.repartition(batches * files_per_batch, rows.columns[0]), copy)
+        write_result_table(rows.repartitionByRange(batches * files_per_batch, rows.columns[0]), copy)
     return f"{copy}?maxFilesPerTrigger={files_per_batch}"
 
 

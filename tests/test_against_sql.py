@@ -30,6 +30,8 @@ def results(request, spark) -> Iterator[dict[tuple[str, str], Future]]:
             rows = QUERIES[name](session, data_dir)
             return rows.dtypes, rows.collect()
 
+    # PySpark prepares for foreachBatch on its first use, which is not safe to do from two threads at once.
+    spark.readStream.format("rate").load().writeStream.foreachBatch(print)
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]
     pool, started = ThreadPoolExecutor(4), {}
     for case in cases:

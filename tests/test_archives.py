@@ -124,6 +124,11 @@ def test_leg_extract(spark, data_dir):
     assert bag(queries.archive_leg_extract(spark, data_dir)) == bag(expected)
 
 
+def test_leg_messages(spark, data_dir):
+    expected = [(",".join(record),) for record in all_records(data_dir, LEG_LAYOUT, "2008/")]
+    assert bag(queries.archive_leg_publish(spark, data_dir)) == bag(expected)
+
+
 def test_flight_table(spark, data_dir):
     expected = [
         (archive["archive_path"], *typed(record, FLIGHT_FIELDS))
@@ -198,6 +203,12 @@ def test_the_live_chain_publishes_once_and_streams_in_several_batches(spark, odd
     assert (tmp_path / "checkpoint" / "commits" / "2").exists()
 
 
+def test_both_chains_also_run_from_a_table_of_archives(spark, odd_data, extracted):
+    answers = run_sql(extracted, trips_sql.FIND_ITINERARIES).select(*BRIEF_ANSWER)
+    assert_rows(queries.archive_to_itineraries(spark, odd_data), answers.fetchall())
+    assert_rows(queries.archive_to_live_best_legs(spark, odd_data), run_sql(extracted, trips_sql.BEST_LEGS).fetchall())
+
+
 def test_load_log(spark, odd_data):
     expected, seen = [], set()
     for archive in sorted(table_rows(odd_data, "flight_archives"), key=lambda a: (a["received_at"], a["archive_path"])):
@@ -234,7 +245,7 @@ def unpack(member: str | bytes) -> tuple[str, list[tuple]]:
     return verdict["status"], [(record["origin"], record["dest"]) for record in records]
 
 
-@settings(deadline=None, max_examples=300, database=None)
+@settings(deadline=None, max_examples=300, derandomize=True)
 @given(
     records=st.lists(st.lists(st.text('a,"\r\n \\é\ufeff', max_size=4), max_size=5), max_size=8),
     line_end=st.sampled_from(["\n", "\r\n"]),

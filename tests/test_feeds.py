@@ -122,6 +122,7 @@ def test_strict_decoding_fails_only_on_a_malformed_line(spark, tmp_path, output)
     assert decode_flight_lines(spark, sound, output, strict=True).count() == 2
     with pytest.raises(Exception, match="Malformed line"):
         decode_flight_lines(spark, write_file(tmp_path / "bad" / "a.csv", BAD_LINES), output, strict=True)
+    assert spark.read.parquet(f"{output}/table").count() == 2
 
 
 def test_export_writes_three_feeds_and_quarantines_what_they_cannot_carry(spark, tmp_path, output):

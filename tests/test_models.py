@@ -12,7 +12,7 @@ import pandas as pd
 import pytest
 
 from skyledger.jobs import models as jobs
-from skyledger.models import anomalies, effects
+from skyledger.models import anomalies, effects, regression
 from skyledger.plans import models as queries
 from skyledger.sources.tables import read_table, table_path
 from tests import odd_tables
@@ -38,6 +38,15 @@ def other_future(odd_data, tmp_path_factory) -> str:
     return odd_tables.write_folder(tmp_path_factory.mktemp("future"), {"flights": flights})
 
 
+def test_a_line_needs_two_different_departure_delays(spark):
+    points = {"LINE": [(0.0, 1.0), (2.0, 5.0)], "FLAT": [(0.0, 0.1), (1.0, 0.1), (7.0, 0.1)], "ONE": [(0.1, 3.0)] * 3}
+    flights = [{"carrier": name, "dep_delay": x, "arr_delay": y} for name in points for x, y in points[name]]
+    assert_rows(
+        regression.delay_carryover_regression(flight_table(spark, flights)),
+        [("LINE", 2, 2.0, 1.0, 1.0), ("FLAT", 3, 0.0, 0.1, None), ("ONE", 3, None, None, None)],
+    )
+
+
 @pytest.mark.parametrize("tables, solver", [("odd_data", "auto"), ("medium_data", "auto"), ("small_data", "l-bfgs")])
 def test_effects_solve_the_ridge_problem(request, spark, tables, solver):
     data_dir = request.getfixturevalue(tables)
@@ -51,10 +60,12 @@ def test_effects_solve_the_ridge_problem(request, spark, tables, solver):
     }
 
 
-def test_each_airport_is_nearest_to_the_mean_of_its_own_cluster(spark, medium_data, output):
-    flights = flights_frame(medium_data, "origin", "day_of_week", "dep_delay")
+@pytest.mark.parametrize("tables", ["odd_data", "medium_data"])
+def test_each_airport_is_nearest_to_the_mean_of_its_own_cluster(request, spark, output, tables):
+    data_dir = request.getfixturevalue(tables)
+    flights = flights_frame(data_dir, "origin", "day_of_week", "dep_delay")
     profiles = flights.pivot_table("dep_delay", "origin", "day_of_week").dropna()
-    members = jobs.airport_delay_clusters(spark, table_path(medium_data, "flights"), output).toPandas()
+    members = jobs.airport_delay_clusters(spark, table_path(data_dir, "flights"), output).toPandas()
     members = members.set_index("origin").sort_index()
     assert list(members.index) == list(profiles.index)
     assert list(members.flights) == list(flights.origin.value_counts()[members.index])

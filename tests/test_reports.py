@@ -7,7 +7,7 @@ import pytest
 
 from skyledger.jobs import traffic as traffic_jobs
 from skyledger.jobs.delays import delay_tables_refresh, mean_delay_report
-from skyledger.operators import delays, profiles, traffic
+from skyledger.operators import delays, profiles, services, traffic
 from skyledger.schema import WIDE_LAYOUT
 from tests.helpers import assert_rows, day, decoded, flight_table, text_lines, write_file
 
@@ -102,3 +102,32 @@ def test_a_day_without_flights_or_just_under_the_limit_ends_a_spell(spark):
 def test_percentiles_are_exact_within_a_minute(spark):
     flights = flight_table(spark, [{"origin": "A", "dest": "B", "arr_delay": step / 100 - 1} for step in range(1, 201)])
     assert_rows(profiles.route_delay_percentiles(flights), [("A", "B", 200, 0.0, 0.8, 0.98, 1.0)])
+
+
+def test_a_run_of_chronic_months_ends_with_a_good_a_small_or_a_missing_month(spark):
+    service = {"carrier": "C1", "flight_num": "1", "origin": "A", "dest": "B"}
+    bad = [31.0, None]
+    delays_in = {1: bad, 2: bad, 3: [31.0, 30.0], 4: bad, 5: [99.0], 6: bad, 8: bad}
+    flights = [
+        service | {"flight_date": day(f"2008-0{month}-15"), "arr_delay": delay}
+        for month, arrivals in delays_in.items()
+        for delay in arrivals
+    ]
+    months = services.service_reliability(flight_table(spark, flights), min_flights=2).orderBy("month_start")
+    assert [row.chronic_months for row in months.collect()] == [1, 2, 0, 1, 0, 1, 1]
+
+
+def test_the_edges_of_the_records_neither_open_nor_drop_a_route(spark):
+    months_to = {"ALWAYS": [1, 2, 3, 4], "PAUSED": [1, 4], "BRIEF": [2]}
+    flights = [
+        {"carrier": "C1", "origin": "A", "dest": dest, "flight_date": day(f"2008-0{month}-15")}
+        for dest, months in months_to.items()
+        for month in months
+    ]
+    changes = services.route_service_changes(flight_table(spark, flights)).collect()
+    assert sorted((row.dest, row.month_start.month, row.change) for row in changes) == [
+        ("BRIEF", 2, "opened"),
+        ("BRIEF", 3, "dropped"),
+        ("PAUSED", 2, "dropped"),
+        ("PAUSED", 4, "resumed"),
+    ]

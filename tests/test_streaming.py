@@ -72,11 +72,12 @@ def test_a_timed_trigger_refreshes_the_snapshot_while_the_job_runs(spark, tmp_pa
     run = Run(spark, tmp_path, traffic.stream_top_airports)
     query = run.start("200 milliseconds")
     try:
-        for expected in ["A 1", "B 1"], ["A 2", "B 2"]:
+        for sent in 1, 2:
             run.publish("A,B")
-            time.sleep(0.3)
-            query.processAllAvailable()
-            assert run.snapshot() == expected
+            deadline = time.monotonic() + 120
+            while sum(batch.numInputRows for batch in query.recentProgress) < sent and time.monotonic() < deadline:
+                time.sleep(0.1)
+            assert run.snapshot() == [f"A {sent}", f"B {sent}"]
         assert query.isActive
     finally:
         query.stop()
@@ -144,6 +145,11 @@ def test_each_lowered_delay_is_logged_once(spark, tmp_path):
     assert_rows(changes, [(0, 9.0, None), (2, 7.0, 9.0), (7, 6.0, 7.0)])
 
 
+def test_a_change_log_refuses_messages_without_ids(spark, tmp_path, output):
+    with pytest.raises(ValueError, match="no ids"):
+        legs.stream_best_leg_changes(spark, f"{tmp_path}?format=text", output)
+
+
 def test_watched_trips_are_answered_on_arrival_and_corrected_later(spark, tmp_path):
     requests, trip = str(tmp_path / "requests"), "AAA,BBB,CCC,2008-01-01"
     run = Run(spark, tmp_path, legs.stream_trip_watch, requests)
