@@ -3,7 +3,6 @@
 import collections
 import datetime
 import json
-import os
 import random
 from pathlib import Path
 
@@ -108,10 +107,9 @@ def test_late_arrival_scores_use_only_history_and_timetable(spark, odd_data, oth
     assert_rows(jobs.late_arrival_classifier(spark, table, START, str(tmp_path / "again"), model=saved), scores)
 
 
-def test_predicted_legs_beat_their_rivals_on_held_out_flights(spark):
-    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
-    chosen = queries.predicted_best_legs(spark, data_dir).toPandas()
-    flights = flights_frame(data_dir, "flight_date", "crs_dep_time", "carrier", "flight_num", "origin", "dest")
+def test_predicted_legs_beat_their_rivals_on_held_out_flights(spark, large_data):
+    chosen = queries.predicted_best_legs(spark, large_data).toPandas()
+    flights = flights_frame(large_data, "flight_date", "crs_dep_time", "carrier", "flight_num", "origin", "dest")
     rivals = flights.groupby([flights.crs_dep_time <= 1200, "flight_date", "origin", "dest"]).arr_delay
     contested = flights.flight_id.isin(chosen.flight_id) & (rivals.transform("count") > 1)
     assert (flights.arr_delay - rivals.transform("mean"))[contested].mean() <= -1
