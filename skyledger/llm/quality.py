@@ -1,7 +1,8 @@
 """A text quality classifier: a support vector machine on naive Bayes features (Wang and Manning, 2012).
 
-A text's features say which hashed word unigrams and bigrams it has. Each is scaled by its log-count ratio between the
-classes, and a linear model with hinge loss is fitted on them by dual coordinate descent (Hsieh et al., 2008).
+A text's features say which hashed unigrams and bigrams it has, of words and of word shapes. Each is scaled by its
+log-count ratio between the classes, and a linear model with hinge loss is fitted on them by dual coordinate descent
+(Hsieh et al., 2008).
 
 Spark deals the examples into shards that fit a task. Each shard fits one model for each of its folds, and all models
 are averaged. The margins of the folds that were left out calibrate the scores, which are thus probabilities.
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from skyledger.llm.frames import bounded_sample
 from skyledger.llm.tasks import per_text, share
-from skyledger.llm.texts import GOLDEN, Texts, binary_array, mix, owners, sums
+from skyledger.llm.texts import GOLDEN, Texts, binary_array, mix, owners, span_hashes, sums
 from skyledger.scratch import materialize, materialize_with_metrics
 
 FEATURE_BITS = 18
@@ -29,14 +30,32 @@ _LEAST_EXAMPLE_WEIGHT = 400
 _FOLDS = 4
 _BIAS_FEATURE = 0.5
 
+# In a word's shape, small letters and bytes beyond ASCII are "a", capitals "A" and digits "0". Signs stay as they are.
+_CHARACTER_KINDS = np.arange(256)
+_CHARACTER_KINDS[ord("0") : ord("9") + 1] = ord("0")
+_CHARACTER_KINDS[ord("A") : ord("Z") + 1] = ord("A")
+_CHARACTER_KINDS[ord("a") : ord("z") + 1] = _CHARACTER_KINDS[128:] = ord("a")
+
+
+def _shapes(texts: Texts, starts: np.ndarray, ends: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """For each word, a hash of the kinds of its first and last characters, its rough length, and whether it repeats."""
+    repeats = np.diff(words, prepend=np.uint64(0)) == 0
+    repeats[np.isin(np.arange(len(words)), texts.group(starts))] = False
+    rough_lengths = np.frexp(ends - starts)[1]
+    shapes = _CHARACTER_KINDS[texts.data[starts]] << 16 | _CHARACTER_KINDS[texts.data[ends - 1]] << 8 | rough_lengths
+    return mix((2 * shapes + repeats).view(np.uint64))
+
 
 def _indicators(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     """The distinct features of each text, and the bounds that divide them by text."""
-    words, bounds = texts.word_hashes(fold_case=False)
-    text = owners(bounds)
+    starts, ends = texts.words()
+    words, bounds = span_hashes(texts.data, starts, ends), texts.group(starts)
+    text, keyed = owners(bounds), []
     inside = text[1:] == text[:-1]
-    grams = np.concatenate((words, mix(words[:-1] * GOLDEN + words[1:])[inside])) >> 64 - FEATURE_BITS
-    keyed = np.sort(np.concatenate((text, text[1:][inside])) << FEATURE_BITS | grams.view(np.int64))
+    for units in words, _shapes(texts, starts, ends, words):
+        for owner, grams in (text, units), (text[1:][inside], mix(units[:-1] * GOLDEN + units[1:])[inside]):
+            keyed.append(owner << FEATURE_BITS | (grams >> 64 - FEATURE_BITS).view(np.int64))
+    keyed = np.sort(np.concatenate(keyed))
     keyed = keyed[np.diff(keyed, prepend=-1) > 0]
     return keyed & FEATURES - 1, np.searchsorted(keyed, np.arange(len(bounds)) << FEATURE_BITS)
 

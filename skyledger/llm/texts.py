@@ -138,10 +138,10 @@ class Texts:
         """The starts and ends of the stretches without ASCII white space."""
         return runs(~is_space(self.data))
 
-    def word_hashes(self, *, fold_case: bool = True) -> tuple[np.ndarray, np.ndarray]:
-        """A hash of every word, by default with A to Z in lower case, and the bounds that divide them by text."""
+    def word_hashes(self) -> tuple[np.ndarray, np.ndarray]:
+        """A hash of every word with A to Z in lower case, and the bounds that divide the hashes by text."""
         starts, ends = self.words()
-        return span_hashes(lower(self.data) if fold_case else self.data, starts, ends), self.group(starts)
+        return span_hashes(lower(self.data), starts, ends), self.group(starts)
 
 
 def blocks(values: pa.Array) -> Iterator[tuple[slice, Texts]]:
