@@ -56,8 +56,9 @@ _IDENTIFIER = r"^[_/-]*(([A-Z]?[a-z]{3,}|[A-Z]?[a-z]{1,2}[_/-]|[A-Z]{2,}([_-]|$)
 _SAMPLE_LENGTH = 12
 
 _CODES = np.array([max(0, ALPHABET.find(chr(byte))) for byte in range(256)])
-# The weights of the chains of order 2, 1 and 0, and of a uniform choice. The last bounds what one character can cost.
-_INTERPOLATION = (0.55, 0.25, 0.17, 0.03)
+# The weights of the chains of order 2, 1 and 0, of a uniform choice, and of repeating the last character. The uniform
+# choice bounds what one character can cost, and the repetition keeps rulers and padding from looking random.
+_INTERPOLATION = (0.5, 0.25, 0.19, 0.04, 0.02)
 _PRIOR_COUNT = 30.0
 
 _SECRETS_TYPE = "array<struct<kind: string, start: long, end: long, log_ratio: double>>"
@@ -75,11 +76,13 @@ def _rule_spans(texts: Texts, rule: Rule) -> Spans:
 
 
 def _key_runs(texts: Texts, min_length: int, claimed: list[Spans]) -> Spans:
-    """The runs of ``min_length`` or more characters of the ``ALPHABET`` that lie within no ``claimed`` span."""
-    data = texts.data
+    """The runs of ``min_length`` or more characters of the ``ALPHABET``, with a letter and in no ``claimed`` span."""
+    data, letters = texts.data, between(lower(texts.data), "a", "z")
     signs = (data == ord("+")) | (data == ord("-")) | (data == ord("_"))
-    starts, ends = runs(between(lower(data), "a", "z") | between(data, "/", "9") | signs)
+    starts, ends = runs(letters | between(data, "/", "9") | signs)
     starts, ends = starts[ends - starts >= min_length], ends[ends - starts >= min_length]
+    lettered = sums(letters[ranges(starts, ends - starts)], offsets(ends - starts)) > 0
+    starts, ends = starts[lettered], ends[lettered]
     for claimed_starts, claimed_ends in claimed:
         free = np.append(0, claimed_ends)[np.searchsorted(claimed_starts, starts, side="right")] < ends
         starts, ends = starts[free], ends[free]
@@ -107,6 +110,7 @@ def _chain(counts: np.ndarray) -> np.ndarray:
     estimates = [np.full(len(ALPHABET), 1 / len(ALPHABET))]
     for seen in (counts.sum(axis=(0, 1)), counts.sum(axis=0), counts):
         estimates.insert(0, (seen + _PRIOR_COUNT * estimates[0]) / (seen.sum(axis=-1, keepdims=True) + _PRIOR_COUNT))
+    estimates.append(np.eye(len(ALPHABET)))
     return np.log2(sum(weight * estimate for weight, estimate in zip(_INTERPOLATION, estimates)))
 
 
@@ -119,13 +123,21 @@ class SecretModel(NamedTuple):
     def log_ratios(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """For each span, the bits by which it is likelier random than ordinary.
 
-        A random string follows either the trained chain or, as a key of a format never seen would, a uniform one.
+        A random string follows the trained chain or, as a key of a format never seen would, a uniform one. An ordinary
+        one follows its chain as it stands or, if it is all in capitals, as it would in lower case.
         """
-        bounds, codes = offsets(ends - starts), _CODES[data[ranges(starts, ends - starts)]]
+        bounds, letters = offsets(ends - starts), data[ranges(starts, ends - starts)]
         depths = ranges(np.zeros_like(starts), ends - starts)
-        steps = np.roll(codes, 2) * (depths > 1), np.roll(codes, 1) * (depths > 0), codes
-        random = np.logaddexp2(sums(self.random[steps], bounds), (starts - ends) * np.log2(len(ALPHABET))) - 1
-        return random - sums(self.ordinary[steps], bounds)
+
+        def log_likelihood(chain: np.ndarray, letters: np.ndarray) -> np.ndarray:
+            codes = _CODES[letters]
+            return sums(chain[np.roll(codes, 2) * (depths > 1), np.roll(codes, 1) * (depths > 0), codes], bounds)
+
+        capitals = sums(between(letters, "a", "z"), bounds) == 0
+        choices = np.where(capitals, len(string.digits + string.ascii_uppercase), len(ALPHABET))
+        folded = np.where(capitals, log_likelihood(self.ordinary, lower(letters)), -np.inf)
+        random = np.logaddexp2(log_likelihood(self.random, letters), (starts - ends) * np.log2(choices))
+        return random - np.logaddexp2(log_likelihood(self.ordinary, letters), folded)
 
 
 def train_secret_model(samples: DataFrame) -> SecretModel:
@@ -157,7 +169,7 @@ def scan_secrets(
 
     Positions count code points from 0, and the end is exclusive. Each of the ``RULES`` gives its leftmost matches that
     do not overlap, whatever the model thinks of them. The kind ``random`` is added for any other run of ``min_length``
-    key characters whose log ratio reaches both ``min_bits`` and ``min_bits_per_char``.
+    key characters, other than a mere number, whose log ratio reaches both ``min_bits`` and ``min_bits_per_char``.
 
     A null or empty text has no secrets. Every row is scanned on its own, whatever its id.
     """
