@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from skyledger.llm.frames import uniform
 from skyledger.llm.tasks import per_text, share
-from skyledger.llm.texts import GOLDEN, Texts, blocks, is_space, lower, offsets, ranges, struct_array, sums, windows
+from skyledger.llm.texts import GOLDEN, Texts, blocks, is_space, lower, offsets, struct_array, windows
 from skyledger.scratch import materialize_with_metrics
 
 STEP = 128
@@ -37,13 +37,19 @@ CONTEXTS = ((2, 15), (3, 16), (5, 17), (None, 18))
 _SPACE, _END = b" \n"
 _GATE_BY_DEPTH = np.array([0, 1, 1, 2, 2, 2, 3], np.int8)
 _GATES = 4
+_PICKS = np.eye(_GATES + 1, _GATES, dtype=np.float32)
 _MAP_BUCKETS = 12
+_MAX_CHANGE = 0.1
 _MAX_LOG_ODDS = 11.9
 _LOG_ODDS_UNIT = 0.1
 _PRIOR_COUNT = 0.3
 
-# A slot has a cell for each value of the next half byte. Tasks sum the cells in stripes.
+# A slot has a cell for each value of the next half byte. A byte's entries in _HALVES are XORed to the first cell of
+# its context's slot, which sends its second half to another slot that depends on its first half.
 _FIRST_CELLS = offsets([16 << bits for _, bits in CONTEXTS])
+_HALVES = np.array([(high, (high + 1) * 0x9E3779 << 4 | low) for high in range(16) for low in range(16)], np.uint32)
+
+_STRETCH = 1 << 13
 _STRIPE = 1 << 15
 _TUNING_TASKS = 6
 
@@ -54,7 +60,7 @@ class _Steps:
     def __init__(self, texts: Texts):
         space = is_space(texts.data)
         kept = ~(space & np.insert(space[:-1], 0, True))
-        self.lengths = sums(kept, texts.bounds) + 1
+        self.lengths = np.diff(texts.bounds - texts.group(np.flatnonzero(~kept))) + 1
         # Eight or more end bytes lie between two texts, so that no context reaches across.
         self.bounds = offsets((self.lengths + 6) // STEP + 1)
         spans = np.column_stack((self.lengths - 1, STEP * np.diff(self.bounds) - self.lengths + 1))
@@ -63,31 +69,33 @@ class _Steps:
         self.data, self._history = padded[8:], windows(padded)
         self.data[self.live] = np.where(space, np.uint8(_SPACE), lower(texts.data))[kept]
         self.live[STEP * self.bounds[:-1] + self.lengths - 1] = True
-        word_starts = np.flatnonzero(is_space(padded[7:-1]))
-        self.depths = ranges(np.zeros_like(word_starts), np.diff(word_starts, append=len(self.data)))
+        places = np.arange(len(self.data), dtype=np.uint32)
+        self.depths = (places - np.maximum.accumulate(places * is_space(padded[7:-1]))).clip(max=255).astype(np.uint8)
 
     def gates(self) -> np.ndarray:
         """Each byte's gate, or ``_GATES`` for padding."""
         return np.where(self.live, _GATE_BY_DEPTH.take(self.depths, mode="clip"), _GATES).reshape(-1, STEP)
 
-    def cells(self) -> Iterator[tuple[int, slice, np.ndarray]]:
-        """For each predictor and stretch of bytes, the cells of each byte's two halves."""
-        for start in range(0, len(self.data), 1 << 14):
-            stretch = slice(start, min(start + (1 << 14), len(self.data)))
-            history, depths = self._history[stretch].copy(), self.depths[stretch].view(np.uint64)
-            high, low = np.divmod(self.data[stretch].astype(np.int64), 16)
-            # The slot of the second half also depends on the first half.
-            second = (high + 1) * 0x9E3779B1 << 4 | low
-            for predictor, (order, bits) in enumerate(CONTEXTS):
-                context = history >> 64 - 8 * order if order else (history >> 56 - 8 * np.minimum(depths, 7)) + depths
-                slots = (context * GOLDEN >> 64 - bits << 4).view(np.int64)
-                yield predictor, stretch, np.column_stack((slots | high, slots ^ second & (16 << bits) - 1))
+    def cells(self, *, live_only: bool = False) -> Iterator[tuple[int, slice, np.ndarray]]:
+        """For each predictor and stretch of bytes, the cells of each byte's two halves.
+
+        One predictor is done before the next, so that the processor's cache holds one table at a time.
+        """
+        for predictor, (order, bits) in enumerate(CONTEXTS):
+            halves = (_HALVES & (16 << bits) - 1).view(np.uint64).ravel()
+            for start in range(0, len(self.data), _STRETCH):
+                stretch = slice(start, min(start + _STRETCH, len(self.data)))
+                history, depths = self._history[stretch], self.depths[stretch]
+                context = history >> 64 - 8 * order if order else (history >> 56 - 8 * depths.clip(max=7)) + depths
+                # Both cells of a byte are worked out together, as the two halves of one 64-bit number.
+                pairs = (context * GOLDEN >> 64 - bits) * (16 << 32 | 16) ^ halves.take(self.data[stretch])
+                yield predictor, stretch, (pairs[self.live[stretch]] if live_only else pairs).view(np.uint32)
 
     def predictions(self, table: np.ndarray) -> np.ndarray:
         """Each predictor's log odds of each bit, in ``_LOG_ODDS_UNIT``s: predictors x rows x ``STEP`` x 8."""
         found = np.empty((len(CONTEXTS), len(self.data), 2), np.uint32)
         for predictor, stretch, cells in self.cells():
-            table[_FIRST_CELLS[predictor] :].take(cells, out=found[predictor, stretch], mode="clip")
+            table[_FIRST_CELLS[predictor] :].take(cells, out=found[predictor, stretch].ravel(), mode="clip")
         return found.view(np.int8).reshape(len(CONTEXTS), -1, STEP, 8)
 
 
@@ -104,7 +112,7 @@ def _log_odds(counts: np.ndarray, *, leave_out: int) -> bytes:
 class Mixer(NamedTuple):
     """For each of several texts, the gated weights and the shifts of the adaptive probability map.
 
-    ``weights`` is predictors x texts x gates x 8. ``shifts`` is texts x (gates + 1) x buckets of the log odds' size.
+    ``weights`` is predictors x texts x gates x 8. ``shifts`` is texts x buckets of the log odds' size.
     """
 
     weights: np.ndarray
@@ -114,7 +122,7 @@ class Mixer(NamedTuple):
     def neutral(cls) -> "Mixer":
         """For one text: the mean of the predictors, not refined."""
         weights = np.full((len(CONTEXTS), 1, _GATES, 8), 1 / len(CONTEXTS), np.float32)
-        return cls(weights, np.zeros((1, _GATES + 1, _MAP_BUCKETS), np.float32))
+        return cls(weights, np.zeros((1, _MAP_BUCKETS), np.float32))
 
     def repeated(self, texts: int) -> "Mixer":
         return Mixer(self.weights.repeat(texts, axis=1), self.shifts.repeat(texts, axis=0))
@@ -122,21 +130,21 @@ class Mixer(NamedTuple):
     def advance(self, predictions: np.ndarray, gates: np.ndarray, rate: float) -> np.ndarray:
         """Predict one row of each of the first texts, learn from it, and return what it cost in nats."""
         weights, shifts = self.weights[:, : len(gates)], self.shifts[: len(gates)]
-        picks = np.eye(_GATES + 1, _GATES, dtype=np.float32).take(gates, axis=0)
-        inputs = predictions.astype(np.float32)
+        picks, inputs = _PICKS.take(gates, axis=0), predictions.astype(np.float32)
         mixed = np.einsum("p...,p...->...", picks @ (weights * _LOG_ODDS_UNIT), inputs)
-        mixed = mixed.clip(-_MAX_LOG_ODDS, _MAX_LOG_ODDS)
+        np.clip(mixed, -_MAX_LOG_ODDS, _MAX_LOG_ODDS, out=mixed)
 
-        maps = (gates + (_GATES + 1) * np.arange(len(gates))[:, None]) * _MAP_BUCKETS
-        buckets, direction = np.abs(mixed).astype(np.intp) + maps[:, :, None], np.sign(mixed)
-        against = np.exp(-(mixed + direction * shifts.take(buckets)))
-        costs = np.log1p(against) @ np.ones(8, np.float32)
+        buckets, direction = np.abs(mixed).astype(np.intp).reshape(len(gates), -1), np.clip(4 * mixed, -1, 1)
+        buckets += _MAP_BUCKETS * np.arange(len(gates))[:, None]
+        mixed += direction * shifts.take(buckets, mode="clip").reshape(mixed.shape)
+        inverse = 1 + np.exp(-mixed)
 
-        inputs *= 1 / (1 + np.exp(mixed))
-        weights += (picks.mT @ inputs * (rate * _LOG_ODDS_UNIT)).clip(-0.1, 0.1)
-        errors = np.bincount(buckets.ravel(), (direction * against / (1 + against)).ravel(), shifts.size)
-        shifts += (errors.reshape(shifts.shape) * rate).clip(-0.1, 0.1)
-        return (costs * (gates < _GATES)).sum(axis=1, dtype=np.float64)
+        errors = 1 - 1 / inverse
+        inputs *= errors
+        weights += np.clip(picks.mT @ inputs * (rate * _LOG_ODDS_UNIT), -_MAX_CHANGE, _MAX_CHANGE)
+        pull = np.bincount(buckets.ravel(), (direction * errors).ravel(), shifts.size)
+        shifts += np.clip(pull.reshape(shifts.shape) * rate, -_MAX_CHANGE, _MAX_CHANGE)
+        return (picks.mT @ np.log(inverse)).sum(axis=(1, 2), dtype=np.float64)
 
 
 class ContextModel(NamedTuple):
@@ -159,17 +167,27 @@ class ContextModel(NamedTuple):
         return struct_array(bytes=steps.lengths, bits=nats / math.log(2))
 
 
+def _stripes(counts: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """One row for each stripe of ``counts``: a bit for each cell that occurs, and the counts of those."""
+    for number, stripe in enumerate(counts.reshape(-1, _STRIPE)):
+        occurs = stripe > 0
+        yield pa.record_batch(
+            {"stripe": [number], "occurs": [np.packbits(occurs).tobytes()], "counts": [stripe.compress(occurs)]}
+        )
+
+
 def _count_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A partition's counts, as one row per stripe: a bit for each cell that occurs, and the counts of those."""
-    counts = np.zeros(_FIRST_CELLS[-1], np.int64)
+    """A partition's counts, which are handed on before they could overflow."""
+    counts, counted = np.zeros(_FIRST_CELLS[-1], np.int32), 0
     for batch in batches:
         for _, texts in blocks(batch["text"]):
-            steps = _Steps(texts)
-            for predictor, stretch, cells in steps.cells():
-                np.add.at(counts[_FIRST_CELLS[predictor] :], cells.compress(steps.live[stretch], axis=0).ravel(), 1)
-    for number, stripe in enumerate(counts.reshape(-1, _STRIPE)):
-        row = {"stripe": [number], "occurs": [np.packbits(stripe > 0).tobytes()], "counts": [stripe[stripe > 0]]}
-        yield pa.record_batch(row)
+            if (counted := counted + len(texts.data)) >= 1 << 29:
+                yield from _stripes(counts)
+                counts[:], counted = 0, len(texts.data)
+            for predictor, _, cells in _Steps(texts).cells(live_only=True):
+                np.add.at(counts[_FIRST_CELLS[predictor] :], cells.astype(np.intp), np.int32(1))
+    if counted:
+        yield from _stripes(counts)
 
 
 def _sum_stripes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -218,7 +236,7 @@ def train_context_model(docs: DataFrame, *, tuning_bytes: int = 3 << 20) -> Cont
     much trust in rare contexts. Without any rows, every bit has the probability one half.
     """
     texts = docs.select(F.coalesce("text", F.lit("")).alias("text"))
-    counted = texts.mapInArrow(_count_cells, "stripe long, occurs binary, counts array<long>").repartition("stripe")
+    counted = texts.mapInArrow(_count_cells, "stripe long, occurs binary, counts array<int>").repartition("stripe")
     stripes = counted.mapInArrow(_sum_stripes, "stripe long, seen long, table binary, left_out binary")
     stripes, total = materialize_with_metrics(stripes, "bit-counts", seen=F.sum("seen"))
     corpus_bytes = (total["seen"] or 0) / (2 * len(CONTEXTS))
@@ -227,7 +245,7 @@ def train_context_model(docs: DataFrame, *, tuning_bytes: int = 3 << 20) -> Cont
     return ContextModel(_assembled(stripes, "table"), mixer)
 
 
-def score_texts(docs: DataFrame, model: ContextModel, *, learning_rate: float = 0.002) -> DataFrame:
+def score_texts(docs: DataFrame, model: ContextModel, *, learning_rate: float = 0.005) -> DataFrame:
     """``docs`` with ``score``, the log10 probability of each whole text, and its ``bits_per_byte``.
 
     A null or blank text is the end byte alone. Equal texts get equal scores, and ids play no part.
