@@ -78,7 +78,9 @@ def two_leg_itineraries(legs: DataFrame, gap_days: int = GAP_DAYS) -> DataFrame:
     ``find_itineraries`` and ``stopover_trip_summary`` answer questions about trips without listing them.
     """
     inbound, outbound, hub_day = first_legs(legs), second_legs(legs, gap_days), ["flight_date", "stopover"]
-    trips = balanced_join(inbound, outbound, hub_day, spread_by=["origin"], rows_per_split=_FIRST_LEGS_PER_SPLIT)
+    trips = balanced_join(
+        inbound, outbound, hub_day, spread_by=["origin"], rows_per_split=_FIRST_LEGS_PER_SPLIT, pairwise=True
+    )
     return trips.select(*TRIP, F.date_add("flight_date", gap_days).alias("second_date"), total_delay(), *LEG_DETAILS)
 
 

@@ -5,25 +5,32 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.scratch import materialized
 from skyledger.session import estimated_bytes, setting_bytes
 
-# Only this many keys are split, which bounds the broadcast list to a few kilobytes. Any other key holds at most
-# 0.1% of the rows and is joined as it is, so the bound never affects a result.
-MAX_HOT_KEYS = 1000
-MAX_SPLITS = 10_000
+# No piece of a join holds more than one part in this many of its work. Fewer keys than that can need splitting, which
+# bounds their list to about a megabyte without leaving any out.
+PIECES = 100_000
 ROWS_PER_SPLIT = 1000
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_split: int = ROWS_PER_SPLIT) -> DataFrame:
-    """The hashes of the heaviest keys, each with the number of pieces to split it into. Null is a key like any."""
-    return (
-        rows.groupBy(F.xxhash64(*keys).alias("_hash"))
-        .count()
-        .where(F.col("count") > rows_per_split)
-        .orderBy(F.desc("count"), "_hash")
-        .limit(MAX_HOT_KEYS)
-        .select("_hash", F.least(F.ceil(F.col("count") / rows_per_split), F.lit(MAX_SPLITS)).alias("_splits"))
-    )
+def hot_keys(
+    rows: DataFrame, keys: Sequence[str], rows_per_split: int = ROWS_PER_SPLIT, *, pairwise: bool = False
+) -> DataFrame | None:
+    """The hashes of all keys that need splitting, each with its number of pieces; None if there are none.
+
+    A key's work is its number of rows, or the square of that if the join is ``pairwise``. No piece is made much
+    smaller than ``rows_per_split``. Null is a key like any.
+    """
+    count = F.col("count")
+    work = F.pow(count, 2 if pairwise else 1)
+    counts = rows.groupBy(F.xxhash64(*keys).alias("_hash")).count()
+    with materialized(counts.where(count > rows_per_split), "large-keys") as large:
+        total = large.agg(F.sum(work)).first()[0]
+        if not total:
+            return None
+        splits = F.ceil(F.least(count / rows_per_split, work / total * PIECES)).alias("_splits")
+        return rows.sparkSession.createDataFrame(large.select("_hash", splits).where("_splits > 1").toArrow())
 
 
 def balanced_join(
@@ -35,22 +42,28 @@ def balanced_join(
     spread_by: Sequence[str],
     rows_per_split: int = ROWS_PER_SPLIT,
     count_in: DataFrame | None = None,
+    pairwise: bool = False,
 ) -> DataFrame:
     """The rows of ``skewed.join(other, keys, how)``, without gathering any hot key of ``skewed`` in one task.
 
     If ``other`` is within the session's broadcast threshold, Spark broadcasts it and ``skewed`` is not shuffled at
-    all. Beyond that, the join is salted: a hot key's rows are dealt out by a hash of ``spread_by``, which must vary
-    within a key, and only the hot keys' rows of ``other`` are copied. Unlike a random salt, the hash sends a row to
-    the same task when a lost stage is run again. ``count_in`` is a cheaper table with the same keys as ``skewed``.
+    all. Beyond that, the keys are counted at once and the join is salted: a hot key's rows are dealt out by a hash of
+    ``spread_by``, which must vary within a key, and only the hot keys' rows of ``other`` are copied. Unlike a random
+    salt, the hash sends a row to the same task when a lost stage is run again.
+
+    ``count_in`` is a cheaper table with the same keys as ``skewed``. A join is ``pairwise`` if a key that is frequent
+    on one side is so on both, as a hub is.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"A balanced join is 'inner' or 'left', not {how!r}")
-    if estimated_bytes(other) <= setting_bytes(other.sparkSession, "spark.sql.autoBroadcastJoinThreshold"):
+    is_small = estimated_bytes(other) <= setting_bytes(other.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
+    counted = skewed if count_in is None else count_in
+    hot = None if is_small else hot_keys(counted, keys, rows_per_split, pairwise=pairwise)
+    if hot is None:
         return skewed.join(other, list(keys), how)
-    hot = F.broadcast(hot_keys(skewed if count_in is None else count_in, keys, rows_per_split))
 
     def with_splits(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("_hash", F.xxhash64(*keys)).join(hot, "_hash", "left")
+        return rows.withColumn("_hash", F.xxhash64(*keys)).join(F.broadcast(hot), "_hash", "left")
 
     splits = F.coalesce("_splits", F.lit(1))
     dealt = with_splits(skewed).select(*skewed.columns, F.pmod(F.xxhash64(*spread_by), splits).alias("_salt"))

@@ -40,6 +40,16 @@ def test_a_salted_join_has_the_rows_of_a_plain_one_in_even_tasks(spark, as_if_la
     assert max(bag(row[-1:] for row in rows).values()) < len(rows) / 8
 
 
+def test_every_one_of_more_than_a_thousand_busy_hub_days_is_split(spark, as_if_large):
+    inbound = spark.range(1200 * 200).selectExpr("id", "id % 1200 AS hub_day")
+    outbound = spark.range(1200).toDF("hub_day")
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "40"}):
+        joined = balanced_join(inbound, outbound, ["hub_day"], spread_by=["id"], rows_per_split=20, pairwise=True)
+        pieces = joined.withColumn("task", F.spark_partition_id()).groupBy("hub_day", "task").count().toPandas()
+    tasks = pieces.groupby("task")["count"].sum()
+    assert tasks.sum() == 1200 * 200 and tasks.max() < 1.25 * tasks.mean() and pieces["count"].max() < 150
+
+
 def test_a_small_side_is_broadcast_instead(skewed, other):
     plan = physical_plan(balanced_join(skewed, other, ["key"], "left", spread_by=["id"]))
     assert "BroadcastHashJoin" in plan
