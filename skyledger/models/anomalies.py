@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from skyledger.functions.schedule import month_start
 from skyledger.operators.cleaning import complete_rows
 
-# A single flight that is hours late says little about its day, so the score counts no delay as longer than this.
-_LONGEST_DELAY = 90.0
+# A single flight that is hours late says little about its day. Days are therefore compared on a damped scale, which is
+# linear near zero and grows like a logarithm, without end, beyond about this many minutes.
+_DAMPING_MINUTES = 45.0
 # An effect counts half once it rests on this many flights, or days.
 _PRIOR_FLIGHTS = 20
 _PRIOR_DAYS = 4
@@ -25,8 +26,8 @@ def unusual_delay_days(flights: DataFrame, threshold: float = 4.0, min_flights:
     ``expected_delay`` is that of a typical day, a little below the long-run mean.
 
     ``score`` is the day's surprise in standard deviations, allowing for the airport's normal variation between days
-    and for the chance variation of a mean over few flights. A day is ``unusual`` if it has at least ``min_flights``
-    and its score reaches ``threshold`` in either direction.
+    and for the chance variation of a mean over few flights. No delay is cut off: a longer one always scores higher.
+    A day is ``unusual`` if it has at least ``min_flights`` and its score reaches ``threshold`` in either direction.
 
     After the first aggregate, an airport has one row per day and carrier, however many flights it has.
     """
@@ -34,11 +35,12 @@ def unusual_delay_days(flights: DataFrame, threshold: float = 4.0, min_flights:
     days = _days_with_carrier_mix(flights).withColumns(
         {"month": month_start("flight_date"), "weekday": F.weekday("flight_date")}
     )
-    surprise = F.col("observed") - F.col("expected_delay")
+    surprise, minutes = F.col("damped") - F.col("expected_damped"), F.col("avg_delay") - F.col("expected_delay")
     for season in (), ("month",), ("weekday",):
         alike = Window.partitionBy("origin", *season)
         trust = F.count("*").over(alike) / (F.count("*").over(alike) + _PRIOR_DAYS)
-        days = days.withColumn("expected_delay", F.col("expected_delay") + trust * F.median(surprise).over(alike))
+        misses = {"expected_damped": surprise, "expected_delay": minutes}
+        days = days.withColumns({name: F.col(name) + trust * F.median(by).over(alike) for name, by in misses.items()})
 
     flight_variance = F.try_divide(F.sum("scatter").over(airport), F.sum(F.col("flights") - 1).over(airport))
     days = days.withColumn("chance", F.zeroifnull(flight_variance) / F.col("flights"))
@@ -50,34 +52,34 @@ def unusual_delay_days(flights: DataFrame, threshold: float = 4.0, min_flights:
 
 
 def _days_with_carrier_mix(flights: DataFrame) -> DataFrame:
-    """Daily figures per origin, with the delay expected from the airport's level and that day's carriers."""
-    delay = F.least("dep_delay", F.lit(_LONGEST_DELAY))
+    """Daily figures per origin, plain and damped, with what the airport's level and that day's carriers suggest."""
+    damped = _DAMPING_MINUTES * F.asinh(F.col("dep_delay") / _DAMPING_MINUTES)
     cells = (
         complete_rows(flights, ["origin", "flight_date", "dep_delay"])
         .groupBy("origin", "flight_date", "carrier")
         .agg(
             F.count("*").alias("flights"),
-            F.sum("dep_delay").alias("full_total"),
-            F.sum(delay).alias("total"),
-            F.sum(delay * delay).alias("squares"),
+            F.sum("dep_delay").alias("delay"),
+            F.sum(damped).alias("damped"),
+            F.sum(damped * damped).alias("squares"),
         )
     )
 
     def summed(name: str, *keys: str) -> Column:
         return F.sum(name).over(Window.partitionBy("origin", *keys))
 
-    level = summed("total") / summed("flights")
-    carrier_total = summed("total", "carrier") + _PRIOR_FLIGHTS * level
-    carrier_mean = carrier_total / (summed("flights", "carrier") + _PRIOR_FLIGHTS)
+    def expected(total: str) -> Column:
+        prior = _PRIOR_FLIGHTS * summed(total) / summed("flights")
+        return F.col("flights") * (summed(total, "carrier") + prior) / (summed("flights", "carrier") + _PRIOR_FLIGHTS)
+
     count = F.sum("flights")
     return (
-        cells.withColumn("carrier_mean", carrier_mean)
+        cells.withColumns({"expected_delay": expected("delay"), "expected_damped": expected("damped")})
         .groupBy("origin", "flight_date")
         .agg(
             count.alias("flights"),
-            (F.sum("full_total") / count).alias("avg_delay"),
-            (F.sum("total") / count).alias("observed"),
-            (F.sum(F.col("carrier_mean") * F.col("flights")) / count).alias("expected_delay"),
-            (F.sum("squares") - F.pow(F.sum("total"), 2) / count).alias("scatter"),
+            (F.sum("delay") / count).alias("avg_delay"),
+            *((F.sum(name) / count).alias(name) for name in ("damped", "expected_delay", "expected_damped")),
+            (F.sum("squares") - F.pow(F.sum("damped"), 2) / count).alias("scatter"),
         )
     )

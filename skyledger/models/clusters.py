@@ -45,22 +45,26 @@ def _cluster_means(assigned: DataFrame) -> Centres:
     return [[total / size for total in totals] for _, size, totals in sorted(clusters)]
 
 
-def _farthest_profile(profiles: DataFrame, centres: Centres) -> list[float] | None:
-    """The profile that fits worst, unless all sit on their centres."""
+def _worst_fit(profiles: DataFrame, centres: Centres) -> list[float] | None:
+    """The profile whose distance from its centre chance explains least, unless all sit on their centres.
+
+    The means of a small airport scatter widely, so a squared distance counts in proportion to the flights behind it.
+    """
     apart = assign_clusters(profiles, centres).where(F.col("distance") > 1e-9)
-    return apart.agg(F.max(F.struct("distance", "profile"))["profile"]).first()[0]
+    evidence = F.col("flights") * F.pow("distance", 2)
+    return apart.agg(F.max(F.struct(evidence, "profile"))["profile"]).first()[0]
 
 
 def fit_centres(profiles: DataFrame, k: int = 4) -> Centres:
     """``k`` centres, or one per distinct profile if fewer, each the mean of the profiles nearest to it.
 
-    The search starts from the overall mean. While a cluster is missing, the worst-fitting profile founds one. The
-    centres come back in order of their mean delay.
+    The search starts from the overall mean. While a cluster is missing, the profile that most surely fits none
+    founds one. The centres come back in order of their mean delay.
     """
     centres, seen = _cluster_means(profiles.withColumn("cluster", F.lit(0))), []
     while centres and centres not in seen:
         seen.append(centres)
-        while len(centres) < k and (founder := _farthest_profile(profiles, centres)):
+        while len(centres) < k and (founder := _worst_fit(profiles, centres)):
             centres = [*centres, founder]
         centres = _cluster_means(assign_clusters(profiles, centres))
     return sorted(centres, key=sum)

@@ -1,51 +1,68 @@
 """How much of the arrival delay is due to the carrier, the origin and the destination."""
 
-import pyarrow as pa
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators.cleaning import complete_rows
-from skyledger.scratch import materialize_with_metrics
+from skyledger.operators.skew import balanced_join
+from skyledger.scratch import LoopState, materialize, materialize_with_metrics
 
 FACTORS = ("carrier", "origin", "dest")
 
-_NO_LIMIT = 2**31 - 1
 
-
-def delay_effects(flights: DataFrame, penalty: float = 10.0, solver: str = "auto") -> DataFrame:
+def delay_effects(flights: DataFrame, penalty: float = 10.0, max_error: float = 0.005) -> DataFrame:
     """The ``effect`` in minutes of each ``factor`` and ``code``, by ridge regression around the overall mean.
 
-    Plain means confuse the three: a carrier looks bad just because it serves a congested airport. All flights of one
-    carrier and route share a prediction, so the model is fitted to their means, weighted by their numbers. That has
-    the same solution as fitting the flights, which are therefore scanned only once. MLlib's ``solver`` is exact up
-    to 4,096 codes and iterative beyond.
+    Plain means confuse the three: a carrier looks bad just because it serves a congested airport. The flights are
+    scanned once, to count how many every two codes share. That gives the normal equations, which are solved until
+    no effect can be off by more than ``max_error``.
     """
-    spark = flights.sparkSession
     terms = F.array(*(F.concat(F.lit(f"{factor}="), factor) for factor in FACTORS))
     cells, overall = materialize_with_metrics(
         complete_rows(flights, [*FACTORS, "arr_delay"])
         .groupBy(*FACTORS)
-        .agg(F.count("*").alias("flights"), F.avg("arr_delay").alias("mean"))
-        .select(terms.alias("terms"), "flights", "mean"),
+        .agg(F.count("*").alias("flights"), F.sum("arr_delay").alias("total")),
         "cells",
-        mean=F.sum(F.col("mean") * F.col("flights")) / F.sum("flights"),
+        mean=F.sum("total") / F.sum("flights"),
     )
-    codes = cells.select(F.explode("terms").alias("term"), "flights").groupBy("term").sum("flights")
-    fitted = {"term": [], "effect": []}
-    if overall["mean"] is not None:
-        # MLlib rescales its own penalty by the spread of the label. One observation of 0 per code, weighing as much
-        # as the penalty, adds exactly the wanted term to the loss.
-        observations = cells.select(
-            "terms", (F.col("mean") - overall["mean"]).alias("label"), F.col("flights").cast("double").alias("weight")
-        ).union(codes.select(F.array("term"), F.lit(0.0), F.lit(float(penalty))))
-        encoder = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=_NO_LIMIT).fit(cells)
-        regression = LinearRegression(weightCol="weight", fitIntercept=False, solver=solver, maxIter=_NO_LIMIT, tol=0)
-        model = regression.fit(encoder.transform(observations))
-        fitted = {"term": encoder.vocabulary, "effect": model.coefficients.toArray()}
-    effects = spark.createDataFrame(pa.table(fitted, pa.schema({"term": pa.string(), "effect": pa.float64()})))
+    by_term = cells.withColumn("term", F.explode(terms))
+    excess = F.sum("total") - F.sum("flights") * (overall["mean"] or 0.0)
+    codes = by_term.groupBy("term").agg(F.sum("flights").alias("flights"), excess.alias("residual"))
+    pairs = by_term.withColumn("other", F.explode(terms)).where("term != other")
+    shared = materialize(pairs.groupBy("term", "other").agg(F.sum("flights").alias("shared")), "shared-flights")
     parts = F.split("term", "=", 2)
-    return codes.join(effects, "term").select(
-        parts[0].alias("factor"), parts[1].alias("code"), F.col("sum(flights)").alias("flights"), "effect"
-    )
+    solved = _conjugate_gradients(codes, shared, penalty, max_error)
+    return solved.select(parts[0].alias("factor"), parts[1].alias("code"), "flights", "effect")
+
+
+def _conjugate_gradients(codes: DataFrame, shared: DataFrame, penalty: float, max_error: float) -> DataFrame:
+    """``codes`` with the ``effect`` that solves the normal equations, whose right side is their ``residual``.
+
+    The matrix has ``flights + penalty`` on its diagonal, which also preconditions it, and ``shared`` elsewhere. No
+    eigenvalue is below the penalty, so the error is at most the residual's length divided by it. All vectors are
+    columns of one table, and a step returns just five sums over them.
+    """
+    diagonal = F.col("flights") + penalty
+    effect, residual, direction, image = map(F.col, ("effect", "residual", "direction", "image"))
+    sums = {
+        "squares": F.sum(residual * residual),
+        "fit": F.sum(residual * residual / diagonal),
+        "curvature": F.sum(direction * image),
+        "overlap": F.sum(residual * image / diagonal),
+        "reach": F.sum(image * image / diagonal),
+    }
+
+    def with_image(rows: DataFrame) -> DataFrame:
+        directions = rows.select(F.col("term").alias("other"), "direction")
+        products = balanced_join(shared, directions, ["other"], spread_by=["term"])
+        off_diagonal = products.groupBy("term").agg(F.sum(F.col("shared") * direction).alias("image"))
+        return rows.drop("image").join(off_diagonal, "term").withColumn("image", image + diagonal * direction)
+
+    state = LoopState("effects")
+    rows = codes.withColumns({"effect": F.lit(0.0), "direction": residual / diagonal})
+    while ((at := state.advance(with_image(rows), **sums))["squares"] or 0.0) > (penalty * max_error) ** 2:
+        step = at["fit"] / at["curvature"]
+        momentum = (at["fit"] - 2 * step * at["overlap"] + step * step * at["reach"]) / at["fit"]
+        rows = state.rows.withColumns({"effect": effect + step * direction, "residual": residual - step * image})
+        rows = rows.withColumn("direction", residual / diagonal + momentum * direction)
+    return state.rows

@@ -2,28 +2,25 @@
 
 Both models are additive in these features, with a ridge penalty that pulls rarely seen codes towards the average.
 Flights with equal features are merged into one weighted row before training, so the history is scanned once and the
-optimiser iterates over a table that is bounded by the timetable. Codes are hashed, so there is no vocabulary to
-gather and an unseen or missing code is neutral.
+optimiser iterates over a table that is bounded by the timetable. Every code in the history has a weight of its own,
+and one that is unseen or missing has none.
 """
 
 from pyspark.ml import PredictionModel, Predictor
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger import storage
 from skyledger.functions.schedule import LATE_MINUTES, departure_hour
 from skyledger.operators.cleaning import complete_rows
 from skyledger.operators.legs import KEY_COLUMNS, LEG_KEY, tag_departure_slot
 from skyledger.scratch import materialize_with_metrics
 
-HASHED_FEATURES = 1 << 15
-
-# A few delays of many hours would outweigh everything else in a least-squares fit, so longer ones count as this.
-_LONGEST_DELAY = 180.0
 # The ridge penalties. Each makes a code's effect count about half after a hundred flights.
 _CLASSIFIER_PENALTY = 15.0
 _REGRESSION_PENALTY = 100.0
@@ -31,7 +28,9 @@ _REGRESSION_PENALTY = 100.0
 # The optimiser stops once a step gains less than this share of the loss. Later steps no longer reorder flights.
 _TOLERANCE = 1e-4
 
-_FEATURES = ["carrier", "origin", "dest", "weekday", "origin_weekday", "hour", "time_of_day"]
+_CODES = ["carrier", "origin", "dest", "weekday", "origin_weekday", "hour"]
+_FEATURES = [*_CODES, "time_of_day"]
+_TERMS_FILE = "terms.json"
 
 
 def _with_features(flights: DataFrame) -> DataFrame:
@@ -44,28 +43,39 @@ def _with_features(flights: DataFrame) -> DataFrame:
             "origin_weekday": F.concat("origin", weekday),
             "hour": hour.cast("string"),
             # Delays build up through the day. The scale is centred so that a missing time is an average one.
-            "time_of_day": F.when(hour <= 24, hour - 13.0),
+            "time_of_day": F.when(hour <= 24, hour - 13.0).otherwise(0.0),
         }
     )
 
 
-def _hashed(rows: DataFrame, size: int) -> DataFrame:
-    return FeatureHasher(inputCols=_FEATURES, outputCol="features", numFeatures=size).transform(rows)
+def _terms() -> Column:
+    return F.array_compact(F.array(*(F.concat(F.lit(f"{name}="), name) for name in _CODES)))
+
+
+def _encoded(rows: DataFrame, terms: list[str]) -> DataFrame:
+    """``rows`` with ``features``: a 1 for each of their codes that is among ``terms``, and the time of day."""
+    # MLlib refuses an empty vocabulary, and no code gives an empty term.
+    codes = CountVectorizerModel.from_vocabulary(["", *terms], inputCol="terms", outputCol="codes")
+    features = VectorAssembler(inputCols=["codes", "time_of_day"], outputCol="features")
+    return features.transform(codes.transform(rows.withColumn("terms", _terms())))
 
 
 def _fit(cells: DataFrame, estimator: Predictor, penalty: float, path: str) -> None:
-    """Fit to rows of features, ``label`` and ``weight``, and save the model."""
+    """Fit to rows of features, ``label`` and ``weight``, and save the model with its terms."""
     spark = cells.sparkSession
     cells, totals = materialize_with_metrics(cells, "cells", flights=F.sum("weight"))
+    terms = sorted(term for (term,) in cells.select(F.explode(_terms())).distinct().collect())
     # A prior of one featureless 0 and one 1 keeps the fit defined on an empty or a uniform history.
-    prior = spark.range(2, numPartitions=1).select(F.col("id").cast("double").alias("label"), F.lit(1).alias("weight"))
+    prior = spark.range(2, numPartitions=1).selectExpr("double(id) AS label", "1 AS weight", "0D AS time_of_day")
     per_flight = penalty / ((totals["flights"] or 0) + 2)
     estimator.setParams(weightCol="weight", standardization=False, regParam=per_flight, tol=_TOLERANCE)
-    estimator.fit(_hashed(cells.unionByName(prior, allowMissingColumns=True), HASHED_FEATURES)).save(path)
+    estimator.fit(_encoded(cells.unionByName(prior, allowMissingColumns=True), terms)).save(path)
+    storage.write_json(spark, storage.join(path, _TERMS_FILE), terms)
 
 
-def _predict(model: PredictionModel, flights: DataFrame) -> DataFrame:
-    return model.transform(_hashed(_with_features(flights), model.numFeatures))
+def _predict(kind: type[PredictionModel], path: str, flights: DataFrame) -> DataFrame:
+    terms = storage.read_json(flights.sparkSession, storage.join(path, _TERMS_FILE))
+    return kind.load(path).transform(_encoded(_with_features(flights), terms))
 
 
 def train_late_arrival_model(history: DataFrame, path: str) -> None:
@@ -78,7 +88,7 @@ def train_late_arrival_model(history: DataFrame, path: str) -> None:
 
 def score_late_arrivals(flights: DataFrame, model_path: str) -> DataFrame:
     """Add ``late_probability``, which is never null."""
-    scored = _predict(LogisticRegressionModel.load(model_path), flights)
+    scored = _predict(LogisticRegressionModel, model_path, flights)
     return scored.select(*flights.columns, vector_to_array("probability")[1].alias("late_probability"))
 
 
@@ -96,9 +106,8 @@ def area_under_roc(scored: DataFrame) -> float | None:
 
 def train_delay_model(history: DataFrame, path: str) -> None:
     """Learn a flight's expected arrival delay, and save the model in the new folder ``path``."""
-    delay = F.avg(F.least("arr_delay", F.lit(_LONGEST_DELAY))).alias("label")
     known = _with_features(complete_rows(history, ["arr_delay"]))
-    cells = known.groupBy(*_FEATURES).agg(delay, F.count("*").alias("weight"))
+    cells = known.groupBy(*_FEATURES).agg(F.avg("arr_delay").alias("label"), F.count("*").alias("weight"))
     _fit(cells, LinearRegression(solver="l-bfgs"), _REGRESSION_PENALTY, path)
 
 
@@ -107,7 +116,7 @@ def predicted_best_legs(flights: DataFrame, model_path: str) -> DataFrame:
     candidates = complete_rows(flights, ["flight_date", "crs_dep_time", "carrier", "flight_num", "origin", "dest"])
     preference = F.struct(F.col("prediction").alias("predicted_delay"), "flight_id")
     return (
-        tag_departure_slot(_predict(LinearRegressionModel.load(model_path), candidates))
+        tag_departure_slot(_predict(LinearRegressionModel, model_path, candidates))
         .groupBy(*LEG_KEY)
         .agg(F.count("*").alias("candidates"), F.min(preference).alias("best"))
         .select(*KEY_COLUMNS, "candidates", "best.flight_id", "best.predicted_delay")

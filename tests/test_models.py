@@ -11,7 +11,7 @@ import pandas as pd
 import pytest
 
 from skyledger.jobs import models as jobs
-from skyledger.models import anomalies, effects, regression
+from skyledger.models import anomalies, effects, regression, timetable
 from skyledger.plans import models as queries
 from skyledger.sources.tables import read_table, table_path
 from tests import odd_tables
@@ -46,19 +46,30 @@ def test_a_line_needs_two_different_departure_delays(spark):
     )
 
 
-@pytest.mark.parametrize("tables, solver", [("odd_data", "auto"), ("medium_data", "auto"), ("small_data", "l-bfgs")])
-def test_effects_solve_the_ridge_problem(request, spark, tables, solver):
+@pytest.mark.parametrize("tables", ["odd_data", "medium_data", "small_data"])
+def test_effects_solve_the_ridge_problem(request, spark, tables):
     data_dir = request.getfixturevalue(tables)
     flights = flights_frame(data_dir, *effects.FACTORS, "arr_delay")
     design = pd.get_dummies(flights[list(effects.FACTORS)], prefix_sep="=", dtype=float)
     delays = flights.arr_delay - flights.arr_delay.mean()
     exact = np.linalg.solve(design.T @ design + 10 * np.eye(design.shape[1]), design.T @ delays)
-    fitted = effects.delay_effects(read_table(spark, data_dir, "flights"), solver=solver).collect()
+    fitted = effects.delay_effects(read_table(spark, data_dir, "flights")).collect()
     assert {f"{row.factor}={row.code}": (row.flights, row.effect) for row in fitted} == {
         term: (design[term].sum(), pytest.approx(effect, abs=0.005)) for term, effect in zip(design, exact)
     }
 
 
+def test_effects_of_more_than_4096_codes_are_as_exact(spark, as_if_large):
+    rng = np.random.default_rng(5)
+    codes = {name: rng.integers(count, size=30_000) for name, count in zip(effects.FACTORS, (20, 2500, 2500))}
+    codes["origin"][::3] = 0
+    flights = pd.DataFrame(codes).astype(str).assign(arr_delay=sum(codes.values()) % 40 + rng.normal(0, 20, 30_000))
+    fitted = effects.delay_effects(spark.createDataFrame(flights)).toPandas().set_index(["factor", "code"]).effect
+    errors = flights.arr_delay - flights.arr_delay.mean() - sum(flights[name].map(fitted[name]) for name in codes)
+    gradient = pd.concat(errors.groupby(flights[name]).sum() - 10 * fitted[name] for name in codes)
+    assert len(fitted) > 4096 and np.linalg.norm(gradient) / 10 < 0.005
+
+
 @pytest.mark.parametrize("tables", ["odd_data", "medium_data"])
 def test_each_airport_is_nearest_to_the_mean_of_its_own_cluster(request, spark, output, tables):
     data_dir = request.getfixturevalue(tables)
@@ -85,6 +96,41 @@ def test_there_are_no_more_clusters_than_different_profiles(spark, tmp_path):
     assert_rows(members, [("A", 7, 0, 0.0), ("B", 7, 0, 0.0), ("C", 7, 0, 0.0), ("D", 7, 1, 0.0)])
 
 
+def test_weekly_patterns_are_recovered_despite_noisy_small_airports(spark, tmp_path):
+    rng, patterns = random.Random(4), {"FLAT": [], "MONDAY": [1], "FRIDAY": [5], "WEEKEND": [6, 7]}
+    flights = [
+        {"origin": f"{name}-{number}", "day_of_week": on, "dep_delay": 20 * (on in busy) + rng.gauss(0, 5)}
+        for name, busy in patterns.items()
+        for number in range(12)
+        for on in [*range(1, 8)] * 20
+    ]
+    flights += [
+        {"origin": f"TINY-{late}", "day_of_week": on, "dep_delay": 60.0 * (on == late)}
+        for late in (2, 3, 4)
+        for on in range(1, 8)
+    ]
+    members = queries.airport_delay_clusters(spark, odd_tables.write_folder(tmp_path, {"flights": flights})).collect()
+    found = {(row.origin.split("-")[0], row.cluster) for row in members if row.flights > 7}
+    assert len(found) == len({cluster for _, cluster in found}) == 4
+
+
+def test_each_code_has_its_own_uncut_effect_and_an_unseen_one_has_none(spark, output):
+    history = [{"dest": f"D{number}", "arr_delay": 900.0 * (number == 0)} for number in range(3000)]
+    timetable.train_delay_model(flight_table(spark, history + history[:1] * 2000), output)
+    coming = {"flight_date": START, "crs_dep_time": 700, "carrier": "C1", "flight_num": "1", "origin": "A"}
+    coming = flight_table(spark, [coming | {"dest": f"D{number}"} for number in range(6000)])
+    delays = dict(timetable.predicted_best_legs(coming, output).select("dest", "predicted_delay").collect())
+    assert delays.pop("D0") > 800
+    assert len({round(delay, 6) for delay in delays.values()}) == 2
+
+
+def test_an_unseen_code_scores_as_a_missing_one(spark, output):
+    history = [{"carrier": f"C{number}", "arr_delay": 60.0 * (number % 2)} for number in range(2000)]
+    timetable.train_late_arrival_model(flight_table(spark, history), output)
+    coming = flight_table(spark, [{}, *({"carrier": f"NEW{number}"} for number in range(2000))])
+    assert timetable.score_late_arrivals(coming, output).select("late_probability").distinct().count() == 1
+
+
 @pytest.mark.parametrize("start", [START, day("2008-02-01")], ids=str)
 def test_late_arrivals_are_ranked_and_calibrated_on_held_out_flights(spark, medium_data, output, start):
     scores = jobs.late_arrival_classifier(spark, table_path(medium_data, "flights"), start, output).toPandas()
@@ -170,3 +216,14 @@ def test_only_days_that_season_weekday_and_carriers_do_not_explain_are_unusual(s
     days = anomalies.unusual_delay_days(flight_table(spark, flights)).collect()
     assert len(days) == 121
     assert {row.flight_date for row in days if row.unusual} == storms
+
+
+def test_a_far_later_day_is_unusual_at_an_airport_that_is_always_late(spark):
+    rng, dates = random.Random(6), [START + datetime.timedelta(offset) for offset in range(60)]
+    flights = [
+        {"origin": "AAA", "flight_date": date, "dep_delay": 900.0 if date == dates[17] else rng.gauss(100, 15)}
+        for date in dates * 20
+    ]
+    days = anomalies.unusual_delay_days(flight_table(spark, flights)).collect()
+    assert [(row.flight_date, row.avg_delay) for row in days if row.unusual] == [(dates[17], 900.0)]
+    assert all(row.expected_delay == pytest.approx(100, abs=4) for row in days)
