@@ -55,8 +55,13 @@ def breaks_line(text: Column) -> Column:
     return F.coalesce(text.contains(",") | text.contains("\n") | text.contains("\r"), F.lit(False))
 
 
+def is_unwritable(layout: Iterable[str]) -> Column:
+    """Whether any text field of ``layout`` would break its line."""
+    return breaks_line(F.concat_ws("", *(field for field in layout if FIELD_TYPES[field] == "string")))
+
+
 def quote_if_needed(text: Column) -> Column:
-    """CSV quoting, for only those texts that would otherwise shift or split their line."""
+    """CSV quoting for a reader's eyes, of only those texts that would otherwise shift or split their line."""
     quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
     return F.when(breaks_line(text), quoted).otherwise(text)
 

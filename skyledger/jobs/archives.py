@@ -2,6 +2,7 @@
 
 Every job here unzips each archive once and lists the archives that it had to skip, with the reason, in
 ``<output>/skipped``. With ``strict``, any skipped archive fails the job before it writes or sends anything else.
+A record with a comma or a line break in a code cannot be in an extract, and goes to ``<output>/quarantine``.
 """
 
 import logging
@@ -11,9 +12,12 @@ from pyspark.sql import functions as F
 
 from skyledger import storage
 from skyledger.functions.formatting import join_fields
+from skyledger.functions.schedule import epoch_hour, utc_date
 from skyledger.operators.cleaning import extract_fields, extract_legs, extract_routes, mark_copies
-from skyledger.schema import FLIGHT_FIELDS, LEG_LAYOUT, ROUTE_LAYOUT
+from skyledger.operators.skew import balanced_join
+from skyledger.schema import FLIGHT_FIELDS, LEG_LAYOUT, ROUTE_LAYOUT, Layout
 from skyledger.scratch import materialize
+from skyledger.sinks.files import write_summary
 from skyledger.sinks.tables import write_result_table
 from skyledger.sinks.text import write_extract
 from skyledger.sinks.topics import publish_payloads
@@ -37,17 +41,23 @@ def accepted_records(unpacked: Unpacked, output: str, strict: bool) -> DataFrame
     return unpacked.records
 
 
+def store_extract(flights: DataFrame, output: str, name: str, layout: Layout) -> None:
+    """Write the extract ``<output>/<name>``, and set aside and count the records that its lines cannot carry."""
+    quarantined = write_extract(flights, storage.join(output, name), layout, storage.join(output, "quarantine"))
+    write_summary(flights.sparkSession, output, quarantined=quarantined)
+
+
 def archive_route_extract(spark: SparkSession, root: str, output: str, *, strict: bool = False) -> DataFrame:
     """Write the records of all years as ``origin,dest`` lines to ``<output>/routes``."""
     routes = extract_routes(accepted_records(read_zipped_csv(spark, root, ROUTE_LAYOUT), output, strict))
-    write_extract(routes, storage.join(output, "routes"), ROUTE_LAYOUT)
+    store_extract(routes, output, "routes", ROUTE_LAYOUT)
     return routes
 
 
 def archive_leg_extract(spark: SparkSession, root: str, year: str, output: str, *, strict: bool = False) -> DataFrame:
     """Write the records filed under one year as seven-field lines to ``<output>/legs``."""
     legs = extract_legs(accepted_records(read_archive_years(spark, root, LEG_LAYOUT, [year]), output, strict))
-    write_extract(legs, storage.join(output, "legs"), LEG_LAYOUT)
+    store_extract(legs, output, "legs", LEG_LAYOUT)
     return legs
 
 
@@ -62,11 +72,23 @@ def archive_leg_publish(
 
 
 def archive_flight_table(spark: SparkSession, root: str, output: str, *, strict: bool = False) -> DataFrame:
-    """Convert all archives to the typed table ``<output>/table``, partitioned by the ``flight_year`` of each record."""
-    records = accepted_records(read_zipped_csv(spark, root), output, strict)
-    flights = extract_fields(records, FLIGHT_FIELDS, keep=["archive_path"])
-    by_year = flights.withColumn("flight_year", F.year("flight_date"))
-    return write_result_table(by_year, storage.join(output, "table"), partition_by=["flight_year"]).drop("flight_year")
+    """Convert all archives to the typed table ``<output>/table``, partitioned by the ``flight_year`` of each record.
+
+    Any job that takes a flight table can read it. A stored record's ``loaded_on`` is the UTC day on which its archive
+    came. Its ``flight_id`` counts on from a 62-bit hash of the archive's path, so it stays as archives are added.
+    """
+    records = accepted_records(read_zipped_csv(spark, root, numbered=True), output, strict)
+    arrivals = read_archives(spark, root).groupBy("archive_path").agg(F.min("received_at").alias("received_at"))
+    flights = extract_fields(records, FLIGHT_FIELDS, keep=["archive_path", "record"])
+    flights = balanced_join(flights, arrivals, ["archive_path"], "left", spread_by=["record"]).select(
+        "archive_path",
+        *FLIGHT_FIELDS,
+        (F.shiftrightunsigned(F.xxhash64("archive_path"), 2) + F.col("record")).alias("flight_id"),
+        utc_date(epoch_hour("received_at")).alias("loaded_on"),
+        F.year("flight_date").alias("flight_year"),
+    )
+    stored = write_result_table(flights, storage.join(output, "table"), partition_by=["flight_year"])
+    return stored.select("archive_path", *FLIGHT_FIELDS)
 
 
 def archive_audit(spark: SparkSession, root: str, output: str) -> DataFrame:

@@ -9,12 +9,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger import storage
-from skyledger.jobs.archives import accepted_records, archive_leg_publish
+from skyledger.jobs.archives import accepted_records, archive_leg_publish, store_extract
 from skyledger.jobs.trips import find_itineraries, store_best_legs
 from skyledger.operators.cleaning import extract_legs
 from skyledger.schema import LEG_LAYOUT
 from skyledger.sinks.tables import write_result_table
-from skyledger.sinks.text import write_extract
 from skyledger.sinks.versioned import job_table
 from skyledger.sources.archives import Unpacked, read_archives, unpack_archives
 from skyledger.streaming.legs import stream_best_legs
@@ -56,7 +55,7 @@ def archive_to_itineraries(
 
     stages.run("unpack", unpack)
     legs = extract_legs(Unpacked(spark.read.parquet(records)).records)
-    stages.run("extract", lambda: write_extract(legs, storage.join(output, "legs"), LEG_LAYOUT))
+    stages.run("extract", lambda: store_extract(legs, output, "legs", LEG_LAYOUT))
     stages.run("best_legs", lambda: store_best_legs(legs, table))
     stages.run("answers", lambda: find_itineraries(spark, table, requests, output))
     return spark.read.parquet(storage.join(output, "answers"))

@@ -3,29 +3,26 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.functions.formatting import breaks_line, field_text, join_fields
+from skyledger.functions.formatting import field_text, is_unwritable, join_fields
 from skyledger.functions.schedule import epoch_hour, utc_date, utc_hour
 from skyledger.schema import DELAY_LAYOUT, ROUTE_LAYOUT, WIDE_LAYOUT
 
 _FEEDS = {"wide_line": WIDE_LAYOUT, "delay_payload": DELAY_LAYOUT, "route_payload": ROUTE_LAYOUT}
 
 
-def _unwritable() -> Column:
-    return breaks_line(F.col("carrier")) | breaks_line(F.col("origin")) | breaks_line(F.col("dest"))
-
-
 def unwritable_flights(flights: DataFrame) -> DataFrame:
     """The flights with a comma or a line break in a code. The feeds have no quoting, so they cannot carry them."""
-    return flights.where(_unwritable())
+    return flights.where(is_unwritable(DELAY_LAYOUT))
 
 
 def feed_texts(flights: DataFrame) -> DataFrame:
-    """Every other flight's ``wide_line``, ``delay_payload`` and ``route_payload``. ``carrier_alt`` stays empty."""
-    return (
-        flights.where(~_unwritable())
-        .withColumn("carrier_alt", F.lit(""))
-        .select("flight_id", *(join_fields(map(field_text, layout)).alias(name) for name, layout in _FEEDS.items()))
-    )
+    """Every other flight's ``wide_line``, ``delay_payload`` and ``route_payload``, after its id if it has one.
+
+    ``carrier_alt`` stays empty.
+    """
+    texts = (join_fields(map(field_text, layout)).alias(name) for name, layout in _FEEDS.items())
+    writable = flights.where(~is_unwritable(DELAY_LAYOUT)).withColumn("carrier_alt", F.lit(""))
+    return writable.select(*{"flight_id"}.intersection(flights.columns), *texts)
 
 
 def feed_outages(messages: DataFrame, min_hours: int = 8) -> DataFrame:

@@ -15,8 +15,9 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
 @functools.cache
-def _local_fallback() -> str:
-    return tempfile.mkdtemp(prefix="skyledger-")
+def _local_fallback() -> tempfile.TemporaryDirectory:
+    """The folder of a single-machine session that names none. It goes when Python exits."""
+    return tempfile.TemporaryDirectory(prefix="skyledger-", ignore_cleanup_errors=True)
 
 
 @functools.cache
@@ -35,7 +36,7 @@ def scratch_root(spark: SparkSession) -> str:
     if not shared:
         if not re.fullmatch(r"local(\[.*])?", context.master):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-        shared = _local_fallback()
+        shared = _local_fallback().name
     return storage.join(shared, f"skyledger-{context.applicationId}")
 
 

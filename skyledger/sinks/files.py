@@ -1,6 +1,9 @@
-"""Replacing the output of an earlier run."""
+"""Replacing the output of an earlier run, without a moment in which a failure would leave none."""
 
+import functools
 import logging
+import posixpath
+from collections.abc import Callable
 from typing import Any
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -10,13 +13,52 @@ from skyledger import storage
 log = logging.getLogger(__name__)
 
 
-def replacing_writer(rows: DataFrame, folder: str) -> DataFrameWriter:
-    """A writer in overwrite mode, unless ``folder`` holds anything that does not look like Spark output."""
-    names = storage.list_names(rows.sparkSession, folder)
+@functools.cache
+def _outputs_of(application_id: str) -> dict[str, int]:
+    """The folders that an application wrote, each with the time at which it finished doing so."""
+    return {}
+
+
+def _job_files(spark: SparkSession, folder: str) -> list[str]:
+    """The names in ``folder``, which must all look like Spark's output."""
+    names = storage.list_names(spark, folder)
     foreign = [name for name in names if not name.startswith(("part-", "_", ".spark-staging")) and "=" not in name]
     if foreign:
         raise FileExistsError(f"Will not replace {folder}: it holds {foreign[0]!r}, which is not the output of a job")
-    return rows.write.mode("overwrite")
+    return names
+
+
+def replace_folder(spark: SparkSession, folder: str, write: Callable[[str], None]) -> None:
+    """Have ``write`` fill a new folder, which takes the place of ``folder`` once it is complete.
+
+    Output that this application wrote earlier, such as a stream's last snapshot, is then removed. That of another run
+    is kept beside the folder as ``_replaced-<name>-<id>``.
+    """
+    folder, owned = folder.rstrip("/"), storage.OwnedPaths()
+    parent, name = posixpath.split(folder)
+    written = _outputs_of(spark.sparkContext.applicationId)
+    if not _job_files(spark, folder):
+        write(folder)
+    else:
+        draft = owned.new_folder(parent, f"_draft-{name}")
+        try:
+            write(draft)
+            is_own = folder in written and written[folder] == storage.finished_at(spark, folder)
+            beside = owned.new_folder if is_own else storage.unique_path
+            storage.rename(spark, folder, beside(parent, f"_replaced-{name}"))
+            storage.rename(spark, draft, folder)
+        except BaseException:
+            owned.release(spark, draft)
+            raise
+        owned.release_all(spark)
+    if (finished := storage.finished_at(spark, folder)) is not None:
+        written[folder] = finished
+
+
+def partition_replacer(rows: DataFrame, folder: str) -> DataFrameWriter:
+    """A writer that replaces those partitions of ``folder`` that ``rows`` has, once all of them are written."""
+    _job_files(rows.sparkSession, folder)
+    return rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
 
 
 def write_summary(spark: SparkSession, output: str, **figures: Any) -> None:

@@ -5,21 +5,29 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from skyledger.address import Address
-from skyledger.sinks.files import replacing_writer
+from skyledger.sinks.files import partition_replacer, replace_folder
 
 
 def write_result_table(rows: DataFrame, folder: str, *, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the Parquet table in ``folder`` with ``rows``, so a rerun adds none, and return a scan of it."""
-    replacing_writer(rows, folder).partitionBy(*partition_by).parquet(folder)
+    replace_folder(rows.sparkSession, folder, rows.write.mode("append").partitionBy(*partition_by).parquet)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def replace_partitions(rows: DataFrame, folder: str, partition_by: Sequence[str]) -> None:
     """Replace those partitions of the Parquet table in ``folder`` that ``rows`` has, and keep the others."""
-    replacing_writer(rows, folder).option("partitionOverwriteMode", "dynamic").parquet(folder, partitionBy=partition_by)
+    partition_replacer(rows, folder).parquet(folder, partitionBy=partition_by)
 
 
 def mirror_rows(rows: DataFrame, table: str) -> None:
-    """Append ``rows`` through the connector of an address. A keyed store such as Cassandra upserts them by its key."""
+    """Append ``rows`` through the connector of an address. A keyed store such as Cassandra upserts them by its key.
+
+    For a table with columns of its own, the address lists those to write, each with its name there if that differs:
+    ``?columns=origin:airport,dest,avg_delay:delay``.
+    """
     address = Address.parse(table)
-    rows.write.save(address.folder, address.format, mode="append", **address.options)
+    options = dict(address.options)
+    if columns := options.pop("columns", None):
+        names = [column.split(":") for column in columns.split(",")]
+        rows = rows.select(*(rows[both[0]].alias(both[-1]) for both in names))
+    rows.write.save(address.folder, address.format, mode="append", **options)

@@ -7,17 +7,33 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.formatting import flight_line
 from skyledger.schema import Layout
-from skyledger.sinks.files import replacing_writer
+from skyledger.sinks.files import partition_replacer, replace_folder
+from skyledger.sinks.quarantine import send_writable
 
 
 def write_lines(rows: DataFrame, folder: str, line: Column | str) -> None:
     """Write one ``line`` per row."""
-    replacing_writer(rows.select(line), folder).text(folder)
+    replace_folder(rows.sparkSession, folder, rows.select(line).write.mode("append").text)
 
 
-def write_extract(flights: DataFrame, folder: str, layout: Layout) -> None:
-    """Write typed flights as headerless comma-separated lines in ``layout``."""
-    write_lines(flights, folder, flight_line(layout))
+def replace_days(rows: DataFrame, folder: str, line: Column) -> None:
+    """Write one ``line`` per row into a folder for its ``flight_date``. Days that ``rows`` lacks stay as they are."""
+    by_day = rows.select(line, "flight_date").hint("rebalance", "flight_date")
+    partition_replacer(by_day, folder).partitionBy("flight_date").text(folder)
+
+
+def write_extract(flights: DataFrame, folder: str, layout: Layout, quarantine: str | None = None) -> int:
+    """Write typed flights as headerless comma-separated lines in ``layout``.
+
+    Those that no line can carry go to the table ``quarantine``, by default beside the folder, and are counted.
+    """
+    quarantine = quarantine or f"{folder.rstrip('/')}-quarantine"
+    return send_writable(flights, layout, quarantine, lambda rows: write_lines(rows, folder, flight_line(layout)))
+
+
+def keyed_line(keys: Sequence[str], value: Column | str, separator: str) -> Column:
+    """``key1,key2<separator>value``."""
+    return F.concat_ws(separator, F.concat_ws(",", *keys), value)
 
 
 def write_keyed_text(
@@ -30,5 +46,4 @@ def write_keyed_text(
     separator: str = "\t",
 ) -> None:
     """Write ``key1,key2<separator>value`` lines, sorted by ``order`` or else by the keys."""
-    line = F.concat_ws(separator, F.concat_ws(",", *keys), value)
-    write_lines(rows.orderBy(*(order or keys)), folder, line)
+    write_lines(rows.orderBy(*(order or keys)), folder, keyed_line(keys, value, separator))

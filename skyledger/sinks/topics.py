@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from skyledger import storage
 from skyledger.address import KAFKA, Address
-from skyledger.functions.formatting import flight_line
+from skyledger.functions.formatting import flight_line, is_unwritable
 from skyledger.schema import Layout
+from skyledger.sinks.quarantine import send_writable
 from skyledger.sources.tables import MESSAGE_SCHEMA
 
 
@@ -37,6 +38,14 @@ def publish_payloads(rows: DataFrame, topic: str, payload: Column) -> None:
     messages.write.save(address.folder, address.format, mode="append", **options)
 
 
-def publish_flights(flights: DataFrame, topic: str, layout: Layout) -> None:
-    """Send each typed flight as one comma-separated message in ``layout``."""
-    publish_payloads(flights, topic, flight_line(layout))
+def publish_flights(flights: DataFrame, topic: str, layout: Layout, quarantine: str | None = None) -> int:
+    """Send each typed flight as one comma-separated message in ``layout``.
+
+    Those that no message can carry go to the table ``quarantine`` and are counted. Without one, they fail the job.
+    """
+    refusal = F.raise_error("A code holds a comma or a line break, and there is no quarantine for its flight")
+    payload = F.when(is_unwritable(layout), refusal).otherwise(flight_line(layout))
+    if quarantine:
+        return send_writable(flights, layout, quarantine, lambda rows: publish_payloads(rows, topic, payload))
+    publish_payloads(flights, topic, payload)
+    return 0

@@ -11,7 +11,6 @@ import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -76,11 +75,8 @@ def _as_archives(files: DataFrame) -> DataFrame:
 
 def _with_empty_files(archives: DataFrame) -> DataFrame:
     """Spark lists zero-length files but does not scan them, which would hide a failed download."""
-    uris = pa.array(storage.input_files(archives), pa.string())
-    listing = archives.sparkSession.createDataFrame(pa.table({"uri": uris}))
-    empty = listing.select(folder_and_name(F.col("uri")).alias("archive_path"), F.lit(b"").alias("zip_bytes")).join(
-        archives.select("archive_path"), "archive_path", "left_anti"
-    )
+    listing = storage.input_files(archives).select(folder_and_name(F.col("uri")).alias("archive_path"))
+    empty = listing.join(archives, "archive_path", "left_anti").withColumn("zip_bytes", F.lit(b""))
     return archives.unionByName(empty, allowMissingColumns=True)
 
 
@@ -117,16 +113,20 @@ def _spread(archives: DataFrame) -> DataFrame:
     spark, size = archives.sparkSession, estimated_bytes(archives)
     cores = spark.sparkContext.defaultParallelism
     is_small = size < cores * setting_bytes(spark, "spark.sql.files.maxPartitionBytes")
-    if is_small and max(1, len(storage.input_files(archives))) < tasks_for(spark, size):
+    if is_small and max(1, storage.input_file_count(archives)) < tasks_for(spark, size):
         return archives.repartition(tasks_for(spark, size), "archive_path")
     return archives
 
 
-def unpack_archives(archives: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """Unzip on the executors. The result holds records and verdicts; store it once and split it with ``Unpacked``."""
+def unpack_archives(archives: DataFrame, fields: Sequence[str], *, numbered: bool = False) -> DataFrame:
+    """Unzip on the executors. The result holds records and verdicts; store it once and split it with ``Unpacked``.
+
+    If ``numbered``, the column ``record`` counts the records of each archive from 0.
+    """
     headers = {field: ARCHIVE_HEADERS[field] for field in fields}
     return _spread(archives.select("archive_path", "zip_bytes")).mapInArrow(
-        lambda batches: unzip.unpack_batches(batches, headers), from_arrow_schema(unzip.unpacked_schema(headers))
+        lambda batches: unzip.unpack_batches(batches, headers, numbered),
+        from_arrow_schema(unzip.unpacked_schema(headers, numbered)),
     )
 
 
@@ -143,9 +143,11 @@ def inspect_archives(archives: DataFrame) -> DataFrame:
     )
 
 
-def read_zipped_csv(spark: SparkSession, root: str, fields: Sequence[str] = FLIGHT_FIELDS) -> Unpacked:
+def read_zipped_csv(
+    spark: SparkSession, root: str, fields: Sequence[str] = FLIGHT_FIELDS, *, numbered: bool = False
+) -> Unpacked:
     """Unzip the archives of every folder, once, keeping ``fields``."""
-    return Unpacked(materialize(unpack_archives(read_archives(spark, root), fields), "unpacked"))
+    return Unpacked(materialize(unpack_archives(read_archives(spark, root), fields, numbered=numbered), "unpacked"))
 
 
 def read_archive_years(spark: SparkSession, root: str, fields: Sequence[str], years: Sequence[int | str]) -> Unpacked:

@@ -17,6 +17,7 @@ import zlib
 from collections.abc import Iterator, Mapping
 from typing import IO
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.csv as arrow_csv
@@ -43,6 +44,7 @@ VERDICT = pa.schema(
 # The grammar of RFC 4180, with LF or CRLF line ends. Arrow's parser alone would let broken quoting through.
 _FIELD = r'(?:"(?:[^"]|"")*"|[^",\r\n]*)'
 _WELL_FORMED = rf"\A{_FIELD}(?:(?:,|\r?\n){_FIELD})*\z"
+_WELL_BEGUN = rf'\A(?:{_FIELD}(?:,|\r?\n))*(?:{_FIELD}\r?|"(?:[^"]|"")*)\z'
 _FIRST_RECORD = re.compile(rb'(?:"[^"]*+"|[^"\n]++)*+')
 
 # What the ZIP and CSV libraries raise on cut-off, corrupted, encrypted or non-UTF-8 content.
@@ -66,26 +68,41 @@ def _checked(block: bytes) -> bytes:
     return block
 
 
-def _end_of_last_record(data: bytes) -> int:
-    """The position after the last line feed outside quotes, or 0."""
-    end, quotes = len(data), data.count(b'"')
-    while (line_feed := data.rfind(b"\n", 0, end)) >= 0:
-        quotes -= data.count(b'"', line_feed, end)
-        if quotes % 2 == 0:
+def _end_of_last_record(data: bytes, quoted: bool) -> int:
+    """The position after the last line feed outside quotes, or 0. ``data`` begins inside quotes if ``quoted``."""
+    end, quotes = len(data), data.count(b'"') + quoted
+    while end >= 0:
+        quote = data.rfind(b'"', 0, end)
+        if quotes % 2 == 0 and (line_feed := data.rfind(b"\n", quote + 1, end)) >= 0:
             return line_feed + 1
-        end = line_feed
+        end, quotes = quote, quotes - 1
     return 0
 
 
+def _state_after(state: bytes, part: bytes) -> bytes:
+    """Check the next ``part`` of an unfinished record. A state is a byte or two that the grammar treats like it all."""
+    begun = state + part
+    if not pc.match_substring_regex(pa.array([begun], pa.large_binary()), _WELL_BEGUN)[0].as_py():
+        raise ValueError("a data member is not RFC 4180 CSV")
+    return b'"' if begun.count(b'"') % 2 else begun[-1:].replace(b'"', b'""')
+
+
 def _record_blocks(member: IO[bytes]) -> Iterator[bytes]:
-    """Cut a member into well-formed blocks of whole records, none of which starts with a blank line."""
-    pending = member.read(len(codecs.BOM_UTF8)).removeprefix(codecs.BOM_UTF8)
-    while (chunk := member.read(BLOCK_BYTES)) or pending:
-        pending += chunk
-        end = _end_of_last_record(pending) if chunk else len(pending)
-        block, pending = _checked(pending[:end]).lstrip(b"\r\n"), pending[end:]
-        if block:
-            yield block
+    """Cut a member into well-formed blocks of whole records, none of which starts with a blank line.
+
+    A record may be of any length, but is checked as it comes, so a stray quote is rejected in the block that holds it.
+    """
+    pending = [member.read(len(codecs.BOM_UTF8)).removeprefix(codecs.BOM_UTF8)]
+    state = _state_after(b"", pending[0])
+    while chunk := member.read(BLOCK_BYTES):
+        if end := _end_of_last_record(chunk, quoted=state == b'"'):
+            if block := _checked(b"".join([*pending, chunk[:end]])).lstrip(b"\r\n"):
+                yield block
+            pending, state = [], b""
+        pending.append(chunk[end:])
+        state = _state_after(state, pending[-1])
+    if block := _checked(b"".join(pending)).lstrip(b"\r\n"):
+        yield block
 
 
 def _split_records(records: list[str]) -> list[list[str]]:
@@ -189,20 +206,26 @@ def inspect_batches(batches: Iterator[pa.RecordBatch], headers: Mapping[str, str
         yield pa.RecordBatch.from_pylist(verdicts, VERDICT).append_column("digest", batch["digest"])
 
 
-def unpacked_schema(headers: Mapping[str, str]) -> pa.Schema:
-    """The columns of a verdict, followed by the wanted fields as text."""
-    return pa.schema([*VERDICT, *(pa.field(field, pa.string()) for field in headers)])
+def unpacked_schema(headers: Mapping[str, str], numbered: bool = False) -> pa.Schema:
+    """The columns of a verdict, followed by the wanted fields as text and, if ``numbered``, the ``record`` number."""
+    fields = [(field, pa.string()) for field in headers]
+    return pa.schema([*VERDICT, *fields, *[("record", pa.int64())] * numbered])
 
 
-def unpack_batches(batches: Iterator[pa.RecordBatch], headers: Mapping[str, str]) -> Iterator[pa.RecordBatch]:
+def unpack_batches(
+    batches: Iterator[pa.RecordBatch], headers: Mapping[str, str], numbered: bool = False
+) -> Iterator[pa.RecordBatch]:
     """The records of the sound archives, which have no ``status``, and one verdict row per archive."""
-    schema = unpacked_schema(headers)
+    schema = unpacked_schema(headers, numbered)
     for batch in batches:
         verdicts = []
         for verdict, content in _archives(batch):
+            records = 0
             for table in _sound_records(content, headers, verdict):
                 path = pa.repeat(pa.scalar(verdict["archive_path"], pa.string()), table.num_rows)
                 blanks = [pa.nulls(table.num_rows, kind) for kind in VERDICT.types[1:]]
-                yield from pa.table([path, *blanks, *table.columns], schema=schema).to_batches()
+                numbers = [np.arange(records, records + table.num_rows)] * numbered
+                records += table.num_rows
+                yield from pa.table([path, *blanks, *table.columns, *numbers], schema=schema).to_batches()
             verdicts.append(verdict)
         yield pa.RecordBatch.from_pylist(verdicts, schema)

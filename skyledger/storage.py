@@ -33,6 +33,19 @@ def is_finished(spark: SparkSession, folder: str) -> bool:
     return exists(spark, join(folder, FINISHED_MARKER))
 
 
+def finished_at(spark: SparkSession, folder: str) -> int | None:
+    """When the last Spark write to ``folder`` ran to its end, in milliseconds; None if it did not."""
+    filesystem, marker = _resolve(spark, join(folder, FINISHED_MARKER))
+    return filesystem.getFileStatus(marker).getModificationTime() if filesystem.exists(marker) else None
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a path that must be free."""
+    filesystem, location = _resolve(spark, target)
+    if filesystem.exists(location) or not filesystem.rename(_resolve(spark, source)[1], location):
+        raise FileExistsError(f"{target} was created by another writer")
+
+
 def list_names(spark: SparkSession, folder: str, *, folders_only: bool = False) -> list[str]:
     """The sorted names directly inside ``folder``; none if it does not exist."""
     filesystem, location = _resolve(spark, folder)
@@ -40,10 +53,17 @@ def list_names(spark: SparkSession, folder: str, *, folders_only: bool = False)
     return sorted(entry.getPath().getName() for entry in entries if not folders_only or entry.isDirectory())
 
 
-def input_files(rows: DataFrame) -> list[str]:
-    """``rows.inputFiles()`` in one call to the JVM, rather than one for each of possibly millions of files."""
-    encoder = getattr(rows.sparkSession._jvm, "com.fasterxml.jackson.databind.ObjectMapper")()
-    return json.loads(encoder.writeValueAsString(rows._jdf.inputFiles()))
+def input_file_count(rows: DataFrame) -> int:
+    """The number of files behind ``rows``."""
+    return len(rows._jdf.inputFiles())
+
+
+def input_files(rows: DataFrame) -> DataFrame:
+    """The ``uri`` of each file behind ``rows``, from Spark's own listing, which stays in the JVM."""
+    spark, jvm = rows.sparkSession, rows.sparkSession._jvm
+    uris = getattr(jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(rows._jdf.inputFiles())
+    listing = spark._jsparkSession.createDataset(uris, getattr(jvm, "org.apache.spark.sql.Encoders").STRING())
+    return DataFrame(listing.toDF(), spark).toDF("uri")
 
 
 def total_bytes(spark: SparkSession, path: str) -> int:
@@ -76,9 +96,7 @@ def commit_json(spark: SparkSession, path: str, content: Any) -> None:
     """Create a new file that readers see either whole or not at all."""
     draft = unique_path(posixpath.dirname(path), "draft")
     write_json(spark, draft, content)
-    filesystem, location = _resolve(spark, path)
-    if filesystem.exists(location) or not filesystem.rename(_resolve(spark, draft)[1], location):
-        raise FileExistsError(f"{path} was created by another writer")
+    rename(spark, draft, path)
 
 
 class OwnedPaths:

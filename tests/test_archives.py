@@ -2,6 +2,7 @@
 
 import csv
 import io
+import os
 import re
 import zipfile
 from unittest import mock
@@ -11,8 +12,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from skyledger import cli, storage
 from skyledger.jobs import archives as jobs
 from skyledger.jobs import chains
+from skyledger.jobs.deliveries import flight_corrections_upsert
+from skyledger.jobs.feeds import export_flight_feeds
+from skyledger.operators.feeds import feed_texts
 from skyledger.operators.itineraries import BRIEF_ANSWER
 from skyledger.plans import archives as queries
 from skyledger.plans import trips_sql
@@ -25,7 +30,7 @@ from skyledger.sources.tables import table_path
 from skyledger.streaming.ingest import stream_archive_ingest
 from skyledger.streaming.runner import CATCH_UP
 from tests import odd_tables
-from tests.helpers import assert_rows, bag, day, physical_plan, run_sql, table_rows, write_file, zipped
+from tests.helpers import assert_rows, bag, day, physical_plan, run_sql, table_rows, text_lines, write_file, zipped
 
 DELAY = (r"-?[0-9]+(\.[0-9]+)?", float)
 TYPED = {
@@ -164,6 +169,38 @@ def test_the_written_extract_holds_the_records_and_skipped_archives_are_listed(s
     assert skipped["2008/two_lacks.zip"].detail == "FlightDate,Dest"
 
 
+def test_a_code_with_a_comma_or_a_line_break_never_comes_back_as_another_airport(spark, tmp_path, output):
+    # Made up for the test, with the odd codes on purpose.
+    write_file(tmp_path / "root" / "2008" / "a.zip", zipped({"a.csv": 'Origin,Dest\n"A,1",B\n"C\nD",E\nF,G\n'}))
+    routes = jobs.archive_route_extract(spark, str(tmp_path / "root"), output)
+    assert_rows(routes, [("A,1", "B"), ("C\nD", "E"), ("F", "G")])
+    assert_rows(read_flights(spark, f"{output}/routes", ROUTE_LAYOUT), [("F", "G")])
+    assert_rows(spark.read.parquet(f"{output}/quarantine"), [("A,1", "B"), ("C\nD", "E")])
+    assert storage.read_json(spark, f"{output}/summary.json") == {"quarantined": 2}
+
+
+def test_the_flight_table_feeds_the_delay_reports_and_the_merges(spark, tmp_path):
+    root, table = str(tmp_path / "root"), f"{tmp_path}/typed/table"
+
+    def receive(name: str, seconds: int, *delays: str) -> dict:
+        records = [f"2008-01-05,6,0700,C1,7,AAA,BBB,0,{delay}" for delay in delays]
+        member = "\n".join([",".join(map(ARCHIVE_HEADERS.get, FLIGHT_FIELDS)), *records])
+        write_file(path := tmp_path / "root" / "2008" / name, zipped({"a.csv": member}))
+        os.utime(path, (seconds, seconds))
+        jobs.archive_flight_table(spark, root, f"{tmp_path}/typed")
+        return {row.flight_id: (row.arr_delay, row.loaded_on) for row in spark.read.parquet(table).collect()}
+
+    first, both = receive("z.zip", 1_201_823_999, "10", ""), receive("a.zip", 1_201_824_000, "-3", "4")
+    assert first.items() < both.items() and len(both) == 4
+    assert {loaded_on for _, loaded_on in both.values()} == {day("2008-01-31"), day("2008-02-01")}
+    export_flight_feeds(spark, table, f"{tmp_path}/feeds")
+    cli.main(["route_arrival_delay", f"{tmp_path}/feeds/extract", f"{tmp_path}/means"])
+    assert text_lines(tmp_path, "means", "report") == ["AAA,BBB\t3.67"]
+    current = flight_corrections_upsert(spark, table, f"{tmp_path}/current")
+    assert_rows(current.select("arr_delay", "versions"), [(4.0, 4)])
+    assert "flight_id" not in feed_texts(spark.read.parquet(table).drop("flight_id")).columns
+
+
 def test_only_the_folder_of_the_year_is_listed(spark, root):
     assert {path.split("/")[-2] for path in read_archives(spark, root, [2008]).inputFiles()} == {"2008"}
 
@@ -187,7 +224,7 @@ def test_trip_search_resumes_after_its_last_finished_stage(spark, odd_data, root
     arguments = (spark, root, "2008", table_path(odd_data, "trip_requests"), output)
     with mock.patch.object(chains, "find_itineraries", side_effect=InterruptedError), pytest.raises(InterruptedError):
         chains.archive_to_itineraries(*arguments)
-    with mock.patch.multiple(chains, unpack_archives=None, write_extract=None, store_best_legs=None):
+    with mock.patch.multiple(chains, unpack_archives=None, store_extract=None, store_best_legs=None):
         answers = chains.archive_to_itineraries(*arguments).select(*BRIEF_ANSWER)
     assert_rows(answers, run_sql(extracted, trips_sql.FIND_ITINERARIES).select(*BRIEF_ANSWER).fetchall())
     assert answers.where("found").count() > 0
@@ -269,5 +306,13 @@ def test_one_broken_record_makes_the_whole_archive_unreadable(tail):
         assert unpack(b"O,D\n" + b"AAA,BBB\n" * 20 + tail) == ("unreadable", [])
 
 
+def test_a_stray_quote_is_rejected_without_reading_on():
+    # Made up for the test, with the damage on purpose.
+    member = io.BytesIO(b'O,D\nin"side,B\n' + b"AAA,BBB\n" * 1000)
+    with mock.patch.object(unzip, "BLOCK_BYTES", 64), pytest.raises(ValueError, match="RFC 4180"):
+        list(unzip._record_blocks(member))
+    assert member.tell() < 100
+
+
 def test_a_byte_order_mark_and_leading_blank_lines_are_not_part_of_the_header():
     assert unpack("\ufeff\r\n\nO,D\r\nNA,null") == ("ok", [("NA", "null")])

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamReader
 from skyledger.address import CASSANDRA, KAFKA, Address
 from skyledger.jobs.feeds import decode_flight_lines, export_flight_feeds
 from skyledger.schema import DELAY_LAYOUT, LEG_LAYOUT, ROUTE_LAYOUT, WIDE_LAYOUT
+from skyledger.sinks.tables import mirror_rows, write_result_table
 from skyledger.sinks.text import write_extract, write_keyed_text
 from skyledger.sinks.topics import publish_flights
 from skyledger.sources.lines import read_flights
@@ -105,6 +106,35 @@ def test_a_folder_with_other_files_is_not_replaced(flights, tmp_path):
     assert (tmp_path / "notes.txt").exists()
 
 
+def test_a_failed_rewrite_leaves_the_earlier_output_readable(spark, tmp_path, output):
+    write_result_table(spark.range(2), output)
+    with pytest.raises(Exception, match="halfway"):
+        write_result_table(spark.range(9).selectExpr("if(id < 8, id, raise_error('halfway')) AS id"), output)
+    assert_rows(spark.read.parquet(output), [(0,), (1,)])
+    assert_rows(write_result_table(spark.range(5, 6), output), [(5,)])
+    assert [path.name for path in tmp_path.iterdir()] == ["output"]
+
+
+def test_the_output_of_another_run_is_set_aside_and_not_removed(spark, tmp_path, output):
+    spark.range(2).write.parquet(output)
+    assert_rows(write_result_table(spark.range(5, 6), output), [(5,)])
+    assert_rows(spark.read.parquet(*map(str, tmp_path.glob("_replaced-output-*/part-*"))), [(0,), (1,)])
+
+
+def test_a_mirror_can_have_columns_of_its_own(spark, output):
+    means = spark.createDataFrame([("AAA", "C1", 3, 1.5)], "origin string, carrier string, flights int, mean double")
+    mirror_rows(means, f"{output}?columns=origin:airport,carrier,mean:delay")
+    assert spark.read.parquet(output).first().asDict() == {"airport": "AAA", "carrier": "C1", "delay": 1.5}
+
+
+def test_a_flight_that_no_message_can_carry_is_quarantined_or_refused(spark, tmp_path, output):
+    flights, quarantine = flight_table(spark, [{"origin": "A,1"}, {"dest": "B"}]), str(tmp_path / "quarantine")
+    with pytest.raises(Exception, match="no quarantine"):
+        publish_flights(flights, output, ROUTE_LAYOUT)
+    assert publish_flights(flights, output, ROUTE_LAYOUT, quarantine) == spark.read.parquet(quarantine).count() == 1
+    assert_rows(spark.read.parquet(output).select("payload"), [(",B",)])
+
+
 def test_malformed_lines_are_quarantined_unchanged(spark, tmp_path, output):
     write_file(tmp_path / "in" / "2008-03" / "a b+c.csv", [*SOUND_LINES, *BAD_LINES])
     table = decode_flight_lines(spark, str(tmp_path / "in"), output)
