@@ -12,6 +12,7 @@ from skyledger import storage
 from skyledger.functions.formatting import flight_line
 from skyledger.functions.schedule import AFTERNOON, MORNING, month_start
 from skyledger.operators import itineraries, legs
+from skyledger.operators.days import days_of, on_days
 from skyledger.operators.legs import BEST_LEG_COLUMNS, KEY_COLUMNS, LEG_KEY, MONTH_PARTITION
 from skyledger.schema import LEG_LAYOUT
 from skyledger.sinks.tables import mirror_rows, write_result_table
@@ -38,24 +39,30 @@ def best_legs(spark: SparkSession, lines: str, output: str, *, mirror: str | Non
     return stored
 
 
+def _answer(stored: DataFrame, requests: DataFrame, output: str) -> DataFrame:
+    needed = on_days(stored, days_of(requests, (0, itineraries.GAP_DAYS)))
+    return write_result_table(itineraries.find_itineraries(needed, requests), storage.join(output, "answers"))
+
+
 def find_itineraries(spark: SparkSession, table: str, requests: str, output: str) -> DataFrame:
-    """Answer a table of trip requests from a best-leg table, and write ``<output>/answers``."""
-    answers = itineraries.find_itineraries(read_best_legs(spark, table), read_stored(spark, requests))
-    return write_result_table(answers, storage.join(output, "answers"))
+    """Answer a table of trip requests from the days they need of a best-leg table, and write ``<output>/answers``."""
+    return _answer(read_best_legs(spark, table), read_stored(spark, requests), output)
 
 
 def live_itineraries(spark: SparkSession, table: str, requests: str, output: str) -> DataFrame:
     """Answer trip requests from the leg stream's table as of its last finished write, and write ``<output>/answers``.
 
-    The stream can go on running: both legs of every trip come from the same version of the table.
+    Only the requested legs are looked up. The stream can go on running: both legs of every trip come from the same
+    version of the table.
     """
-    answers = itineraries.find_itineraries(VersionedTable(spark, table).read(), read_stored(spark, requests))
-    return write_result_table(answers, storage.join(output, "answers"))
+    asked = read_stored(spark, requests)
+    return _answer(VersionedTable(spark, table).read(among=itineraries.needed_legs(asked).distinct()), asked, output)
 
 
 def lookup_legs(spark: SparkSession, table: str, lookups: str, output: str) -> DataFrame:
     """Fetch the best leg for each row of a table of lookups, and write ``<output>/answers``."""
-    answers = legs.lookup_legs(read_best_legs(spark, table), read_stored(spark, lookups))
+    asked = read_stored(spark, lookups)
+    answers = legs.lookup_legs(on_days(read_best_legs(spark, table), days_of(asked)), asked)
     return write_result_table(answers, storage.join(output, "answers"))
 
 

@@ -104,16 +104,20 @@ def first_offers(messages: DataFrame) -> DataFrame:
     return usable_legs(messages).groupBy(*LEG_KEY, "arr_delay").agg(first).select(*LEG_KEY, "arr_delay", "first.*")
 
 
-def best_leg_changes(offers: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+def best_leg_changes(offers: DataFrame, earlier: DataFrame | None = None, *, any_order: bool = False) -> DataFrame:
     """The ``first_offers`` that, in ``message_id`` order, are strictly below their key's ``previous_delay``.
 
-    ``earlier`` holds the changes found before these messages.
+    ``earlier`` holds the changes found before these messages. Unless ``any_order``, those of a key must have lower ids.
     """
     before = Window.partitionBy(*LEG_KEY).orderBy("message_id").rowsBetween(Window.unboundedPreceding, -1)
     previous, key = F.min("arr_delay").over(before), list(LEG_KEY)
     if earlier is not None:
-        standing = earlier.join(offers, key, "left_semi").groupBy(key).agg(F.min("arr_delay").alias("standing"))
-        offers, previous = offers.join(standing, key, "left"), F.least(previous, "standing")
+        logged = earlier.join(offers, key, "left_semi").groupBy(key)
+        logged = logged.agg(F.min("arr_delay").alias("standing"), F.max("message_id").alias("last_id"))
+        complaint = F.format_string("Message %d arrived after message %d was logged", "message_id", "last_id")
+        is_overtaken = (F.col("message_id") < F.col("last_id")) & (not any_order)
+        standing = F.when(is_overtaken, F.raise_error(complaint)).otherwise(F.col("standing"))
+        offers, previous = offers.join(logged, key, "left"), F.least(previous, standing)
     return (
         offers.withColumn("previous_delay", previous)
         .where(F.col("previous_delay").isNull() | (F.col("arr_delay") < F.col("previous_delay")))

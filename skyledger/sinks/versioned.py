@@ -58,8 +58,12 @@ class VersionedTable:
         versions = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
         self._head = _Commit(**storage.read_json(spark, self._commit_path(max(versions)))) if versions else _Commit()
 
+    @property
+    def version(self) -> int:
+        return self._head.version
+
     def exists(self) -> bool:
-        return self._head.version > 0
+        return self.version > 0
 
     def deliveries(self) -> list[str]:
         """The names of the deliveries in the table, in the order in which they were applied."""
@@ -86,11 +90,11 @@ class VersionedTable:
             rows = rows.join(among, self._head.keys, "left_semi")
         return (_newest(rows, self._head.keys) if len(self._head.generations) > 1 else rows).drop(_VERSION)
 
-    def read_with_superseded(self) -> DataFrame:
-        """A plain scan, in which a key's earlier rows may still appear beside its current one."""
+    def read_with_superseded(self, since: int = 0) -> DataFrame:
+        """A plain scan of the rows written after version ``since``, in which a key's earlier rows may still appear."""
         if not self.exists():
             raise FileNotFoundError(f"Nothing has been committed to {self._path}")
-        return self._scan(list(self._head.generations))
+        return self._scan(list(self._head.generations)).where(F.col(_VERSION) > since)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], write_id: WriteId) -> None:
         """Make ``rows``, which has one row per key, current. Nothing happens if the table holds ``write_id``."""

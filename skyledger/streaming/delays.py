@@ -18,7 +18,14 @@ from skyledger.sinks.tables import write_result_table
 from skyledger.sinks.text import write_keyed_text
 from skyledger.sources.lines import read_flights
 from skyledger.sources.topics import read_flight_stream
-from skyledger.streaming.runner import REFRESH_INTERVAL, SnapshotWriter, Trigger, snapshot_stream, upsert_stream
+from skyledger.streaming.runner import (
+    CATCH_UP,
+    REFRESH_INTERVAL,
+    SnapshotWriter,
+    Trigger,
+    snapshot_stream,
+    upsert_stream,
+)
 
 _HISTORY_SCHEMA = "origin string, dest string, carrier string, history_flights bigint, total double"
 
@@ -27,11 +34,12 @@ def _running_means(spark: SparkSession, topic: str, report: MeanDelay) -> DataFr
     return delays.mean_delay(read_flight_stream(spark, topic, DELAY_LAYOUT, report.fields), report)
 
 
-def _mean_lines(keys: Sequence[str], order: Sequence[str] | None = None) -> SnapshotWriter:
-    def write(means: DataFrame, folder: str) -> None:
-        write_keyed_text(means, folder, keys, two_decimals(F.col("avg_delay")), order=order, separator=" ")
+def _write_means(means: DataFrame, folder: str, keys: Sequence[str], order: Sequence[str] | None) -> None:
+    write_keyed_text(means, folder, keys, two_decimals(F.col("avg_delay")), order=order, separator=" ")
+
 
-    return write
+def _mean_lines(keys: Sequence[str], order: Sequence[str] | None = None) -> SnapshotWriter:
+    return lambda table, folder: _write_means(table.read(), folder, keys, order)
 
 
 def stream_mean_delay(
@@ -53,10 +61,20 @@ def stream_mean_delay(
 def stream_weekday_arrival_delay(
     spark: SparkSession, topic: str, output: str, *, trigger: Trigger = REFRESH_INTERVAL
 ) -> StreamingQuery:
-    """Keep the mean arrival delay of all seven weekdays; a day without messages shows 0.00."""
-    means = _running_means(spark, topic, delays.WEEKDAY_ARRIVAL)
-    lines = _mean_lines(["weekday"], order=["day_of_week"])
-    return snapshot_stream(means, output, delays.weekday_board, trigger, snapshot=lines)
+    """Keep the mean arrival delay of all seven weekdays. A day shows 0.00 until its first message, from the start."""
+    means, snapshot = _running_means(spark, topic, delays.WEEKDAY_ARRIVAL), storage.join(output, "snapshot")
+    layout = ["weekday"], ["day_of_week"]
+
+    def show_a_quiet_week() -> None:
+        if not storage.exists(spark, snapshot):
+            _write_means(delays.weekday_board(spark.createDataFrame([], means.schema).limit(0)), snapshot, *layout)
+
+    if trigger is not CATCH_UP:
+        show_a_quiet_week()
+    query = snapshot_stream(means, output, delays.weekday_board, trigger, snapshot=_mean_lines(*layout))
+    if trigger is CATCH_UP:
+        show_a_quiet_week()
+    return query
 
 
 def stream_carrier_ranking(

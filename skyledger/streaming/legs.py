@@ -1,31 +1,36 @@
 """Best legs, their changes and the trips that depend on them, from the leg topic."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import contextlib
+import json
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from skyledger import storage
 from skyledger.address import Address
 from skyledger.functions.formatting import flight_line
-from skyledger.functions.schedule import between_days
 from skyledger.operators import itineraries
+from skyledger.operators.days import days_of, on_days
 from skyledger.operators.itineraries import BRIEF_ANSWER, GAP_DAYS, TRIP
 from skyledger.operators.legs import BEST_LEG_COLUMNS, KEY_COLUMNS, LEG_KEY, best_leg_changes, best_legs, first_offers
 from skyledger.schema import LEG_LAYOUT
 from skyledger.scratch import cached, materialized
-from skyledger.sinks.text import write_keyed_text
+from skyledger.sinks.text import keyed_line, replace_days
 from skyledger.sinks.versioned import VersionedTable, job_table
 from skyledger.sources.topics import read_flight_stream, read_request_stream
 from skyledger.streaming.runner import REFRESH_INTERVAL, Trigger, maintain_table, start, upsert_stream
 
 
-def _leg_lines(legs: DataFrame, folder: str) -> None:
-    write_keyed_text(legs, folder, KEY_COLUMNS, flight_line(LEG_LAYOUT), separator=" ")
-
-
-def _dates_around(batch: DataFrame, days: int = 0) -> Column:
-    """The test that narrows a stored table to the flight dates of ``batch``, give or take ``days``."""
-    day = F.unix_date("flight_date")
-    return between_days("flight_date", *batch.agg(F.min(day) - days, F.max(day) + days).first())
+def _leg_lines(table: VersionedTable, folder: str) -> None:
+    """Rewrite the days that changed since the table version that the snapshot last showed."""
+    spark, marker = table.read_with_superseded().sparkSession, storage.join(folder, "_version.json")
+    shown = 0
+    with contextlib.suppress(json.JSONDecodeError):
+        shown = storage.read_json(spark, marker) if storage.exists(spark, marker) else 0
+    legs = on_days(table.read(), days_of(table.read_with_superseded(since=shown))) if shown else table.read()
+    replace_days(legs, folder, keyed_line(KEY_COLUMNS, flight_line(LEG_LAYOUT), " "))
+    storage.write_json(spark, marker, table.version)
 
 
 def stream_best_legs(
@@ -39,27 +44,29 @@ def stream_best_legs(
 ) -> StreamingQuery:
     """Keep the least delayed flight so far per slot, date and route, as a table and as ``key flight`` lines.
 
-    The table takes only the keys of each batch, but the ``snapshot`` is written whole; turn it off for a long history.
+    The table takes only the keys of each batch. The ``snapshot`` has a folder per date, and only theirs are rewritten.
     """
     legs = best_legs(read_flight_stream(spark, topic, LEG_LAYOUT))
     return upsert_stream(legs, output, LEG_KEY, trigger, snapshot=_leg_lines if snapshot else None, mirror=mirror)
 
 
 def stream_best_leg_changes(
-    spark: SparkSession, topic: str, output: str, *, trigger: Trigger = REFRESH_INTERVAL
+    spark: SparkSession, topic: str, output: str, *, trigger: Trigger = REFRESH_INTERVAL, any_order: bool = False
 ) -> StreamingQuery:
     """Log every message that lowers the best arrival delay of its slot, date and route.
 
-    Batches are taken in order of arrival, and the messages of a batch in order of id. The log is its own state: a
-    batch reads back only the keys it touches, and one commit covers both the output and the state.
+    Messages count in order of id, so one that arrives after a change with a higher id was logged for its key fails the
+    job. With ``any_order``, as a Kafka topic of several partitions needs, it counts as of its arrival instead.
+
+    The log is its own state: a batch reads back only the days it touches, and one commit covers output and state.
     """
     if Address.parse(topic).format == "text":
         raise ValueError("A change log needs the order of the messages, and lines of text have no ids")
 
     def record(log: VersionedTable, messages: DataFrame, batch_id: int) -> None:
         with cached(first_offers(messages)) as offers:
-            earlier = log.read().where(_dates_around(offers)) if log.exists() else None
-            log.append(best_leg_changes(offers, earlier), batch_id)
+            earlier = on_days(log.read(), days_of(offers)) if log.exists() else None
+            log.append(best_leg_changes(offers, earlier, any_order=any_order).sortWithinPartitions(*LEG_KEY), batch_id)
 
     messages = read_flight_stream(spark, topic, LEG_LAYOUT).select("message_id", *LEG_LAYOUT)
     return maintain_table(messages, "append", record, output, trigger)
@@ -78,15 +85,15 @@ def stream_trip_watch(
 
     def update(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            concerned = _dates_around(batch, GAP_DAYS)
+            concerned = days_of(batch, (-GAP_DAYS, 0, GAP_DAYS))
             changed = batch.where(~is_request).select(*BEST_LEG_COLUMNS)
             legs.upsert(changed, LEG_KEY, batch_id)
             due = batch.where(is_request).select("request_id", *TRIP)
             if answers.exists():
-                watched = answers.read_with_superseded().where(concerned).select(*due.columns)
+                watched = on_days(answers.read_with_superseded(), concerned).select(*due.columns)
                 due = itineraries.requests_using(watched, changed).unionByName(due)
             with materialized(due, "due-requests") as asked:
-                needed = legs.read(among=itineraries.needed_legs(asked).distinct()).where(concerned)
+                needed = on_days(legs.read(among=itineraries.needed_legs(asked).distinct()), concerned)
                 found = itineraries.find_itineraries(needed, asked)
                 answers.upsert(found.select(*BRIEF_ANSWER, *TRIP), ["flight_date", "request_id"], batch_id)
 

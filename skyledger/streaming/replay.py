@@ -8,41 +8,49 @@ from pyspark.sql.streaming import StreamingQuery
 
 from skyledger import storage
 from skyledger.scratch import scratch_folder
-from skyledger.session import estimated_bytes, tasks_for
+from skyledger.session import session_settings, tasks_for
 from skyledger.sinks.tables import write_result_table
 from skyledger.sinks.versioned import job_table
 from skyledger.sources.tables import table_path
-from skyledger.streaming.runner import CatchUp
+from skyledger.streaming.runner import CATCH_UP
 
 BATCHES = 3
+MAX_BATCH_BYTES = 32 << 30
 
 # Called as ``job(spark, *topics, output, trigger=..., **options)``.
 StreamingJob = Callable[..., StreamingQuery]
 
 
 def backfill(
-    spark: SparkSession, job: StreamingJob, tables: Sequence[str], output: str, *, batches: int = BATCHES, **options
+    spark: SparkSession,
+    job: StreamingJob,
+    tables: Sequence[str],
+    output: str,
+    *,
+    batches: int = BATCHES,
+    state_partitions: int | None = None,
+    **options,
 ) -> None:
-    """Run ``job`` with the Parquet ``tables`` as its topics, in at least ``batches`` micro-batches in any order.
+    """Run ``job`` with the Parquet ``tables`` as its topics, in ``batches`` or more micro-batches in any order.
 
     A stop loses only the batch in progress. A table is streamed where it lies, unless it has too few files for that
     many batches; then it is first dealt out to a folder under ``output``, and a resumed backfill keeps to that copy.
+    A new checkpoint gets ``state_partitions`` partitions, by default the session's number of shuffle partitions.
     """
     copies = [storage.join(output, f"dealt-{number}") for number in range(len(tables))]
     topics = [_paced(spark, table, copy, batches) for table, copy in zip(tables, copies)]
-    size = sum(storage.total_bytes(spark, table) for table in tables)
-    job(spark, *topics, output, trigger=CatchUp(size), **options)
+    with session_settings(spark, {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {}):
+        job(spark, *topics, output, trigger=CATCH_UP, **options)
 
 
 def _paced(spark: SparkSession, table: str, copy: str, batches: int) -> str:
     """The address from which a stream gets ``table``, whose first column is an id, in ``batches`` or more."""
-    rows = spark.read.parquet(table)
-    files = len(storage.input_files(rows))
-    if files >= max(batches, 2) and not storage.exists(spark, copy):
-        return f"{table}?maxFilesPerTrigger={files // batches}"
-    files_per_batch = tasks_for(spark, storage.total_bytes(spark, table) // batches)
+    rows, batch_bytes = spark.read.parquet(table), min(storage.total_bytes(spark, table) // batches, MAX_BATCH_BYTES)
+    if storage.input_file_count(rows) >= max(batches, 2) and not storage.exists(spark, copy):
+        return f"{table}?maxBytesPerTrigger={batch_bytes}"
+    files_per_batch = tasks_for(spark, batch_bytes)
     if not storage.is_finished(spark, copy):
-        write_result_table(rows.repartitionByRange(batches * files_per_batch, rows.columns[0]), copy)
+        write_result_table(rows.repartition(batches * files_per_batch, rows.columns[0]), copy)
     return f"{copy}?maxFilesPerTrigger={files_per_batch}"
 
 
@@ -59,12 +67,12 @@ def replay_in_order(job: StreamingJob, table: DataFrame, order: Column, *, batch
     The rows are delivered to a new topic folder in ``batches`` instalments. After each, the job resumes from its
     checkpoint, catches up and stops, as it would under a scheduler. Returns the job's output folder.
     """
-    spark, trigger = table.sparkSession, CatchUp(estimated_bytes(table))
+    spark = table.sparkSession
     output = scratch_folder(spark, "replay")
     topic = storage.join(output, "topic.parquet")
     for rows in _consecutive_ranges(table, order, batches):
         rows.write.mode("append").parquet(topic)
-        job(spark, topic, output, trigger=trigger, **options)
+        job(spark, topic, output, trigger=CATCH_UP, **options)
     return output
 
 

@@ -6,32 +6,27 @@ Starting a job on the same folder resumes it. A new folder reads the topic again
 A job's ``trigger`` is the time between refreshes, and the job returns as soon as its stream runs. With ``CATCH_UP``
 it works through what is waiting and returns when that is done. No job sets a watermark: results are cumulative, and a
 message counts however late it comes.
+
+A stream has as many state partitions as ``spark.sql.shuffle.partitions`` when it first starts, and keeps them for the
+life of its checkpoint.
 """
 
 import contextlib
 import time
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from skyledger import storage
 from skyledger.scratch import cached, run_through
-from skyledger.session import session_settings, tasks_for
+from skyledger.session import session_settings
 from skyledger.sinks.tables import mirror_rows
 from skyledger.sinks.versioned import VersionedTable, job_table
 
 
-@dataclass(frozen=True)
 class CatchUp:
-    """The trigger that works through what is waiting and then stops.
-
-    ``input_bytes`` is all that the stream will ever read, if that is known. The stream then takes no more state
-    partitions than it needs, as each costs several files in every batch.
-    """
-
-    input_bytes: int | None = None
+    """The trigger that works through what is waiting and then stops."""
 
 
 REFRESH_SECONDS = 10
@@ -39,8 +34,8 @@ REFRESH_INTERVAL = f"{REFRESH_SECONDS} seconds"
 CATCH_UP = CatchUp()
 
 Trigger = str | CatchUp
-# Writes the current result as text into the given folder.
-SnapshotWriter = Callable[[DataFrame, str], None]
+# Brings the text in the given folder up to date with the table.
+SnapshotWriter = Callable[[VersionedTable, str], None]
 # Stores one micro-batch in the table, under the batch's id.
 BatchWriter = Callable[[VersionedTable, DataFrame, int], None]
 
@@ -53,20 +48,14 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-
 
 def start(spark: SparkSession, writer: DataStreamWriter, output: str, trigger: Trigger) -> StreamingQuery:
     """Start a stream whose checkpoint is under ``output``, and wait for it if it only has to catch up."""
     writer = writer.option("checkpointLocation", storage.join(output, "checkpoint"))
     settings = {key: value for key, value in _STATE_DEFAULTS.items() if spark.conf.get(key, None) is None}
-    if not isinstance(trigger, CatchUp):
-        with session_settings(spark, settings):
-            return writer.trigger(processingTime=trigger).start()
-    if trigger.input_bytes is not None:
-        partitions = min(tasks_for(spark, trigger.input_bytes), int(spark.conf.get(_SHUFFLE_PARTITIONS)))
-        settings[_SHUFFLE_PARTITIONS] = str(partitions)
     with session_settings(spark, settings):
+        if not isinstance(trigger, CatchUp):
+            return writer.trigger(processingTime=trigger).start()
         query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
     return query
@@ -82,8 +71,8 @@ def maintain_table(
 ) -> StreamingQuery:
     """Give each micro-batch of ``stream`` to ``write`` exactly once, and keep a ``snapshot`` of ``<output>/table``.
 
-    A snapshot is written whole. While a job catches up its batches follow without a pause, so it is then refreshed
-    only every ``REFRESH_SECONDS`` and at the end.
+    While a job catches up its batches follow without a pause, so the snapshot is then refreshed only every
+    ``REFRESH_SECONDS`` and at the end.
     """
     spark, catching_up = stream.sparkSession, isinstance(trigger, CatchUp)
     table, refreshed_at, is_current = job_table(spark, output), time.monotonic(), False
@@ -91,7 +80,7 @@ def maintain_table(
     def refresh() -> None:
         nonlocal refreshed_at, is_current
         if snapshot and table.exists() and not is_current:
-            snapshot(table.read(), storage.join(output, "snapshot"))
+            snapshot(table, storage.join(output, "snapshot"))
             refreshed_at, is_current = time.monotonic(), True
 
     def store(batch: DataFrame, batch_id: int) -> None:

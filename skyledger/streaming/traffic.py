@@ -24,7 +24,8 @@ def stream_top_airports(
     There is no snapshot until an airport has been counted.
     """
 
-    def snapshot(top: DataFrame, folder: str) -> None:
+    def snapshot(table: VersionedTable, folder: str) -> None:
+        top = table.read()
         if storage.is_finished(spark, folder) or not top.isEmpty():
             write_keyed_text(top, folder, ["airport"], "flights", order=["rank"], separator=" ")
 
@@ -50,9 +51,9 @@ def stream_approx_busiest_routes(
         earlier = summary.read() if summary.exists() else None
         summary.replace(count_frequent_routes(routes, earlier, round(5 / share)), batch_id)
 
-    def snapshot(summary: DataFrame, folder: str) -> None:
-        order = [F.desc("flights"), *ROUTE_LAYOUT]
-        write_keyed_text(frequent_routes(summary, share), folder, ROUTE_LAYOUT, "flights", order=order, separator=" ")
+    def snapshot(summary: VersionedTable, folder: str) -> None:
+        busy, order = frequent_routes(summary.read(), share), [F.desc("flights"), *ROUTE_LAYOUT]
+        write_keyed_text(busy, folder, ROUTE_LAYOUT, "flights", order=order, separator=" ")
 
     routes = read_flight_stream(spark, topic, ROUTE_LAYOUT).select(*ROUTE_LAYOUT)
     return maintain_table(routes, "append", count, output, trigger, snapshot)

@@ -85,6 +85,8 @@ def test_a_timed_trigger_refreshes_the_snapshot_while_the_job_runs(spark, tmp_pa
 
 def test_every_weekday_snapshot_has_seven_days(spark, tmp_path):
     run = Run(spark, tmp_path, delays.stream_weekday_arrival_delay)
+    run.start(CATCH_UP)
+    assert [line[-5:] for line in run.snapshot()] == [" 0.00"] * 7
     run.send(delay(4), delay(-4.25), delay(7, weekday=7), delay(9, weekday=8))
     quiet = [f"{name}DAY 0.00" for name in ("TUES", "WEDNES", "THURS", "FRI", "SATUR")]
     assert run.snapshot() == ["MONDAY -0.12", *quiet, "SUNDAY 7.00"]
@@ -127,13 +129,38 @@ def test_a_late_better_leg_leaves_the_other_slot_alone(spark, tmp_path):
     run = Run(spark, tmp_path, legs.stream_best_legs)
     run.send("2008-01-01,0700,C1,1,AAA,BBB,5", "2008-01-01,1900,C1,2,AAA,BBB,5", "2008-06-01,1900,C1,3,AAA,BBB,0")
     run.send("2008-01-01,800,C1,4,AAA,BBB,4.5", "2008-01-01,2000,C1,5,AAA,BBB,5")
-    assert run.snapshot() == [
+    assert sorted(line for day in Path(run.output, "snapshot").iterdir() for line in text_lines(day)) == [
         "A,2008-01-01,AAA,BBB 2008-01-01,1900,C1,2,AAA,BBB,5.00",
         "A,2008-06-01,AAA,BBB 2008-06-01,1900,C1,3,AAA,BBB,0.00",
         "B,2008-01-01,AAA,BBB 2008-01-01,0800,C1,4,AAA,BBB,4.50",
     ]
 
 
+def test_a_batch_rewrites_only_the_snapshot_of_its_own_days(spark, tmp_path):
+    run = Run(spark, tmp_path, legs.stream_best_legs)
+
+    def files() -> set[Path]:
+        return set(Path(run.output, "snapshot").glob("*/part-*"))
+
+    run.send(*(f"2008-01-0{date},0700,C1,1,AAA,BBB,5" for date in (1, 2, 3)))
+    before = files()
+    run.send_and_crash("2008-01-02,0700,C1,2,AAA,BBB,4")
+    run.send()
+    assert {path.parent.name for path in before ^ files()} == {"flight_date=2008-01-02"}
+    assert [path.read_text()[-5:] for path in sorted(files())] == ["5.00\n", "4.00\n", "5.00\n"]
+
+
+def test_a_message_that_a_higher_id_overtook_is_not_passed_over_in_silence(spark, tmp_path):
+    run = Run(spark, tmp_path, legs.stream_best_leg_changes)
+    run.send("2008-01-01,0700,C1,1,AAA,BBB,5")
+    late = [{"message_id": -1, "payload": "2008-01-01,0700,C1,1,AAA,BBB,3"}]
+    write_table(run.topic / "late.parquet", "leg_messages", late)
+    with pytest.raises(Exception, match="Message -1 arrived after message 0"):
+        run.start(CATCH_UP)
+    legs.stream_best_leg_changes(spark, str(run.topic), run.output, trigger=CATCH_UP, any_order=True)
+    assert_rows(run.table().select("message_id", "previous_delay"), [(0, None), (-1, 5.0)])
+
+
 def test_each_lowered_delay_is_logged_once(spark, tmp_path):
     def offers(*minutes: int) -> list[str]:
         return [f"2008-01-01,0700,C1,1,AAA,BBB,{value}" for value in minutes]
@@ -192,3 +219,12 @@ def test_a_backfill_of_many_files_makes_no_copy(spark, tmp_path):
     backfill(spark, traffic.stream_top_airports, [str(run.topic)], run.output, batches=2)
     assert run.snapshot() == ["A 4"]
     assert {path.name for path in Path(run.output).iterdir()} == {"checkpoint", "table", "snapshot"}
+
+
+@pytest.mark.parametrize("chosen", [None, 5])
+def test_a_tiny_backfill_gets_the_configured_state_partitions(spark, tmp_path, chosen):
+    run = Run(spark, tmp_path, traffic.stream_top_airports)
+    run.publish("A,B")
+    backfill(spark, traffic.stream_top_airports, [str(run.topic)], run.output, batches=1, state_partitions=chosen)
+    partitions = list(Path(run.output, "checkpoint", "state", "0").glob("[0-9]*"))
+    assert len(partitions) == (chosen or int(spark.conf.get("spark.sql.shuffle.partitions")))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from skyledger.jobs import trips as jobs
 from skyledger.operators import itineraries, trip_search
+from skyledger.operators.days import days_of, on_days
 from skyledger.operators.legs import LEG_KEY, best_legs, lookup_leg, lookup_legs
 from skyledger.schema import LEG_LAYOUT
 from skyledger.sources.tables import read_best_legs
@@ -122,6 +123,18 @@ def test_a_single_lookup_is_pushed_into_the_scan(legs):
         assert f"EqualTo({test})" in plan
 
 
+def test_requests_read_only_the_months_and_days_that_they_need(spark, output):
+    year = [f"2008-{month:02}-{date:02},0700,C1,1,AAA,BBB,0" for month in range(1, 13) for date in (1, 15, 29)]
+    jobs.store_best_legs(decoded(spark, LEG_LAYOUT, year), output)
+    week = [f"AAA,BBB,CCC,2008-10-{date}" for date in range(24, 31)]
+    days = days_of(trip_requests(spark, *week, "AAA,BBB,CCC,2008-01-15", ",,,"), (0, itineraries.GAP_DAYS))
+    for month in (2, 3, 4, 5, 6, 7, 8, 9, 12):
+        write_file(Path(output, f"flight_month=2008-{month:02}-01", "part-unreadable.parquet"), b"never to be opened")
+    needed = on_days(read_best_legs(spark, output), days)
+    assert sorted(str(row.flight_date) for row in needed.collect()) == ["2008-01-15", "2008-10-29", "2008-11-01"]
+    assert re.search(r"PushedFilters: \[Or\(.*GreaterThanOrEqual\(flight_date,2008-10-24\)", physical_plan(needed))
+
+
 def test_a_popular_lookup_is_answered_as_often_as_asked_by_several_tasks(spark, legs, as_if_large):
     key = {"origin": "AAA", "dest": "BBB", "flight_date": day("2008-02-28"), "slot": "B"}
     lookups = spark.range(20_001).withColumns({name: F.lit(value) for name, value in key.items()})
