@@ -2,10 +2,13 @@
 
 The input may hold one new delivery or many. They are applied oldest first, each as one commit, and none needs the
 rows of an earlier one. Deliveries that the table already holds are skipped, so a job can be rerun or resumed at will.
-A delivery is known by its name alone and must therefore be complete when it is first given.
+A delivery must be complete when it is first given. Its row count and an order-free hash of its rows are kept in
+``<output>/_deliveries``, and the same name with other rows fails the job before it writes anything.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from urllib.parse import quote
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger import storage
@@ -22,20 +25,39 @@ from skyledger.sources.lines import decode_lines, read_lines
 from skyledger.sources.tables import read_stored
 
 
-def _monthly_deliveries(spark: SparkSession, flights: str) -> DataFrame:
-    return read_stored(spark, flights).withColumn("delivery", F.substring(F.col("loaded_on").cast("string"), 1, 7))
-
+class ChangedDeliveryError(Exception):
+    """A delivery that was merged earlier came again with other rows."""
 
-def _is_new_to(table: VersionedTable) -> Column:
-    return ~F.col("delivery").isin(table.deliveries())
 
+def _monthly_deliveries(spark: SparkSession, flights: str) -> DataFrame:
+    return read_stored(spark, flights).withColumn("delivery", F.substring(F.col("loaded_on").cast("string"), 1, 7))
 
-def merge_deliveries(rows: DataFrame, rule: MergeRule, table: VersionedTable) -> DataFrame:
-    """Merge ``rows``, grouped by their ``delivery`` column, into ``table``, and return its current rows.
 
-    The input is scanned once, reduced, and staged in order of delivery, so reading one delivery back skips the others.
+def new_deliveries(rows: DataFrame, output: str) -> DataFrame:
+    """The ``rows`` of the deliveries that ``<output>/table`` lacks, after checking that the others are unchanged."""
+    spark, table = rows.sparkSession, job_table(rows.sparkSession, output)
+    # The hash alone would pass over nulls, and so not see a value move to another column.
+    row_hash = F.xxhash64(*(part for name in sorted(rows.columns) for part in (rows[name], rows[name].isNull())))
+    prints = rows.groupBy("delivery").agg(F.count("*"), F.sum(row_hash.cast("decimal(20)")).cast("string"))
+    for name, count, digest in prints.dropna().collect():
+        path = storage.join(output, "_deliveries", f"{quote(name, safe='')}.json")
+        given = {"rows": count, "hash": digest}
+        if not table.holds(name):
+            storage.write_json(spark, path, given)
+        elif storage.exists(spark, path) and (merged := storage.read_json(spark, path)) != given:
+            raise ChangedDeliveryError(
+                f"Delivery {name} has {count} rows, which are not the {merged['rows']} that were merged under its "
+                "name. Give each delivery only when it is complete, or merge all again into a new output folder."
+            )
+    return rows.where(~F.col("delivery").isin(table.deliveries()))
+
+
+def merge_deliveries(rows: DataFrame, rule: MergeRule, output: str) -> DataFrame:
+    """Merge ``new_deliveries`` into ``<output>/table``, and return its current rows.
+
+    The input is reduced once and staged in order of delivery, so reading one delivery back skips the others.
     """
-    new = rule.prepare(rows.where(_is_new_to(table))).withColumn("name", F.col("delivery"))
+    new, table = rule.prepare(rows).withColumn("name", F.col("delivery")), job_table(rows.sparkSession, output)
     with materialized(rule.fold(new, "name").sortWithinPartitions("name"), "deliveries") as staged:
         apply_all = _apply_by_date if "flight_date" in rule.keys else _apply_whole
         apply_all(staged, rule, table)
@@ -71,15 +93,15 @@ def _apply_by_date(staged: DataFrame, rule: MergeRule, table: VersionedTable) ->
 
 def incremental_route_delay(spark: SparkSession, flights: str, output: str) -> DataFrame:
     """Merge flights, one month of ``loaded_on`` at a time, into the mean arrival delay per route and carrier."""
-    means = merge_deliveries(_monthly_deliveries(spark, flights), merges.ROUTE_DELAY, job_table(spark, output))
+    means = merge_deliveries(new_deliveries(_monthly_deliveries(spark, flights), output), merges.ROUTE_DELAY, output)
     return means.select(*merges.ROUTE_DELAY.keys, "flights", "avg_delay", "last_delivery")
 
 
 def incremental_best_legs(spark: SparkSession, lines: str, output: str) -> DataFrame:
     """Merge seven-field extracts, one folder at a time, into the best-leg table, noting each leg's ``delivery``."""
-    legs = decode_lines(read_lines(spark, lines), LEG_LAYOUT)
-    legs = legs.withColumn("delivery", F.substring_index("source_file", "/", 1))
-    return merge_deliveries(legs, merges.BEST_LEGS, job_table(spark, output)).select(*BEST_LEG_COLUMNS, "delivery")
+    delivered = read_lines(spark, lines).withColumn("delivery", F.substring_index("source_file", "/", 1))
+    legs = decode_lines(new_deliveries(delivered.drop("source_file"), output), LEG_LAYOUT)
+    return merge_deliveries(legs, merges.BEST_LEGS, output).select(*BEST_LEG_COLUMNS, "delivery")
 
 
 def flight_corrections_upsert(spark: SparkSession, flights: str, output: str) -> DataFrame:
@@ -87,8 +109,7 @@ def flight_corrections_upsert(spark: SparkSession, flights: str, output: str) ->
 
     Rows that do not say in full which flight they are go to ``<output>/quarantine``, partitioned by delivery.
     """
-    rows, table = _monthly_deliveries(spark, flights), job_table(spark, output)
-    unidentified = rows.where(_is_new_to(table) & ~is_complete(FLIGHT_IDENTITY))
-    replace_partitions(unidentified, storage.join(output, "quarantine"), ["delivery"])
-    current = merge_deliveries(rows, merges.FLIGHT_CORRECTIONS, table)
+    rows = new_deliveries(_monthly_deliveries(spark, flights), output)
+    replace_partitions(rows.where(~is_complete(FLIGHT_IDENTITY)), storage.join(output, "quarantine"), ["delivery"])
+    current = merge_deliveries(rows, merges.FLIGHT_CORRECTIONS, output)
     return current.select(*FLIGHT_IDENTITY, "flight_id", "dep_delay", "arr_delay", "versions")

@@ -99,6 +99,26 @@ def test_a_delivery_needs_no_earlier_one_and_counts_once(spark, tmp_path, output
     assert_rows(table, [("AAA", "BBB", "C1", 4, 0.01, day("2008-02-01"))])
 
 
+@pytest.mark.parametrize("job", [deliveries.incremental_route_delay, deliveries.flight_corrections_upsert])
+def test_a_month_that_has_grown_since_it_was_merged_is_refused(spark, tmp_path, output, job):
+    flights = deliver(spark, tmp_path / "flights", "2008-01-11", {"arr_delay": 0.0})
+    merged = job(spark, flights, output).collect()
+    assert job(spark, flights, output).collect() == merged
+    deliver(spark, tmp_path / "flights", "2008-01-12", {"arr_delay": 100.0})
+    with pytest.raises(deliveries.ChangedDeliveryError, match="2008-01 has 2 rows"):
+        job(spark, flights, output)
+    assert job_table(spark, output).version == 1
+
+
+def test_a_folder_of_lines_may_be_reordered_but_not_changed(spark, tmp_path, output):
+    lines, path = ["2008-01-05,0700,C1,1,AAA,BBB,5", "2008-01-06,0700,C1,2,AAA,BBB,5"], tmp_path / "2008-01" / "a.csv"
+    merged = deliveries.incremental_best_legs(spark, write_file(path, lines), output).collect()
+    assert_rows(deliveries.incremental_best_legs(spark, write_file(path, lines[::-1]), output), merged)
+    for changed in [*lines, lines[0]], [lines[0], lines[0]]:
+        with pytest.raises(deliveries.ChangedDeliveryError):
+            deliveries.incremental_best_legs(spark, write_file(path, changed), output)
+
+
 def test_a_stopped_merge_stays_readable_and_resumes(spark, tmp_path, output):
     flights = tmp_path / "flights"
     deliver(spark, flights, "2008-01-11", {"flight_id": 9, "arr_delay": 5.0}, {"flight_id": 8, "dest": None})
