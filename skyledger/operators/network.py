@@ -5,6 +5,8 @@ There is no limit on the number of steps. The state between steps is written to
 costs one step at most.
 """
 
+import functools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from skyledger.scratch import LoopState, materialize, materialize_with_metrics
 
 # Every path that has reached a hub is extended by each of the hub's routes, so few routes fill a task.
 _ROUTES_PER_SPLIT = 100
+_STOPS_PER_STEP = 4
 
 
 def flown_routes(flights: DataFrame, *measures: Column) -> DataFrame:
@@ -66,43 +69,52 @@ def least_delay_paths(flights: DataFrame, requests: DataFrame) -> DataFrame:
     routes = materialize(priced.withColumn("route", F.monotonically_increasing_id()), "routes")
     cheapest = _cheapest_arrivals(routes, pairs.select("origin").distinct())
     starts = routes.select("route", F.col("origin").alias("via"))
-    return pairs.join(_with_stops(cheapest.join(starts, "route")), ["origin", "dest"], "left")
+    arrivals = materialize(cheapest.join(starts, "route").drop("route"), "arrivals")
+    requested = arrivals.join(pairs, ["origin", "dest"], "left_semi")
+    return pairs.join(_with_stops(requested, arrivals), ["origin", "dest"], "left")
 
 
 def _cheapest_arrivals(routes: DataFrame, origins: DataFrame) -> DataFrame:
     """Per origin and reachable dest, the least ``expected_delay`` and the last ``route`` on the way.
 
-    This is Bellman-Ford from all origins at once, extending only the paths that the last step improved. A path
-    replaces another only if it is strictly cheaper, so none visits an airport twice, even where routes cost nothing.
-    Carrying a route's number rather than a list of stops keeps each step a hash aggregate.
+    This is Bellman-Ford from all origins at once. A step extends only the paths that the last one improved, and writes
+    only those that it improves. A path replaces another only if it is strictly cheaper, so none visits an airport
+    twice, even where routes cost nothing. Carrying a route's number rather than a list of stops keeps each step a hash
+    aggregate.
     """
-    delay, is_offer = F.col("expected_delay"), F.col("improved")
-    offer = ["origin", F.col("next").alias("dest"), (delay + F.col("cost")).alias("expected_delay"), "route", is_offer]
-    improves = F.coalesce(F.min(delay) < F.min(F.when(~is_offer, delay)), F.lit(True))
-    last_route = F.when(improves, F.min_by("route", delay)).otherwise(F.min(F.when(~is_offer, F.col("route"))))
-    best = [F.min(delay).alias("expected_delay"), last_route.alias("route"), improves.alias("improved")]
+    pair, delay = ["origin", "dest"], F.col("expected_delay")
+    offer = ["origin", F.col("next").alias("dest"), (delay + F.col("cost")).alias("expected_delay"), "route"]
+    cheapest = F.min(delay).alias("expected_delay"), F.min_by("route", delay).alias("route")
 
-    state = LoopState("paths")
     direct = routes.join(origins, "origin").withColumnRenamed("cost", "expected_delay")
-    paths = direct.withColumn("improved", F.lit(True))
-    while state.advance(paths, improved=F.count_if("improved"))["improved"]:
-        offers = _extend(state.rows.where("improved").drop("route"), routes).select(offer)
-        paths = state.rows.withColumn("improved", F.lit(False)).unionByName(offers).groupBy("origin", "dest").agg(*best)
-    return state.rows
-
-
-def _with_stops(paths: DataFrame) -> DataFrame:
-    """Turn each path's last stop, ``via``, into all its ``stops``. Each step doubles the length of the known part."""
-    kept, state = ["origin", "dest", "expected_delay"], LoopState("stops")
-    paths = paths.select(*kept, "via", F.array("dest").alias("stops"))
-    while state.advance(paths, unfinished=F.count_if(F.col("via") != F.col("origin")))["unfinished"]:
-        before = state.rows.select("origin", F.col("dest").alias("via"), F.struct("via", "stops").alias("before"))
-        paths = balanced_join(state.rows, before, ["origin", "via"], "left", spread_by=["dest"]).select(
-            *kept,
-            F.coalesce("before.via", "via").alias("via"),
-            F.coalesce(F.concat("before.stops", "stops"), "stops").alias("stops"),
-        )
-    return state.rows.select(*kept, F.array_prepend("stops", F.col("origin")).alias("stops"))
+    improved, counted = materialize_with_metrics(direct, "paths", paths=F.count("*"))
+    known = improved
+    while counted["paths"]:
+        standing = known.select(*pair, delay.alias("standing"))
+        offers = _extend(improved.drop("route"), routes).select(offer).unionByName(standing, allowMissingColumns=True)
+        best = offers.groupBy(pair).agg(*cheapest, F.min("standing").alias("standing"))
+        better = best.where(F.isnull("standing") | (delay < F.col("standing"))).drop("standing")
+        improved, counted = materialize_with_metrics(better, "paths", paths=F.count("*"))
+        known = known.unionByName(improved)
+    return known.groupBy(pair).agg(*cheapest)
+
+
+def _with_stops(paths: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """Turn the last stop of ``paths``, ``via``, into all their ``stops``, following ``arrivals`` back to the origin."""
+    kept, is_finished = ["origin", "dest", "expected_delay"], F.col("via") == F.col("origin")
+    before = arrivals.select("origin", F.col("dest").alias("via"), F.col("via").alias("before"))
+    paths, finished, unfinished = paths.select(*kept, "via", F.array("via", "dest").alias("stops")), [], True
+    while unfinished:
+        for _ in range(_STOPS_PER_STEP):
+            paths = paths.join(before, ["origin", "via"], "left").select(
+                *kept,
+                F.coalesce("before", "via").alias("via"),
+                F.array_compact(F.array_prepend("stops", F.col("before"))).alias("stops"),
+            )
+        paths, counted = materialize_with_metrics(paths, "stops", unfinished=F.count_if(~is_finished))
+        finished.append(paths.where(is_finished).drop("via"))
+        paths, unfinished = paths.where(~is_finished), counted["unfinished"]
+    return functools.reduce(DataFrame.unionByName, finished)
 
 
 def carrier_network_components(flights: DataFrame) -> DataFrame:

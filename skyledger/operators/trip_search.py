@@ -118,28 +118,39 @@ def stopover_closure_impact(legs: DataFrame, requests: DataFrame, gap_days: int
     )
 
 
+def _one_leg_further(reached: DataFrame, hops: DataFrame) -> DataFrame:
+    """The least ``delay`` between each ``airport`` of ``reached`` and the new ``via``s, which ``hops`` has ``next``."""
+    return materialize(
+        _fan_out(reached, hops.withColumnRenamed("delay", "next_delay"), ["flight_date", "via"], "airport")
+        .groupBy("flight_date", "airport", F.col("next").alias("via"))
+        .agg(F.min(F.col("delay") + F.col("next_delay")).alias("delay")),
+        "reached",
+    )
+
+
 def multi_leg_trips(legs: DataFrame, requests: DataFrame, max_legs: int = 4, gap_days: int = GAP_DAYS) -> DataFrame:
     """The least total delay of each request with exactly 2 to ``max_legs`` legs, slots alternating from the morning.
 
-    Chains are never listed. After each leg, only the least delay so far is kept per start day, origin and airport
-    reached, and the last leg is only tried towards the requested destinations.
+    Chains are never listed. Half of the legs are searched forwards from the requested origins and half backwards from
+    the requested destinations, keeping only the least delay per day and airport reached, and the halves then meet.
+    Neither goes far enough to reach most airports from most others.
     """
     journeys = materialize(_questions(requests, _JOURNEY), "journeys")
-    starts = journeys.select("flight_date", F.col("origin").alias("airport"))
-    reached = _nth_legs(legs, 1, gap_days, start="airport", end="via").join(starts, starts.columns, "left_semi")
-    answers = None
-    for number in range(2, max_legs + 1):
-        closing = _nth_legs(legs, number, gap_days, start="via", end="airport")
-        trips = _meeting_points(journeys, reached, closing).withColumn("legs", F.lit(number))
+
+    def requested(options: DataFrame, end: str) -> DataFrame:
+        ends = journeys.select("flight_date", F.col(end).alias("airport")).distinct()
+        return options.join(ends, ends.columns, "left_semi")
+
+    outward, answers = requested(_nth_legs(legs, 1, gap_days, start="airport", end="via"), "origin"), None
+    for count in range(2, max_legs + 1):
+        middle = (count + 1) // 2
+        if count % 2:
+            outward = _one_leg_further(outward, _nth_legs(legs, middle, gap_days, start="via", end="next"))
+        inward = requested(_nth_legs(legs, count, gap_days, start="via", end="airport"), "dest")
+        for number in range(count - 1, middle, -1):
+            inward = _one_leg_further(inward, _nth_legs(legs, number, gap_days, start="next", end="via"))
+        trips = _meeting_points(journeys, outward, inward).withColumn("legs", F.lit(count))
         answers = trips if answers is None else answers.unionByName(trips)
-        if number < max_legs:
-            onward = closing.withColumnsRenamed({"airport": "next", "delay": "next_delay"})
-            reached = materialize(
-                _fan_out(reached, onward, ["flight_date", "via"], "airport")
-                .groupBy("flight_date", "airport", F.col("next").alias("via"))
-                .agg(F.min(F.col("delay") + F.col("next_delay")).alias("delay")),
-                "reached",
-            )
     best = answers.groupBy(*_JOURNEY, "legs").agg(F.min("total_delay").alias("total_delay"))
     return _answer(requests, best, _JOURNEY, "inner")
 
