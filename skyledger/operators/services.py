@@ -47,11 +47,14 @@ def service_reliability(flights: DataFrame, min_flights: int = 10, minutes: floa
     return runs.select(*months.columns, F.when(chronic, length).otherwise(0).alias("chronic_months"))
 
 
-def route_service_changes(flights: DataFrame) -> DataFrame:
+def route_service_changes(flights: DataFrame, regular_flights: int = 4) -> DataFrame:
     """The months in which a carrier ``opened`` a route, ``dropped`` it or ``resumed`` it after a pause.
 
     ``flights`` is the size of the first month flown, or of the last one for a dropped route. The first and the last
     month of the whole table only show where the records begin and end, so they give no such rows.
+
+    A change is one of ``regular`` service if that month had at least ``regular_flights``, by default one a week.
+    The other rows are one-off flights, such as charters and diversions.
     """
     history, month = Window.partitionBy(*CARRIER_ROUTE).orderBy("month_start"), F.col("month_start")
     first, last = (flights.agg(month_start(end("flight_date"))).scalar() for end in (F.min, F.max))
@@ -65,4 +68,5 @@ def route_service_changes(flights: DataFrame) -> DataFrame:
     begins = F.when(F.isnull("before") & (month > first), "opened").when(F.col("before") < month_before, "resumed")
     ends = F.when(~F.col("after").eqNullSafe(month_after) & (month < last), "dropped")
     changes = F.inline(F.array(change(month, begins), change(month_after, ends)))
-    return neighbours.select(*CARRIER_ROUTE, changes, "flights").where(F.col("change").isNotNull())
+    regular = (F.col("flights") >= regular_flights).alias("regular")
+    return neighbours.select(*CARRIER_ROUTE, changes, "flights", regular).where(F.col("change").isNotNull())

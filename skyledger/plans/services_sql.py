@@ -29,12 +29,13 @@ WITH months AS (
     SELECT carrier, origin, dest, {MONTH_START} AS month_start, count(*) AS flights
     FROM flights WHERE {known("carrier, origin, dest, flight_date")} GROUP BY ALL)
 SELECT carrier, origin, dest, month_start,
-       if(EXISTS ({_SAME_ROUTE} AND o.month_start < m.month_start), 'resumed', 'opened') AS change, flights
+       if(EXISTS ({_SAME_ROUTE} AND o.month_start < m.month_start), 'resumed', 'opened') AS change, flights,
+       flights >= 4 AS regular
 FROM months m
 WHERE month_start > (SELECT min({MONTH_START}) FROM flights)
   AND NOT EXISTS ({_SAME_ROUTE} AND o.month_start = m.month_start - INTERVAL 1 MONTH)
 UNION ALL
-SELECT carrier, origin, dest, (month_start + INTERVAL 1 MONTH)::DATE, 'dropped', flights
+SELECT carrier, origin, dest, (month_start + INTERVAL 1 MONTH)::DATE, 'dropped', flights, flights >= 4
 FROM months m
 WHERE month_start < (SELECT max({MONTH_START}) FROM flights)
   AND NOT EXISTS ({_SAME_ROUTE} AND o.month_start = m.month_start + INTERVAL 1 MONTH)"""

@@ -131,3 +131,14 @@ def test_the_edges_of_the_records_neither_open_nor_drop_a_route(spark):
         ("PAUSED", 2, "dropped"),
         ("PAUSED", 4, "resumed"),
     ]
+
+
+def test_a_one_off_flight_is_told_from_a_real_opening(spark):
+    dates_to = {"EDGES": ["01-01", "03-31"], "ONCE": ["02-15"], "WEEKLY": ["03-03", "03-10", "03-17", "03-24"]}
+    flights = [
+        {"carrier": "C1", "origin": "A", "dest": dest, "flight_date": day(f"2008-{date}")}
+        for dest, dates in dates_to.items()
+        for date in dates
+    ]
+    changes = services.route_service_changes(flight_table(spark, flights)).where("change = 'opened'")
+    assert_rows(changes.select("dest", "flights", "regular"), [("ONCE", 1, False), ("WEEKLY", 4, True)])
