@@ -1,22 +1,19 @@
 """A language model that predicts each bit of a text by online logistic context mixing (Mahoney, 2005).
 
-The text is its words, with A to Z in lower case and a space after each, and then an end byte. For every bit:
-
-1. Several predictors give its log odds, each from the bit counts of the training corpus under one hashed context.
+1. Several predictors give the bit's log odds, each under one hashed context (see ``bit_predictors``).
 2. A mixer adds them up with weights that a gate picks, by the bit's place in its byte and the byte's in its word.
 3. An adaptive probability map refines the sum.
 
-Weights and map learn online as they read, after every ``STEP`` bytes, and start afresh for each text. A score is thus
-a true probability, and depends on neither the other texts nor the partitioning. All texts of a block advance together,
-which lets NumPy do the work.
+Weights and map learn online as they read, after every row of bytes, and start afresh for each text. A score is thus a
+true probability, and depends on neither the other texts nor the partitioning. Many texts advance side by side, which
+lets NumPy do the work.
 
 Log odds are always those of the bit that actually comes. Mixer and map are odd functions of them, so they would give
 the other bit the rest of the probability, and learn nothing about a bit before they have predicted it.
 """
 
-import collections
 import math
-from collections.abc import Iterator
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -24,225 +21,141 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.llm.bit_predictors import (
+    CONTEXTS,
+    LOG_ODDS_UNIT,
+    MAX_LOG_ODDS,
+    BitCounts,
+    Context,
+    Predictors,
+    Rows,
+    lay_out,
+)
 from skyledger.llm.frames import uniform
 from skyledger.llm.tasks import per_text, share
-from skyledger.llm.texts import GOLDEN, Texts, blocks, is_space, lower, offsets, struct_array, windows
-from skyledger.scratch import materialize_with_metrics
-
-STEP = 128
+from skyledger.llm.texts import Texts, offsets, struct_array, sums
 
-# Each predictor's context, as the number of bytes before or None for the word so far, and the log2 of its slots.
-CONTEXTS = ((2, 15), (3, 16), (5, 17), (None, 18))
-
-_SPACE, _END = b" \n"
+# A byte's gate follows from its depth in its word. Padding has a further gate, which picks no weights.
 _GATE_BY_DEPTH = np.array([0, 1, 1, 2, 2, 2, 3], np.int8)
 _GATES = 4
 _PICKS = np.eye(_GATES + 1, _GATES, dtype=np.float32)
-_MAP_BUCKETS = 12
+
+_MAP_BUCKETS = math.ceil(MAX_LOG_ODDS)
 _MAX_CHANGE = 0.1
-_MAX_LOG_ODDS = 11.9
-_LOG_ODDS_UNIT = 0.1
-_PRIOR_COUNT = 0.3
 
-# A slot has a cell for each value of the next half byte. A byte's entries in _HALVES are XORed to the first cell of
-# its context's slot, which sends its second half to another slot that depends on its first half.
-_FIRST_CELLS = offsets([16 << bits for _, bits in CONTEXTS])
-_HALVES = np.array([(high, (high + 1) * 0x9E3779 << 4 | low) for high in range(16) for low in range(16)], np.uint32)
+# Predictions are held for so many texts and so many rows of each, however long the texts are.
+_SIDE_BY_SIDE = 64
+_ROWS_AHEAD = 128
 
-_STRETCH = 1 << 13
-_STRIPE = 1 << 15
 _TUNING_TASKS = 6
+_TUNING_RATE = 0.01
 
 
-class _Steps:
-    """Texts in rows of ``STEP`` bytes, which ``bounds`` divides by text. Where ``live`` is false, end bytes pad."""
-
-    def __init__(self, texts: Texts):
-        space = is_space(texts.data)
-        kept = ~(space & np.insert(space[:-1], 0, True))
-        self.lengths = np.diff(texts.bounds - texts.group(np.flatnonzero(~kept))) + 1
-        # Eight or more end bytes lie between two texts, so that no context reaches across.
-        self.bounds = offsets((self.lengths + 6) // STEP + 1)
-        spans = np.column_stack((self.lengths - 1, STEP * np.diff(self.bounds) - self.lengths + 1))
-        self.live = np.repeat(np.tile([True, False], len(texts)), spans.ravel())
-        padded = np.full(8 + len(self.live), _END, np.uint8)
-        self.data, self._history = padded[8:], windows(padded)
-        self.data[self.live] = np.where(space, np.uint8(_SPACE), lower(texts.data))[kept]
-        self.live[STEP * self.bounds[:-1] + self.lengths - 1] = True
-        places = np.arange(len(self.data), dtype=np.uint32)
-        self.depths = (places - np.maximum.accumulate(places * is_space(padded[7:-1]))).clip(max=255).astype(np.uint8)
-
-    def gates(self) -> np.ndarray:
-        """Each byte's gate, or ``_GATES`` for padding."""
-        return np.where(self.live, _GATE_BY_DEPTH.take(self.depths, mode="clip"), _GATES).reshape(-1, STEP)
-
-    def cells(self, *, live_only: bool = False) -> Iterator[tuple[int, slice, np.ndarray]]:
-        """For each predictor and stretch of bytes, the cells of each byte's two halves.
-
-        One predictor is done before the next, so that the processor's cache holds one table at a time.
-        """
-        for predictor, (order, bits) in enumerate(CONTEXTS):
-            halves = (_HALVES & (16 << bits) - 1).view(np.uint64).ravel()
-            for start in range(0, len(self.data), _STRETCH):
-                stretch = slice(start, min(start + _STRETCH, len(self.data)))
-                history, depths = self._history[stretch], self.depths[stretch]
-                context = history >> 64 - 8 * order if order else (history >> 56 - 8 * depths.clip(max=7)) + depths
-                # Both cells of a byte are worked out together, as the two halves of one 64-bit number.
-                pairs = (context * GOLDEN >> 64 - bits) * (16 << 32 | 16) ^ halves.take(self.data[stretch])
-                yield predictor, stretch, (pairs[self.live[stretch]] if live_only else pairs).view(np.uint32)
-
-    def predictions(self, table: np.ndarray) -> np.ndarray:
-        """Each predictor's log odds of each bit, in ``_LOG_ODDS_UNIT``s: predictors x rows x ``STEP`` x 8."""
-        found = np.empty((len(CONTEXTS), len(self.data), 2), np.uint32)
-        for predictor, stretch, cells in self.cells():
-            table[_FIRST_CELLS[predictor] :].take(cells, out=found[predictor, stretch].ravel(), mode="clip")
-        return found.view(np.int8).reshape(len(CONTEXTS), -1, STEP, 8)
-
-
-def _log_odds(counts: np.ndarray, *, leave_out: int) -> bytes:
-    """For each cell, the log odds of its four bits, as they would be with ``leave_out`` fewer of that cell."""
-    values, levels = np.arange(16), []
-    for level in range(4):
-        branches, taken = counts.reshape(-1, 2 << level, 8 >> level).sum(axis=2), values >> 3 - level
-        odds = ((branches[:, taken] - leave_out).clip(0) + _PRIOR_COUNT) / (branches[:, taken ^ 1] + _PRIOR_COUNT)
-        levels.append(np.log(odds).clip(-_MAX_LOG_ODDS, _MAX_LOG_ODDS))
-    return np.rint(np.stack(levels, axis=2) / _LOG_ODDS_UNIT).astype(np.int8).tobytes()
+def gates_of(rows: Rows) -> np.ndarray:
+    """The gate of each byte."""
+    return np.where(rows.live, _GATE_BY_DEPTH.take(rows.depths, mode="clip"), _GATES)
 
 
 class Mixer(NamedTuple):
     """For each of several texts, the gated weights and the shifts of the adaptive probability map.
 
-    ``weights`` is predictors x texts x gates x 8. ``shifts`` is texts x buckets of the log odds' size.
+    ``weights`` is predictors x texts x gates x 8 bits. ``shifts`` is texts x buckets of the log odds' size.
     """
 
     weights: np.ndarray
     shifts: np.ndarray
 
     @classmethod
-    def neutral(cls) -> "Mixer":
-        """For one text: the mean of the predictors, not refined."""
-        weights = np.full((len(CONTEXTS), 1, _GATES, 8), 1 / len(CONTEXTS), np.float32)
+    def neutral(cls, predictors: int) -> "Mixer":
+        """For one text: the mean of the ``predictors``, not refined."""
+        weights = np.full((predictors, 1, _GATES, 8), 1 / predictors, np.float32)
         return cls(weights, np.zeros((1, _MAP_BUCKETS), np.float32))
 
     def repeated(self, texts: int) -> "Mixer":
         return Mixer(self.weights.repeat(texts, axis=1), self.shifts.repeat(texts, axis=0))
 
-    def advance(self, predictions: np.ndarray, gates: np.ndarray, rate: float) -> np.ndarray:
-        """Predict one row of each of the first texts, learn from it, and return what it cost in nats."""
+    def advance(self, log_odds: np.ndarray, gates: np.ndarray, rate: float) -> np.ndarray:
+        """Predict one row of each of the first texts, learn from it, and return what it cost each in nats."""
         weights, shifts = self.weights[:, : len(gates)], self.shifts[: len(gates)]
-        picks, inputs = _PICKS.take(gates, axis=0), predictions.astype(np.float32)
-        mixed = np.einsum("p...,p...->...", picks @ (weights * _LOG_ODDS_UNIT), inputs)
-        np.clip(mixed, -_MAX_LOG_ODDS, _MAX_LOG_ODDS, out=mixed)
+        picks, inputs = _PICKS.take(gates, axis=0), log_odds.astype(np.float32)
+        mixed = np.einsum("p...,p...->...", picks @ (weights * LOG_ODDS_UNIT), inputs)
+        np.clip(mixed, -MAX_LOG_ODDS, MAX_LOG_ODDS, out=mixed)
 
         buckets, direction = np.abs(mixed).astype(np.intp).reshape(len(gates), -1), np.clip(4 * mixed, -1, 1)
         buckets += _MAP_BUCKETS * np.arange(len(gates))[:, None]
-        mixed += direction * shifts.take(buckets, mode="clip").reshape(mixed.shape)
-        inverse = 1 + np.exp(-mixed)
+        refined = mixed + direction * shifts.take(buckets, mode="clip").reshape(mixed.shape)
+        one_in = 1 + np.exp(-refined)
 
-        errors = 1 - 1 / inverse
+        errors = 1 - 1 / one_in
         inputs *= errors
-        weights += np.clip(picks.mT @ inputs * (rate * _LOG_ODDS_UNIT), -_MAX_CHANGE, _MAX_CHANGE)
+        weights += np.clip(picks.mT @ inputs * (rate * LOG_ODDS_UNIT), -_MAX_CHANGE, _MAX_CHANGE)
         pull = np.bincount(buckets.ravel(), (direction * errors).ravel(), shifts.size)
         shifts += np.clip(pull.reshape(shifts.shape) * rate, -_MAX_CHANGE, _MAX_CHANGE)
-        return (picks.mT @ np.log(inverse)).sum(axis=(1, 2), dtype=np.float64)
+        return (picks.mT @ np.log(one_in)).sum(axis=(1, 2), dtype=np.float64)
 
 
 class ContextModel(NamedTuple):
-    """The predictors' log odds, in a ``table`` of fixed size, and the ``mixer`` with which every text starts."""
+    """The ``predictors``, and the ``mixer`` with which every text starts."""
 
-    table: np.ndarray
+    predictors: Predictors
     mixer: Mixer
 
+    def _nats(self, rows: Rows, starts: np.ndarray, lengths: np.ndarray, rate: float) -> np.ndarray:
+        """What the texts cost that begin at the rows ``starts`` and have ``lengths`` rows, the longest first."""
+        mixer, nats = self.mixer.repeated(len(starts)), np.zeros(len(starts))
+        for first in range(0, lengths[0], _ROWS_AHEAD):
+            steps = np.arange(first, min(first + _ROWS_AHEAD, lengths[0]))[:, None]
+            ahead, turns = rows.pick((starts + steps)[steps < lengths]), offsets((steps < lengths).sum(axis=1)).tolist()
+            log_odds, gates = self.predictors.log_odds(ahead), gates_of(ahead)
+            for start, end in zip(turns, turns[1:]):
+                nats[: end - start] += mixer.advance(log_odds[:, start:end], gates[start:end], rate)
+        return nats
+
     def code_lengths(self, texts: Texts, rate: float) -> pa.Array:
         """Each text's length in ``bytes`` as the model reads it, and in the ``bits`` that it costs."""
-        steps = _Steps(texts)
-        predictions, gates, rows = steps.predictions(self.table), steps.gates(), np.diff(steps.bounds)
-        nats, longest_first = np.zeros(len(texts)), np.argsort(-rows)
-        for together in np.array_split(longest_first, math.ceil(len(texts) / 64)):
-            mixer = self.mixer.repeated(len(together))
-            for step in range(rows[together[0]]):
-                reading = together[rows[together] > step]
-                at = steps.bounds[reading] + step
-                nats[reading] += mixer.advance(predictions.take(at, axis=1), gates[at], rate)
-        return struct_array(bytes=steps.lengths, bits=nats / math.log(2))
-
-
-def _stripes(counts: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """One row for each stripe of ``counts``: a bit for each cell that occurs, and the counts of those."""
-    for number, stripe in enumerate(counts.reshape(-1, _STRIPE)):
-        occurs = stripe > 0
-        yield pa.record_batch(
-            {"stripe": [number], "occurs": [np.packbits(occurs).tobytes()], "counts": [stripe.compress(occurs)]}
-        )
-
-
-def _count_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A partition's counts, which are handed on before they could overflow."""
-    counts, counted = np.zeros(_FIRST_CELLS[-1], np.int32), 0
-    for batch in batches:
-        for _, texts in blocks(batch["text"]):
-            if (counted := counted + len(texts.data)) >= 1 << 29:
-                yield from _stripes(counts)
-                counts[:], counted = 0, len(texts.data)
-            for predictor, _, cells in _Steps(texts).cells(live_only=True):
-                np.add.at(counts[_FIRST_CELLS[predictor] :], cells.astype(np.intp), np.int32(1))
-    if counted:
-        yield from _stripes(counts)
-
-
-def _sum_stripes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    totals = collections.defaultdict(lambda: np.zeros(_STRIPE, np.int64))
-    for batch in batches:
-        for number, occurs, counts in zip(*batch.columns):
-            cells = np.flatnonzero(np.unpackbits(np.frombuffer(occurs.as_py(), np.uint8)).view(bool))
-            totals[number.as_py()][cells] += counts.values.to_numpy()
-    for number, total in totals.items():
-        tables = {"table": [_log_odds(total, leave_out=0)], "left_out": [_log_odds(total, leave_out=1)]}
-        yield pa.record_batch({"stripe": [number], "seen": [total.sum()], **tables})
-
-
-def _assembled(stripes: DataFrame, column: str) -> np.ndarray:
-    table = np.zeros(_FIRST_CELLS[-1], np.uint32)
-    for number, content in stripes.select("stripe", column).collect():
-        table.reshape(-1, _STRIPE)[number] = np.frombuffer(content, np.uint32)
-    return table
-
-
-def _tuned_mixer(sample: DataFrame, table: np.ndarray) -> Mixer:
-    """The mean of the mixers that result from reading shares of ``sample`` in random order, at a falling rate."""
-    shared = share(sample.sparkSession, table)
+        rows, bounds = lay_out(texts)
+        lengths, nats = np.diff(bounds), np.zeros(len(texts))
+        for together in np.array_split(np.argsort(-lengths), math.ceil(len(texts) / _SIDE_BY_SIDE)):
+            nats[together] = self._nats(rows, bounds[together], lengths[together], rate)
+        return struct_array(bytes=sums(rows.live.sum(axis=1), bounds), bits=nats / math.log(2))
 
-    def tune(rows: pa.Table) -> pa.Table:
-        steps, mixer = _Steps(Texts(rows["text"].combine_chunks().sort())), Mixer.neutral()
-        predictions, gates = steps.predictions(shared.value), steps.gates()
-        for done, at in enumerate(np.random.default_rng(0).permutation(len(gates)).tolist()):
-            mixer.advance(predictions[:, at : at + 1], gates[at : at + 1], 0.01 * (1 - done / len(gates)))
+
+def _tuned_mixer(sample: DataFrame, predictors: Predictors) -> Mixer:
+    """The mean of the mixers that result from reading shares of ``sample`` in random order, at a falling rate."""
+    shared, neutral = share(sample.sparkSession, predictors), Mixer.neutral(len(predictors.contexts))
+
+    def tune(texts: pa.Table) -> pa.Table:
+        rows, _ = lay_out(Texts(texts["text"].combine_chunks().sort()))
+        mixer, order = neutral.repeated(1), np.random.default_rng(0).permutation(len(rows.data))
+        for first in range(0, len(order), _ROWS_AHEAD):
+            ahead, rate = rows.pick(order[first : first + _ROWS_AHEAD]), _TUNING_RATE * (1 - first / len(order))
+            log_odds, gates = shared.value.log_odds(ahead), gates_of(ahead)
+            for at in range(len(gates)):
+                mixer.advance(log_odds[:, at : at + 1], gates[at : at + 1], rate)
         return pa.table({"weights": [mixer.weights.ravel()], "shifts": [mixer.shifts.ravel()]})
 
     shares = sample.groupBy(F.pmod(F.xxhash64("text"), F.lit(_TUNING_TASKS)))
     tuned = sorted(shares.applyInArrow(tune, "weights array<float>, shifts array<float>").collect())
     shared.destroy()
-    if not tuned:
-        return Mixer.neutral()
-    means = (np.mean(part, axis=0, dtype=np.float32) for part in zip(*tuned))
-    return Mixer(*(mean.reshape(like.shape) for mean, like in zip(means, Mixer.neutral())))
+    means = (np.mean(part, axis=0, dtype=np.float32) for part in zip(*tuned or [neutral]))
+    return Mixer(*(mean.reshape(like.shape) for mean, like in zip(means, neutral)))
 
 
-def train_context_model(docs: DataFrame, *, tuning_bytes: int = 3 << 20) -> ContextModel:
-    """Count the bits of every text under every context, and fit the mixer with which texts start.
+def train_context_model(
+    docs: DataFrame, *, contexts: Sequence[Context] = CONTEXTS, tuning_bytes: int = 3 << 20
+) -> ContextModel:
+    """Count the bits of every text under all ``contexts``, and fit the mixer with which texts start.
 
-    The counts cover all rows, repeated ones too. The mixer, a logistic classifier with some hundred weights, is fitted
-    on random texts of about ``tuning_bytes``. Each bit is left out of the counts for that, or the mixer would put too
-    much trust in rare contexts. Without any rows, every bit has the probability one half.
+    The counts cover all rows, repeated ones too. They are broadcast at 64 bytes a slot, by default 31 MB, and a large
+    corpus repays more slots. The mixer, a logistic classifier with some hundred weights, is fitted on random texts of
+    about ``tuning_bytes``. Each bit is left out of the counts for that, or the mixer would put too much trust in rare
+    contexts. Without any rows, every bit has the probability one half.
     """
     texts = docs.select(F.coalesce("text", F.lit("")).alias("text"))
-    counted = texts.mapInArrow(_count_cells, "stripe long, occurs binary, counts array<int>").repartition("stripe")
-    stripes = counted.mapInArrow(_sum_stripes, "stripe long, seen long, table binary, left_out binary")
-    stripes, total = materialize_with_metrics(stripes, "bit-counts", seen=F.sum("seen"))
-    corpus_bytes = (total["seen"] or 0) / (2 * len(CONTEXTS))
-    sample = texts.where(uniform("text") * corpus_bytes < tuning_bytes).distinct()
-    mixer = _tuned_mixer(sample, _assembled(stripes, "left_out"))
-    return ContextModel(_assembled(stripes, "table"), mixer)
+    counts = BitCounts(texts, contexts)
+    sample = texts.where(uniform("text") * counts.bytes_read < tuning_bytes).distinct()
+    mixer = _tuned_mixer(sample, counts.predictors(leave_one_out=True))
+    return ContextModel(counts.predictors(), mixer)
 
 
 def score_texts(docs: DataFrame, model: ContextModel, *, learning_rate: float = 0.005) -> DataFrame:
