@@ -9,22 +9,27 @@ from skyledger.scratch import materialize, materialize_with_metrics
 
 # The most rows that ``join_per_key`` broadcasts.
 BROADCAST_KEYS = 20_000
+_LEAST_PIECE_ROWS = 64
 
 # The number of 64-bit words in a ``Sieve``, and so the most rows that it broadcasts.
 SIEVE_WORDS = 1 << 19
 
 
-def join_per_key(rows: DataFrame, table: DataFrame, key: str, count: str, spread: str) -> DataFrame:
+def join_per_key(
+    rows: DataFrame, table: DataFrame, key: str, count: str, spread: str, *, selective: bool = False
+) -> DataFrame:
     """The inner join of ``rows`` with a ``table`` of one row per ``key``, whose column ``count`` counts its rows.
 
     A table of up to ``BROADCAST_KEYS`` rows is broadcast. Otherwise each key is cut into pieces, by the hash of the
     column ``spread``, that hold at most one ``BROADCAST_KEYS``-th of the rows. Fewer keys than that can need cutting,
-    and only their list is broadcast.
+    and only their list is broadcast. In a ``selective`` join, a ``Sieve`` keeps most other rows out of the shuffle.
     """
     table, total = materialize_with_metrics(table, key, keys=F.count("*"), rows=F.sum(count))
     if total["keys"] <= BROADCAST_KEYS:
         return rows.join(F.broadcast(table), key)
-    pieces = F.ceil(F.col(count) / max(total["rows"] / BROADCAST_KEYS, 64))
+    if selective:
+        rows = Sieve(table.select(key)).maybe_listed(rows, key)
+    pieces = F.ceil(F.col(count) / max(total["rows"] / BROADCAST_KEYS, _LEAST_PIECE_ROWS))
     cut = table.select(key, pieces.alias("pieces")).where("pieces > 1")
     piece = F.coalesce(F.pmod(F.xxhash64(spread), "pieces"), F.lit(0))
     dealt = rows.join(F.broadcast(cut), key, "left").withColumn("piece", piece).drop("pieces")

@@ -47,10 +47,9 @@ def _rare_cells(sketches: DataFrame) -> DataFrame:
     bands = sketches.select("row", "set_key", "size", F.posexplode(F.array("own", "below")).alias("band", "sketch"))
     cells = bands.selectExpr("*", "sketch.spare", "size(sketch.cells) AS listed")
     cells = cells.withColumn("cell", F.explode("sketch.cells")).drop("sketch")
-    shared = materialize(cells.groupBy("cell").count().where("count > 1"), "shared-cells")
-    candidates = Sieve(shared.select("cell")).maybe_listed(cells, "cell")
+    shared = cells.groupBy("cell").count().where("count > 1")
     return (
-        join_per_key(candidates, shared, "cell", "count", "row")
+        join_per_key(cells, shared, "cell", "count", "row", selective=True)
         .groupBy("set_key", "size", "band", "spare", "listed")
         .agg(F.min("row").alias("node"), F.collect_set(F.struct("count", "cell")).alias("shared"))
         .where("size(shared) > spare")

@@ -96,8 +96,8 @@ def binary_array(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
 def binary_parts(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The reverse of ``binary_array``: the bytes of all ``values``, and their bounds."""
     _, ends, data = values.buffers()
-    bounds = np.frombuffer(ends, np.int64, len(values) + 1, values.offset * 8)
-    return np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+    bounds = np.frombuffer(ends or bytes(8), np.int64, len(values) + 1, values.offset * 8)
+    return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
 def span_bytes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
