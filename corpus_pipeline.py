@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.llm import exact_dedup, jaccard_join, language_id, mixing, pieces, queries
+from skyledger.llm.piece_models import PieceModel
 from skyledger.llm.tasks import tokenizer_path
 from skyledger.scratch import materialize
 
@@ -40,7 +41,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its SentencePiece ids, and say whether they decode to it."""
-    model = pieces.PieceModel.load(spark, tokenizer_path(queries.PIECE_TOKENIZER))
+    model = PieceModel.load(spark, tokenizer_path(queries.PIECE_TOKENIZER))
     n_pieces = F.size("ids").cast("long").alias("n_pieces")
     return pieces.encode_pieces(docs, model).select("doc_id", "lang", "source", "ids", n_pieces, "round_trip")
 

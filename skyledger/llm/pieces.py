@@ -10,8 +10,9 @@ score: its encoding is the one path in which every two adjacent pieces would als
 
 import array
 import functools
+import heapq
 import math
-import struct
+import operator
 from collections.abc import Iterator
 
 import ahocorasick
@@ -19,102 +20,33 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.tasks import WorkerCache, per_text, read_file, share
-from skyledger.llm.texts import Texts, binary_array, binary_parts, list_array, struct_array
-
-SPACE_MARK = "▁"
-
-# Field numbers and enum values of the SentencePiece model format, a protocol buffer.
-_ENTRY, _TRAINER_SPEC, _NORMALIZER_SPEC = 1, 2, 3
-_PIECE, _SCORE, _KIND = 1, 2, 3
-_MODEL_TYPE, _WHITESPACE_AS_SUFFIX = 3, 24
-_CHARACTER_MAP, _ADD_DUMMY_PREFIX, _REMOVE_EXTRA_WHITESPACE, _ESCAPE_WHITESPACE = 2, 3, 4, 5
-_UNIGRAM, _BPE = 1, 2
-_NORMAL, _UNKNOWN, _CONTROL, _BYTE = 1, 2, 3, 6
+from skyledger.llm.piece_models import BYTE, NORMAL, SPACE_MARK, UNKNOWN, Piece, PieceModel
+from skyledger.llm.tasks import WorkerCache, per_text, share
+from skyledger.llm.texts import Texts, binary_array, binary_parts, list_array, offsets, struct_array
 
 # What the library charges for an unknown character beyond its worst piece, and how it prints one.
 _UNKNOWN_PENALTY = 10.0
 _UNKNOWN_TEXT = " ⁇ "
 
+_REMEMBERED_PAIRS = 1 << 18
 
-def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
-    """The numbers and values of a protocol buffer's fields."""
-    stream = iter(message)
-
-    def varint(first: int) -> int:
-        return first if first < 0x80 else first & 0x7F | varint(next(stream)) << 7
-
-    for first in stream:
-        number, wire_type = divmod(varint(first), 8)
-        if wire_type == 0:
-            yield number, varint(next(stream))
-        else:
-            size = varint(next(stream)) if wire_type == 2 else {1: 8, 5: 4}[wire_type]
-            yield number, bytes(next(stream) for _ in range(size))
-
-
-class PieceModel:
-    """The content of a ``.model`` file: unigram or BPE, with or without byte fallback, without user-defined pieces."""
-
-    def __init__(self, content: bytes):
-        fields = list(_fields(content))
-        trainer, normalizer = (
-            dict(_fields(b"".join(value for number, value in fields if number == spec)))
-            for spec in (_TRAINER_SPEC, _NORMALIZER_SPEC)
-        )
-        entries = [dict(_fields(value)) for number, value in fields if number == _ENTRY]
-        pieces = [entry[_PIECE].decode().replace(SPACE_MARK, " ") for entry in entries]
-        kinds = [entry.get(_KIND, _NORMAL) for entry in entries]
-        scores = [struct.unpack("<f", entry.get(_SCORE, bytes(4)))[0] for entry in entries]
-        if (
-            trainer.get(_MODEL_TYPE, _UNIGRAM) not in (_UNIGRAM, _BPE)
-            or trainer.get(_WHITESPACE_AS_SUFFIX)
-            or not normalizer.get(_ESCAPE_WHITESPACE, True)
-            or not {*kinds} <= {_NORMAL, _UNKNOWN, _CONTROL, _BYTE}
-        ):
-            raise ValueError("Need a unigram or BPE model with leading space marks and no user-defined pieces")
-
-        self._content, self._merges = content, trainer.get(_MODEL_TYPE) == _BPE
-        self._prefix = b" " if normalizer.get(_ADD_DUMMY_PREFIX, True) else b""
-        self._rewrites = bool(normalizer.get(_CHARACTER_MAP) or normalizer.get(_REMOVE_EXTRA_WHITESPACE, True))
-        self._ids = {piece: number for number, piece in enumerate(pieces) if kinds[number] == _NORMAL}
-        self._scores = {piece: scores[number] for piece, number in self._ids.items()}
-        self._byte_ids = {int(piece[1:-1], 16): number for number, piece in enumerate(pieces) if kinds[number] == _BYTE}
-        self._unknown_id = kinds.index(_UNKNOWN)
-        self._by_word = not any(" " in piece.lstrip(" ") for piece in self._ids)
-        surfaces = [piece.encode() if kind == _NORMAL else b"" for piece, kind in zip(pieces, kinds)]
-        surfaces[self._unknown_id] = _UNKNOWN_TEXT.encode()
-        for byte, number in self._byte_ids.items():
-            surfaces[number] = bytes([byte])
-        self._surfaces = pa.array(surfaces, pa.large_binary())
-        self._starts_word = np.array([kind == _NORMAL and piece[0] == " " for piece, kind in zip(pieces, kinds)])
 
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "PieceModel":
-        return cls(read_file(spark, path))
+class Segmenter:
+    """Finds the best path of pieces through a word."""
 
-    @functools.cached_property
-    def _automaton(self) -> ahocorasick.Automaton:
-        automaton = ahocorasick.Automaton()
+    def __init__(self, model: PieceModel):
+        self._scores = {piece.text: piece.score for piece in model.pieces if piece.kind == NORMAL}
+        self._automaton = ahocorasick.Automaton()
         for piece, score in self._scores.items():
-            automaton.add_word(piece, (piece, len(piece) - 1, 0.0 if self._merges else score))
-        automaton.make_automaton()
-        return automaton
-
-    @functools.cached_property
-    def _unknown_score(self) -> float:
-        return 0.0 if self._merges else min(self._scores.values()) - _UNKNOWN_PENALTY
-
-    @functools.cached_property
-    def _may_follow(self):
-        return functools.lru_cache(1 << 18)(self._stay_apart) if self._merges else lambda left, right: True
-
-    @functools.cached_property
-    def _words(self) -> WorkerCache:
-        return WorkerCache(lambda words: map(self._packed_ids, words))
+            self._automaton.add_word(piece, (piece, len(piece) - 1, 0.0 if model.is_bpe else score))
+        self._automaton.make_automaton()
+        if model.is_bpe:
+            self._unknown_score, self._may_follow = 0.0, functools.lru_cache(_REMEMBERED_PAIRS)(self._stay_apart)
+        else:
+            self._unknown_score, self._may_follow = min(self._scores.values()) - _UNKNOWN_PENALTY, lambda *pair: True
 
     def _stay_apart(self, left: str, right: str) -> bool:
         """Whether merging the characters of both pieces, best and then leftmost pair first, gives these two pieces."""
@@ -129,13 +61,13 @@ class PieceModel:
     def _matches(self, word: str) -> Iterator[tuple[int, tuple[str, int, float]]]:
         """Every piece in ``word``, and every character that is none, in the order of their last positions."""
         matches = self._automaton.iter(word)
-        if all(map(self._ids.__contains__, word)):
+        if all(map(self._scores.__contains__, word)):
             return matches
-        unknown = [(at, (letter, 0, self._unknown_score)) for at, letter in enumerate(word) if letter not in self._ids]
-        return sorted([*matches, *unknown], key=lambda match: match[0])
+        unknown = ((at, (sign, 0, self._unknown_score)) for at, sign in enumerate(word) if sign not in self._scores)
+        return heapq.merge(matches, unknown, key=operator.itemgetter(0))
 
     def segment(self, word: str) -> list[str]:
-        """The best path through a normalised ``word``."""
+        """The pieces and unknown characters of a normalised ``word``."""
         best, last, may_follow = [0.0] + [-math.inf] * len(word), [""] * (len(word) + 1), self._may_follow
         for at, (piece, back, score) in self._matches(word):
             score += best[at - back]
@@ -147,9 +79,41 @@ class PieceModel:
             at -= len(last[at])
         return path[::-1]
 
+
+def _surface(piece: Piece) -> bytes:
+    """What a piece prints. A byte piece is named like ``<0x0A>``."""
+    if piece.kind == BYTE:
+        return bytes([int(piece.text[1:-1], 16)])
+    return {NORMAL: piece.text, UNKNOWN: _UNKNOWN_TEXT}.get(piece.kind, "").encode()
+
+
+class PieceCodec:
+    """Encodes and decodes blocks of texts. Automaton and caches are built in the worker that first needs them."""
+
+    def __init__(self, model: PieceModel):
+        self._model, numbered = model, list(enumerate(model.pieces))
+        self._ids = {piece.text: number for number, piece in numbered if piece.kind == NORMAL}
+        self._byte_ids = {_surface(piece)[0]: number for number, piece in numbered if piece.kind == BYTE}
+        self._unknown_id = next(number for number, piece in numbered if piece.kind == UNKNOWN)
+        self._by_word = not any(" " in piece.lstrip(" ") for piece in self._ids)
+        self._surfaces = pa.array(map(_surface, model.pieces), pa.large_binary())
+        self._starts_word = np.array([piece.kind == NORMAL and piece.text[0] == " " for piece in model.pieces])
+
+    @functools.cached_property
+    def _segmenter(self) -> Segmenter:
+        return Segmenter(self._model)
+
+    @functools.cached_property
+    def _words(self) -> WorkerCache:
+        return WorkerCache(functools.partial(map, self._packed_ids))
+
+    @functools.cached_property
+    def _library(self) -> sentencepiece.SentencePieceProcessor:
+        return sentencepiece.SentencePieceProcessor(model_proto=self._model.content)
+
     def _packed_ids(self, word: bytes) -> bytes:
         ids = array.array("i")
-        for piece in self.segment(word.decode(errors="replace")):
+        for piece in self._segmenter.segment(word.decode(errors="replace")):
             if piece in self._ids:
                 ids.append(self._ids[piece])
             elif self._byte_ids:
@@ -158,16 +122,12 @@ class PieceModel:
                 ids.append(self._unknown_id)
         return ids.tobytes()
 
-    @functools.cached_property
-    def _library(self) -> sentencepiece.SentencePieceProcessor:
-        return sentencepiece.SentencePieceProcessor(model_proto=self._content)
-
     def _normalised(self, texts: pa.Array) -> pa.Array:
         """What the pieces must cover, with spaces for space marks. The library applies a model's rewriting rules."""
-        if self._rewrites:
+        if self._model.rewrites:
             texts = pa.array(map(self._library.normalize, texts.to_pylist()), pa.large_binary())
         else:
-            prefix, nothing = pa.array([self._prefix, b""], pa.large_binary())
+            prefix, nothing = pa.array([self._model.prefix, b""], pa.large_binary())
             texts = pc.if_else(pc.equal(texts, nothing), texts, pc.binary_join_element_wise(prefix, texts, nothing))
         return pc.replace_substring(texts, SPACE_MARK, " ")
 
@@ -188,11 +148,11 @@ class PieceModel:
         numbers = ids.flatten().fill_null(-1).to_numpy()
         numbers = np.where((numbers >= 0) & (numbers < len(self._surfaces)), numbers, self._unknown_id)
         data, bounds = binary_parts(self._surfaces.take(numbers))
-        starts = bounds[np.concatenate(([0], pc.list_value_length(ids).fill_null(0).to_numpy().cumsum()))]
+        starts = bounds[offsets(pc.list_value_length(ids).fill_null(0).to_numpy())]
         texts = binary_array(data, starts)
-        first_pieces = np.append(numbers, self._unknown_id)[np.searchsorted(bounds, starts[:-1], side="right") - 1]
-        without_prefix = pc.binary_replace_slice(texts, 0, len(self._prefix), b"")
-        return pc.if_else(self._starts_word[first_pieces], without_prefix, texts)
+        first_printed = np.append(numbers, self._unknown_id)[np.searchsorted(bounds, starts[:-1], side="right") - 1]
+        without_prefix = pc.binary_replace_slice(texts, 0, len(self._model.prefix), b"")
+        return pc.if_else(self._starts_word[first_printed], without_prefix, texts)
 
 
 def encode_pieces(docs: DataFrame, model: PieceModel) -> DataFrame:
@@ -200,13 +160,13 @@ def encode_pieces(docs: DataFrame, model: PieceModel) -> DataFrame:
 
     No begin or end piece is added, so a null or empty text has no ids. The round trip fails where the model loses
     something: by its normalisation, an unknown character, or a U+2581 in the text, which comes back as a space.
-    Every row is encoded on its own, whatever its id.
+    Of equally good paths, the one with the longer last piece wins. Every row is encoded on its own, whatever its id.
     """
-    shared = share(docs.sparkSession, model)
+    codec = share(docs.sparkSession, PieceCodec(model))
 
     def encode(texts: Texts) -> pa.Array:
-        ids = shared.value.encode(texts)
-        return struct_array(ids=ids, round_trip=pc.equal(shared.value.decode(ids), texts.values))
+        ids = codec.value.encode(texts)
+        return struct_array(ids=ids, round_trip=pc.equal(codec.value.decode(ids), texts.values))
 
     encoded = per_text(encode, "ids array<int>, round_trip boolean", "text")
     return docs.withColumns({"ids": encoded.ids, "round_trip": encoded.round_trip})
@@ -218,10 +178,10 @@ def decode_pieces(rows: DataFrame, model: PieceModel) -> DataFrame:
     Null or no ids give an empty text, and control pieces print nothing. An id that is null or not in the model counts
     as the unknown piece, and bytes that are no UTF-8 become U+FFFD.
     """
-    shared = share(rows.sparkSession, model)
+    codec = share(rows.sparkSession, PieceCodec(model))
 
     @F.arrow_udf("binary")
     def decode(ids: pa.Array) -> pa.Array:
-        return shared.value.decode(ids).cast(pa.binary())
+        return codec.value.decode(ids).cast(pa.binary())
 
     return rows.withColumn("text", F.make_valid_utf8(decode("ids").cast("string")))

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from skyledger.llm import context_mixing, exact_dedup, jaccard_join, language_id, mixing, neighbours, quality, unigrams
 from skyledger.llm.frames import fold
 from skyledger.llm.parity_sketches import Similarity
-from skyledger.llm.pieces import PieceModel, encode_pieces
+from skyledger.llm.piece_models import PieceModel
+from skyledger.llm.pieces import encode_pieces
 from skyledger.llm.secret_scan import RULES, label_samples, scan_secrets, train_secret_model
 from skyledger.llm.tasks import tokenizer_path
 from skyledger.llm.token_counts import count_tokens
@@ -131,3 +132,17 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(listed(of_kinds(*(rule.kind for rule in RULES))), 256).alias("base_sha256"),
         listed(F.col("secrets")).alias("spans"),
     )
+
+
+QUERIES = (
+    token_counts,
+    languages,
+    near_duplicates,
+    quality_scores,
+    nearest_embeddings,
+    language_model_scores,
+    exact_duplicates,
+    source_mix,
+    piece_encodings,
+    secret_findings,
+)

@@ -11,7 +11,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from skyledger.llm import queries
-from skyledger.llm.pieces import PieceModel, decode_pieces, encode_pieces
+from skyledger.llm.piece_models import PieceModel
+from skyledger.llm.pieces import PieceCodec, decode_pieces, encode_pieces
 from skyledger.llm.tasks import tokenizer_path
 from skyledger.llm.texts import Texts
 from tests.helpers import physical_plan, table_rows
@@ -37,16 +38,16 @@ def library(content):
 
 
 def test_any_text_gets_the_ids_of_the_library(content, library):
-    model = PieceModel(content)
+    codec = PieceCodec(PieceModel.parse(content))
     pieces = [library.id_to_piece(number) for number in range(259, len(library))]
     chooser = random.Random(1)
     glued = ["".join(chooser.choices(pieces, k=3)) for _ in range(4000)] + [" " * count + "a" for count in range(70)]
-    assert model.encode(Texts(pa.array(glued))).to_pylist() == library.encode(glued)
+    assert codec.encode(Texts(pa.array(glued))).to_pylist() == library.encode(glued)
 
     @settings(max_examples=300, deadline=None, database=None)
     @given(st.text() | st.text("ae -=▁\n", max_size=40))
     def check(text):
-        assert model.encode(Texts(pa.array([text]))).to_pylist() == [library.encode(text)]
+        assert codec.encode(Texts(pa.array([text]))).to_pylist() == [library.encode(text)]
 
     check()
 
@@ -56,20 +57,20 @@ def test_a_unigram_model_gets_its_likeliest_path():
     chooser = random.Random(2)
     pieces = ["▁", "a", "b", "c", "ab", "bc", "▁a", "▁ab", "abc", "cab", "bca", "▁abca", "cx"]
     content = entry("<unk>", kind=2) + b"".join(entry(piece, -chooser.uniform(1, 9)) for piece in pieces)
-    model, library = PieceModel(content), sentencepiece.SentencePieceProcessor(model_proto=content)
+    codec, library = PieceCodec(PieceModel.parse(content)), sentencepiece.SentencePieceProcessor(model_proto=content)
     texts = ["".join(chooser.choices("aaabbbccc  xé", k=chooser.randrange(16))) for _ in range(2000)]
-    ids = model.encode(Texts(pa.array(texts)))
+    ids = codec.encode(Texts(pa.array(texts)))
     assert ids.to_pylist() == library.encode(texts)
-    assert [text.decode() for text in model.decode(ids).to_pylist()] == list(map(library.decode, ids.to_pylist()))
+    assert [text.decode() for text in codec.decode(ids).to_pylist()] == list(map(library.decode, ids.to_pylist()))
 
 
 def test_a_model_with_user_defined_pieces_is_refused(content):
     with pytest.raises(ValueError, match="user-defined"):
-        PieceModel(content + entry("<tool>", kind=4))
+        PieceModel.parse(content + entry("<tool>", kind=4))
 
 
 def test_odd_and_long_texts_make_the_round_trip(spark, content, library):
-    texts, model = [*ODD_TEXTS * 2, "so long " * 200_000, "unbroken" * 10_000], PieceModel(content)
+    texts, model = [*ODD_TEXTS * 2, "so long " * 200_000, "unbroken" * 10_000], PieceModel.parse(content)
     docs = with_clashing_columns(documents(spark, texts, [None, 1] * (len(texts) // 2)), "ids")
     encoded = encode_pieces(docs, model).withColumnRenamed("text", "original")
     rows = decode_pieces(encoded, model).collect()
@@ -85,7 +86,7 @@ def test_ids_that_no_text_gives_still_decode(spark, content, library):
     hello, space_byte, lead_byte = library.encode("Hello")[0], 3 + 0x20, 3 + 0xC3
     known = [[1, hello, 2], [hello, 0, hello], [0], [space_byte, hello], [hello, lead_byte], [2]]
     rows = spark.createDataFrame([(ids,) for ids in [*known, None, [], [None, -5, 10**6]]], "ids array<int>")
-    decoded = [row.text for row in decode_pieces(rows.coalesce(1), PieceModel(content)).collect()]
+    decoded = [row.text for row in decode_pieces(rows.coalesce(1), PieceModel.parse(content)).collect()]
     assert decoded == [*map(library.decode, known), "", "", library.decode([0, 0, 0])]
 
 
