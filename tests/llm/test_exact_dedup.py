@@ -69,7 +69,8 @@ def test_extra_columns_and_no_rows(spark):
 
 
 def test_the_query_equals_its_sql(spark, medium_data):
-    expected = duckdb.read_parquet(table_path(medium_data, "documents")).query("documents", queries_sql.EXACT_DUPLICATES)
+    table = duckdb.read_parquet(table_path(medium_data, "documents"))
+    expected = table.query("documents", queries_sql.EXACT_DUPLICATES)
     found = queries.exact_duplicates(spark, medium_data)
     assert found.columns == expected.columns
     assert bag(found) == bag(expected.fetchall())

@@ -36,7 +36,8 @@ def plain_groups(texts: list, similarity: Similarity) -> list[tuple]:
     for pair in plain_links(texts, similarity):
         low, high = sorted(labels[end] for end in pair)
         labels = [low if label == high else label for label in labels]
-    return [(at, len(shingles(texts[at], similarity.words)), label, labels.count(label)) for at, label in enumerate(labels)]
+    sizes = [len(shingles(text, similarity.words)) for text in texts]
+    return [(at, sizes[at], label, labels.count(label)) for at, label in enumerate(labels)]
 
 
 def edited(chooser: random.Random, words: list[str], edits: int) -> list[str]:
@@ -59,7 +60,8 @@ def hard_texts() -> list:
 
 @pytest.mark.parametrize("similarity", [Similarity(), Similarity(4, 85)])
 def test_groups_equal_those_of_all_pairs(spark, hard_texts, similarity):
-    assert bag(near_duplicate_groups(documents(spark, hard_texts), similarity)) == bag(plain_groups(hard_texts, similarity))
+    found = near_duplicate_groups(documents(spark, hard_texts), similarity)
+    assert bag(found) == bag(plain_groups(hard_texts, similarity))
 
 
 def test_crowds_beyond_one_task_lose_no_link(spark, as_if_large, hard_texts, monkeypatch):

@@ -67,8 +67,8 @@ def test_fusion_worked_by_hand():
 
 def test_evidence_is_read_from_markup_and_address(spark):
     pages = [
-        ("HTTPS://me@News.Example.DE.:80/a?b=//c", "<HTML class=x LANG='de-AT'><script>a<b</script>eins<!-- x --><p>zwei"),
-        ("//example.org", '<meta content="FR" http-equiv="Content-Language"><style>p{}</style>un&nbsp;deux<script>open'),
+        ("HTTPS://me@News.Example.DE.:80/a?b=//c", "<HTML id=x LANG='de-AT'><script>a<b</script>eins<!--x--><p>zwei"),
+        ("//example.org", '<meta content="FR" http-equiv="Content-Language"><style>p{}</style>un&nbsp;deux<script>x'),
         ("no address", '<html data-lang="xx" lang="english">1 < 2'),
         (None, None),
     ]

@@ -84,7 +84,8 @@ def test_with_nothing_to_balance_everything_stays(spark, rows):
 
 def test_the_first_topic_with_a_cue_wins(spark):
     docs = documents(spark, ["x = 1 under the MIT License", "x = 1", "plain", None])
-    assert [row[0] for row in docs.select(topic_of(F.col("text"))).collect()] == ["legal", "technical", "general", "general"]
+    topics = [topic for (topic,) in docs.select(topic_of(F.col("text"))).collect()]
+    assert topics == ["legal", "technical", "general", "general"]
 
 
 def test_the_query_flattens_every_margin(spark, medium_data):
@@ -92,4 +93,5 @@ def test_the_query_flattens_every_margin(spark, medium_data):
     assert len(rows) == queries.read(spark, medium_data, "documents").count() and 0.3 < rows.sampled.mean() < 1
     for margin, power in queries.MIX_TARGETS.items():
         flattened = pd.Series(shares(rows, margin, 1)) ** power
-        assert shares(rows, margin, rows.probability) == pytest.approx((flattened / flattened.sum()).to_dict(), abs=0.001)
+        wanted = (flattened / flattened.sum()).to_dict()
+        assert shares(rows, margin, rows.probability) == pytest.approx(wanted, abs=0.001)

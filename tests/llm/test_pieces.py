@@ -94,4 +94,5 @@ def test_the_query_encodes_every_document_once_and_without_a_shuffle(spark, medi
     encoded = queries.piece_encodings(spark, medium_data)
     assert "Exchange" not in physical_plan(encoded) and physical_plan(encoded).count("by_block(") == 1
     expected = {row["doc_id"]: library.encode(row["text"]) for row in table_rows(medium_data, "documents")}
-    assert {row.doc_id: row[1:] for row in encoded.collect()} == {n: (ids, len(ids), True) for n, ids in expected.items()}
+    expected = {doc_id: (ids, len(ids), True) for doc_id, ids in expected.items()}
+    assert {row.doc_id: row[1:] for row in encoded.collect()} == expected

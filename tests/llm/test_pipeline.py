@@ -35,12 +35,14 @@ def test_each_stage_removes_what_was_planted_for_it(spark, small_data):
         assert docs.columns == list(corpus_pipeline.DOCUMENT_COLUMNS)
     before, docs = ids(), materialize(stages["source_mix"](spark, docs, small_data), "mixed")
     assert set() < ids() < before
-    assert {row.doc_id for row in stages["sentencepiece"](spark, docs, small_data).where("round_trip").collect()} == ids()
+    encoded = stages["sentencepiece"](spark, docs, small_data).where("round_trip")
+    assert {row.doc_id for row in encoded.collect()} == ids()
 
 
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_every_stage_takes_odd_rows_and_extra_columns(spark, small_data, name, stage):
-    rows = [(n % 5 or None, text, ["en", None][n % 2], ["a", "b", None][n % 3], None) for n, text in enumerate(ODD_TEXTS)]
+    langs, sources = ["en", None], ["a", "b", None]
+    rows = [(n % 5 or None, text, langs[n % 2], sources[n % 3], None) for n, text in enumerate(ODD_TEXTS)]
     docs = with_clashing_columns(spark.createDataFrame(rows * 2, SCHEMA), "ids", "topic", "sampled", "language")
     found = stage(spark, docs, small_data).collect()
     if name == "sentencepiece":
@@ -52,7 +54,8 @@ def test_every_stage_takes_odd_rows_and_extra_columns(spark, small_data, name, s
 
 def test_the_whole_run_leaves_no_copies(spark, small_data):
     found = corpus_pipeline.run(spark, small_data).collect()
-    assert 30 < len(found) == len({tuple(row.ids) for row in found}) < queries.read(spark, small_data, "documents").count()
+    total = queries.read(spark, small_data, "documents").count()
+    assert 30 < len(found) == len({tuple(row.ids) for row in found}) < total
     assert all(row.round_trip and row.n_pieces == len(row.ids) for row in found)
 
 

@@ -61,12 +61,14 @@ def test_odd_labels_and_odd_documents(spark):
     texts = [f"sound prose number {n}" if n % 2 else f"BUY NOW !!! {n}" for n in range(40)]
     labels = [(n, n % 2) for n in range(40)]
     model = train_quality_model(documents(spark, texts), spark.createDataFrame(labels, LABELS))
-    dirty_labels = spark.createDataFrame([*labels * 2, (None, 1), (40, None), (41, 0), (41, 1), (42, 7), (99, 1)], LABELS)
+    unusable = [(None, 1), (40, None), (41, 0), (41, 1), (42, 7), (99, 1)]
+    dirty_labels = spark.createDataFrame(labels * 2 + unusable, LABELS)
     dirty_docs = documents(spark, [*texts * 2, "a", "b", "c", "d"], [*range(40), *range(43), None])
     assert train_quality_model(dirty_docs, dirty_labels).weights == pytest.approx(model.weights)
 
     asked = documents(spark, [*ODD_TEXTS, "sound prose " * 200_000, "BUY NOW !!!"])
-    scores = [row.score for row in score_quality(with_clashing_columns(asked, "score"), model).orderBy("doc_id").collect()]
+    scored = score_quality(with_clashing_columns(asked, "score"), model)
+    scores = [row.score for row in scored.orderBy("doc_id").collect()]
     assert all(0 <= score <= 1 for score in scores) and scores[0] == scores[1] == scores[2]
     assert scores[-2] > 0.7 and scores[-1] < 0.3
 

@@ -30,7 +30,8 @@ def library_count(path: str):
         return lambda text: len(model.encode(text or ""))
     lines = map(bytes.split, Path(path).read_bytes().splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-    encoding = tiktoken.Encoding("test", pat_str=token_counts.RANK_FILE_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    pattern = token_counts.RANK_FILE_PATTERN
+    encoding = tiktoken.Encoding("test", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
     return lambda text: len(encoding.encode_ordinary(text or ""))
 
 
