@@ -131,7 +131,8 @@ def test_fifteen_minutes_is_late_and_a_cancellation_is_not_on_time(run):
 
 
 def test_a_late_message_counts_on_its_own_day(run):
-    payloads = ["2008-01-01,,,,A,,1,", "2008-01-05,,,,A,,NaN,", ",,,,A,,7,", "2008-01-01,,,,A,,,", "2008-01-01,,,,A,,2,"]
+    sent = [(FIRST, 1), (FIFTH, "NaN"), ("", 7), (FIRST, ""), (FIRST, 2)]
+    payloads = [f"{date},,,,A,,{delay}," for date, delay in sent]
     found = run("stream_daily_airport_delay", delay_messages=messages(*payloads))
     assert_rows(found, [("A", FIRST, 3, 1, 1.5), ("A", FIFTH, 1, 1, None)])
 
@@ -146,7 +147,8 @@ def test_a_late_message_counts_on_its_own_day(run):
     ],
 )
 def test_a_top_list_breaks_ties_of_rounded_means_by_code_and_stops_at_ten(run, name, ranked, delay, group):
-    rows = [("z", -1.0), ("z", 0.75), ("z", None), (None, -99.0), ("a", 0.996), *((code, 1.004) for code in "KJIHGFEDCB")]
+    rows = [("z", -1.0), ("z", 0.75), ("z", None), (None, -99.0), ("a", 0.996)]
+    rows += [(code, 1.004) for code in "KJIHGFEDCB"]
     table = [row | group for row in flights(f"{ranked} {delay}", *rows)]
     expected = [("z", 1, 2, -0.12), *((code, rank, 1, 1.0) for rank, code in enumerate("BCDEFGHIJ", 2))]
     assert_rows(run(name, flights=table), [(*group.values(), *row) for row in expected])
@@ -194,6 +196,7 @@ def test_each_line_counts_once_for_each_field(run):
 
 
 def test_an_outage_takes_eight_whole_silent_hours(run):
-    times = [datetime.datetime.fromisoformat(f"2008-01-{at}Z") for at in ("01T15:00", "01T23:59", "02T08:00", "02T08:59")]
+    clock = ["01T15:00", "01T23:59", "02T08:00", "02T08:59"]
+    times = [datetime.datetime.fromisoformat(f"2008-01-{at}Z") for at in clock]
     sent = [{"message_id": number, "published_at": at} for number, at in enumerate(times)]
     assert_rows(run("topic_outages", leg_messages=sent), [("leg_messages", day("2008-01-02"), 0, 8, 2)])
