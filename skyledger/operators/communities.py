@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from skyledger.operators.network import flown_routes
 from skyledger.operators.skew import balanced_join
-from skyledger.scratch import materialize, materialize_with_metrics, materialized
+from skyledger.scratch import LoopState, materialize, materialized
 
 
 @dataclass(frozen=True)
@@ -45,13 +45,15 @@ def airport_communities(flights: DataFrame, resolution: float = 1.0, least_gain:
     """
     links = materialize(_links(flown_routes(flights)), "links")
     alone = links.groupBy("airport").agg(F.sum("flights").alias("ends")).withColumn("home", F.col("airport"))
-    best, steps, stalled = _assess(links, alone, resolution), itertools.cycle([_move_airports, _merge_groups]), 0
+    in_use, spare = ((LoopState("ties"), LoopState("sizes")) for _ in range(2))
+    best = _assess(links, alone, resolution, *in_use)
+    steps, stalled = itertools.cycle([_move_airports, _merge_groups]), 0
     while stalled < 2:
         with materialized(next(steps)(best), "members") as members:
-            trial = _assess(links, members, resolution)
+            trial = _assess(links, members, resolution, *spare)
         stalled = 0 if trial.modularity >= best.modularity + least_gain else stalled + 1
         if trial.modularity > best.modularity:
-            best = trial
+            best, in_use, spare = trial, spare, in_use
 
     busiest = F.min_by("airport", F.struct(-F.col("ends"), "airport")).alias("community")
     named = balanced_join(best.members, best.members.groupBy("home").agg(busiest), ["home"], spread_by=["airport"])
@@ -67,23 +69,25 @@ def _links(routes: DataFrame) -> DataFrame:
     return stacked.groupBy("airport", "neighbour").agg(F.sum("flights").alias("flights"))
 
 
-def _assess(links: DataFrame, members: DataFrame, resolution: float) -> _Grouping:
-    """The grouping in which each ``airport`` of ``members``, with its ``ends``, is in the group ``home``."""
+def _assess(links: DataFrame, members: DataFrame, resolution: float, ties: LoopState, sizes: LoopState) -> _Grouping:
+    """The grouping in which each ``airport`` of ``members``, with its ``ends``, is in the group ``home``.
+
+    Its tables take the place of those in ``ties`` and ``sizes``, so only the best grouping and one trial are stored.
+    """
     neighbours = members.select(F.col("airport").alias("neighbour"), F.col("home").alias("group"))
     by_group = balanced_join(links, neighbours, ["neighbour"], spread_by=["airport"]).groupBy("airport", "group")
-    ties = balanced_join(by_group.agg(F.sum("flights").alias("flights")), members, ["airport"], spread_by=["group"])
-    ties = materialize(ties, "ties")
+    summed = by_group.agg(F.sum("flights").alias("flights"))
+    ties.advance(balanced_join(summed, members, ["airport"], spread_by=["group"]))
 
     internal = F.sum(F.when(F.col("group") == F.col("home"), F.col("flights"))).alias("internal")
     all_ends = F.sum("group_ends")
     expected = resolution * F.sum(F.pow("group_ends", 2)) / all_ends
-    sizes, figures = materialize_with_metrics(
-        ties.groupBy("group").agg(F.sum("flights").alias("group_ends"), internal),
-        "sizes",
+    figures = sizes.advance(
+        ties.rows.groupBy("group").agg(F.sum("flights").alias("group_ends"), internal),
         chance=F.zeroifnull(resolution / all_ends),
         modularity=F.zeroifnull((F.sum("internal") - expected) / all_ends),
     )
-    return _Grouping(ties, sizes.drop("internal"), **figures)
+    return _Grouping(ties.rows, sizes.rows.drop("internal"), **figures)
 
 
 def _best_moves(ties: DataFrame, mover: str, grouping: _Grouping) -> DataFrame:

@@ -116,9 +116,9 @@ class LoopState:
     def advance(self, rows: DataFrame, /, **metrics: Column) -> dict[str, Any]:
         """Make ``rows``, which may be derived from ``self.rows``, the state, and return ``metrics`` over them."""
         spark = rows.sparkSession
-        observed, observation = observe(rows, **metrics)
+        observed, observation = observe(rows, **metrics) if metrics else (rows, None)
         previous, self._folder = self._folder, scratch_folder(spark, self._label)
         self.rows = _write_and_read(observed, self._folder)
         if previous:
             _folders(spark).release(spark, previous)
-        return observation.get
+        return observation.get if metrics else {}
