@@ -1,8 +1,8 @@
 """From raw documents to a balanced, de-duplicated and tokenised training corpus.
 
-Every stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. All but the last return the
-columns of ``documents``, and leave out any others. Null and repeated ids, null texts, repeated rows and empty tables
-are treated as the stage's operator in ``skyledger.llm`` describes.
+Every stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept, with texts of any length. All
+but the last return the columns of ``documents``. Any other columns are left out, whatever their names, and an empty
+table passes through every stage. A null id or ``n_chars`` is never a reason to drop a row.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,30 +17,47 @@ DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents whose language cannot be told, and correct ``lang`` in the others."""
+    """Drop the documents whose language cannot be told, and correct ``lang`` in the others.
+
+    The model is learnt from the rows that have a ``lang``, and if none has, all stay. Null and empty texts go, a null
+    source counts as one unknown host, and repeated rows share their fate.
+    """
     docs = docs.select(*DOCUMENT_COLUMNS)
     return language_id.keep_identified(docs, language_id.train_language_model(docs))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one of the documents that are equal but for white space."""
+    """Keep one of the documents that are equal but for white space: the longest, then that with the least id.
+
+    Null, empty and blank texts are all equal, and of repeated rows one stays.
+    """
     return exact_dedup.drop_exact_copies(docs.select(*DOCUMENT_COLUMNS))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group that is linked at a similarity of 0.8 on five-word shingles."""
+    """Keep one document of each group that is linked at a similarity of 0.8 on five-word shingles.
+
+    That with the least id stays, and one of repeated rows. Null, empty and blank texts link with nothing and all stay.
+    """
     return jaccard_join.drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sample the largest corpus whose tokens meet the target shares of source, language and topic."""
+    """Sample the largest corpus whose tokens meet the target shares of source, language and topic.
+
+    A null source or language is pooled with the very rare ones. A null or empty text weighs nothing but is drawn like
+    any other, and repeated rows share their fate.
+    """
     profiled = queries.mixing_profile(docs.select(*DOCUMENT_COLUMNS))
     mixture = mixing.fit_mixture(profiled, queries.MIX_TARGETS)
     return mixing.sample_mixture(profiled.drop("n_tokens"), mixture).where("sampled").select(*DOCUMENT_COLUMNS)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its SentencePiece ids, and say whether they decode to it."""
+    """Replace each text by its SentencePiece ids, and say whether they decode to it.
+
+    Every row stays, and a null or empty text has no ids.
+    """
     model = PieceModel.load(spark, tokenizer_path(queries.PIECE_TOKENIZER))
     n_pieces = F.size("ids").cast("long").alias("n_pieces")
     return pieces.encode_pieces(docs, model).select("doc_id", "lang", "source", "ids", n_pieces, "round_trip")

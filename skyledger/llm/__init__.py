@@ -3,7 +3,7 @@
 They share these conventions:
 
 - A document table has ``doc_id`` and ``text``. A null text counts as an empty one, and texts are always read whole.
-- Ids may be null or repeated. Each operator says what that means for it.
+- Ids may be null or repeated. Each operator says what that means for it. An empty table gives an empty result.
 - Other columns never disturb an operator. One that has the name of a result column is replaced by the result.
 - The input may be read more than once, so it should be a stored table or follow deterministically from one.
 - Intermediate tables go to the shared folder of ``skyledger.scratch``, so they outlive any executor.

@@ -28,7 +28,7 @@ def connected_components(pairs: DataFrame) -> DataFrame:
     edges, nodes = LoopState("edges"), LoopState("nodes")
     unsettled = F.expr("count_if(below > 0 AND degree > 1)")
     for centre, other in itertools.cycle([("high", "low"), ("low", "high")]):
-        edges.advance(_ordered(pairs), edges=F.count("*"))
+        edges.advance(_ordered(pairs))
         if not nodes.advance(_neighbourhoods(edges.rows), unsettled=unsettled)["unsettled"]:
             return edges.rows.toDF("node", "root")
         around = nodes.rows.withColumnRenamed("node", centre)

@@ -3,11 +3,11 @@
 1. Every text is sketched for its size band (see ``parity_sketches``). Two sets that link differ in at most k cells.
 2. By the pigeonhole principle they then share one of their k + 1 rarest cells, so only those are joined. A text with
    more than k cells of its own drops out here, and cells of common passages are rarely used.
-3. The sets that share a cell gather round its most typical set, the anchor. Near copies share many cells but few
+3. The sets that share a cell join the crowd of its most typical set, the anchor. Near copies share many cells but few
    anchors, so a set travels a few times instead of once per cell or partner.
-4. Tasks compare the sets round an anchor by Hamming distance, and verify the close ones on their shingles. A crowd too
-   large for one task is cut into chunks, which all get the anchor. Only the sets that do not reach the anchor within
-   their chunk must then meet the other chunks, so a huge group of close copies costs linear work.
+4. Tasks compare the sets of a crowd by Hamming distance, and verify the close ones on their shingles. A crowd too large
+   for one task is cut into chunks, which all get the anchor. Only the sets that do not reach the anchor within their
+   chunk must then visit the other chunks, so a huge group of close copies costs linear work.
 
 Words are stretches without ASCII white space, with A to Z in lower case. A text with too few words has them all as its
 one shingle. A null or blank text has no shingles and links with nothing. Shingles are compared by 64-bit hashes.
@@ -34,6 +34,7 @@ from skyledger.scratch import materialize, materialize_with_metrics, materialize
 CHUNK_SHINGLES = 1 << 19
 _LEAST_SET_WEIGHT = 512
 
+# A tile is what one task compares at once: a chunk of a crowd, and perhaps a party of visitors from its other chunks.
 _TILE = ("anchor", "chunk", "party")
 _MERGES = pa.schema({"anchor": pa.int64(), "node": pa.int64(), "label": pa.int64()})
 _LINKS = pa.schema({"left_key": pa.binary(), "right_key": pa.binary(), "similarity": pa.float64()})
@@ -66,7 +67,7 @@ def _chunks_for(chosen: Column) -> Column:
 
 
 def _crowds(sketches: DataFrame) -> DataFrame:
-    """The sets round each ``anchor``, each with its ``chunk`` among the anchor's ``chunks``."""
+    """The sets in the crowd of each ``anchor``, each with its ``chunk`` among the anchor's ``chunks``."""
     cells = materialize(_rare_cells(sketches), "rare-cells")
     most_typical = F.min(F.struct("peculiar", "node")).node
     anchors = cells.groupBy("cell").agg(F.count("*").alias("sets"), most_typical.alias("anchor"))
@@ -197,16 +198,17 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """``docs`` with exactly one row of each component: one that has the least id."""
+    """``docs`` with exactly one row of each component: one that has the least id. All blank texts stay."""
     identity = F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("identity")
     grouped = _grouped(docs.select("doc_id", "text", identity), similarity).where("documents > 1")
-    grouped = materialize(grouped.select("carried.*", "root", "least_id"), "near-copies")
+    grouped = materialize(grouped.select("carried.*", "root", "least_id").distinct(), "near-copies")
     keepers = grouped.where("doc_id <=> least_id").groupBy("root").agg(F.min("identity").alias("identity"))
-    sieve = Sieve(grouped.select("doc_id"))
-    doubtful = sieve.maybe_listed(docs, "doc_id").select(identity, F.struct("*").alias("whole"))
-    alone = doubtful.join(grouped, "identity", "left_anti")
-    kept = doubtful.join(keepers, "identity", "left_semi").dropDuplicates(["identity"])
-    return sieve.unlisted(docs, "doc_id").union(alone.union(kept).select("whole.*"))
+    losers = grouped.join(keepers, "identity", "left_anti")
+
+    sieve, has_words = Sieve(grouped.select("doc_id")), F.coalesce(F.col("text").rlike(r"\S"), F.lit(False))
+    doubtful = sieve.maybe_listed(docs.where(has_words), "doc_id").select(identity, F.struct("*").alias("whole"))
+    kept = doubtful.dropDuplicates(["identity"]).join(losers, "identity", "left_anti").select("whole.*")
+    return sieve.unlisted(docs.where(has_words), "doc_id").union(docs.where(~has_words)).union(kept)
 
 
 def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> tuple[DataFrame, DataFrame]:

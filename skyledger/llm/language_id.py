@@ -108,7 +108,7 @@ def fuse(
 ) -> np.ndarray:
     """The posterior of each row, from its ``own`` text-only posterior and from sums of these, called votes.
 
-    ``circles`` are the votes of ever narrower groups round the row, from the corpus to its host. ``declaring`` are
+    ``circles`` are the votes of ever narrower groups of the row, from the corpus to its host. ``declaring`` are
     those of the rows that declare what it does, and ``claim`` is the trust that this language starts with.
     """
     prior = 1 / own.shape[1]

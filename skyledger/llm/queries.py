@@ -1,7 +1,8 @@
 """Each corpus operator with production settings, as a function of ``(spark, data_dir)`` over a whole table.
 
 A data folder holds these tables as ``<name>.parquet``: ``documents`` (doc_id, text, lang, source, n_chars), ``labels``
-(doc_id, quality), ``pages`` (page_id, url, html) and ``embeddings`` (vec_id, embedding).
+(doc_id, quality), ``pages`` (page_id, url, html) and ``embeddings`` (vec_id, embedding). Documents are held out by
+their ``frames.fold``, in which a null id falls into fold 0.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
