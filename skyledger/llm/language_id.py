@@ -147,7 +147,7 @@ def identify_languages(
     *,
     declared: str | None = None,
     host: str | None = None,
-    min_confidence: float = 0.5,
+    min_confidence: float = 0.8,
     prior_strength: float = 10.0,
     declaration_trust: float = 0.8,
 ) -> DataFrame:
