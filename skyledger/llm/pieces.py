@@ -11,9 +11,10 @@ score: its encoding is the one path in which every two adjacent pieces would als
 import array
 import functools
 import heapq
+import itertools
 import math
 import operator
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import ahocorasick
 import numpy as np
@@ -87,6 +88,15 @@ def _surface(piece: Piece) -> bytes:
     return {NORMAL: piece.text, UNKNOWN: _UNKNOWN_TEXT}.get(piece.kind, "").encode()
 
 
+def _cut_table(pieces: Iterable[str]) -> np.ndarray:
+    """For every two bytes, whether all paths break between them, as no character and no piece holds both."""
+    may_cut = np.ones((256, 256), bool)
+    may_cut[:, 0x80:0xC0] = False
+    for pair in {pair for piece in pieces for pair in itertools.pairwise(piece.encode())}:
+        may_cut[pair] = False
+    return may_cut.ravel()
+
+
 class PieceCodec:
     """Encodes and decodes blocks of texts. Automaton and caches are built in the worker that first needs them."""
 
@@ -95,7 +105,7 @@ class PieceCodec:
         self._ids = {piece.text: number for number, piece in numbered if piece.kind == NORMAL}
         self._byte_ids = {_surface(piece)[0]: number for number, piece in numbered if piece.kind == BYTE}
         self._unknown_id = next(number for number, piece in numbered if piece.kind == UNKNOWN)
-        self._by_word = not any(" " in piece.lstrip(" ") for piece in self._ids)
+        self._may_cut = _cut_table(self._ids)
         self._surfaces = pa.array(map(_surface, model.pieces), pa.large_binary())
         self._starts_word = np.array([piece.kind == NORMAL and piece.text[0] == " " for piece in model.pieces])
 
@@ -118,7 +128,7 @@ class PieceCodec:
                 ids.append(self._ids[piece])
             elif self._byte_ids:
                 ids.extend(self._byte_ids[byte] for byte in piece.encode())
-            elif not ids or ids[-1] != self._unknown_id:
+            else:
                 ids.append(self._unknown_id)
         return ids.tobytes()
 
@@ -132,16 +142,19 @@ class PieceCodec:
         return pc.replace_substring(texts, SPACE_MARK, " ")
 
     def encode(self, texts: Texts) -> pa.Array:
-        """The ids of each text. Each different word is searched once, and then kept in the worker's cache."""
+        """The ids of each text. It is cut into words where all paths break, and the worker remembers their ids."""
         data, bounds = binary_parts(self._normalised(texts.values))
         cuts = np.zeros(len(data) + 1, bool)
-        cuts[1:-1] = (data[1:] == ord(" ")) & (data[:-1] != ord(" ")) & self._by_word
+        cuts[1:-1] = self._may_cut.take(data[:-1].astype(np.uint16) << 8 | data[1:])
         cuts[bounds] = True
         word_bounds = np.flatnonzero(cuts)
         words = binary_array(data, word_bounds).dictionary_encode()
         packed = pa.array(self._words.lookup(words.dictionary.to_pylist()), pa.large_binary())
         ids, id_bounds = binary_parts(packed.take(words.indices))
-        return list_array(ids.view(np.int32), id_bounds[np.searchsorted(word_bounds, bounds)] // 4)
+        ids, bounds = ids.view(np.int32), id_bounds[np.searchsorted(word_bounds, bounds)] // 4
+        # Unknown characters in a row make one piece.
+        surplus = np.setdiff1d(np.flatnonzero((ids[1:] == self._unknown_id) & (ids[:-1] == ids[1:])) + 1, bounds)
+        return list_array(np.delete(ids, surplus), bounds - np.searchsorted(surplus, bounds))
 
     def decode(self, ids: pa.Array) -> pa.Array:
         """The bytes that each list of ids stands for."""
