@@ -107,8 +107,11 @@ def with_weekday_names(means: DataFrame) -> DataFrame:
 
 
 def weekday_board(means: DataFrame) -> DataFrame:
-    """All seven weekdays, in upper case, with a mean of 0.0 for those not seen yet."""
+    """All seven weekdays, in upper case, with a mean of 0.0 for those not seen yet.
+
+    Days and means are stacked, since a join may leave a partition of a stream unread, and its state then unsaved.
+    """
     days = means.sparkSession.range(1, len(WEEKDAYS) + 1, numPartitions=1)
-    week = days.select(F.col("id").cast("int").alias("day_of_week")).join(means, "day_of_week", "left")
-    week = with_weekday_names(week.select("day_of_week", F.zeroifnull("avg_delay").alias("avg_delay")))
+    week = days.select(F.col("id").cast("int").alias("day_of_week")).unionByName(means, allowMissingColumns=True)
+    week = with_weekday_names(week.groupBy("day_of_week").agg(F.zeroifnull(F.max("avg_delay")).alias("avg_delay")))
     return week.withColumn("weekday", F.upper("weekday"))

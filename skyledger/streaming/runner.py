@@ -133,7 +133,8 @@ def snapshot_stream(
 ) -> StreamingQuery:
     """After each batch, replace ``<output>/table`` with ``finish`` applied to the whole of a streaming aggregate.
 
-    This suits rankings, where one message can move any row, over keys that do not grow with time.
+    This suits rankings, where one message can move any row, over keys that do not grow with time. ``finish`` must read
+    all its input, because only that saves the stream's state.
     """
 
     def write(table: VersionedTable, batch: DataFrame, batch_id: int) -> None:
