@@ -19,7 +19,10 @@ _ONE_MACHINE = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.driver.memory": "4g",
-    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+    # A small young generation is reused instead of grown, and generated classes get room without full collections.
+    "spark.driver.extraJavaOptions": (
+        "-XX:+UseParallelGC -XX:MaxNewSize=768m -XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m"
+    ),
     # Recording the Python call site of every column expression makes building a plan five times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Lets streams and loops reuse the code that Spark generated for an earlier batch or step.
@@ -27,6 +30,9 @@ _ONE_MACHINE = {
     "spark.sql.codegen.cache.maxEntries": "1000",
     # A local file is cheap to open, so even a small table is worth sharing among the cores.
     "spark.sql.files.openCostInBytes": str(512 << 10),
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": str(128 << 10),
+    # The local file system already keeps a checksum of every file.
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
     # On a local disk, the default manager starts several processes for each checkpoint file that it renames.
     "spark.sql.streaming.checkpointFileManagerClass": (
         "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"

@@ -43,7 +43,7 @@ def stream_distinct_legs(
     """
     legs = complete_rows(read_flight_stream(spark, topic, LEG_LAYOUT), LEG_LAYOUT).select(*LEG_LAYOUT)
     writer = legs.dropDuplicates().writeStream.format("parquet").option("path", storage.join(output, "table"))
-    return start(spark, writer, output, trigger)
+    return start(spark, writer, output, trigger, state_grows=True)
 
 
 def stream_feed_health(

@@ -100,4 +100,4 @@ def stream_trip_watch(
     events = best_legs(read_flight_stream(spark, topic, LEG_LAYOUT)).unionByName(
         read_request_stream(spark, requests), allowMissingColumns=True
     )
-    return start(spark, events.writeStream.outputMode("update").foreachBatch(update), output, trigger)
+    return start(spark, events.writeStream.outputMode("update").foreachBatch(update), output, trigger, state_grows=True)

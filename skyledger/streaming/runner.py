@@ -41,7 +41,7 @@ BatchWriter = Callable[[VersionedTable, DataFrame, int], None]
 
 # State keyed by date grows for ever, so it lives in RocksDB rather than on the heap, and each batch checkpoints only
 # its changes. A session's own choice for either setting wins.
-_STATE_DEFAULTS = {
+_GROWING_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -49,10 +49,16 @@ _STATE_DEFAULTS = {
 }
 
 
-def start(spark: SparkSession, writer: DataStreamWriter, output: str, trigger: Trigger) -> StreamingQuery:
-    """Start a stream whose checkpoint is under ``output``, and wait for it if it only has to catch up."""
+def start(
+    spark: SparkSession, writer: DataStreamWriter, output: str, trigger: Trigger, *, state_grows: bool = False
+) -> StreamingQuery:
+    """Start a stream whose checkpoint is under ``output``, and wait for it if it only has to catch up.
+
+    Unless its ``state_grows`` with time, it uses the session's state store.
+    """
     writer = writer.option("checkpointLocation", storage.join(output, "checkpoint"))
-    settings = {key: value for key, value in _STATE_DEFAULTS.items() if spark.conf.get(key, None) is None}
+    wanted = _GROWING_STATE if state_grows else {}
+    settings = {key: value for key, value in wanted.items() if spark.conf.get(key, None) is None}
     with session_settings(spark, settings):
         if not isinstance(trigger, CatchUp):
             return writer.trigger(processingTime=trigger).start()
@@ -68,6 +74,8 @@ def maintain_table(
     output: str,
     trigger: Trigger,
     snapshot: SnapshotWriter | None = None,
+    *,
+    state_grows: bool = False,
 ) -> StreamingQuery:
     """Give each micro-batch of ``stream`` to ``write`` exactly once, and keep a ``snapshot`` of ``<output>/table``.
 
@@ -94,7 +102,8 @@ def maintain_table(
         if not catching_up or time.monotonic() - refreshed_at >= REFRESH_SECONDS:
             refresh()
 
-    query = start(spark, stream.writeStream.outputMode(mode).foreachBatch(store), output, trigger)
+    writer = stream.writeStream.outputMode(mode).foreachBatch(store)
+    query = start(spark, writer, output, trigger, state_grows=state_grows)
     if catching_up:
         refresh()
     return query
@@ -120,7 +129,8 @@ def upsert_stream(
                 mirror_rows(batch, mirror)
             table.upsert(batch, keys, batch_id)
 
-    return maintain_table(updates, "update", write, output, trigger, snapshot)
+    by_date = any(name in keys and kind == "date" for name, kind in updates.dtypes)
+    return maintain_table(updates, "update", write, output, trigger, snapshot, state_grows=by_date)
 
 
 def snapshot_stream(
