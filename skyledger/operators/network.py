@@ -6,13 +6,15 @@ costs one step at most.
 """
 
 import functools
+import itertools
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger import storage
 from skyledger.operators.cleaning import complete_rows
 from skyledger.operators.skew import balanced_join
-from skyledger.scratch import LoopState, materialize, materialize_with_metrics
+from skyledger.scratch import LoopState, materialize, materialize_with_metrics, observe, scratch_folder
 
 # Every path that has reached a hub is extended by each of the hub's routes, so few routes fill a task.
 _ROUTES_PER_SPLIT = 100
@@ -86,17 +88,18 @@ def _cheapest_arrivals(routes: DataFrame, origins: DataFrame) -> DataFrame:
     offer = ["origin", F.col("next").alias("dest"), (delay + F.col("cost")).alias("expected_delay"), "route"]
     cheapest = F.min(delay).alias("expected_delay"), F.min_by("route", delay).alias("route")
 
-    direct = routes.join(origins, "origin").withColumnRenamed("cost", "expected_delay")
-    improved, counted = materialize_with_metrics(direct, "paths", paths=F.count("*"))
-    known = improved
-    while counted["paths"]:
-        standing = known.select(*pair, delay.alias("standing"))
-        offers = _extend(improved.drop("route"), routes).select(offer).unionByName(standing, allowMissingColumns=True)
+    better = routes.join(origins, "origin").withColumnRenamed("cost", "expected_delay")
+    folder, reader = scratch_folder(routes.sparkSession, "paths"), routes.sparkSession.read.schema(better.schema)
+    for step in itertools.count():
+        written, counted = observe(better, paths=F.count("*"))
+        written.write.parquet(newest := storage.join(folder, f"step={step}"))
+        known = reader.parquet(folder)
+        if not counted.get["paths"]:
+            return known.groupBy(pair).agg(*cheapest)
+        offers = _extend(reader.parquet(newest).drop("route"), routes).select(offer)
+        offers = offers.unionByName(known.select(*pair, delay.alias("standing")), allowMissingColumns=True)
         best = offers.groupBy(pair).agg(*cheapest, F.min("standing").alias("standing"))
         better = best.where(F.isnull("standing") | (delay < F.col("standing"))).drop("standing")
-        improved, counted = materialize_with_metrics(better, "paths", paths=F.count("*"))
-        known = known.unionByName(improved)
-    return known.groupBy(pair).agg(*cheapest)
 
 
 def _with_stops(paths: DataFrame, arrivals: DataFrame) -> DataFrame:
