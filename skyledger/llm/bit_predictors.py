@@ -3,6 +3,8 @@
 A text is read as its words, with A to Z in lower case and a space after each, and then an end byte. A context hashes to
 a slot, which has a cell for each value of the next half byte. Training counts the cells. For prediction, a cell holds
 the log odds of its four bits, so one lookup serves half a byte.
+
+These contexts are short, and their table has a fixed size. The predictor that grows with the corpus is ``lexicon``.
 """
 
 import collections
@@ -15,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.texts import GOLDEN, Texts, blocks, is_space, lower, offsets, windows
+from skyledger.llm.texts import GOLDEN, blocks, is_space, lower, offsets, windows
 from skyledger.scratch import materialize_with_metrics
 
 ROW_BYTES = 128
@@ -36,21 +38,24 @@ _STRIPE = 1 << 15
 
 
 class Context(NamedTuple):
-    """The ``order`` bytes before a byte, from 1 to 8, or for None the word so far; and the log2 of its slots."""
+    """The ``order`` bytes before a byte, from 1 to 8, and the log2 of its slots."""
 
-    order: int | None
+    order: int
     slot_bits: int
 
 
-CONTEXTS = (Context(2, 15), Context(3, 16), Context(5, 17), Context(None, 18))
+CONTEXTS = (Context(2, 15), Context(3, 16), Context(5, 17))
 
 
 class Rows(NamedTuple):
-    """Rows of ``ROW_BYTES`` bytes, each with the eight before it and its depth in its word. Padding is not ``live``."""
+    """Rows of ``ROW_BYTES`` bytes, in which padding is not ``live``.
+
+    Each byte has a ``history`` of the eight before it, and the log odds that the lexicon ``recalled`` for its bits.
+    """
 
     data: np.ndarray
     history: np.ndarray
-    depths: np.ndarray
+    recalled: np.ndarray
     live: np.ndarray
 
     def pick(self, rows: slice | np.ndarray) -> "Rows":
@@ -60,30 +65,39 @@ class Rows(NamedTuple):
         """For a few rows at a time, the two cells of each byte, as the halves of one 64-bit number."""
         halves = (_HALVES & (16 << context.slot_bits) - 1).view(np.uint64).ravel()
         for start in range(0, len(self.data), _ROWS_AT_ONCE):
-            data, history, depths, _ = self.pick(rows := slice(start, start + _ROWS_AT_ONCE))
-            if context.order:
-                before = history >> 64 - 8 * context.order
-            else:
-                before = (history >> 56 - 8 * np.minimum(depths, 7)) + depths
-            slots = before * GOLDEN >> 64 - context.slot_bits
-            yield rows, slots * (16 << 32 | 16) ^ halves.take(data)
-
-
-def lay_out(texts: Texts) -> tuple[Rows, np.ndarray]:
-    """The ``texts`` as they are read, in rows, and the bounds that divide the rows by text."""
-    space = is_space(texts.data)
-    surplus = space & np.insert(space[:-1], 0, True)
-    lengths = np.diff(texts.bounds - texts.group(np.flatnonzero(surplus)))
+            rows = slice(start, start + _ROWS_AT_ONCE)
+            slots = (self.history[rows] >> 64 - 8 * context.order) * GOLDEN >> 64 - context.slot_bits
+            yield rows, slots * (16 << 32 | 16) ^ halves.take(self.data[rows])
+
+
+def readings(values: pa.Array) -> Iterator[np.ndarray]:
+    """The bytes that are read of ``values``, for a block of whole texts at a time."""
+    for _, texts in blocks(values):
+        space = is_space(texts.data)
+        surplus = space & np.insert(space[:-1], 0, True)
+        bounds = texts.bounds - texts.group(np.flatnonzero(surplus))
+        data = lower(texts.data) * ~space + space * np.uint8(_SPACE)
+        yield np.insert(data[~surplus], bounds[1:], _END)
+
+
+def lay_out(reading: np.ndarray, log_odds: np.ndarray | None = None) -> tuple[Rows, np.ndarray]:
+    """A ``reading`` in rows, with the lexicon's ``log_odds`` if given, and the bounds that divide the rows by text."""
+    lengths = np.diff(np.flatnonzero(reading == _END), prepend=-1)
     # Eight or more end bytes lie before each text, so that no context reaches into another.
-    bounds = offsets((lengths + 7) // ROW_BYTES + 1)
+    bounds = offsets((lengths + 6) // ROW_BYTES + 1)
     spans = np.column_stack((lengths, ROW_BYTES * np.diff(bounds) - lengths))
-    live = np.repeat(np.tile([True, False], len(texts)), spans.ravel())
-    padded = np.full(8 + len(live), _END, np.uint8)
-    padded[8:][live] = np.where(space, np.uint8(_SPACE), lower(texts.data))[~surplus]
-    live[ROW_BYTES * bounds[:-1] + lengths] = True
-    places = np.arange(len(live), dtype=np.uint32)
-    depths = (places - np.maximum.accumulate(places * is_space(padded[7:-1]))).clip(max=255).astype(np.uint8)
-    return Rows(*(part.reshape(-1, ROW_BYTES) for part in (padded[8:], windows(padded)[:-1], depths, live))), bounds
+    live = np.repeat(np.tile([True, False], len(lengths)), spans.ravel())
+    padded, recalled = np.full(8 + len(live), _END, np.uint8), np.zeros(len(live), np.uint64)
+    padded[8:][live] = reading
+    if log_odds is not None:
+        recalled[live] = log_odds
+    return Rows(*(part.reshape(-1, ROW_BYTES) for part in (padded[8:], windows(padded)[:-1], recalled, live))), bounds
+
+
+def log_odds_of(same: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """The log odds of a bit's value in ``LOG_ODDS_UNIT``s, from the counts of the ``same`` value and the ``other``."""
+    log_odds = np.log((same.clip(0) + _PRIOR_COUNT) / (other + _PRIOR_COUNT))
+    return np.rint(log_odds.clip(-MAX_LOG_ODDS, MAX_LOG_ODDS) / LOG_ODDS_UNIT).astype(np.int8)
 
 
 def _first_cells(contexts: Sequence[Context]) -> np.ndarray:
@@ -97,12 +111,13 @@ class Predictors(NamedTuple):
     table: np.ndarray
 
     def log_odds(self, rows: Rows) -> np.ndarray:
-        """For each context, row, byte and bit, the log odds of the value that the bit has, in ``LOG_ODDS_UNIT``s."""
-        found = np.empty((len(self.contexts), len(rows.data), 2 * ROW_BYTES), np.uint32)
+        """For each context and then the lexicon, and each row, byte and bit, the log odds of the bit's value."""
+        found = np.empty((len(self.contexts) + 1, len(rows.data), 2 * ROW_BYTES), np.uint32)
         for context, first, target in zip(self.contexts, _first_cells(self.contexts), found):
             for some, cells in rows.cells(context):
                 self.table[first:].take(cells.view(np.uint32), out=target[some], mode="clip")
-        return found.view(np.int8).reshape(len(self.contexts), -1, ROW_BYTES, 8)
+        found[-1] = rows.recalled.view(np.uint32)
+        return found.view(np.int8).reshape(len(found), -1, ROW_BYTES, 8)
 
 
 def _stripes(counts: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -119,11 +134,11 @@ def _count_cells(batches: Iterator[pa.RecordBatch], contexts: Sequence[Context])
     firsts = _first_cells(contexts)
     counts, counted = np.zeros(firsts[-1], np.int32), 0
     for batch in batches:
-        for _, texts in blocks(batch["text"]):
-            if (counted := counted + len(texts.data)) >= 1 << 29:
+        for reading in readings(batch["text"]):
+            if (counted := counted + len(reading)) >= 1 << 29:
                 yield from _stripes(counts)
-                counts[:], counted = 0, len(texts.data)
-            rows, _ = lay_out(texts)
+                counts[:], counted = 0, len(reading)
+            rows, _ = lay_out(reading)
             for context, first in zip(contexts, firsts):
                 for some, cells in rows.cells(context):
                     np.add.at(counts[first:], cells[rows.live[some]].view(np.uint32).astype(np.intp), np.int32(1))
@@ -136,9 +151,8 @@ def _log_odds(counts: np.ndarray, *, leave_out: int) -> bytes:
     values, levels = np.arange(16), []
     for level in range(4):
         branches, taken = counts.reshape(-1, 2 << level, 8 >> level).sum(axis=2), values >> 3 - level
-        odds = ((branches[:, taken] - leave_out).clip(0) + _PRIOR_COUNT) / (branches[:, taken ^ 1] + _PRIOR_COUNT)
-        levels.append(np.log(odds).clip(-MAX_LOG_ODDS, MAX_LOG_ODDS))
-    return np.rint(np.stack(levels, axis=2) / LOG_ODDS_UNIT).astype(np.int8).tobytes()
+        levels.append(log_odds_of(branches[:, taken] - leave_out, branches[:, taken ^ 1]))
+    return np.stack(levels, axis=2).tobytes()
 
 
 def _sum_stripes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,7 +1,8 @@
 """A language model that predicts each bit of a text by online logistic context mixing (Mahoney, 2005).
 
-1. Several predictors give the bit's log odds, each under one hashed context (see ``bit_predictors``).
-2. A mixer adds them up with weights that a gate picks, by the bit's place in its byte and the byte's in its word.
+1. Several predictors give the bit's log odds, each under one hashed context: the last few bytes (see
+   ``bit_predictors``), or the word so far, whose counts grow with the corpus (see ``lexicon``).
+2. A mixer adds them up with weights that a gate picks, by the bit's place in its byte and how familiar the word is.
 3. An adaptive probability map refines the sum.
 
 Weights and map learn online as they read, after every row of bytes, and start afresh for each text. A score is thus a
@@ -20,24 +21,29 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from skyledger.llm.bit_predictors import (
     CONTEXTS,
     LOG_ODDS_UNIT,
     MAX_LOG_ODDS,
+    ROW_BYTES,
     BitCounts,
     Context,
     Predictors,
     Rows,
-    lay_out,
 )
-from skyledger.llm.frames import uniform
-from skyledger.llm.tasks import per_text, share
-from skyledger.llm.texts import Texts, offsets, struct_array, sums
-
-# A byte's gate follows from its depth in its word. Padding has a further gate, which picks no weights.
-_GATE_BY_DEPTH = np.array([0, 1, 1, 2, 2, 2, 3], np.int8)
-_GATES = 4
+from skyledger.llm.frames import carried, uniform, with_carried
+from skyledger.llm.lexicon import SHARD_BYTES, Lexicon, Reader, pieces_for, train_lexicon
+from skyledger.llm.tasks import share
+from skyledger.llm.texts import offsets, struct_array, sums
+
+# A byte's gate follows from the size of the lexicon's log odds for its first bit, which is the same for either value.
+# In ASCII text the steps lie at about 1, 3, 16 and 200 sightings of the word so far.
+_GATE_BY_CERTAINTY = np.digitize(np.arange(128), [1, 23, 40, 65]).astype(np.int8)
+_GATES = 5
+# Padding has a further gate, which picks no weights.
 _PICKS = np.eye(_GATES + 1, _GATES, dtype=np.float32)
 
 _MAP_BUCKETS = math.ceil(MAX_LOG_ODDS)
@@ -53,7 +59,7 @@ _TUNING_RATE = 0.01
 
 def gates_of(rows: Rows) -> np.ndarray:
     """The gate of each byte."""
-    return np.where(rows.live, _GATE_BY_DEPTH.take(rows.depths, mode="clip"), _GATES)
+    return np.where(rows.live, _GATE_BY_CERTAINTY.take(np.abs(rows.recalled.astype(np.int8))), _GATES)
 
 
 class Mixer(NamedTuple):
@@ -94,8 +100,8 @@ class Mixer(NamedTuple):
         return (picks.mT @ np.log(one_in)).sum(axis=(1, 2), dtype=np.float64)
 
 
-class ContextModel(NamedTuple):
-    """The ``predictors``, and the ``mixer`` with which every text starts."""
+class Coder(NamedTuple):
+    """The broadcast part of a model: the short ``predictors``, and the ``mixer`` with which every text starts."""
 
     predictors: Predictors
     mixer: Mixer
@@ -111,21 +117,28 @@ class ContextModel(NamedTuple):
                 nats[: end - start] += mixer.advance(log_odds[:, start:end], gates[start:end], rate)
         return nats
 
-    def code_lengths(self, texts: Texts, rate: float) -> pa.Array:
+    def code_lengths(self, rows: Rows, bounds: np.ndarray, rate: float) -> pa.Array:
         """Each text's length in ``bytes`` as the model reads it, and in the ``bits`` that it costs."""
-        rows, bounds = lay_out(texts)
-        lengths, nats = np.diff(bounds), np.zeros(len(texts))
-        for together in np.array_split(np.argsort(-lengths), math.ceil(len(texts) / _SIDE_BY_SIDE)):
+        lengths, nats = np.diff(bounds), np.zeros(len(bounds) - 1)
+        for together in np.array_split(np.argsort(-lengths), math.ceil(len(lengths) / _SIDE_BY_SIDE)):
             nats[together] = self._nats(rows, bounds[together], lengths[together], rate)
         return struct_array(bytes=sums(rows.live.sum(axis=1), bounds), bits=nats / math.log(2))
 
 
-def _tuned_mixer(sample: DataFrame, predictors: Predictors) -> Mixer:
+class ContextModel(NamedTuple):
+    """A ``coder`` of fixed size, and the ``lexicon`` that stays in shared storage."""
+
+    coder: Coder
+    lexicon: Lexicon
+
+
+def _tuned_mixer(sample: DataFrame, predictors: Predictors, lexicon: Lexicon) -> Mixer:
     """The mean of the mixers that result from reading shares of ``sample`` in random order, at a falling rate."""
-    shared, neutral = share(sample.sparkSession, predictors), Mixer.neutral(len(predictors.contexts))
+    shared, neutral = share(sample.sparkSession, predictors), Mixer.neutral(len(predictors.contexts) + 1)
 
-    def tune(texts: pa.Table) -> pa.Table:
-        rows, _ = lay_out(Texts(texts["text"].combine_chunks().sort()))
+    def tune(texts: pa.Table, read: Reader) -> pa.Table:
+        laid_out = (rows for rows, _ in read(texts["text"].combine_chunks().sort()))
+        rows = Rows(*map(np.concatenate, zip(*laid_out)))
         mixer, order = neutral.repeated(1), np.random.default_rng(0).permutation(len(rows.data))
         for first in range(0, len(order), _ROWS_AHEAD):
             ahead, rate = rows.pick(order[first : first + _ROWS_AHEAD]), _TUNING_RATE * (1 - first / len(order))
@@ -134,8 +147,9 @@ def _tuned_mixer(sample: DataFrame, predictors: Predictors) -> Mixer:
                 mixer.advance(log_odds[:, at : at + 1], gates[at : at + 1], rate)
         return pa.table({"weights": [mixer.weights.ravel()], "shifts": [mixer.shifts.ravel()]})
 
-    shares = sample.groupBy(F.pmod(F.xxhash64("text"), F.lit(_TUNING_TASKS)))
-    tuned = sorted(shares.applyInArrow(tune, "weights array<float>, shifts array<float>").collect())
+    shares = sample.withColumn("shard", F.pmod(F.hash("text"), F.lit(_TUNING_TASKS)))
+    mixers = lexicon.consult(shares, _TUNING_TASKS, tune, "weights array<float>, shifts array<float>", leave_out=1)
+    tuned = sorted(mixers.collect())
     shared.destroy()
     means = (np.mean(part, axis=0, dtype=np.float32) for part in zip(*tuned or [neutral]))
     return Mixer(*(mean.reshape(like.shape) for mean, like in zip(means, neutral)))
@@ -144,25 +158,40 @@ def _tuned_mixer(sample: DataFrame, predictors: Predictors) -> Mixer:
 def train_context_model(
     docs: DataFrame, *, contexts: Sequence[Context] = CONTEXTS, tuning_bytes: int = 3 << 20
 ) -> ContextModel:
-    """Count the bits of every text under all ``contexts``, and fit the mixer with which texts start.
+    """Count the bits of every text under all ``contexts`` and in a lexicon, and fit the mixer with which texts start.
 
-    The counts cover all rows, repeated ones too. They are broadcast at 64 bytes a slot, by default 31 MB, and a large
-    corpus repays more slots. The mixer, a logistic classifier with some hundred weights, is fitted on random texts of
-    about ``tuning_bytes``. Each bit is left out of the counts for that, or the mixer would put too much trust in rare
+    The counts cover all rows, repeated ones too. Those of the ``contexts`` are broadcast at 64 bytes a slot, by default
+    15 MB. The mixer, a logistic classifier with some hundred weights, is fitted on random texts of about
+    ``tuning_bytes``. Each bit is left out of the counts for that, or the mixer would put too much trust in rare
     contexts. Without any rows, every bit has the probability one half.
     """
     texts = docs.select(F.coalesce("text", F.lit("")).alias("text"))
-    counts = BitCounts(texts, contexts)
+    counts, lexicon = BitCounts(texts, contexts), train_lexicon(texts)
     sample = texts.where(uniform("text") * counts.bytes_read < tuning_bytes).distinct()
-    mixer = _tuned_mixer(sample, counts.predictors(leave_one_out=True))
-    return ContextModel(counts.predictors(), mixer)
+    mixer = _tuned_mixer(sample, counts.predictors(leave_one_out=True), lexicon)
+    return ContextModel(Coder(counts.predictors(), mixer), lexicon)
 
 
 def score_texts(docs: DataFrame, model: ContextModel, *, learning_rate: float = 0.005) -> DataFrame:
     """``docs`` with ``score``, the log10 probability of each whole text, and its ``bits_per_byte``.
 
-    A null or blank text is the end byte alone. Equal texts get equal scores, and ids play no part.
+    A null or blank text is the end byte alone. Equal texts get equal scores. The texts are shuffled once, into shards.
+    Their ids and partitions serve only to spread a large group of copies or repeated rows over these.
     """
-    shared = share(docs.sparkSession, model)
-    cost = per_text(lambda texts: shared.value.code_lengths(texts, learning_rate), "bytes long, bits double", "text")
-    return docs.withColumns({"score": cost.bits * -math.log10(2), "bits_per_byte": cost.bits / cost.bytes})
+    total = docs.agg(F.zeroifnull(F.sum(F.octet_length("text"))) + ROW_BYTES * F.count("*")).first()[0]
+    shards = pieces_for(docs.sparkSession, total, SHARD_BYTES)
+    shard = F.pmod(F.xxhash64("doc_id", "text", F.spark_partition_id()), F.lit(shards)).cast("int")
+    rows, cost = docs.select(carried(docs), "text", shard.alias("shard")), F.col("cost")
+    returns = StructType([*rows.schema, *StructType.fromDDL("cost struct<bytes: long, bits: double>")]).toNullable()
+    shared, arrow_schema = share(docs.sparkSession, model.coder), to_arrow_schema(returns)
+
+    def score(some: pa.Table, read: Reader) -> pa.Table:
+        costs = [shared.value.code_lengths(*block, learning_rate) for block in read(some["text"].combine_chunks())]
+        return some.append_column("cost", pa.chunked_array(costs)).cast(arrow_schema)
+
+    return with_carried(
+        model.lexicon.consult(rows, shards, score, returns),
+        text=F.col("text"),
+        score=cost.bits * -math.log10(2),
+        bits_per_byte=cost.bits / cost.bytes,
+    )
