@@ -22,7 +22,7 @@ from skyledger.llm.texts import offsets
 from skyledger.llm.word_contexts import HASH_BITS, Tally, Vocabulary, narrowed, run_starts
 from skyledger.scratch import materialize, materialized
 
-SHARD_BYTES = 16 << 20
+SHARD_BYTES = 12 << 20
 STRIPE_CONTEXTS = 1 << 19
 
 _KEYS_AT_ONCE = 1 << 20

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.llm import context_mixing, exact_dedup, jaccard_join, language_id, mixing, neighbours, quality, unigrams
-from skyledger.llm.frames import fold
+from skyledger.llm.frames import carried, fold
 from skyledger.llm.parity_sketches import Similarity
 from skyledger.llm.piece_models import PieceModel
 from skyledger.llm.pieces import encode_pieces
@@ -85,7 +85,10 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _texts(spark, data_dir).withColumn("held_out", fold("doc_id", 7) == 2)
     training = docs.where("NOT held_out")
     baseline, model = unigrams.train_unigrams(training), context_mixing.train_context_model(training)
-    scored = unigrams.score_unigrams(context_mixing.score_texts(docs, model), baseline)
+    # Frequent words are looked up before the texts are shuffled, so that no task needs two Python workers at once.
+    scorer = unigrams.UnigramScorer(baseline)
+    mixed = context_mixing.score_texts(docs.withColumn("found", scorer.frequent_words()), model)
+    scored = scorer.totals(mixed.select(carried(mixed.drop("found")), "found"))
     train_tokens = F.lit(baseline.tokens).cast("long").alias("train_tokens")
     return scored.select(
         "doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score", "bits_per_byte"

@@ -12,7 +12,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.frames import carried, row_number, with_carried
@@ -20,6 +20,8 @@ from skyledger.llm.tasks import per_text, share
 from skyledger.llm.texts import Texts, blocks, list_array, offsets, struct_array, sums
 from skyledger.scratch import materialize, materialize_with_metrics
 
+BROADCAST_WORDS = 1 << 19
+
 _END = 0
 _WORDS_PER_TALLY = 1 << 22
 
@@ -60,38 +62,53 @@ def train_unigrams(docs: DataFrame) -> UnigramModel:
     return UnigramModel(counts, total["tokens"] or 0, total["vocabulary"])
 
 
-def score_unigrams(docs: DataFrame, model: UnigramModel, *, broadcast_words: int = 1 << 19) -> DataFrame:
+class UnigramScorer:
+    """The two steps of ``score_unigrams``, of which only the first needs Python and the texts."""
+
+    def __init__(self, model: UnigramModel, broadcast_words: int = BROADCAST_WORDS):
+        powers = model.counts.groupBy(F.floor(F.log2("seen")).alias("power")).count().orderBy(F.desc("power")).collect()
+        too_many = np.cumsum([row["count"] for row in powers]) > broadcast_words
+        self._is_frequent = F.col("seen") >= (2 ** (powers[too_many.argmax()].power + 1) if too_many.any() else 1)
+        self._model = model
+
+    def frequent_words(self) -> Column:
+        """What the broadcast counts tell of ``text``, and its other words."""
+        head = self._model.counts.where(self._is_frequent).toArrow()
+        table = pd.Index(head["token"].to_numpy()), np.log10(np.append(head["seen"], 0) + 1)
+        shared = share(self._model.counts.sparkSession, table)
+
+        def look_up(texts: Texts) -> pa.Array:
+            (tokens, bounds), (known, log_counts) = _tokens(texts), shared.value
+            places = known.get_indexer(tokens)
+            rare = list_array(tokens[places < 0], offsets(sums(places < 0, bounds)))
+            return struct_array(tokens=np.diff(bounds), log_counts=sums(log_counts[places], bounds), rare=rare)
+
+        return per_text(look_up, "tokens long, log_counts double, rare array<long>", "text")
+
+    def totals(self, looked_up: DataFrame) -> DataFrame:
+        """The scores of rows that hold their ``carried`` columns and what ``frequent_words`` has ``found``."""
+        rows = materialize(looked_up.select("carried", row_number(), "found.*"), "looked-up")
+        rare = (
+            rows.select("row", F.explode("rare").alias("token"))
+            .join(self._model.counts.where(~self._is_frequent), "token")
+            .groupBy("row")
+            .agg(F.count("*").alias("rare_known"), F.sum(F.log10(F.col("seen") + 1)).alias("rare_log_counts"))
+        )
+        rows = rows.withColumn("rare", F.size("rare")).join(rare, "row", "left")
+        log_total = math.log10(self._model.tokens + self._model.vocabulary + 1)
+        return with_carried(
+            rows.fillna(0, ["rare_known", "rare_log_counts"]),
+            n_tokens=F.col("tokens"),
+            n_known=F.expr("tokens - rare + rare_known"),
+            base_score=F.expr("log_counts + rare_log_counts") - F.col("tokens") * log_total,
+        )
+
+
+def score_unigrams(docs: DataFrame, model: UnigramModel, *, broadcast_words: int = BROADCAST_WORDS) -> DataFrame:
     """Every row without its text, with ``n_tokens``, ``n_known`` and ``base_score``, the text's log10 probability.
 
     A token that was seen c times has the probability (c + 1) / (all tokens + different tokens + 1). At most
     ``broadcast_words`` counts are broadcast, which changes no result. Ids play no part.
     """
-    by_count = model.counts.groupBy(F.floor(F.log2("seen")).alias("power")).count().orderBy(F.desc("power")).collect()
-    too_many = np.cumsum([row["count"] for row in by_count]) > broadcast_words
-    frequent = 2 ** (by_count[too_many.argmax()].power + 1) if too_many.any() else 1
-    head = model.counts.where(F.col("seen") >= frequent).toArrow()
-    shared = share(docs.sparkSession, (pd.Index(head["token"].to_numpy()), np.log10(np.append(head["seen"], 0) + 1)))
-
-    def look_up(texts: Texts) -> pa.Array:
-        (tokens, bounds), (known, log_counts) = _tokens(texts), shared.value
-        places = known.get_indexer(tokens)
-        rare = list_array(tokens[places < 0], offsets(sums(places < 0, bounds)))
-        return struct_array(tokens=np.diff(bounds), log_counts=sums(log_counts[places], bounds), rare=rare)
-
-    found = per_text(look_up, "tokens long, log_counts double, rare array<long>", "text")
-    rows = docs.select(carried(docs), found.alias("found")).select("carried", row_number(), "found.*")
-    rows = materialize(rows, "looked-up")
-    rare = (
-        rows.select("row", F.explode("rare").alias("token"))
-        .join(model.counts.where(F.col("seen") < frequent), "token")
-        .groupBy("row")
-        .agg(F.count("*").alias("rare_known"), F.sum(F.log10(F.col("seen") + 1)).alias("rare_log_counts"))
-    )
-    rows = rows.withColumn("rare", F.size("rare")).join(rare, "row", "left")
-    log_total = math.log10(model.tokens + model.vocabulary + 1)
-    return with_carried(
-        rows.fillna(0, ["rare_known", "rare_log_counts"]),
-        n_tokens=F.col("tokens"),
-        n_known=F.expr("tokens - rare + rare_known"),
-        base_score=F.expr("log_counts + rare_log_counts") - F.col("tokens") * log_total,
-    )
+    scorer = UnigramScorer(model, broadcast_words)
+    return scorer.totals(docs.select(carried(docs), scorer.frequent_words().alias("found")))
