@@ -84,7 +84,9 @@ class Mixer(NamedTuple):
         """Predict one row of each of the first texts, learn from it, and return what it cost each in nats."""
         weights, shifts = self.weights[:, : len(gates)], self.shifts[: len(gates)]
         picks, inputs = _PICKS.take(gates, axis=0), log_odds.astype(np.float32)
-        mixed = np.einsum("p...,p...->...", picks @ (weights * LOG_ODDS_UNIT), inputs)
+        by_gate = (_PICKS @ (weights * LOG_ODDS_UNIT)).reshape(len(weights), -1, 8)
+        picked = by_gate.take(gates + len(_PICKS) * np.arange(len(gates))[:, None], axis=1, mode="clip")
+        mixed = np.einsum("p...,p...->...", picked, inputs)
         np.clip(mixed, -MAX_LOG_ODDS, MAX_LOG_ODDS, out=mixed)
 
         buckets, direction = np.abs(mixed).astype(np.intp).reshape(len(gates), -1), np.clip(4 * mixed, -1, 1)

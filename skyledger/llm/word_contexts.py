@@ -31,6 +31,18 @@ def run_starts(ordered: np.ndarray) -> np.ndarray:
     return np.flatnonzero(fresh)
 
 
+def order_of(keys: np.ndarray) -> np.ndarray:
+    """The positions of ``keys`` in sorted order. Sorting them as the keys' last bits is quicker than ``argsort``."""
+    position_bits = len(keys).bit_length()
+    lost_bits = max(int(keys.max(initial=0)).bit_length() + position_bits - 64, 0)
+    order = (keys >> 8 + lost_bits << 8 | keys.astype(np.uint8)) << position_bits
+    order |= np.arange(len(keys), dtype=np.uint32)
+    order.sort()
+    order &= (1 << position_bits) - 1
+    order = order.view(np.int64)
+    return order[np.argsort(keys[order], kind="stable")] if lost_bits else order
+
+
 class Tally(NamedTuple):
     """Different ``keys`` in order, and their ``counts``."""
 
@@ -40,7 +52,7 @@ class Tally(NamedTuple):
     @classmethod
     def of(cls, keys: np.ndarray, counts: np.ndarray) -> "Tally":
         """The sum of the ``counts`` of equal ``keys``, which may come in any order."""
-        order = np.argsort(keys)
+        order = order_of(keys)
         starts = run_starts(keys := keys[order])
         return cls(keys[starts], np.add.reduceat(counts[order], starts))
 
@@ -87,10 +99,10 @@ class Vocabulary:
         return Tally.of(self._keys, np.repeat(np.bincount(self._numbers), np.diff(self._bounds)))
 
     def _by_byte(self, values: np.ndarray) -> np.ndarray:
-        order, spread = np.argsort(self._keys), np.empty_like(self._keys)
         starts = run_starts(np.sort(self._keys))
         if len(starts) != len(values):
             raise RuntimeError("The documents changed between two reads")
+        order, spread = order_of(self._keys), np.empty_like(self._keys)
         spread[order] = np.repeat(values, np.diff(starts, append=len(order)))
         return spread
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from skyledger.llm import lexicon
 from skyledger.llm.bit_predictors import readings
 from skyledger.llm.lexicon import train_lexicon, unpack_tally
-from skyledger.llm.word_contexts import Vocabulary
+from skyledger.llm.word_contexts import Vocabulary, order_of
 from tests.llm.corpus import ODD_TEXTS, ascii_words, documents, random_words
 
 
@@ -75,6 +75,12 @@ def test_words_are_recognised_across_blocks():
         assert (found == expected).all()
 
 
+@pytest.mark.parametrize("high_bits", [0, 1 << 40, 1 << 63])
+def test_keys_are_ordered_even_if_they_differ_only_in_bits_that_make_room_for_positions(high_bits):
+    keys = np.random.default_rng(0).integers(1 << 16, size=5000, dtype=np.uint64) | np.uint64(high_bits)
+    assert (order_of(keys) == np.argsort(keys, kind="stable")).all()
+
+
 def test_answers_for_other_texts_are_refused():
     with pytest.raises(RuntimeError, match="changed between two reads"):
         next(Vocabulary(readings(pa.array(["ab"]))).laid_out(np.zeros(3, np.uint64)))
