@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators.cleaning import complete_rows
-from skyledger.operators.skew import balanced_join
+from skyledger.operators.skew import balanced_join, counted_once
 from skyledger.scratch import LoopState, materialize, materialize_with_metrics
 
 FACTORS = ("carrier", "origin", "dest")
@@ -42,7 +42,7 @@ def _conjugate_gradients(codes: DataFrame, shared: DataFrame, penalty: float, ma
     eigenvalue is below the penalty, so the error is at most the residual's length divided by it. All vectors are
     columns of one table, and a step returns just five sums over them.
     """
-    diagonal = F.col("flights") + penalty
+    diagonal, hubs = F.col("flights") + penalty, counted_once(shared, ["other"])
     effect, residual, direction, image = map(F.col, ("effect", "residual", "direction", "image"))
     sums = {
         "squares": F.sum(residual * residual),
@@ -54,7 +54,7 @@ def _conjugate_gradients(codes: DataFrame, shared: DataFrame, penalty: float, ma
 
     def with_image(rows: DataFrame) -> DataFrame:
         directions = rows.select(F.col("term").alias("other"), "direction")
-        products = balanced_join(shared, directions, ["other"], spread_by=["term"])
+        products = balanced_join(shared, directions, ["other"], spread_by=["term"], counted=hubs)
         off_diagonal = products.groupBy("term").agg(F.sum(F.col("shared") * direction).alias("image"))
         return rows.drop("image").join(off_diagonal, "term").withColumn("image", image + diagonal * direction)
 

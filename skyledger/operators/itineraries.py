@@ -12,7 +12,7 @@ from skyledger.functions.means import mean_of
 from skyledger.functions.schedule import AFTERNOON, MORNING
 from skyledger.operators.cleaning import complete_rows
 from skyledger.operators.legs import FLIGHT_DETAILS, LEG_KEY
-from skyledger.operators.skew import balanced_join
+from skyledger.operators.skew import balanced_join, counted_once
 
 GAP_DAYS = 2
 
@@ -86,9 +86,9 @@ def two_leg_itineraries(legs: DataFrame, gap_days: int = GAP_DAYS) -> DataFrame:
 
 def find_itineraries(legs: DataFrame, requests: DataFrame, gap_days: int = GAP_DAYS) -> DataFrame:
     """One answer per request. Unless both legs exist, ``found`` is false and the total and all leg columns are null."""
-    answers = requests.select("request_id", *TRIP)
+    answers, popular = requests.select("request_id", *TRIP), counted_once(requests, FIRST_LEG_KEY, SECOND_LEG_KEY)
     for leg, key in _both_legs(legs, gap_days):
-        answers = balanced_join(answers, leg, key, "left", spread_by=["request_id"], count_in=requests)
+        answers = balanced_join(answers, leg, key, "left", spread_by=["request_id"], counted=popular)
     found = F.col("leg1_arr_delay").isNotNull() & F.col("leg2_arr_delay").isNotNull()
     return answers.select(
         "request_id",

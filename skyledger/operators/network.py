@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from skyledger import storage
 from skyledger.operators.cleaning import complete_rows
-from skyledger.operators.skew import balanced_join
+from skyledger.operators.skew import balanced_join, counted_once, hot_keys
 from skyledger.scratch import LoopState, materialize, materialize_with_metrics, observe, scratch_folder
 
 # Every path that has reached a hub is extended by each of the hub's routes, so few routes fill a task.
@@ -31,7 +31,7 @@ def _extend(paths: DataFrame, hops: DataFrame) -> DataFrame:
     """Continue each path by every hop out of its ``dest``, to a ``next`` airport other than its own origin."""
     onward = hops.withColumnRenamed("dest", "next").withColumnRenamed("origin", "dest")
     extended = balanced_join(
-        paths, onward, ["dest"], spread_by=["origin"], rows_per_split=_ROUTES_PER_SPLIT, count_in=onward
+        paths, onward, ["dest"], spread_by=["origin"], counted=lambda: hot_keys(onward, ["dest"], _ROUTES_PER_SPLIT)
     )
     return extended.where(F.col("next") != F.col("origin"))
 
@@ -147,7 +147,13 @@ def carrier_network_components(flights: DataFrame) -> DataFrame:
         # ... and then its other lower neighbours too.
         stays = F.col("lower") == F.col("lowest")
         links = (
-            balanced_join(shortened, lowest_neighbours(shortened), node, spread_by=["lower"], count_in=state.rows)
+            balanced_join(
+                shortened,
+                lowest_neighbours(shortened),
+                node,
+                spread_by=["lower"],
+                counted=counted_once(state.rows, node),
+            )
             .groupBy(
                 "carrier",
                 F.when(stays, F.col("airport")).otherwise(F.col("lower")).alias("airport"),

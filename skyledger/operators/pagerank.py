@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators.network import flown_routes
-from skyledger.operators.skew import balanced_join
+from skyledger.operators.skew import ROWS_PER_SPLIT, balanced_join, hot_keys, salted_join
 from skyledger.scratch import LoopState, materialize
 
 _HOPS = [f"hop{number}" for number in range(9)]
@@ -26,12 +26,13 @@ _HOPS = [f"hop{number}" for number in range(9)]
 def airport_pagerank(flights: DataFrame, damping: float = 0.85, tolerance: float = 5e-4) -> DataFrame:
     """Each airport's ``score``, within a relative error of ``tolerance``. Flights to the same airport do not count."""
     moves = materialize(_moves(materialize(flown_routes(flights), "routes"), damping), "moves")
+    hubs = hot_keys(moves, ["airport"], ROWS_PER_SPLIT)
     tally = moves.where("stays").select("airport", F.lit(0.0).alias("visits"), F.lit(1.0).alias(_HOPS[0]))
     products = {a + b: F.sum(F.col(a) * F.col(b)) for a, b in itertools.combinations_with_replacement(_HOPS, 2)}
     state, least_remainder = LoopState("pagerank"), math.inf
     while True:
         for hop in _HOPS[1:]:
-            tally = _add_hop(tally, moves, hop)
+            tally = _add_hop(tally, moves, hubs, hop)
         sums = state.advance(tally, **products)
         gram = np.array([[sums[min(a, b) + max(a, b)] or 0.0 for b in _HOPS] for a in _HOPS])
         weights = _blend_weights(gram, least_remainder)
@@ -54,11 +55,12 @@ def _moves(routes: DataFrame, damping: float) -> DataFrame:
     return leaving.unionByName(staying).withColumn("stays", F.col("airport") == F.col("dest"))
 
 
-def _add_hop(tally: DataFrame, moves: DataFrame, hop: str) -> DataFrame:
+def _add_hop(tally: DataFrame, moves: DataFrame, hubs: DataFrame | None, hop: str) -> DataFrame:
     """Add the column ``hop``: where the travellers of the last column are one flight later."""
     carried = [F.sum(F.when(F.col("stays"), F.col(name))).alias(name) for name in tally.columns[1:]]
     arrivals = F.sum(F.col(tally.columns[-1]) * F.col("chance")).alias(hop)
-    return tally.join(moves, "airport").groupBy(F.col("dest").alias("airport")).agg(*carried, arrivals)
+    moving = salted_join(moves, tally, ["airport"], hot=hubs, spread_by=["dest"])
+    return moving.groupBy(F.col("dest").alias("airport")).agg(*carried, arrivals)
 
 
 def _blend(weights: np.ndarray) -> Column:

@@ -1,6 +1,7 @@
 """Joins that stay balanced when one key, such as a hub or a popular trip, holds a large share of the rows."""
 
-from collections.abc import Sequence
+import functools
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,16 +16,22 @@ ROWS_PER_SPLIT = 1000
 
 
 def hot_keys(
-    rows: DataFrame, keys: Sequence[str], rows_per_split: int = ROWS_PER_SPLIT, *, pairwise: bool = False
+    rows: DataFrame,
+    keys: Sequence[str],
+    rows_per_split: int = ROWS_PER_SPLIT,
+    *,
+    pairwise: bool = False,
+    other_keys: Sequence[Sequence[str]] = (),
 ) -> DataFrame | None:
     """The hashes of all keys that need splitting, each with its number of pieces; None if there are none.
 
     A key's work is its number of rows, or the square of that if the join is ``pairwise``. No piece is made much
-    smaller than ``rows_per_split``. Null is a key like any.
+    smaller than ``rows_per_split``. Null is a key like any. The list also serves joins on each of the ``other_keys``.
     """
     count = F.col("count")
     work = F.pow(count, 2 if pairwise else 1)
-    counts = rows.groupBy(F.xxhash64(*keys).alias("_hash")).count()
+    hashes = F.array(*(F.xxhash64(*columns) for columns in (keys, *other_keys)))
+    counts = rows.select(F.explode(hashes).alias("_hash")).groupBy("_hash").count()
     with materialized(counts.where(count > rows_per_split), "large-keys") as large:
         total = large.agg(F.sum(work)).first()[0]
         if not total:
@@ -33,6 +40,11 @@ def hot_keys(
         return rows.sparkSession.createDataFrame(large.select("_hash", splits).where("_splits > 1").toArrow())
 
 
+def counted_once(rows: DataFrame, *keys: Sequence[str]) -> Callable[[], DataFrame | None]:
+    """``hot_keys`` for several joins of ``rows`` on any of the ``keys``, counted in one pass when first needed."""
+    return functools.cache(lambda: hot_keys(rows, keys[0], ROWS_PER_SPLIT, other_keys=keys[1:]))
+
+
 def balanced_join(
     skewed: DataFrame,
     other: DataFrame,
@@ -41,7 +53,7 @@ def balanced_join(
     *,
     spread_by: Sequence[str],
     rows_per_split: int = ROWS_PER_SPLIT,
-    count_in: DataFrame | None = None,
+    counted: Callable[[], DataFrame | None] | None = None,
     pairwise: bool = False,
 ) -> DataFrame:
     """The rows of ``skewed.join(other, keys, how)``, without gathering any hot key of ``skewed`` in one task.
@@ -51,14 +63,26 @@ def balanced_join(
     ``spread_by``, which must vary within a key, and only the hot keys' rows of ``other`` are copied. Unlike a random
     salt, the hash sends a row to the same task when a lost stage is run again.
 
-    ``count_in`` is a cheaper table with the same keys as ``skewed``. A join is ``pairwise`` if a key that is frequent
-    on one side is so on both, as a hub is.
+    Joins can share the keys that ``counted_once`` has ``counted``. A join is ``pairwise`` if a key that is frequent on
+    one side is so on both, as a hub is.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"A balanced join is 'inner' or 'left', not {how!r}")
     is_small = estimated_bytes(other) <= setting_bytes(other.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
-    counted = skewed if count_in is None else count_in
-    hot = None if is_small else hot_keys(counted, keys, rows_per_split, pairwise=pairwise)
+    counted = counted or functools.partial(hot_keys, skewed, keys, rows_per_split, pairwise=pairwise)
+    return salted_join(skewed, other, keys, how, hot=None if is_small else counted(), spread_by=spread_by)
+
+
+def salted_join(
+    skewed: DataFrame,
+    other: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    hot: DataFrame | None,
+    spread_by: Sequence[str],
+) -> DataFrame:
+    """The inner or left ``balanced_join`` for ``hot`` keys that are already known from ``hot_keys``."""
     if hot is None:
         return skewed.join(other, list(keys), how)
 
