@@ -45,8 +45,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Sample the largest corpus whose tokens meet the target shares of source, language and topic.
 
-    A null source or language is pooled with the very rare ones. A null or empty text weighs nothing but is drawn like
-    any other, and repeated rows share their fate.
+    Every source and language has its own target, null included, and a rare one that cannot fill it stays whole. A null
+    or empty text weighs nothing but is drawn like any other, and repeated rows share their fate.
     """
     profiled = queries.mixing_profile(docs.select(*DOCUMENT_COLUMNS))
     mixture = mixing.fit_mixture(profiled, queries.MIX_TARGETS)

@@ -4,13 +4,13 @@ Spark sums the tokens of each cell, that is each combination of the three. Rakin
 until all meet their targets (Deming and Stephan, 1940), while no cell gives more tokens than it has. The fitted share
 of a cell's tokens is the probability with which each of its documents is sampled.
 
-Values that no target names, or that are too small to get one, are pooled. That bounds the cells however many sources
-there are. A null value always belongs to the pool.
+A target that is a power gives every value a share of its own, null included. A target that lists shares pools null
+with the values that it does not name. The cells are a Spark table, which is raked in memory only if it is small.
 """
 
 import functools
 import operator
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.frames import uniform
-from skyledger.scratch import materialize_with_metrics
+from skyledger.operators.skew import balanced_join, hot_keys, salted_join
+from skyledger.scratch import LoopState, materialize_with_metrics
 
 # Strings that mark a document's topic, for a corpus without topic labels. The first topic with a cue wins.
 TOPIC_CUES = {
@@ -32,8 +33,14 @@ TOPIC_CUES = {
 # Target shares by value, where the key None is the pool; or the power to which the present shares are raised.
 Target = Mapping[str | None, float] | float
 
+# Up to so many cells are raked in memory, and more by joins. Both ways give the same probabilities.
+IN_MEMORY_CELLS = 100_000
+
 _TOLERANCE = 1e-4
 _MAX_SWEEPS = 500
+_STALLED_SWEEPS = 10
+# A value that is asked for all its tokens, but for rounding, gets a factor that no other margin can undo.
+_ALL, _WHOLE = 1 - 1e-9, 1e100
 
 
 def topic_of(text: Column, cues: Mapping[str, Sequence[str]] = TOPIC_CUES) -> Column:
@@ -42,67 +49,176 @@ def topic_of(text: Column, cues: Mapping[str, Sequence[str]] = TOPIC_CUES) -> Co
     return F.coalesce(*marked, F.lit("general"))
 
 
+def _settle(sweep: Callable[[], float]) -> float:
+    """Repeat ``sweep`` until the gap that it returns is closed or no longer moves, and return the last."""
+    gaps = [sweep()]
+    while gaps[-1] >= _TOLERANCE and len(gaps) < _MAX_SWEEPS:
+        if len(gaps) >= _STALLED_SWEEPS and np.ptp(gaps[-_STALLED_SWEEPS:]) < _TOLERANCE / 100:
+            break
+        gaps.append(sweep())
+    return gaps[-1]
+
+
 def rake(tokens: np.ndarray, margins: Sequence[np.ndarray], targets: Sequence[np.ndarray]) -> tuple[np.ndarray, float]:
     """The probability of each cell, and the largest share of the budget by which a margin still misses its targets.
 
     ``margins`` give each cell's value, as an index into the tokens that ``targets`` ask of that margin. A probability
-    is the product of one factor for each of the cell's values, or 1 if that is more.
+    is the product of one factor for each of the cell's values, or 1 if that is more. The misses of a margin's values
+    are added up, since in a long tail each is tiny however wrong the mix.
     """
-    factors, gap = np.ones(len(tokens)), 0.0
-    for _ in range(_MAX_SWEEPS):
+    factors = np.ones(len(tokens))
+    whole = [wanted >= _ALL * np.bincount(values, tokens, len(wanted)) for values, wanted in zip(margins, targets)]
+
+    def sweep() -> float:
         gap = 0.0
-        for values, wanted in zip(margins, targets):
+        for values, wanted, stays in zip(margins, targets, whole):
             drawn = np.bincount(values, tokens * factors.clip(max=1), len(wanted))
-            gap = max(gap, np.abs(drawn - wanted).max() / wanted.sum())
-            factors = (factors * np.divide(wanted, drawn, out=np.sign(wanted), where=drawn > 0)[values]).clip(max=1e100)
-        if gap < _TOLERANCE:
-            break
+            gap = max(gap, np.abs(drawn - wanted).sum() / wanted.sum())
+            steps = np.where(stays, _WHOLE, wanted / drawn.clip(1 / _WHOLE))
+            factors[:] = (factors * steps[values]).clip(max=_WHOLE)
+        return gap
+
+    gap = _settle(sweep)
     return factors.clip(max=1), gap
 
 
-def _largest_budget(tokens: np.ndarray, margins: Sequence[np.ndarray], shares: Sequence[np.ndarray]) -> float:
-    """By bisection, the most tokens at which raking comes as near to the ``shares`` as it does with very few."""
+class _Margin:
+    """What a ``target`` asks of each value of the field ``name`` of the ``cells``.
 
-    def gap(budget: float) -> float:
-        return rake(tokens, margins, [budget * each for each in shares])[1]
+    A value is asked for its weight times a scale that follows from the budget. The weight is its ``listed`` share times
+    its tokens to the ``power``. A value of up to ``rare`` tokens is never asked for more than it has.
+    """
 
-    low, high = tokens.sum() * 1e-9, tokens.sum()
-    allowed = gap(low) + _TOLERANCE
-    if gap(high) <= allowed:
-        return high
+    def __init__(self, cells: DataFrame, name: str, target: Target, min_share: float):
+        self.value, is_listed = F.col("cell")[name], isinstance(target, Mapping)
+        self.listed, self.power = F.lit(1.0), 0.0 if is_listed else float(target)
+        if is_listed:
+            named = (F.when(self.value == F.lit(value), float(share)) for value, share in target.items())
+            self.listed = F.coalesce(*named, F.lit(float(target.get(None, 0))))
+        # Values of one size share a row, and n tokens allow fewer than sqrt(2n) different sizes.
+        totals = cells.groupBy(self.value, self.listed.alias("listed")).agg(F.sum("tokens").alias("tokens"))
+        sizes = totals.where("tokens > 0").groupBy("tokens", "listed").count().toArrow()
+        sizes = sizes.sort_by([("tokens", "ascending"), ("listed", "ascending")])
+        tokens, listed, count = (column.to_numpy() for column in sizes.columns)
+        if (listed < 0).any() or not listed.any():
+            raise ValueError(f"A target needs a positive share for a value with tokens, and no negative one: {target}")
+        self.rare = 0.0 if is_listed else float(min(min_share * (tokens @ count), tokens.max() - 1))
+
+        weights = listed * tokens**self.power
+        asked = np.flatnonzero(weights)
+        order = asked[np.argsort(tokens[asked] / weights[asked], kind="stable")]
+        self._whole_at, self._is_rare = tokens[order] / weights[order], tokens[order] <= self.rare
+        self._tokens, self._weights = (tokens * count)[order], (weights * count)[order]
+
+    def largest_budget(self) -> float:
+        """The budget that this margin alone allows.
+
+        Only rare values may fall short of their shares. Within that, the tokens kept times the part of the targets that
+        they fill is greatest. So a few tiny values do not shrink the mix, while a tail with real weight gets its share.
+        """
+        kept = self._tokens.cumsum() + self._whole_at * (self._weights.sum() - self._weights.cumsum())
+        allowed = self._whole_at <= self._whole_at[~self._is_rare].min()
+        return float(kept[np.argmax(allowed * kept**2 / self._whole_at)])
+
+    def scale(self, budget: float) -> float:
+        """The tokens per weight that fill ``budget``, when the others make up for what rare values lack."""
+        tokens, weights = (np.append(0, each[self._is_rare].cumsum()) for each in (self._tokens, self._weights))
+        return float(((budget - tokens) / (self._weights.sum() - weights)).max())
+
+
+class _MemoryRaking:
+    """Raking of cells that are few enough to be collected."""
+
+    def __init__(self, cells: DataFrame, margins: Sequence[_Margin]):
+        columns = [column for margin in margins for column in (margin.value, margin.listed)]
+        named = (column.alias(f"_{place}") for place, column in enumerate(columns))
+        self._cells = cells.select("cell", "tokens", *named).orderBy("cell").toArrow()
+        self._spark, self._margins = cells.sparkSession, margins
+
+    def rake(self, budget: float) -> float:
+        tokens, columns, places, targets = self._cells["tokens"].to_numpy(), self._cells.columns, [], []
+        for margin, values, listed in zip(self._margins, columns[2::2], columns[3::2]):
+            places.append(values.combine_chunks().dictionary_encode("encode").indices.to_numpy())
+            present, firsts = np.bincount(places[-1], tokens), np.unique(places[-1], return_index=True)[1]
+            wanted = margin.scale(budget) * listed.to_numpy()[firsts] * present.clip(1) ** margin.power
+            targets.append(np.where(present <= margin.rare, np.minimum(wanted, present), wanted))
+        self._probabilities, gap = rake(tokens, places, targets)
+        return gap
+
+    def cells(self) -> DataFrame:
+        fitted = self._cells.select(["cell", "tokens"]).append_column("probability", pa.array(self._probabilities))
+        return self._spark.createDataFrame(fitted)
+
+
+class _JoinRaking:
+    """The steps of ``rake`` for any number of cells, as one grouped sum and one join per margin."""
+
+    def __init__(self, cells: DataFrame, margins: Sequence[_Margin]):
+        self._cells, self._margins = cells, margins
+        self._factors, self._steps = LoopState("raked-cells"), LoopState("raking-steps")
+        self._hot = [hot_keys(self._keyed(cells, margin), ["value"]) for margin in margins]
+
+    @staticmethod
+    def _keyed(cells: DataFrame, margin: _Margin) -> DataFrame:
+        """Inside a struct, a null joins like any other value."""
+        return cells.withColumn("value", F.struct(margin.value.alias("name"), margin.listed.alias("listed")))
+
+    def rake(self, budget: float) -> float:
+        cells, present, drawn = self._cells.withColumn("factor", F.lit(1.0)), F.col("present"), F.col("drawn")
+        sums = F.sum("tokens").alias("present"), F.expr("sum(tokens * least(factor, 1)) AS drawn")
+
+        def sweep() -> float:
+            nonlocal cells
+            gap = 0.0
+            for margin, hot in zip(self._margins, self._hot):
+                wanted = margin.scale(budget) * F.col("value.listed") * F.greatest(present, F.lit(1)) ** margin.power
+                wanted = F.when(present <= margin.rare, F.least(wanted, present)).otherwise(wanted)
+                step = F.when(wanted >= _ALL * present, _WHOLE).otherwise(wanted / F.greatest(drawn, F.lit(1 / _WHOLE)))
+                keyed, miss = self._keyed(cells, margin), F.abs(drawn - wanted).alias("miss")
+                steps = keyed.groupBy("value").agg(*sums).select("value", step.alias("step"), miss)
+                gap = max(gap, self._steps.advance(steps, miss=F.sum("miss"))["miss"] / budget)
+                joined = salted_join(keyed, self._steps.rows, ["value"], hot=hot, spread_by=["cell"])
+                factor = F.least(F.col("factor") * F.col("step"), F.lit(_WHOLE))
+                self._factors.advance(joined.select("cell", "tokens", factor.alias("factor")))
+                cells = self._factors.rows
+            return gap
+
+        return _settle(sweep)
+
+    def cells(self) -> DataFrame:
+        return self._factors.rows.selectExpr("cell", "tokens", "least(factor, 1) AS probability")
+
+
+def _rake_to_largest_budget(gap_at: Callable[[float], float], high: float) -> float:
+    """Rake to the most tokens up to ``high`` that come as near to the targets as very few do, and return the gap."""
+    if (gap := gap_at(high)) < _TOLERANCE:
+        return gap
+    low = high * 1e-9
+    allowed = gap_at(low) + _TOLERANCE
+    if gap <= allowed:
+        low = high
     while high > 1.002 * low:
-        middle = np.sqrt(low * high)
-        low, high = (middle, high) if gap(middle) <= allowed else (low, middle)
-    return low
+        middle = (low * high) ** 0.5
+        low, high = (middle, high) if gap_at(middle) <= allowed else (low, middle)
+    return gap_at(low)
 
 
 class Mixture(NamedTuple):
-    """The values that each margin tells apart, and the ``probability`` and ``tokens`` of each of their ``cells``.
+    """The ``values`` that each target with listed shares names, and the ``probability`` and ``tokens`` of ``cells``.
 
-    ``gap`` is the largest share of the budget by which a target is missed, because it cannot be met.
+    ``gap`` is the largest share of the budget by which a margin misses its targets, because they cannot be met. A rare
+    value that stays whole has met its target.
     """
 
     values: dict[str, list]
-    cells: pa.Table
+    cells: DataFrame
     gap: float
 
 
-def _cell(values: Mapping[str, list]) -> Column:
-    """The place of a row's value in each margin's list of ``values``, from 1, or 0 for the pool."""
-    places = (F.array_position(F.lit(listed), F.col(name)) if listed else F.lit(0) for name, listed in values.items())
-    return F.array(*(F.coalesce(place, F.lit(0)).cast("long") for place in places))
-
-
-def _shares(target: Target, values: list, present: np.ndarray) -> np.ndarray:
-    """The wanted share of the pool and of each of the ``values``. Those without tokens leave theirs to the others."""
-    if isinstance(target, Mapping):
-        wanted = np.array([target.get(value, 0.0) for value in (None, *values)])
-    else:
-        wanted = present**target
-    wanted = wanted * (present > 0)
-    if (wanted < 0).any() or not wanted.any():
-        raise ValueError(f"A target needs a positive share for some value with tokens, and no negative one: {target}")
-    return wanted / wanted.sum()
+def _cell(margins: Sequence[str], values: Mapping[str, list]) -> Column:
+    """A row's value in each of the ``margins``. Where ``values`` are listed, null stands for all others."""
+    pooled = {name: F.when(F.col(name).isin(listed), F.col(name)) for name, listed in values.items()}
+    return F.struct(*(pooled.get(name, F.col(name)).alias(name) for name in margins)).alias("cell")
 
 
 def fit_mixture(
@@ -110,33 +226,25 @@ def fit_mixture(
 ) -> Mixture:
     """Rake the ``n_tokens`` of ``docs`` to the ``targets`` of the columns that they name.
 
-    A target that is a power pools the values with less than ``min_share`` of the tokens. Without a ``token_budget``,
-    as many tokens are kept as the targets allow. A null or negative token count is zero, and repeated rows each count.
+    Under a power, a value with ``min_share`` of the tokens or less is rare: if it cannot fill its target it stays whole
+    and the others make up for it. Without a ``token_budget``, as many tokens are kept as the targets allow. A null or
+    negative token count is zero, and repeated rows each count.
     """
-    sums = docs.groupBy(F.struct(*targets).alias("key")).agg(F.sum(F.greatest("n_tokens", F.lit(0))).alias("tokens"))
-    sums, total = materialize_with_metrics(sums, "token-sums", tokens=F.sum("tokens"))
-
-    def large_values(margin: str) -> list:
-        totals = sums.groupBy(F.col("key")[margin].alias("value")).agg(F.sum("tokens").alias("tokens"))
-        return [row.value for row in totals.where(F.col("tokens") > min_share * (total["tokens"] or 0)).collect()]
-
-    values = {
-        margin: sorted({*(target if isinstance(target, Mapping) else large_values(margin))} - {None})
-        for margin, target in targets.items()
-    }
-    cells = sums.select("key.*", F.col("tokens").alias("n_tokens")).groupBy(_cell(values).alias("cell"))
-    cells = cells.agg(F.sum("n_tokens").cast("double").alias("tokens")).orderBy("cell").toArrow()
-    tokens = cells["tokens"].to_numpy()
-    if not tokens.any():
-        return Mixture(values, cells.append_column("probability", pa.array(np.ones(len(cells)))), 0.0)
-    margins = np.array(cells["cell"].to_pylist()).T
-    shares = [
-        _shares(target, listed, np.bincount(places, tokens, len(listed) + 1))
-        for target, listed, places in zip(targets.values(), values.values(), margins)
-    ]
-    budget = _largest_budget(tokens, margins, shares) if token_budget is None else token_budget
-    probabilities, gap = rake(tokens, margins, [budget * each for each in shares])
-    return Mixture(values, cells.append_column("probability", pa.array(probabilities)), gap)
+    values = {name: sorted({*target} - {None}) for name, target in targets.items() if isinstance(target, Mapping)}
+    tokens = F.sum(F.greatest("n_tokens", F.lit(0))).cast("double").alias("tokens")
+    cells = docs.groupBy(_cell(list(targets), values)).agg(tokens)
+    cells, total = materialize_with_metrics(cells, "token-sums", cells=F.count("*"), tokens=F.sum("tokens"))
+    if not total["tokens"]:
+        return Mixture(values, cells.withColumn("probability", F.lit(1.0)), 0.0)
+    margins = [_Margin(cells, name, target, min_share) for name, target in targets.items()]
+    raking = (_MemoryRaking if total["cells"] <= IN_MEMORY_CELLS else _JoinRaking)(cells, margins)
+    if token_budget is None:
+        gap = _rake_to_largest_budget(raking.rake, min(margin.largest_budget() for margin in margins))
+    else:
+        gap = raking.rake(token_budget)
+    # Raking leaves a value without tokens whole, even one whose share is zero.
+    wanted = functools.reduce(operator.and_, (margin.listed > 0 for margin in margins))
+    return Mixture(values, raking.cells().withColumn("probability", F.col("probability") * wanted.cast("int")), gap)
 
 
 def draw_key() -> Column:
@@ -150,9 +258,10 @@ def sample_mixture(docs: DataFrame, mixture: Mixture, *, key: Column | None = No
     The draw follows from ``seed`` and ``key``, so it is the same on every run and repeated rows share their fate. An
     empty text is drawn like any other of its cell. A cell that the fit never saw has the probability 0.
     """
-    cells = F.broadcast(docs.sparkSession.createDataFrame(mixture.cells.drop("tokens")))
+    cell = _cell(mixture.cells.schema["cell"].dataType.names, mixture.values)
     draw = uniform(draw_key() if key is None else key, F.lit(seed))
-    rows = docs.select(F.struct("*").alias("whole"), _cell(mixture.values).alias("cell"), draw.alias("draw"))
+    rows = docs.select(F.struct("*").alias("whole"), cell, draw.alias("draw"))
     probability = F.coalesce("probability", F.lit(0.0))
     whole = F.col("whole").withField("probability", probability).withField("sampled", F.col("draw") < probability)
-    return rows.join(cells, "cell", "left").select(whole.alias("whole")).select("whole.*")
+    joined = balanced_join(rows, mixture.cells.drop("tokens"), ["cell"], "left", spread_by=["draw"])
+    return joined.select(whole.alias("whole")).select("whole.*")

@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from skyledger.llm import queries
+from skyledger.llm import mixing, queries
 from skyledger.llm.mixing import fit_mixture, rake, sample_mixture, topic_of
 from tests.helpers import assert_rows, bag
 from tests.llm.corpus import documents, with_clashing_columns
@@ -49,7 +49,7 @@ def test_the_sample_has_the_target_shares(docs, budget):
         assert shares(rows, margin, rows.probability) == pytest.approx(target, abs=0.001)
         assert shares(rows, margin, rows.sampled) == pytest.approx(target, abs=0.015)
     drawn = (rows.n_tokens * rows.probability).sum()
-    assert len(mixture.cells) == 12 and rows.probability.between(0, 1).all()
+    assert mixture.cells.count() == 12 and rows.probability.between(0, 1).all()
     if budget:
         assert drawn == pytest.approx(budget, rel=0.001)
     else:
@@ -58,7 +58,7 @@ def test_the_sample_has_the_target_shares(docs, budget):
 
 def test_the_draw_follows_from_the_seed_and_not_from_the_partitions(docs):
     mixture = fit_mixture(docs, {"source": 0.5})
-    assert mixture.values == {"source": ["books", "web"]}
+    assert bag(mixture.cells.select("cell.source")) == bag(docs.select("source").distinct())
 
     def drawn(rows, seed):
         return bag(sample_mixture(rows, mixture, seed=seed).where("sampled").select("doc_id"))
@@ -66,6 +66,40 @@ def test_the_draw_follows_from_the_seed_and_not_from_the_partitions(docs):
     assert drawn(docs, 1) == drawn(docs.repartition(7), 1) != drawn(docs, 2)
 
 
+@pytest.mark.parametrize("hot_tokens", [50_000, 150_000])
+def test_every_source_of_a_long_tail_has_its_own_target(spark, hot_tokens):
+    docs = spark.createDataFrame([(0, "", "hot", hot_tokens), *((n, "", f"s{n}", 100) for n in range(1000))], PROFILES)
+    rows = sample_mixture(docs, fit_mixture(docs, {"source": 0.5})).toPandas()
+    assert shares(rows, "source", rows.probability)["hot"] == pytest.approx(1 / (1 + 10_000 / hot_tokens**0.5))
+    assert rows[rows.source != "hot"].sampled.all()
+
+
+def test_sources_are_flattened_even_if_all_are_rare(spark):
+    docs = spark.createDataFrame([(n, "", f"s{n}", 400 if n % 10 == 0 else 100) for n in range(2000)], PROFILES)
+    found = sample_mixture(docs, fit_mixture(docs, {"source": 0.5}))
+    assert_rows(found.select("n_tokens", "probability").distinct(), [(100, 1.0), (400, 0.5)])
+
+
+def test_a_tiny_source_stays_whole_and_does_not_shrink_the_mix(spark):
+    rows = [(1, "", "a", 40_000), (2, "", "b", 10_000), (3, "", "c", 1), (4, "", "d", 0)]
+    docs = spark.createDataFrame(rows, PROFILES)
+    found = sample_mixture(docs, fit_mixture(docs, {"source": 0.5}))
+    assert_rows(found.select("source", "probability"), [("a", 0.5), ("b", 1.0), ("c", 1.0), ("d", 1.0)])
+
+
+def test_raking_by_joins_gives_the_same_probabilities(docs, as_if_large, monkeypatch):
+    docs, targets = docs.replace("site7", None, "source"), {"source": 0.5, "lang": {"en": 0.7, None: 0.3}}
+
+    def probabilities() -> np.ndarray:
+        mixture = fit_mixture(docs, targets, token_budget=500_000)
+        assert mixture.gap < 1e-4
+        return sample_mixture(docs, mixture).toPandas().sort_values("doc_id").probability.to_numpy()
+
+    in_memory = probabilities()
+    monkeypatch.setattr(mixing, "IN_MEMORY_CELLS", 0)
+    assert in_memory.all() and probabilities() == pytest.approx(in_memory)
+
+
 def test_odd_rows_and_targets(spark):
     rows = [(1, "x", "a", 30), (1, "x", "a", 30), (None, None, "b", 20), (2, "", "b", None), (3, "y", None, 9)]
     docs = with_clashing_columns(spark.createDataFrame(rows, PROFILES), "probability", "draw", "tokens")
