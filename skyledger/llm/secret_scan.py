@@ -1,8 +1,9 @@
 """Secrets in text, found by fixed rules and by a likelihood ratio between two character Markov models.
 
 One model is of random strings and one of ordinary identifiers and words. Every long run of key characters is scored
-by the log of how much likelier the first finds it, which catches keys that no rule describes. Both are trained from
-labelled samples, which ``label_samples`` can draw from the corpus itself.
+by the log of how much likelier the first finds it, which catches keys that no rule describes. A run that looks ordinary
+as a whole, such as a path, is searched for random stretches. Both models are trained from labelled samples, which
+``label_samples`` can draw from the corpus itself.
 """
 
 import re
@@ -50,6 +51,7 @@ KINDS = (*(rule.kind for rule in RULES), "random")
 
 # The characters of keys and identifiers, after a space that stands for the start of one.
 ALPHABET = " " + string.digits + string.ascii_uppercase + string.ascii_lowercase + "+/_-"
+_CAPITAL_CHOICES = len(string.digits + string.ascii_uppercase)
 
 # Made of whole words, as in camelCase, snake_case or CONSTANT_CASE, with at most a short number after each.
 _IDENTIFIER = r"^[_/-]*(([A-Z]?[a-z]{3,}|[A-Z]?[a-z]{1,2}[_/-]|[A-Z]{2,}([_-]|$))[0-9]{0,2}[_/-]*)+$"
@@ -75,13 +77,26 @@ def _rule_spans(texts: Texts, rule: Rule) -> Spans:
     return starts[ends - starts >= rule.min_length], ends[ends - starts >= rule.min_length]
 
 
+def _lettered(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Which spans hold a letter."""
+    return sums(between(lower(data[ranges(starts, ends - starts)]), "a", "z"), offsets(ends - starts)) > 0
+
+
+def _outside(size: int, spans: Spans, claimed: list[Spans]) -> Spans:
+    """The parts of ``spans``, which do not touch each other, that no ``claimed`` span covers."""
+    free = np.zeros(size, bool)
+    for (starts, ends), is_free in [(spans, True), *((each, False) for each in claimed)]:
+        free[ranges(starts, ends - starts)] = is_free
+    return runs(free)
+
+
 def _key_runs(texts: Texts, min_length: int, claimed: list[Spans]) -> Spans:
     """The runs of ``min_length`` or more characters of the ``ALPHABET``, with a letter and in no ``claimed`` span."""
     data, letters = texts.data, between(lower(texts.data), "a", "z")
     signs = (data == ord("+")) | (data == ord("-")) | (data == ord("_"))
     starts, ends = runs(letters | between(data, "/", "9") | signs)
     starts, ends = starts[ends - starts >= min_length], ends[ends - starts >= min_length]
-    lettered = sums(letters[ranges(starts, ends - starts)], offsets(ends - starts)) > 0
+    lettered = _lettered(data, starts, ends)
     starts, ends = starts[lettered], ends[lettered]
     for claimed_starts, claimed_ends in claimed:
         free = np.append(0, claimed_ends)[np.searchsorted(claimed_starts, starts, side="right")] < ends
@@ -114,6 +129,29 @@ def _chain(counts: np.ndarray) -> np.ndarray:
     return np.log2(sum(weight * estimate for weight, estimate in zip(_INTERPOLATION, estimates)))
 
 
+def _steps(chain: np.ndarray, letters: np.ndarray, depths: np.ndarray) -> np.ndarray:
+    """The log2 probability of each of the ``letters``, which lie ``depths`` characters into their spans."""
+    codes = _CODES[letters]
+    return chain[np.roll(codes, 2) * (depths > 1), np.roll(codes, 1) * (depths > 0), codes]
+
+
+def _best_segments(gains: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The start and end of the segment with the greatest sum in each piece of ``gains``, and whether that is positive.
+
+    Whole numbers keep a piece's result independent of its neighbours. Of tied segments the middle one is taken.
+    """
+    piece, totals = owners(bounds), offsets(np.rint(64 * gains).astype(np.int64))
+    # Each piece is moved below all those before it, so that one running minimum serves them all.
+    shift = piece * (np.ptp(totals) + 1)
+    lowest = np.minimum.accumulate(totals[:-1] - shift)
+    ending_here = totals[1:] - shift - lowest
+    best = np.maximum.reduceat(ending_here, bounds[:-1])
+    tied, lows = np.flatnonzero(ending_here == best[piece]), np.flatnonzero(totals[:-1] - shift == lowest)
+    ties = np.searchsorted(tied, bounds)
+    lasts = tied[(ties[:-1] + ties[1:]) // 2]
+    return lows[np.searchsorted(lows, lasts, side="right") - 1] - bounds[:-1], lasts + 1 - bounds[:-1], best > 0
+
+
 class SecretModel(NamedTuple):
     """Second-order Markov chains of ``random`` strings and of ``ordinary`` ones."""
 
@@ -130,15 +168,34 @@ class SecretModel(NamedTuple):
         depths = ranges(np.zeros_like(starts), ends - starts)
 
         def log_likelihood(chain: np.ndarray, letters: np.ndarray) -> np.ndarray:
-            codes = _CODES[letters]
-            return sums(chain[np.roll(codes, 2) * (depths > 1), np.roll(codes, 1) * (depths > 0), codes], bounds)
+            return sums(_steps(chain, letters, depths), bounds)
 
         capitals = sums(between(letters, "a", "z"), bounds) == 0
-        choices = np.where(capitals, len(string.digits + string.ascii_uppercase), len(ALPHABET))
+        choices = np.where(capitals, _CAPITAL_CHOICES, len(ALPHABET))
         folded = np.where(capitals, log_likelihood(self.ordinary, lower(letters)), -np.inf)
         random = np.logaddexp2(log_likelihood(self.random, letters), (starts - ends) * np.log2(choices))
         return random - np.logaddexp2(log_likelihood(self.ordinary, letters), folded)
 
+    def stretches(self, data: np.ndarray, spans: Spans, min_length: int, toll: float) -> Spans:
+        """The stretches of ``min_length`` or more in ``spans`` that gain most bits at a ``toll`` for each character.
+
+        A character gains what a uniform choice saves against the ordinary chain, which reads a stretch of capitals in
+        lower case. What lies on either side of a span's best stretch is searched in turn, until nothing gains.
+        """
+        (starts, ends), found = spans, [np.zeros((2, 0), np.int64)]
+        while (long := ends - starts >= max(min_length, 1)).any():
+            starts, ends = starts[long], ends[long]
+            letters, depths = data[ranges(starts, ends - starts)], ranges(np.zeros_like(starts), ends - starts)
+            small = between(letters, "a", "z")
+            small = small | np.roll(small, 1) & (depths > 0) | np.roll(small, 2) & (depths > 1)
+            ordinary = np.where(small, *(_steps(self.ordinary, each, depths) for each in (letters, lower(letters))))
+            gains = -np.log2(np.where(small, len(ALPHABET), _CAPITAL_CHOICES)) - ordinary - toll
+            first, last, gained = _best_segments(gains, offsets(ends - starts))
+            first, last = (starts + first)[gained], (starts + last)[gained]
+            found.append(np.array([first, last])[:, last - first >= min_length])
+            starts, ends = np.append(starts[gained], last), np.append(first, ends[gained])
+        return tuple(np.concatenate(found, axis=1))
+
 
 def train_secret_model(samples: DataFrame) -> SecretModel:
     """Count the character trigrams of every different ``sample``, by ``is_secret``. Rows with a null are ignored.
@@ -170,17 +227,24 @@ def scan_secrets(
     Positions count code points from 0, and the end is exclusive. Each of the ``RULES`` gives its leftmost matches that
     do not overlap, whatever the model thinks of them. The kind ``random`` is added for any other run of ``min_length``
     key characters, other than a mere number, whose log ratio reaches both ``min_bits`` and ``min_bits_per_char``.
+    In a run that falls short, it is added for each stretch outside the rules' spans that passes the same test.
 
     A null or empty text has no secrets. Every row is scanned on its own, whatever its id.
     """
     shared = share(docs.sparkSession, model)
 
+    def is_random(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        needed = np.maximum(min_bits, min_bits_per_char * (ends - starts))
+        return (shared.value.log_ratios(data, starts, ends) >= needed) & _lettered(data, starts, ends)
+
     def scan(texts: Texts) -> pa.Array:
         found = [_rule_spans(texts, rule) for rule in RULES]
         starts, ends = _key_runs(texts, min_length, found)
-        needed = np.maximum(min_bits, min_bits_per_char * (ends - starts))
-        random = shared.value.log_ratios(texts.data, starts, ends) >= needed
-        found.append((starts[random], ends[random]))
+        whole = is_random(texts.data, starts, ends)
+        rest = _outside(len(texts.data), (starts[~whole], ends[~whole]), found)
+        firsts, lasts = shared.value.stretches(texts.data, rest, min_length, min_bits_per_char / 2)
+        inner = is_random(texts.data, firsts, lasts)
+        found.append((np.append(starts[whole], firsts[inner]), np.append(ends[whole], lasts[inner])))
 
         starts, ends = np.concatenate(found, axis=1)
         order = np.argsort(starts, kind="stable")
