@@ -14,11 +14,12 @@ the other bit the rest of the probability, and learn nothing about a bit before
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -34,7 +35,7 @@ from skyledger.llm.bit_predictors import (
     Predictors,
     Rows,
 )
-from skyledger.llm.frames import carried, uniform, with_carried
+from skyledger.llm.frames import carried, with_carried
 from skyledger.llm.lexicon import SHARD_BYTES, Lexicon, Reader, pieces_for, train_lexicon
 from skyledger.llm.tasks import share
 from skyledger.llm.texts import offsets, struct_array, sums
@@ -53,7 +54,8 @@ _MAX_CHANGE = 0.1
 _SIDE_BY_SIDE = 64
 _ROWS_AHEAD = 128
 
-_TUNING_TASKS = 6
+# A shard tunes a further mixer for every so many rows, which are enough for one to settle.
+_TUNING_ROWS = 4096
 _TUNING_RATE = 0.01
 
 
@@ -134,43 +136,59 @@ class ContextModel(NamedTuple):
     lexicon: Lexicon
 
 
-def _tuned_mixer(sample: DataFrame, predictors: Predictors, lexicon: Lexicon) -> Mixer:
-    """The mean of the mixers that result from reading shares of ``sample`` in random order, at a falling rate."""
-    shared, neutral = share(sample.sparkSession, predictors), Mixer.neutral(len(predictors.contexts) + 1)
-
-    def tune(texts: pa.Table, read: Reader) -> pa.Table:
-        laid_out = (rows for rows, _ in read(texts["text"].combine_chunks().sort()))
-        rows = Rows(*map(np.concatenate, zip(*laid_out)))
-        mixer, order = neutral.repeated(1), np.random.default_rng(0).permutation(len(rows.data))
-        for first in range(0, len(order), _ROWS_AHEAD):
-            ahead, rate = rows.pick(order[first : first + _ROWS_AHEAD]), _TUNING_RATE * (1 - first / len(order))
-            log_odds, gates = shared.value.log_odds(ahead), gates_of(ahead)
-            for at in range(len(gates)):
-                mixer.advance(log_odds[:, at : at + 1], gates[at : at + 1], rate)
-        return pa.table({"weights": [mixer.weights.ravel()], "shifts": [mixer.shifts.ravel()]})
-
-    shares = sample.withColumn("shard", F.pmod(F.hash("text"), F.lit(_TUNING_TASKS)))
-    mixers = lexicon.consult(shares, _TUNING_TASKS, tune, "weights array<float>, shifts array<float>", leave_out=1)
-    tuned = sorted(mixers.collect())
+def _different_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each batch without its repeats, so that a large group of copies does not swell one shard."""
+    return (pa.record_batch({"text": batch["text"].unique()}) for batch in batches)
+
+
+def _tuned_mixer(texts: DataFrame, shards: int, predictors: Predictors, lexicon: Lexicon) -> Mixer:
+    """The mean by bytes of the mixers that result from reading each shard of all ``texts``, at a falling rate.
+
+    The rows of a block of texts are read in random order. Long shards deal them to several mixers side by side.
+    """
+    shared, neutral = share(texts.sparkSession, predictors), Mixer.neutral(len(predictors.contexts) + 1)
+
+    def tune(shard: pa.Table, read: Reader) -> pa.Table:
+        different = shard.sort_by([("draw", "ascending"), ("text", "ascending")])["text"].unique()
+        sizes = offsets(pc.binary_length(different).to_numpy() // ROW_BYTES + 1)
+        lanes = min(max(sizes[-1] // _TUNING_ROWS, 1), _SIDE_BY_SIDE)
+        mixer, done, seen, chooser = neutral.repeated(lanes), 0, 0, np.random.default_rng(0)
+        for rows, bounds in read(different):
+            order, last = chooser.permutation(len(rows.data)), done + len(bounds) - 1
+            rates = _TUNING_RATE * (1 - np.linspace(sizes[done], sizes[last], len(order), endpoint=False) / sizes[-1])
+            for first in range(0, len(order), lanes * _ROWS_AHEAD):
+                ahead, rate = rows.pick(order[first : first + lanes * _ROWS_AHEAD]), float(rates[first])
+                log_odds, gates = shared.value.log_odds(ahead), gates_of(ahead)
+                for at in range(0, len(gates), lanes):
+                    mixer.advance(log_odds[:, at : at + lanes], gates[at : at + lanes], rate)
+            done, seen = last, seen + rows.live.sum()
+        weights, shifts = mixer.weights.mean(axis=1), mixer.shifts.mean(axis=0)
+        return pa.table({"bytes": [seen], "weights": [weights.ravel()], "shifts": [shifts]})
+
+    dealt = texts.mapInArrow(_different_texts, "text string").withColumns(
+        {"shard": F.pmod(F.hash("text"), F.lit(shards)), "draw": F.xxhash64("text")}
+    )
+    mixers = lexicon.consult(dealt, shards, tune, "bytes long, weights array<float>, shifts array<float>", leave_out=1)
+    values = mixers.select("bytes", F.posexplode(F.concat("weights", "shifts")))
+    means = sorted(values.groupBy("pos").agg(F.expr("sum(double(col) * bytes) / sum(bytes)")).collect())
     shared.destroy()
-    means = (np.mean(part, axis=0, dtype=np.float32) for part in zip(*tuned or [neutral]))
-    return Mixer(*(mean.reshape(like.shape) for mean, like in zip(means, neutral)))
+    if not means:
+        return neutral
+    parts = np.split(np.float32([mean for _, mean in means]), [neutral.weights.size])
+    return Mixer(*(part.reshape(like.shape) for part, like in zip(parts, neutral)))
 
 
-def train_context_model(
-    docs: DataFrame, *, contexts: Sequence[Context] = CONTEXTS, tuning_bytes: int = 3 << 20
-) -> ContextModel:
+def train_context_model(docs: DataFrame, *, contexts: Sequence[Context] = CONTEXTS) -> ContextModel:
     """Count the bits of every text under all ``contexts`` and in a lexicon, and fit the mixer with which texts start.
 
     The counts cover all rows, repeated ones too. Those of the ``contexts`` are broadcast at 64 bytes a slot, by default
-    15 MB. The mixer, a logistic classifier with some hundred weights, is fitted on random texts of about
-    ``tuning_bytes``. Each bit is left out of the counts for that, or the mixer would put too much trust in rare
-    contexts. Without any rows, every bit has the probability one half.
+    15 MB. The mixer learns from every byte of every different text. Each bit is left out of the counts for that, or the
+    mixer would put too much trust in rare contexts. Without any rows, every bit has the probability one half.
     """
     texts = docs.select(F.coalesce("text", F.lit("")).alias("text"))
     counts, lexicon = BitCounts(texts, contexts), train_lexicon(texts)
-    sample = texts.where(uniform("text") * counts.bytes_read < tuning_bytes).distinct()
-    mixer = _tuned_mixer(sample, counts.predictors(leave_one_out=True), lexicon)
+    shards = pieces_for(docs.sparkSession, counts.bytes_read, SHARD_BYTES)
+    mixer = _tuned_mixer(texts, shards, counts.predictors(leave_one_out=True), lexicon)
     return ContextModel(Coder(counts.predictors(), mixer), lexicon)
 
 
