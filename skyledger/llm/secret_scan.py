@@ -35,7 +35,7 @@ from skyledger.llm.texts import (
 
 
 class Rule(NamedTuple):
-    """The last group of ``pattern``, or the whole match if it has none, is a secret if it is ``min_length`` long."""
+    """A match of ``pattern`` is a secret if its value, the last group or else all of it, is ``min_length`` long."""
 
     kind: str
     pattern: str
@@ -63,18 +63,20 @@ _CODES = np.array([max(0, ALPHABET.find(chr(byte))) for byte in range(256)])
 _INTERPOLATION = (0.5, 0.25, 0.19, 0.04, 0.02)
 _PRIOR_COUNT = 30.0
 
-_SECRETS_TYPE = "array<struct<kind: string, start: long, end: long, log_ratio: double>>"
+_SECRETS_TYPE = "array<struct<kind: string, start: long, end: long, log_ratio: double, value_start: long>>"
 
 Spans = tuple[np.ndarray, np.ndarray]
 
 
-def _rule_spans(texts: Texts, rule: Rule) -> Spans:
-    """The rule's secrets. Arrow's faster matcher first picks the texts that have any match."""
+def _rule_matches(texts: Texts, rule: Rule) -> tuple[np.ndarray, Spans]:
+    """The starts of the rule's secrets, and their values. Arrow's faster matcher first picks the texts with a match."""
     pattern, found = re.compile(rule.pattern.encode()), []
     for text in np.flatnonzero(pc.match_substring_regex(texts.values, rule.pattern)):
-        found += [match.span(pattern.groups) for match in pattern.finditer(texts.data, *texts.bounds[text : text + 2])]
-    starts, ends = np.array(found, np.int64).reshape(-1, 2).T
-    return starts[ends - starts >= rule.min_length], ends[ends - starts >= rule.min_length]
+        matches = pattern.finditer(texts.data, *texts.bounds[text : text + 2])
+        found += [(match.start(), *match.span(pattern.groups)) for match in matches]
+    starts, value_starts, ends = np.array(found, np.int64).reshape(-1, 3).T
+    long = ends - value_starts >= rule.min_length
+    return starts[long], (value_starts[long], ends[long])
 
 
 def _lettered(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -105,12 +107,12 @@ def _key_runs(texts: Texts, min_length: int, claimed: list[Spans]) -> Spans:
 
 
 def label_samples(docs: DataFrame) -> DataFrame:
-    """A ``sample`` and ``is_secret`` for each secret that a rule finds in ``docs``, and each other long identifier."""
+    """A ``sample`` and ``is_secret`` for each value that a rule finds in ``docs``, and each other long identifier."""
 
     def samples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, texts in blocks(batch["text"]):
-                claimed = [_rule_spans(texts, rule) for rule in RULES]
+                claimed = [_rule_matches(texts, rule)[1] for rule in RULES]
                 others = _key_runs(texts, _SAMPLE_LENGTH, claimed)
                 for spans, is_secret in [*((spans, True) for spans in claimed), (others, False)]:
                     found = span_bytes(texts.data, *spans).unique().cast(pa.string())
@@ -227,7 +229,10 @@ def scan_secrets(
     Positions count code points from 0, and the end is exclusive. Each of the ``RULES`` gives its leftmost matches that
     do not overlap, whatever the model thinks of them. The kind ``random`` is added for any other run of ``min_length``
     key characters, other than a mere number, whose log ratio reaches both ``min_bits`` and ``min_bits_per_char``.
-    In a run that falls short, it is added for each stretch outside the rules' spans that passes the same test.
+    In a run that falls short, it is added for each stretch outside the rules' values that passes the same test.
+
+    A rule's span is its whole match, so an assignment begins at its keyword. ``value_start`` is where the secret itself
+    begins, and the log ratio is taken from there. For the other kinds it equals ``start``.
 
     A null or empty text has no secrets. Every row is scanned on its own, whatever its id.
     """
@@ -238,7 +243,7 @@ def scan_secrets(
         return (shared.value.log_ratios(data, starts, ends) >= needed) & _lettered(data, starts, ends)
 
     def scan(texts: Texts) -> pa.Array:
-        found = [_rule_spans(texts, rule) for rule in RULES]
+        match_starts, found = map(list, zip(*(_rule_matches(texts, rule) for rule in RULES)))
         starts, ends = _key_runs(texts, min_length, found)
         whole = is_random(texts.data, starts, ends)
         rest = _outside(len(texts.data), (starts[~whole], ends[~whole]), found)
@@ -246,17 +251,19 @@ def scan_secrets(
         inner = is_random(texts.data, firsts, lasts)
         found.append((np.append(starts[whole], firsts[inner]), np.append(ends[whole], lasts[inner])))
 
-        starts, ends = np.concatenate(found, axis=1)
+        starts = np.concatenate([*match_starts, found[-1][0]])
         order = np.argsort(starts, kind="stable")
-        starts, ends, kinds = starts[order], ends[order], np.repeat(KINDS, [len(spans[0]) for spans in found])[order]
+        starts, kinds = starts[order], np.repeat(KINDS, [len(spans[0]) for spans in found])[order]
+        value_starts, ends = np.concatenate(found, axis=1)[:, order]
         bounds, trailing_bytes = texts.group(starts), np.flatnonzero(texts.data >> 6 == 2)
-        in_bytes = np.array([texts.bounds[owners(bounds)], starts, ends])
-        origin, start, end = in_bytes - np.searchsorted(trailing_bytes, in_bytes)
+        in_bytes = np.array([texts.bounds[owners(bounds)], starts, value_starts, ends])
+        origin, start, value_start, end = in_bytes - np.searchsorted(trailing_bytes, in_bytes)
         secrets = struct_array(
             kind=pa.array(kinds, pa.string()),
             start=start - origin,
             end=end - origin,
-            log_ratio=shared.value.log_ratios(texts.data, starts, ends),
+            log_ratio=shared.value.log_ratios(texts.data, value_starts, ends),
+            value_start=value_start - origin,
         )
         return list_array(secrets, bounds)
 
