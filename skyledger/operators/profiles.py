@@ -1,7 +1,7 @@
 """Delays seen over time, by hour, by percentile and against rivals.
 
-Each analysis aggregates before it uses a window, so a window holds days, hours or carriers and never flights. A hub
-with a third of all flights then costs no more than any other airport.
+Each analysis aggregates before it uses a window, so a window holds days, hours or different delays and never flights.
+A hub with a third of all flights then costs no more than any other airport.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,9 +10,13 @@ from pyspark.sql import functions as F
 from skyledger.functions.means import mean_of
 from skyledger.functions.schedule import departure_hour, month_start
 from skyledger.operators.cleaning import complete_rows
+from skyledger.session import tasks_for
 
 ROUTE = ("origin", "dest")
 
+# About what a flight's route, day, carrier and delay take in a task's memory.
+_FLIGHT_BYTES = 100
+
 
 def _totals(flights: DataFrame, keys: list[str], measure: str) -> DataFrame:
     return (
@@ -113,36 +117,33 @@ def carrier_delay_against_peers(flights: DataFrame) -> DataFrame:
     """Each carrier's arrival delay beside that of the other carriers on the same routes and days.
 
     ``wins`` counts its flights that beat every rival flight. Flights are never paired: the rivals' figures are the
-    route-day's totals minus the carrier's own.
+    route-day's totals minus the carrier's own. The flights are counted at once and then shuffled a single time, by
+    route and day, into as many tasks as keep the memory of each the same however large the table is.
     """
     market = [*ROUTE, "flight_date"]
     entry = [*market, "carrier"]
-    values = complete_rows(flights, [*entry, "arr_delay"]).groupBy(*entry, "arr_delay").count()
-    entries = values.groupBy(*entry).agg(
-        F.sum("count").alias("own_flights"),
-        F.sum(F.col("arr_delay") * F.col("count")).alias("own_total"),
-        F.min("arr_delay").alias("own_best"),
-    )
-    best_first = Window.partitionBy(*market).orderBy("own_best", "carrier")
-    everyone = best_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    rival_flights = F.sum("own_flights").over(everyone) - F.col("own_flights")
-    rival_total = F.sum("own_total").over(everyone) - F.col("own_total")
-    leads = F.row_number().over(best_first) == 1
-    rival_best = F.when(leads, F.lead("own_best").over(best_first)).otherwise(F.min("own_best").over(everyone))
-    rivals = entries.select(
-        *entry, F.try_divide(rival_total, rival_flights).alias("rival_mean"), rival_best.alias("rival_best")
+    tasks = tasks_for(flights.sparkSession, flights.count() * _FLIGHT_BYTES)
+    dealt = complete_rows(flights, [*entry, "arr_delay"]).repartition(tasks, *market)
+    values = dealt.groupBy(*entry, "arr_delay").count()
+
+    own, everyone = Window.partitionBy(*entry), Window.partitionBy(*market)
+    flown, total = F.sum("count"), F.sum(F.col("arr_delay") * F.col("count"))
+    rival_mean = F.try_divide(total.over(everyone) - F.col("own_total"), flown.over(everyone) - F.col("own_flights"))
+    # Only the carrier with the lowest delay can have flights below the best of the other carriers.
+    runner_up = F.min(F.when(F.col("carrier") != F.col("leader"), F.col("arr_delay"))).over(everyone)
+    compared = (
+        values.withColumns({"own_flights": flown.over(own), "own_total": total.over(own)})
+        .withColumns({"rival_mean": rival_mean, "leader": F.min_by("carrier", "arr_delay").over(everyone)})
+        .where(F.col("rival_mean").isNotNull())
+        .withColumn("runner_up", runner_up)
     )
 
     def flight_mean(name: str) -> Column:
         return F.sum(F.col(name) * F.col("count")) / F.sum("count")
 
-    return (
-        values.join(rivals.where(F.col("rival_mean").isNotNull()), entry)
-        .groupBy("carrier")
-        .agg(
-            F.sum("count").alias("flights"),
-            flight_mean("arr_delay").alias("own_delay"),
-            flight_mean("rival_mean").alias("peer_delay"),
-            F.sum(F.when(F.col("arr_delay") < F.col("rival_best"), F.col("count")).otherwise(0)).alias("wins"),
-        )
+    return compared.groupBy("carrier").agg(
+        flown.alias("flights"),
+        flight_mean("arr_delay").alias("own_delay"),
+        flight_mean("rival_mean").alias("peer_delay"),
+        F.sum(F.when(F.col("arr_delay") < F.col("runner_up"), F.col("count")).otherwise(0)).alias("wins"),
     )

@@ -8,8 +8,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from skyledger import scratch, storage
-from skyledger.operators import itineraries, trip_search
+from skyledger import scratch, session, storage
+from skyledger.operators import itineraries, profiles, trip_search
 from skyledger.operators.legs import best_legs
 from skyledger.operators.ranking import rank_all
 from skyledger.operators.skew import balanced_join
@@ -76,6 +76,19 @@ def test_top_lists_push_their_filters_and_cut_before_the_shuffle(spark, small_da
     assert "row_number(), 10, Partial" in plan
 
 
+def test_peers_are_compared_in_more_tasks_as_flights_grow_and_nothing_is_held_before_that(spark, monkeypatch):
+    monkeypatch.setattr(session, "_MOST_TASK_BYTES", 100_000)
+    columns = ["string(id DIV 400) AS origin", "string(id DIV 40) AS dest", "concat('C', id % 2) AS carrier"]
+    columns += ["date'2008-01-01' + int(id DIV 4 % 10) AS flight_date", "double(id % 4) AS arr_delay"]
+    for size in (4_000, 40_000):
+        compared = profiles.carrier_delay_against_peers(spark.range(size).selectExpr(*columns))
+        plan = physical_plan(compared)
+        steps = re.findall(r"^\(\d+\) (Exchange|Sort|\w+Aggregate|\w+Join)$", plan, re.MULTILINE)
+        assert steps[0] == "Exchange" and steps.count("Exchange") == 2 and steps.count("Sort") == 1
+        assert re.search(rf"hashpartitioning\(origin#\d+, dest#\d+, flight_date#\d+, {size // 1000}\)", plan)
+        assert bag(compared) == bag([("C0", size // 2, 1.0, 2.0, size // 4), ("C1", size // 2, 2.0, 1.0, 0)])
+
+
 def test_a_line_is_split_once_however_many_fields_are_filtered(spark, small_data):
     assert physical_plan(trips.backup_legs(spark, small_data)).count("split(line") == 1
 
