@@ -66,8 +66,12 @@ class Rows(NamedTuple):
         halves = (_HALVES & (16 << context.slot_bits) - 1).view(np.uint64).ravel()
         for start in range(0, len(self.data), _ROWS_AT_ONCE):
             rows = slice(start, start + _ROWS_AT_ONCE)
-            slots = (self.history[rows] >> 64 - 8 * context.order) * GOLDEN >> 64 - context.slot_bits
-            yield rows, slots * (16 << 32 | 16) ^ halves.take(self.data[rows])
+            cells = self.history[rows] >> 64 - 8 * context.order
+            cells *= GOLDEN
+            cells >>= 64 - context.slot_bits
+            cells *= 16 << 32 | 16
+            cells ^= halves.take(self.data[rows], mode="clip")
+            yield rows, cells
 
 
 def readings(values: pa.Array) -> Iterator[np.ndarray]:

@@ -39,19 +39,21 @@ from skyledger.llm.frames import carried, with_carried
 from skyledger.llm.lexicon import SHARD_BYTES, Lexicon, Reader, pieces_for, train_lexicon
 from skyledger.llm.tasks import share
 from skyledger.llm.texts import offsets, struct_array, sums
+from skyledger.scratch import transient_shuffles
 
 # A byte's gate follows from the size of the lexicon's log odds for its first bit, which is the same for either value.
 # In ASCII text the steps lie at about 1, 3, 16 and 200 sightings of the word so far.
-_GATE_BY_CERTAINTY = np.digitize(np.arange(128), [1, 23, 40, 65]).astype(np.int8)
-_GATES = 5
+_GATE_STEPS = (1, 23, 40, 65)
 # Padding has a further gate, which picks no weights.
-_PICKS = np.eye(_GATES + 1, _GATES, dtype=np.float32)
+_GATES = 5
 
 _MAP_BUCKETS = math.ceil(MAX_LOG_ODDS)
 _MAX_CHANGE = 0.1
 
-# Predictions are held for so many texts and so many rows of each, however long the texts are.
+# Scoring holds the predictions for so many texts and so many rows in all, however long the texts are.
 _SIDE_BY_SIDE = 64
+_ROWS_HELD = 2048
+# Tuning holds them for so many rows of each mixer.
 _ROWS_AHEAD = 128
 
 # A shard tunes a further mixer for every so many rows, which are enough for one to settle.
@@ -61,7 +63,26 @@ _TUNING_RATE = 0.01
 
 def gates_of(rows: Rows) -> np.ndarray:
     """The gate of each byte."""
-    return np.where(rows.live, _GATE_BY_CERTAINTY.take(np.abs(rows.recalled.astype(np.int8))), _GATES)
+    certainty = np.abs(rows.recalled.astype(np.int8))
+    gates = sum((certainty >= step).view(np.int8) for step in _GATE_STEPS)
+    gates[~rows.live] = _GATES
+    return gates
+
+
+def _picks(gates: np.ndarray) -> np.ndarray:
+    """Texts x gates x bytes: one where the byte has the gate. Products are twice as fast as with a transposed view."""
+    return (gates[:, None] == np.arange(_GATES, dtype=np.int8)[:, None]).astype(np.float32)
+
+
+def _first_places(texts: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where each text's gates begin among those of all ``texts``, and where its buckets do."""
+    numbers = np.arange(texts, dtype=np.int32)[:, None]
+    return (_GATES + 1) * numbers, _MAP_BUCKETS * numbers[:, None]
+
+
+def _limit(values: np.ndarray, size: float) -> np.ndarray:
+    """Clip ``values`` in place to ``size`` on either side of zero."""
+    return values.clip(-size, size, out=values)
 
 
 class Mixer(NamedTuple):
@@ -82,26 +103,35 @@ class Mixer(NamedTuple):
     def repeated(self, texts: int) -> "Mixer":
         return Mixer(self.weights.repeat(texts, axis=1), self.shifts.repeat(texts, axis=0))
 
+    def learn(self, log_odds: np.ndarray, gates: np.ndarray, rate: float) -> tuple[np.ndarray, np.ndarray]:
+        """Predict one row of each of the first texts and learn from it. Returns ``_picks`` and 1 / p for each bit."""
+        texts, picks = len(gates), _picks(gates)
+        weights, shifts, inputs = self.weights[:, :texts], self.shifts[:texts], log_odds.astype(np.float32)
+        first_gates, first_buckets = _first_places(texts)
+        by_gate = np.zeros((len(weights), texts, _GATES + 1, 8), np.float32)
+        np.multiply(weights, -LOG_ODDS_UNIT, out=by_gate[:, :, :_GATES])
+        picked = by_gate.reshape(len(weights), -1, 8).take(gates + first_gates, axis=1, mode="clip")
+        against = _limit(np.einsum("p...,p...->...", picked, inputs), MAX_LOG_ODDS)
+
+        # The picked weights are spent, and their memory is still in the processor's cache.
+        direction, errors = picked[:2]
+        buckets = np.abs(against, out=direction).astype(np.int32)
+        buckets = np.add(buckets, first_buckets, out=buckets).astype(np.intp)
+        _limit(np.multiply(against, -4, out=direction), 1)
+        against -= np.multiply(shifts.take(buckets, mode="clip", out=errors), direction, out=errors)
+        one_in = np.add(np.exp(against, out=against), 1, out=against)
+
+        inputs *= np.subtract(1, np.divide(1, one_in, out=errors), out=errors)
+        weights += _limit(picks @ inputs * (rate * LOG_ODDS_UNIT), _MAX_CHANGE)
+        errors *= direction
+        pull = np.bincount(buckets.ravel(), errors.ravel(), shifts.size)
+        shifts += _limit(pull.reshape(shifts.shape) * rate, _MAX_CHANGE)
+        return picks, one_in
+
     def advance(self, log_odds: np.ndarray, gates: np.ndarray, rate: float) -> np.ndarray:
-        """Predict one row of each of the first texts, learn from it, and return what it cost each in nats."""
-        weights, shifts = self.weights[:, : len(gates)], self.shifts[: len(gates)]
-        picks, inputs = _PICKS.take(gates, axis=0), log_odds.astype(np.float32)
-        by_gate = (_PICKS @ (weights * LOG_ODDS_UNIT)).reshape(len(weights), -1, 8)
-        picked = by_gate.take(gates + len(_PICKS) * np.arange(len(gates))[:, None], axis=1, mode="clip")
-        mixed = np.einsum("p...,p...->...", picked, inputs)
-        np.clip(mixed, -MAX_LOG_ODDS, MAX_LOG_ODDS, out=mixed)
-
-        buckets, direction = np.abs(mixed).astype(np.intp).reshape(len(gates), -1), np.clip(4 * mixed, -1, 1)
-        buckets += _MAP_BUCKETS * np.arange(len(gates))[:, None]
-        refined = mixed + direction * shifts.take(buckets, mode="clip").reshape(mixed.shape)
-        one_in = 1 + np.exp(-refined)
-
-        errors = 1 - 1 / one_in
-        inputs *= errors
-        weights += np.clip(picks.mT @ inputs * (rate * LOG_ODDS_UNIT), -_MAX_CHANGE, _MAX_CHANGE)
-        pull = np.bincount(buckets.ravel(), (direction * errors).ravel(), shifts.size)
-        shifts += np.clip(pull.reshape(shifts.shape) * rate, -_MAX_CHANGE, _MAX_CHANGE)
-        return (picks.mT @ np.log(one_in)).sum(axis=(1, 2), dtype=np.float64)
+        """``learn`` from one row of each of the first texts, and return what it cost each in nats."""
+        picks, one_in = self.learn(log_odds, gates, rate)
+        return (picks @ np.log(one_in, out=one_in)).sum(axis=(1, 2), dtype=np.float64)
 
 
 class Coder(NamedTuple):
@@ -113,8 +143,8 @@ class Coder(NamedTuple):
     def _nats(self, rows: Rows, starts: np.ndarray, lengths: np.ndarray, rate: float) -> np.ndarray:
         """What the texts cost that begin at the rows ``starts`` and have ``lengths`` rows, the longest first."""
         mixer, nats = self.mixer.repeated(len(starts)), np.zeros(len(starts))
-        for first in range(0, lengths[0], _ROWS_AHEAD):
-            steps = np.arange(first, min(first + _ROWS_AHEAD, lengths[0]))[:, None]
+        for first in range(0, lengths[0], depth := _ROWS_HELD // len(starts)):
+            steps = np.arange(first, min(first + depth, lengths[0]))[:, None]
             ahead, turns = rows.pick((starts + steps)[steps < lengths]), offsets((steps < lengths).sum(axis=1)).tolist()
             log_odds, gates = self.predictors.log_odds(ahead), gates_of(ahead)
             for start, end in zip(turns, turns[1:]):
@@ -160,7 +190,7 @@ def _tuned_mixer(texts: DataFrame, shards: int, predictors: Predictors, lexicon:
                 ahead, rate = rows.pick(order[first : first + lanes * _ROWS_AHEAD]), float(rates[first])
                 log_odds, gates = shared.value.log_odds(ahead), gates_of(ahead)
                 for at in range(0, len(gates), lanes):
-                    mixer.advance(log_odds[:, at : at + lanes], gates[at : at + lanes], rate)
+                    mixer.learn(log_odds[:, at : at + lanes], gates[at : at + lanes], rate)
             done, seen = last, seen + rows.live.sum()
         weights, shifts = mixer.weights.mean(axis=1), mixer.shifts.mean(axis=0)
         return pa.table({"bytes": [seen], "weights": [weights.ravel()], "shifts": [shifts]})
@@ -170,7 +200,8 @@ def _tuned_mixer(texts: DataFrame, shards: int, predictors: Predictors, lexicon:
     )
     mixers = lexicon.consult(dealt, shards, tune, "bytes long, weights array<float>, shifts array<float>", leave_out=1)
     values = mixers.select("bytes", F.posexplode(F.concat("weights", "shifts")))
-    means = sorted(values.groupBy("pos").agg(F.expr("sum(double(col) * bytes) / sum(bytes)")).collect())
+    with transient_shuffles(texts.sparkSession):
+        means = sorted(values.groupBy("pos").agg(F.expr("sum(double(col) * bytes) / sum(bytes)")).collect())
     shared.destroy()
     if not means:
         return neutral
@@ -186,7 +217,8 @@ def train_context_model(docs: DataFrame, *, contexts: Sequence[Context] = CONTEX
     mixer would put too much trust in rare contexts. Without any rows, every bit has the probability one half.
     """
     texts = docs.select(F.coalesce("text", F.lit("")).alias("text"))
-    counts, lexicon = BitCounts(texts, contexts), train_lexicon(texts)
+    with transient_shuffles(docs.sparkSession):
+        counts, lexicon = BitCounts(texts, contexts), train_lexicon(texts)
     shards = pieces_for(docs.sparkSession, counts.bytes_read, SHARD_BYTES)
     mixer = _tuned_mixer(texts, shards, counts.predictors(leave_one_out=True), lexicon)
     return ContextModel(Coder(counts.predictors(), mixer), lexicon)
@@ -206,8 +238,11 @@ def score_texts(docs: DataFrame, model: ContextModel, *, learning_rate: float =
     shared, arrow_schema = share(docs.sparkSession, model.coder), to_arrow_schema(returns)
 
     def score(some: pa.Table, read: Reader) -> pa.Table:
-        costs = [shared.value.code_lengths(*block, learning_rate) for block in read(some["text"].combine_chunks())]
-        return some.append_column("cost", pa.chunked_array(costs)).cast(arrow_schema)
+        # Texts of like length end together, so that few rows are left to advance alone.
+        order = pc.sort_indices(pc.binary_length(some["text"]))
+        blocks = read(some["text"].take(order).combine_chunks())
+        costs = pa.chunked_array([shared.value.code_lengths(*block, learning_rate) for block in blocks])
+        return some.append_column("cost", costs.take(pc.sort_indices(order))).cast(arrow_schema)
 
     return with_carried(
         model.lexicon.consult(rows, shards, score, returns),

@@ -8,15 +8,18 @@ from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 
 from skyledger.llm.bit_predictors import Rows, lay_out, log_odds_of
-from skyledger.llm.texts import binary_array, binary_parts, is_space, mix, offsets, ranges
+from skyledger.llm.texts import GOLDEN, binary_array, binary_parts, first_bytes, is_space, mix, offsets, ranges
 
 HASH_BITS = 56
 
 # So many words stay in the processor's cache while they are hashed.
 _WORDS_AT_ONCE = 4096
+# So many bytes of words get their log odds in one step, which spares a copy of them all.
+_BYTES_AT_ONCE = 1 << 15
 
 
 def narrowed(keys: np.ndarray, slot_bits: int) -> np.ndarray:
@@ -53,18 +56,28 @@ class Tally(NamedTuple):
     def of(cls, keys: np.ndarray, counts: np.ndarray) -> "Tally":
         """The sum of the ``counts`` of equal ``keys``, which may come in any order."""
         order = order_of(keys)
-        starts = run_starts(keys := keys[order])
-        return cls(keys[starts], np.add.reduceat(counts[order], starts))
+        starts = run_starts(keys := keys.take(order, mode="clip"))
+        keys = keys[starts]
+        return cls(keys, np.add.reduceat(counts.take(order, mode="clip"), starts))
 
     def log_odds(self, keys: np.ndarray, leave_out: int = 0) -> np.ndarray:
         """For each key, the log odds of its eight bits as one number, as if ``leave_out`` fewer of it were counted."""
-        before, found = offsets(self.counts), np.empty((len(keys), 8), np.int8)
-        low, high = before[self.keys.searchsorted(keys >> 8 << 8)], before[self.keys.searchsorted(keys | 0xFF, "right")]
+        before, found = offsets(self.counts), np.zeros((len(keys), 8), np.int8)
+        first, last = self.keys.searchsorted(keys >> 8 << 8), self.keys.searchsorted(keys | 0xFF, "right")
+
+        # Most contexts were only ever followed by the byte that is asked for, so that its bits all have the same odds.
+        sole = np.flatnonzero(last - first == 1)
+        sole = sole[self.keys[first[sole]] == keys[sole]]
+        found[sole] = log_odds_of(self.counts[first[sole]] - leave_out, 0)[:, None]
+        last[sole] = first[sole]
+
+        split = np.flatnonzero(first < last)
+        keys, low, high = keys[split], before[first[split]], before[last[split]]
         for bit in range(8):
             known, total = keys >> 7 - bit, high - low
             middle, is_one = before[self.keys.searchsorted((known | 1) << 7 - bit)], known & 1 == 1
             low, high = np.where(is_one, middle, low), np.where(is_one, high, middle)
-            found[:, bit] = log_odds_of(high - low - leave_out, total - (high - low))
+            found[split, bit] = log_odds_of(high - low - leave_out, total - (high - low))
         return found.view(np.uint64).ravel()
 
 
@@ -76,16 +89,42 @@ def _keys_of(words: pa.Array, slot_bits: int) -> np.ndarray:
     return narrowed(running - running[starts] << 8 | data, slot_bits)
 
 
+def _short_words(spellings: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+    """The number of each word whose ``first_bytes`` are all of it, and the different ones."""
+    numbers, different = pd.factorize(spellings * GOLDEN, size_hint=len(spellings) // 8)
+    different[numbers] = spellings
+    letters = different.view(np.uint8).reshape(-1, 8)
+    lengths = is_space(letters).argmax(axis=1) + 1
+    return numbers, binary_array(letters[np.arange(8) < lengths[:, None]], offsets(lengths))
+
+
+def _numbered_words(readings: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """The number of every word, where each further reading's numbers begin, and the different words.
+
+    Words of up to eight bytes are compared as integers, which is several times quicker than as strings.
+    """
+    are_short, spellings, long_words = [], [], []
+    for data in readings:
+        bounds = np.flatnonzero(np.insert(is_space(data), 0, True))
+        are_short.append(is_short := np.diff(bounds) <= 8)
+        spellings.append(first_bytes(data, bounds[:-1], bounds[1:]).compress(is_short))
+        long_words.append(binary_array(data, bounds).take(np.flatnonzero(~is_short)))
+    is_short, long = np.concatenate(are_short), pa.concat_arrays(long_words).dictionary_encode()
+    numbers = np.empty(len(is_short), np.int32)
+    numbers[np.flatnonzero(is_short)], short = _short_words(np.concatenate(spellings))
+    numbers[np.flatnonzero(~is_short)] = long.indices.to_numpy() + len(short)
+    return numbers, offsets(list(map(len, are_short)))[1:-1], pa.concat_arrays([short, long.dictionary])
+
+
 class Vocabulary:
     """The different words of some ``readings``, so that each is hashed and looked up once. The end byte is a word."""
 
     def __init__(self, readings: Iterable[np.ndarray], slot_bits: int = HASH_BITS):
         self._readings = list(readings)
-        words = [binary_array(data, np.flatnonzero(np.insert(is_space(data), 0, True))) for data in self._readings]
-        encoded = pa.chunked_array(words).dictionary_encode().chunks
-        different = encoded[-1].dictionary
-        self._numbers = np.concatenate([chunk.indices for chunk in encoded])
-        self._cuts, self._bounds = offsets(list(map(len, words)))[1:-1], binary_parts(different)[1]
+        self._numbers, self._cuts, different = _numbered_words(self._readings)
+        self._bounds = binary_parts(different)[1]
+        # Arrow would keep the memory of its hash table, on top of all that NumPy takes for the keys.
+        pa.default_memory_pool().release_unused()
         slices = (different[at : at + _WORDS_AT_ONCE] for at in range(0, len(different), _WORDS_AT_ONCE))
         self._keys = np.concatenate([_keys_of(some, slot_bits) for some in slices])
 
@@ -99,11 +138,13 @@ class Vocabulary:
         return Tally.of(self._keys, np.repeat(np.bincount(self._numbers), np.diff(self._bounds)))
 
     def _by_byte(self, values: np.ndarray) -> np.ndarray:
-        starts = run_starts(np.sort(self._keys))
-        if len(starts) != len(values):
+        order, places = order_of(self._keys), np.zeros(len(self._keys), np.int32)
+        spread = self._keys.take(order, mode="clip")
+        places[1:] = spread[1:] != spread[:-1]
+        if places.cumsum(out=places)[-1] + 1 != len(values):
             raise RuntimeError("The documents changed between two reads")
-        order, spread = order_of(self._keys), np.empty_like(self._keys)
-        spread[order] = np.repeat(values, np.diff(starts, append=len(order)))
+        for at in range(0, len(order), _BYTES_AT_ONCE):
+            spread[order[at : at + _BYTES_AT_ONCE]] = values.take(places[at : at + _BYTES_AT_ONCE])
         return spread
 
     def laid_out(self, log_odds: np.ndarray) -> Iterator[tuple[Rows, np.ndarray]]:

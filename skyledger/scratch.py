@@ -10,6 +10,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from skyledger import storage
+from skyledger.session import session_settings
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -99,6 +100,11 @@ def cached(rows: DataFrame, *, eager: bool = False) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def transient_shuffles(spark: SparkSession) -> contextlib.AbstractContextManager[None]:
+    """A block in which Spark frees an action's shuffle files when it ends, and not at some later garbage collection."""
+    return session_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
+
+
 def run_through(rows: DataFrame) -> None:
     """Compute every row and keep none."""
     rows.write.format("noop").mode("append").save()

@@ -75,6 +75,13 @@ def test_words_are_recognised_across_blocks():
         assert (found == expected).all()
 
 
+def test_words_that_share_their_first_eight_bytes_stay_apart():
+    texts = ["abcdef abcdefg abcdefgh abcdefghi abcdefghj", "abcdefg abcdef\x00 abcdefgh abcdeé abcdefé", ""]
+    vocabulary = Vocabulary(readings(pa.array(texts)))
+    ((rows, _),) = vocabulary.laid_out(vocabulary.tally().log_odds(vocabulary.keys()))
+    assert rows.recalled[rows.live].view(np.int8).tolist() == sum(plain_log_odds(texts, texts, 0).values(), [])
+
+
 @pytest.mark.parametrize("high_bits", [0, 1 << 40, 1 << 63])
 def test_keys_are_ordered_even_if_they_differ_only_in_bits_that_make_room_for_positions(high_bits):
     keys = np.random.default_rng(0).integers(1 << 16, size=5000, dtype=np.uint64) | np.uint64(high_bits)
